@@ -1,0 +1,51 @@
+"""Helpers for writing column expressions as Spark SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Scalar = str | int | float | date | datetime | None
+
+
+def exprs(*sql: str) -> list[Column]:
+    """Columns from SQL text, for the DataFrame methods that don't take text themselves."""
+    return [F.expr(text) for text in sql]
+
+
+def literal(value: Scalar) -> str:
+    """A Python value as a Spark SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"{float(value)!r}D"
+    return str(int(value))
+
+
+def listed(items: Iterable[str]) -> str:
+    """Expressions or column names as a comma-separated list."""
+    return ", ".join(items)
+
+
+def is_one_of(column: str, values: Iterable[Scalar], data_type: str) -> str:
+    """Membership test in which null is an ordinary value: the result is true or false, never null."""
+    values = list(values)
+    present = listed(f"CAST({literal(value)} AS {data_type})" for value in values if value is not None)
+    tests = [f"({column} IS NOT NULL AND {column} IN ({present}))"] if present else []
+    if None in values:
+        tests.append(f"{column} IS NULL")
+    return f"({' OR '.join(tests) or 'false'})"
+
+
+def all_present(*columns: str) -> str:
+    """True when none of the columns is null."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
