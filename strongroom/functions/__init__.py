@@ -1 +1 @@
-"""Column-level building blocks. Each returns Spark SQL text, so it runs in the JVM and composes freely."""
+"""Column expressions that the jobs share. All are built from Spark's own functions and run in the JVM."""

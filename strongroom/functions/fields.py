@@ -6,14 +6,16 @@ the text must first match the written form of its type; the cast then rejects wh
 
 from __future__ import annotations
 
-from strongroom.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from strongroom.model import max_length
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The written form of each declared type.
 _FORMS = {
-    "uuid": r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
+    "uuid": r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}",
     "bigint": r"[+-]?[0-9]+",
     "decimal": r"[+-]?[0-9]+(?:\.[0-9]+)?",
     "date": _DAY,
@@ -21,10 +23,10 @@ _FORMS = {
 }
 
 
-def parse_field(text: str, declared_type: str) -> str:
-    """The typed value of ``text``, or null when it is no valid value of the declared type."""
+def parse_field(text: Column, declared_type: str) -> Column:
+    """The typed value of ``text``, or null when it is empty or no valid value of the declared type."""
     if limit := max_length(declared_type):
-        return f"IF(length({text}) <= {limit}, {text}, NULL)"
-    form = literal(rf"\A{_FORMS[declared_type.partition('(')[0]]}\z")
-    value = f"lower({text})" if declared_type == "uuid" else f"try_cast({text} AS {declared_type})"
-    return f"IF({text} RLIKE {form}, {value}, NULL)"
+        return F.when(F.length(text).between(1, limit), text)
+    form = _FORMS[declared_type.partition("(")[0]]
+    value = F.lower(text) if declared_type == "uuid" else text.try_cast(declared_type)
+    return F.when(text.rlike(rf"\A{form}\z"), value)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from strongroom.functions.expressions import listed
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from strongroom.functions.literals import as_column
 
-def surrogate_key(*business_key: str) -> str:
+
+def surrogate_key(*business_key: Column | str) -> Column:
     """A 64-bit key that depends on the business key alone and is never null.
 
     ``xxhash64`` skips nulls, which would give (a, null) and (null, a) one key, so each value is preceded
-    by its null flag. On a single bigint the hash is one-to-one: two accounts never share a key.
+    by its null flag. On a single bigint the hash is one-to-one: two account numbers never share a key.
     """
-    return f"xxhash64({listed(f'{value} IS NULL, {value}' for value in business_key)})"
+    return F.xxhash64(*(part for value in business_key for part in (F.isnull(value), value)))
 
 
-def portable_key(*business_key: str) -> str:
+def portable_key(*business_key: Column | str) -> Column:
     """A key that any system can reproduce: the MD5 of the values joined by '|', with '~' for null."""
-    values = listed(f"coalesce(CAST({value} AS string), '~')" for value in business_key)
-    return f"md5(concat_ws('|', {values}))"
+    values = [F.coalesce(as_column(value).cast("string"), F.lit("~")) for value in business_key]
+    return F.md5(F.concat_ws("|", *values))

@@ -1,33 +1,43 @@
-"""Exact arithmetic on amounts, and the test for accounts inside the payment system."""
+"""Exact arithmetic on amounts, which are 64-bit counts of a currency's minor unit."""
 
 from __future__ import annotations
 
-from strongroom.model import OUTSIDE_ACCOUNT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from strongroom.functions.literals import as_column
 
-def is_account(column: str) -> str:
-    """Filter for a real account: it drops the placeholder for outside parties, and null."""
-    return f"{column} <> {OUTSIDE_ACCOUNT}"
 
+def exact_sum(amount: Column | str) -> Column:
+    """Aggregate: a sum of amounts that cannot overflow. It is null when there is no amount."""
+    return F.sum(as_column(amount).cast("decimal(38,0)"))
 
-REAL_SENDER = is_account("account_number_from")
 
+def exact_sum_or_zero(amount: Column | str) -> Column:
+    """Like :func:`exact_sum`, but 0 when there is no amount."""
+    return or_zero(exact_sum(amount))
 
-def exact_sum(amount: str) -> str:
-    """Sum of 64-bit amounts that cannot overflow. It is null when there is no amount."""
-    return f"sum(CAST({amount} AS decimal(38,0)))"
 
+def or_zero(number: Column | str) -> Column:
+    """The number, or 0 of the same type in place of null."""
+    return F.coalesce(number, F.lit(0))
 
-def exact_sum_or_zero(amount: str) -> str:
-    """Like :func:`exact_sum`, but 0 when there is no amount."""
-    return f"coalesce({exact_sum(amount)}, 0)"
+
+def unit_rate() -> Column:
+    """The rate 1, in the type of quoted rates."""
+    return F.expr("CAST(1 AS decimal(10,6))")
+
+
+def rate_or_one(rate: Column | str) -> Column:
+    """The rate, or 1 in place of null: without a quote an amount is counted as it is."""
+    return F.coalesce(rate, unit_rate())
 
 
-def converted(amount: str, rate: str) -> str:
+def converted(amount: Column | str, rate: Column | str) -> Column:
     """An amount, or a sum of amounts, times a rate with six decimal places. Nothing is lost."""
-    return f"CAST({amount} * {rate} AS decimal(38,6))"
+    return (as_column(amount) * as_column(rate)).cast("decimal(38,6)")
 
 
-def ratio(dividend: str, divisor: str) -> str:
+def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """Quotient as a double, null when the divisor is 0."""
-    return f"try_divide(CAST({dividend} AS double), CAST({divisor} AS double))"
+    return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))

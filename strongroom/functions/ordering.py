@@ -6,27 +6,31 @@ through the shuffle. In every preference a null loses.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from strongroom.functions.expressions import listed
-from strongroom.functions.times import EPOCH
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from strongroom.functions.times import since_epoch
 
-def smallest(column: str) -> str:
+Preference = tuple[Column, Column]
+
+
+def smallest(column: str) -> Preference:
     """Prefer the smallest value. Text compares by code points."""
-    return f"{column} IS NULL, {column}"
+    return F.isnull(column), F.col(column)
 
 
-def greatest(integer: str) -> str:
+def greatest(integer: str) -> Preference:
     """Prefer the greatest integer. Flipping the bits reverses the order without overflow."""
-    return f"{integer} IS NULL, ~{integer}"
+    return F.isnull(integer), F.bitwise_not(integer)
 
 
-def latest(timestamp: str) -> str:
+def latest(timestamp: str) -> Preference:
     """Prefer the latest time."""
-    return f"{timestamp} IS NULL, {EPOCH} - {timestamp}"
+    return F.isnull(timestamp), F.negative(since_epoch(timestamp))
 
 
-def best(columns: Iterable[str], *preferences: str) -> str:
+def best(columns: Sequence[str], *preferences: Preference) -> Column:
     """Aggregate: a struct of ``columns`` from the row that wins. Later preferences break ties."""
-    return f"min_by(struct({listed(columns)}), struct({listed(preferences)}))"
+    return F.min_by(F.struct(*columns), F.struct(*(part for preference in preferences for part in preference)))

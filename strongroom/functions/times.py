@@ -6,39 +6,47 @@ moves times that fall on a daylight saving change. These expressions never do.
 
 from __future__ import annotations
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from strongroom.functions.literals import as_column
 
-def day_of(timestamp: str) -> str:
+
+def day_of(timestamp: Column | str) -> Column:
     """The calendar day."""
-    return f"CAST({timestamp} AS date)"
+    return F.to_date(timestamp)
 
 
-def week_of(timestamp: str) -> str:
+def week_of(timestamp: Column | str) -> Column:
     """The Monday that starts the week."""
-    return f"trunc({day_of(timestamp)}, 'week')"
+    return F.trunc(day_of(timestamp), "week")
 
 
-def month_of(timestamp: str) -> str:
+def month_of(timestamp: Column | str) -> Column:
     """The first day of the month."""
-    return f"trunc({day_of(timestamp)}, 'month')"
+    return F.trunc(day_of(timestamp), "month")
+
+
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """The interval from ``start`` to ``end``."""
+    return as_column(end) - as_column(start)
 
 
-def whole_seconds(start: str, end: str) -> str:
-    """Seconds from ``start`` to ``end`` without the fraction."""
-    return f"CAST({end} - {start} AS bigint)"
+def since_epoch(timestamp: Column | str) -> Column:
+    """The interval from the start of 1970."""
+    return elapsed(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), timestamp)
 
 
-def exact_seconds(start: str, end: str) -> str:
-    """Seconds from ``start`` to ``end`` as a decimal with microseconds."""
-    return f"CAST({end} - {start} AS decimal(18,6))"
+def whole_units(interval: Column, seconds: float) -> Column:
+    """How many whole units of ``seconds`` fit into an interval, as a bigint."""
+    return F.call_function("div", interval, F.expr(f"INTERVAL '{seconds:.6f}' SECOND"))
 
 
-def microseconds(start: str, end: str) -> str:
-    """Microseconds from ``start`` to ``end``."""
-    return f"CAST({exact_seconds(start, end)} * 1000000 AS bigint)"
+def whole_seconds(interval: Column) -> Column:
+    """An interval in seconds, without the fraction."""
+    return whole_units(interval, 1)
 
 
-def minute_number(timestamp: str) -> str:
-    """A number that never falls as time passes and changes once a minute."""
-    return f"({whole_seconds(EPOCH, timestamp)} div 60)"
+def microseconds(interval: Column) -> Column:
+    """An interval in microseconds."""
+    return whole_units(interval, 1e-6)

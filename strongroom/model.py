@@ -12,6 +12,14 @@ OUTSIDE_ACCOUNT = -1
 DOLLAR = "101"
 """The currency code of the dollar, for jobs that take a fixed base currency."""
 
+BASE_COUNTRY = "usa"
+"""The country whose usual currency is the base, for jobs that find the base in the data."""
+
+LOAD_SOURCE = "s3"
+"""What vault rows name as their source unless a load says otherwise."""
+
+QUEUED, DONE, DECLINED, CHARGEBACK = "queued", "done", "declined", "chargeback"
+
 
 def max_length(declared_type: str) -> int | None:
     """The limit of a ``varchar(n)`` declaration, or None for any other type."""
@@ -33,14 +41,14 @@ class TableSpec:
         columns: declared type per column. Without them the table takes the schema of its last write.
         primary_key: the declared key column. It is checked by a quality job, not on write.
         sliced_by: the column by whose values parts of the table can be replaced.
-        partitioned: whether each slice also gets a folder, so that scans skip the other slices.
+        partitioned_by: the column whose values each get a folder, so that scans skip the other values.
     """
 
     name: str
     columns: Mapping[str, str] = field(default_factory=dict)
     primary_key: str | None = None
     sliced_by: str | None = None
-    partitioned: bool = False
+    partitioned_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -77,7 +85,7 @@ STG_TRANSACTIONS = TableSpec(
         "batch_no": "int",
     },
     sliced_by="batch_no",
-    partitioned=True,
+    partitioned_by="batch_no",
 )
 
 STG_CURRENCIES = TableSpec(
@@ -94,6 +102,9 @@ STG_CURRENCIES = TableSpec(
 TRANSACTION_FIELDS = tuple(column for column in STG_TRANSACTIONS.columns if column != "batch_no")
 """The values of one status report, without the number of the batch that brought it."""
 
+QUOTE_KEY = ("currency_code", "currency_code_with", "date_update")
+"""What a rate is quoted for: an ordered pair of currencies and a day."""
+
 _LOAD_STAMP = {"load_dt": "timestamp_ntz", "load_src": "varchar(50)"}
 
 H_CURRENCY = TableSpec(

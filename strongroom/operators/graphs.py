@@ -1,25 +1,19 @@
 """Iterative graph algorithms on an edge list with the bigint columns ``source`` and ``target``.
 
-Every step is a join and an aggregate. Lineage is cut by writing to the shared scratch folder, so a lost
-executor costs a few steps at most.
+Every step is a join and an aggregate, and its result is written to the shared scratch folder, so a lost
+executor costs one step at most.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strongroom.functions.expressions import exprs, literal
-from strongroom.operators.joins import skew_join
-from strongroom.operators.skew import is_small
+from strongroom.operators.joins import look_up, skew_join
 from strongroom.sources.scratch import materialize
 
-EDGES_PER_LANE = 100_000
-"""The outgoing edges of a node are spread over one lane per this many edges."""
-
-STEPS_PER_WRITE = 5
-
-_BOTH_WAYS = "inline(array(struct(source AS node, target AS other), struct(target AS node, source AS other)))"
+TARGETS_PER_ROW = 1000
+"""The outgoing edges of a node are stored in rows of about this many targets."""
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,20 +27,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while remaining.row_count or not merges:
         current = remaining.read()
-        rank = f"xxhash64({len(merges)}, {{}})".format
-        first = current.selectExpr(_BOTH_WAYS).groupBy("node").agg(*exprs(f"min_by(other, {rank('other')}) AS other"))
-        merged = materialize(first.selectExpr("node", f"IF({rank('other')} < {rank('node')}, other, node) AS label")).read()
+        merged = materialize(_first_neighbours(current, seed=len(merges))).read()
         merges.append(merged)
-        remaining = materialize(_simplified(_relabelled(_relabelled(current, merged, "source", current), merged, "target", current)))
+        contracted = look_up(look_up(current, "source", merged, "one"), "target", merged, "other", current)
+        remaining = materialize(_simplified(contracted.selectExpr("one AS source", "other AS target")))
 
     labels = merges.pop()
     while merges:
-        earlier = merges.pop()
-        later = labels.selectExpr("node AS label", "label AS final")
-        labels = skew_join(earlier, later, ["label"]).selectExpr("node", "coalesce(final, label) AS label")
+        labels = look_up(merges.pop(), "label", labels, "final").selectExpr("node", "coalesce(final, label) AS label")
     labels = materialize(labels).read()
-    components = labels.groupBy("label").agg(*exprs("min(node) AS component", "count(*) AS size"))
-    return skew_join(labels, components, ["label"], "inner").drop("label")
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return skew_join(labels, components, "label", "inner").drop("label")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -54,77 +45,37 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return undirected.where("source <> target").distinct()
 
 
-def _relabelled(edges: DataFrame, labels: DataFrame, end: str, keys_like: DataFrame) -> DataFrame:
-    joined = skew_join(edges, labels.withColumnRenamed("node", end), [end], "inner", keys_like)
-    return joined.drop(end).withColumnRenamed("label", end)
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    first_end = f"IF(xxhash64({seed}, source) < xxhash64({seed}, target), source, target) AS label"
+    offers = edges.selectExpr("explode(array(source, target)) AS node", first_end)
+    return offers.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``node``, ``out_degree`` and ``score`` after a fixed number of PageRank iterations on distinct edges.
 
-    Score that is shared out evenly (the undamped part, and all of a node without outgoing edges) flows
-    into one extra node, the pool, which passes it on as the average node would. An iteration then needs
-    no global sum, and several run as one query. A node's score is its own mass plus its share of the pool.
+    A node's score is what it received along edges, plus an equal share of the rest. Since all scores sum to
+    1, that share follows from the total received, which is measured while an iteration is written.
     """
     edges = materialize(edges.distinct()).read()
     ends = edges.selectExpr("inline(array(struct(source AS node, 1 AS out), struct(target AS node, 0 AS out)))")
-    counted = materialize(ends.groupBy("node").agg(*exprs("sum(out) AS out_degree")))
-    nodes, node_count = counted.read(), max(counted.row_count, 1)
-    flows = materialize(_flows(edges, nodes, node_count, damping)).read()
-    if not is_small(flows):
-        lane = ("source_pool", "source", "lane")
-        flows = flows.repartition(*lane).sortWithinPartitions(*lane).persist(StorageLevel.DISK_ONLY)
-
-    mass = edges.sparkSession.sql(f"SELECT true AS pool, 0L AS node, {_lanes(str(node_count))} AS lanes, 1D AS mass")
-    try:
-        for done in range(1, iterations + 1):
-            offered = mass.selectExpr(
-                "pool AS source_pool", "node AS source", "explode(sequence(0, lanes - 1)) AS lane", "mass"
-            )
-            passed = flows.join(offered, ["source_pool", "source", "lane"])
-            mass = passed.groupBy("pool", "node", "lanes").agg(*exprs("sum(mass * share) AS mass"))
-            if done % STEPS_PER_WRITE == 0 or done == iterations:
-                mass = materialize(mass).read()
-    finally:
-        flows.unpersist()
-
-    pooled = mass.where("pool").selectExpr(f"sum(mass) / {node_count}").scalar()
-    own = nodes.join(mass.where("NOT pool"), "node", "left")
-    return own.select("node", "out_degree", (exprs("coalesce(mass, 0D)")[0] + pooled).alias("score"))
-
-
-def _lanes(edge_count: str) -> str:
-    return f"CAST({edge_count} div {EDGES_PER_LANE} + 1 AS int)"
-
-
-def _flows(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The share of its mass that each node, and the pool, passes to each other one in an iteration.
-
-    A flow lies in one of its source's lanes and carries the number of lanes of the node it leads to.
-    """
-    pool_lanes = _lanes(str(node_count))
-    sources = nodes.selectExpr("node AS source", "out_degree")
-    targets = nodes.selectExpr("node AS target", f"{_lanes('out_degree')} AS lanes")
-    with_ends = skew_join(skew_join(edges, sources, ["source"], "inner"), targets, ["target"], "inner", edges)
-    along_edges = with_ends.selectExpr(
-        "source",
-        f"{_lanes('out_degree')} AS source_lanes",
-        "false AS pool",
-        "target AS node",
-        "lanes",
-        f"{literal(damping)} / out_degree AS share",
-    )
-    into_pool = nodes.selectExpr(
-        "node AS source",
-        "1 AS source_lanes",
-        "true AS pool",
-        "0L AS node",
-        f"{pool_lanes} AS lanes",
-        f"IF(out_degree = 0, 1D, 1D - {literal(damping)}) AS share",
-    )
-    from_nodes = along_edges.unionByName(into_pool)
-    from_pool = from_nodes.groupBy("pool", "node", "lanes").agg(*exprs(f"sum(share) / {node_count} AS share"))
-    flows = from_nodes.selectExpr("false AS source_pool", "*").unionByName(
-        from_pool.selectExpr("true AS source_pool", "0L AS source", f"{pool_lanes} AS source_lanes", "*")
-    )
-    return flows.selectExpr("* EXCEPT (source_lanes)", "CAST(pmod(xxhash64(node), source_lanes) AS int) AS lane")
+    nodes = materialize(ends.groupBy("node").agg(F.sum("out").alias("out_degree")))
+    outgoing = materialize(_target_lists(edges, nodes.read())).read()
+
+    received, equal_share = nodes.read().selectExpr("node", "0D AS received").limit(0), 1 / max(nodes.row_count, 1)
+    for _ in range(iterations):
+        score = F.coalesce("received", F.lit(0.0)) + equal_share
+        sent = outgoing.join(received, "node", "left").select(
+            F.explode("targets").alias("node"), (damping * score / F.col("out_degree")).alias("share")
+        )
+        step = materialize(sent.groupBy("node").agg(F.sum("share").alias("received")), total=F.sum("received"))
+        received, equal_share = step.read(), (1 - (step.metrics["total"] or 0)) / max(nodes.row_count, 1)
+    score = F.coalesce("received", F.lit(0.0)) + equal_share
+    return nodes.read().join(received, "node", "left").select("node", "out_degree", score.alias("score"))
+
+
+def _target_lists(edges: DataFrame, out_degrees: DataFrame) -> DataFrame:
+    """``node``, ``out_degree`` and ``targets``. A node with very many edges gets many rows."""
+    piece = F.expr(f"pmod(xxhash64(target), out_degree div {TARGETS_PER_ROW} + 1)")
+    pieces = look_up(edges, "source", out_degrees, "out_degree").groupBy("source", "out_degree", piece)
+    return pieces.agg(F.collect_list("target").alias("targets")).selectExpr("source AS node", "out_degree", "targets")

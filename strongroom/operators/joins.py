@@ -1,20 +1,21 @@
-"""Joins in which the left side may have hot keys."""
+"""Joins that stay balanced when a key is hot: lookups, the anti-join of a load, as-of and time-range joins."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.expressions import exprs, listed
-from strongroom.operators.skew import find_hot_keys, is_small
+from strongroom.functions.times import elapsed, microseconds, since_epoch, whole_units
+from strongroom.operators.skew import HotKeys, find_hot_keys, is_small, shuffle_partitions
 
 _KEEP_LEFT_ROWS_APART = ("inner", "left", "left_semi", "left_anti")
 
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left", keys_like: DataFrame | None = None
+    rows: DataFrame, other: DataFrame, on: str, how: str = "left", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Equi-join of ``rows``, where one key may dominate, with ``other``, which has few rows per key.
 
@@ -23,43 +24,75 @@ def skew_join(
     can't be left to do this: it splits no join whose other side comes straight from an aggregate.
 
     Args:
-        keys_like: a cheaper source of the ``on`` columns with about the same distribution as ``rows``.
+        keys_like: a cheaper source of the ``on`` column with about the same distribution as ``rows``.
             It only steers the plan; the result doesn't depend on it.
     """
     if how not in _KEEP_LEFT_ROWS_APART:
         raise ValueError(f"how must be one of {_KEEP_LEFT_ROWS_APART}, not {how!r}")
-    on = list(on)
     if is_small(other):
         return rows.join(F.broadcast(other), on, how)
-    hot = find_hot_keys(rows if keys_like is None else keys_like, on)
-    if not hot:
-        return rows.join(other, on, how)
+    if is_small(other, parts=shuffle_partitions(other)):
+        other = other.hint("shuffle_hash")
+    if hot := find_hot_keys(rows if keys_like is None else keys_like, [on]):
+        rows, other = _in_lanes(rows, other, hot, "_lane")
+        return rows.join(other, [on, "_lane"], how).drop("_lane")
+    return rows.join(other, on, how)
+
+
+def _in_lanes(spread: DataFrame, copied: DataFrame, hot: HotKeys, lane: str) -> tuple[DataFrame, DataFrame]:
+    """Put each row of ``spread`` into one lane of its key, and each row of ``copied`` into all of them."""
     # A retried task gives each row the same lane again, and the partition id parts identical rows.
-    spread = rows.selectExpr("*", f"CAST(pmod(xxhash64(spark_partition_id(), *), {hot.lanes}) AS int) AS _lane")
-    copied = other.selectExpr("*", f"explode(sequence(0, {hot.lanes} - 1)) AS _lane")
-    return spread.join(copied, [*on, "_lane"], how).drop("_lane")
+    chosen = F.pmod(F.hash(F.spark_partition_id(), *spread.columns), hot.lanes())
+    return spread.withColumn(lane, chosen), copied.withColumn(lane, F.explode(F.sequence(F.lit(0), hot.lanes() - 1)))
+
+
+def look_up(rows: DataFrame, column: str, pairs: DataFrame, name: str, keys_like: DataFrame | None = None) -> DataFrame:
+    """Translate ``column`` into the new column ``name``, null where ``pairs`` has no entry.
+
+    ``pairs`` has two columns, the value and its translation. See :func:`skew_join` for ``keys_like``.
+    """
+    return skew_join(rows, pairs.toDF(column, name), column, "left", keys_like)
+
+
+def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with ``keys`` folded into the struct ``_key``. In a join on it, null equals null."""
+    others = [column for column in rows.columns if column not in keys]
+    return rows.selectExpr(f"struct({', '.join(keys)}) AS _key", *others)
+
 
+def relevant(stored: DataFrame, arrivals: DataFrame, on: str) -> DataFrame:
+    """At least the ``stored`` rows that share ``on`` with an arrival.
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], **reduced: str) -> DataFrame:
+    When a few rows arrive at a large table, this drops the others during the scan, so they aren't shuffled.
+    """
+    keys = arrivals.select(on).distinct()
+    if is_small(stored) or not is_small(keys):
+        return stored
+    return stored.join(F.broadcast(keys), on, "left_semi")
+
+
+def unseen(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None, **reduced: Column
+) -> DataFrame:
     """The distinct rows whose ``keys`` occur in no row of ``stored``. Null equals null.
 
     Only the key columns of ``stored`` are read. Without hot keys each side is shuffled once, since the
-    join leaves equal rows together. When ``rows`` is small, ``stored`` is scanned but not shuffled.
+    join leaves equal rows together.
 
     Args:
+        keys_like: a cheaper source of the same keys as in ``rows``.
         reduced: columns that don't tell rows apart, each with the aggregate that merges its values.
     """
-    packed = f"struct({listed(keys)}) AS _key"
-    others = [column for column in rows.columns if column not in keys]
-    values = [column for column in others if column not in reduced]
-    keyed, known = rows.selectExpr(packed, *others), stored.selectExpr(packed)
-    if not is_small(known) and is_small(keyed):
-        known = known.join(F.broadcast(keyed.select("_key").distinct()), "_key", "left_semi")
+    arrivals = packed(rows, keys)
+    arriving_keys = arrivals if keys_like is None else packed(keys_like, keys)
+    known = relevant(packed(stored.selectExpr(*keys), keys), arriving_keys, "_key").distinct()
+    others = arrivals.columns[1:]
     if not others:
-        return keyed.distinct().join(known.distinct(), "_key", "left_anti").selectExpr("_key.*")
-    fresh = skew_join(keyed, known.distinct(), ["_key"], "left_anti")
+        return arrivals.distinct().join(known, "_key", "left_anti").selectExpr("_key.*")
+    fresh = skew_join(arrivals, known, "_key", "left_anti", arriving_keys)
     if reduced:
-        fresh = fresh.groupBy("_key", *values).agg(*exprs(*(f"{sql} AS {name}" for name, sql in reduced.items())))
+        values = [column for column in others if column not in reduced]
+        fresh = fresh.groupBy("_key", *values).agg(*(merged.alias(name) for name, merged in reduced.items()))
     else:
         fresh = fresh.distinct()
     return fresh.selectExpr("_key.*", *others)
@@ -71,12 +104,34 @@ def as_of(rows: DataFrame, changes: DataFrame, key: str, day: str, value: str) -
     Both sides have at most one row per key and day, so a key's window is bounded by the calendar and no
     row is paired with more than one change. ``changes`` holds no nulls.
     """
-    timeline = rows.unionByName(
-        changes.selectExpr(key, day, f"struct({day} AS since, {value}) AS _change"), allowMissingColumns=True
+    marked = changes.select(key, day, F.struct(F.col(day).alias("since"), value).alias("_change"))
+    so_far = (
+        Window.partitionBy(key)
+        .orderBy(F.asc_nulls_first(day), F.isnull("_change"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_force = (
-        f"last(_change, true) OVER (PARTITION BY {key} ORDER BY {day} NULLS FIRST, _change IS NULL "
-        "ROWS UNBOUNDED PRECEDING)"
-    )
-    filled = timeline.selectExpr("*", f"{in_force} AS _in_force").where("_change IS NULL")
-    return filled.selectExpr(*rows.columns, "_in_force.*")
+    timeline = rows.unionByName(marked, allowMissingColumns=True)
+    filled = timeline.withColumn("_in_force", F.last("_change", ignorenulls=True).over(so_far))
+    return filled.where(F.isnull("_change")).select(*rows.columns, "_in_force.*")
+
+
+def follows_within(earlier: DataFrame, later: DataFrame, key: str, start: str, end: str, limit: timedelta) -> DataFrame:
+    """Join rows of equal ``key`` where ``later[end]`` is from 0 to ``limit`` after ``earlier[start]``.
+
+    Time is cut into periods as long as the limit, so a row only meets those of its own period and of a
+    neighbouring one. A key that is hot on either side, or on both, is spread over a grid of lanes.
+    """
+    seconds = max(limit.total_seconds(), 1)
+    on = [key, "_period"]
+    hot_earlier, hot_later = find_hot_keys(earlier, [key]), find_hot_keys(later, [key])
+    own_period = whole_units(since_epoch(end), seconds)
+    earlier = earlier.withColumn("_period", whole_units(since_epoch(start), seconds))
+    later = later.withColumn("_period", F.explode(F.array(own_period - 1, own_period)))
+    if hot_earlier:
+        earlier, later = _in_lanes(earlier, later, hot_earlier, "_row")
+        on.append("_row")
+    if hot_later:
+        later, earlier = _in_lanes(later, earlier, hot_later, "_column")
+        on.append("_column")
+    delay = microseconds(elapsed(start, end))
+    return earlier.join(later, on).where(delay.between(0, limit // timedelta(microseconds=1))).drop(*on[1:])

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from strongroom.functions.expressions import exprs, listed
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 DIGIT_BITS = 21
 """A 64-bit value is found in three digits, so no window and no join key sees over about four million rows."""
@@ -17,36 +16,32 @@ def exact_percentiles(rows: DataFrame, group: str, value: str, percents: Sequenc
 
     Spark's ``percentile`` keeps all distinct values of a group in one task's memory. This counts values by
     their leading bits instead, and follows the wanted position from the coarsest counts down to the value.
-    A null group is a group; ``value`` is a bigint column without nulls.
+    A null group is a group; ``value`` is a bigint column without nulls. The rows are read once per digit.
 
     Returns:
         ``group``, ``row_count``, ``percent`` and ``value``, under the given column names.
     """
     if not all(0 < percent <= 100 for percent in percents):
         raise ValueError("percents must lie in 1..100")
-    counts = rows.groupBy(*exprs(f"struct({group}) AS _group", f"{value} AS bucket")).agg(*exprs("count(*) AS n"))
-    levels = []
-    for _ in range(2):
-        level = counts.selectExpr("*", f"shiftright(bucket, {DIGIT_BITS}) AS parent")
-        levels.append(level)
-        counts = level.groupBy(*exprs("_group", "parent AS bucket")).agg(*exprs("sum(n) AS n"))
-
     wanted = (
-        counts.selectExpr("*", _before("_group"), "sum(n) OVER (PARTITION BY _group) AS row_count")
-        .selectExpr("*", f"explode(array({listed(map(str, percents))})) AS percent")
-        .selectExpr("*", "(row_count * percent + 99) div 100 AS position")
+        _counts(rows, group, value, 2 * DIGIT_BITS)
+        .withColumn("row_count", F.sum("n").over(Window.partitionBy("_group")))
+        .withColumn("percent", F.explode(F.lit(sorted(set(percents)))))
+        .withColumn("position", F.expr("(row_count * percent + 99) div 100"))
     )
-    for level in reversed(levels):
-        wanted = _narrowed(wanted).join(level.selectExpr("*", _before("_group, parent")), ["_group", "parent"])
-    return _narrowed(wanted).selectExpr("_group.*", "row_count", "percent", f"parent AS {value}")
+    for shift in (DIGIT_BITS, 0):
+        finer = _counts(rows, group, value, shift).withColumn("parent", F.shiftright("bucket", DIGIT_BITS))
+        wanted = finer.join(_narrowed(wanted), ["_group", "parent"])
+    return _narrowed(wanted).select("_group.*", "row_count", "percent", F.col("parent").alias(value))
 
 
-def _before(partition: str) -> str:
-    return f"sum(n) OVER (PARTITION BY {partition} ORDER BY bucket) - n AS before"
+def _counts(rows: DataFrame, group: str, value: str, shift: int) -> DataFrame:
+    buckets = rows.groupBy(F.struct(group).alias("_group"), F.shiftright(value, shift).alias("bucket"))
+    return buckets.agg(F.count("*").alias("n"))
 
 
 def _narrowed(candidates: DataFrame) -> DataFrame:
     """Keep the bucket that holds each wanted position, and count the position from that bucket's start."""
-    return candidates.where("position > before AND position <= before + n").selectExpr(
-        "_group", "row_count", "percent", "bucket AS parent", "position - before AS position"
-    )
+    before = F.sum("n").over(Window.partitionBy("_group", "percent").orderBy("bucket")) - F.col("n")
+    inside = candidates.withColumn("position", F.col("position") - before).where("position BETWEEN 1 AND n")
+    return inside.select("_group", "row_count", "percent", F.col("bucket").alias("parent"), "position")

@@ -1,4 +1,4 @@
-"""Ordered histories: what comes before and after each entry of a key, and the periods the entries form.
+"""Ordered histories: what follows each entry of a key, and the periods that the entries form.
 
 The input has the columns ``key``, ``state`` and ``time``, none of them null; repeated entries count once.
 Entries are ordered by time, and at equal times the greater state comes first.
@@ -11,68 +11,70 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from strongroom.functions.expressions import exprs
-from strongroom.functions.times import minute_number
-from strongroom.operators.skew import find_hot_keys, is_small
-
-_ORDER = "ORDER BY time, state DESC"
+from strongroom.functions.times import since_epoch, whole_units
+from strongroom.operators.skew import split_hot
 
 Numbering = Callable[[DataFrame], DataFrame]
+"""Adds ``position`` from 1, ``previous_state``, ``next_state`` and ``next_time`` to each entry."""
+
+
+def successions(entries: DataFrame) -> DataFrame:
+    """Each distinct entry with the ``next_state`` and ``next_time`` of its key, null for the last one."""
 
+    def last_copies(rows: DataFrame, numbered: Numbering) -> DataFrame:
+        distinct = numbered(rows).where("NOT (state <=> next_state AND time <=> next_time)")
+        return distinct.select("key", "state", "time", "next_state", "next_time")
 
-def steps(entries: DataFrame) -> DataFrame:
-    """Each distinct entry with its ``position`` from 1, ``previous_state``, ``next_state`` and ``next_time``."""
-    return _by_heat(entries, lambda distinct, number: number(distinct))
+    return _by_heat(entries, last_copies)
 
 
 def periods(entries: DataFrame) -> DataFrame:
     """One row per run of equal states: ``key``, ``position`` from 1, ``state``, ``time`` and ``next_time``."""
 
-    def starts_numbered(distinct: DataFrame, number: Numbering) -> DataFrame:
-        starts = number(distinct).where("NOT state <=> previous_state").select("key", "state", "time")
-        return number(starts).select("key", "position", "state", "time", "next_time")
+    def run_starts(rows: DataFrame, numbered: Numbering) -> DataFrame:
+        starts = numbered(rows).where("NOT state <=> previous_state").select("key", "state", "time")
+        return numbered(starts).select("key", "position", "state", "time", "next_time")
 
-    return _by_heat(entries, starts_numbered)
+    return _by_heat(entries, run_starts)
 
 
 def _by_heat(entries: DataFrame, build: Callable[[DataFrame, Numbering], DataFrame]) -> DataFrame:
-    hot = None if is_small(entries) else find_hot_keys(entries, ["key"])
-    ordinary = entries.where(f"NOT {hot.is_hot}") if hot else entries
-    result = build(ordinary.repartition("key").distinct(), _number_whole)
-    return result.unionByName(build(entries.where(hot.is_hot).distinct(), _number_by_minute)) if hot else result
-
-
-def _number_whole(entries: DataFrame, partition: str = "key") -> DataFrame:
-    over = f"OVER (PARTITION BY {partition} {_ORDER})"
-    return entries.selectExpr(
-        "*",
-        f"CAST(row_number() {over} AS bigint) AS position",
-        f"lag(state) {over} AS previous_state",
-        f"lead(state) {over} AS next_state",
-        f"lead(time) {over} AS next_time",
+    ordinary, hot = split_hot(entries, ["key"])
+    result = build(ordinary, _number_whole)
+    return result if hot is None else result.unionByName(build(hot.distinct(), _number_by_minute))
+
+
+def _number_whole(entries: DataFrame, *within: str) -> DataFrame:
+    in_order = Window.partitionBy("key", *within).orderBy("time", F.desc("state"))
+    return entries.withColumns(
+        {
+            "position": F.row_number().over(in_order).cast("bigint"),
+            "previous_state": F.lag("state").over(in_order),
+            "next_state": F.lead("state").over(in_order),
+            "next_time": F.lead("time").over(in_order),
+        }
     )
 
 
 def _number_by_minute(entries: DataFrame) -> DataFrame:
-    inside = _number_whole(entries.selectExpr("*", f"{minute_number('time')} AS minute"), "key, minute")
+    inside = _number_whole(entries.withColumn("minute", whole_units(since_epoch("time"), 60)), "minute")
     minutes = inside.groupBy("key", "minute").agg(
-        *exprs(
-            "count(*) AS entries",
-            "min(time) AS first_time",
-            "min_by(state, position) AS first_state",
-            "max_by(state, position) AS last_state",
-        )
+        F.count("*").alias("entries"),
+        F.min("time").alias("first_time"),
+        F.min_by("state", "position").alias("first_state"),
+        F.max_by("state", "position").alias("last_state"),
     )
-    over = "OVER (PARTITION BY key ORDER BY minute)"
-    seams = minutes.selectExpr(
+    in_order = Window.partitionBy("key").orderBy("minute")
+    seams = minutes.select(
         "key",
         "minute",
-        f"sum(entries) {over} - entries AS entries_before",
-        f"lag(last_state) {over} AS state_before",
-        f"lead(first_state) {over} AS state_after",
-        f"lead(first_time) {over} AS time_after",
+        (F.sum("entries").over(in_order) - F.col("entries")).alias("entries_before"),
+        F.lag("last_state").over(in_order).alias("state_before"),
+        F.lead("first_state").over(in_order).alias("state_after"),
+        F.lead("first_time").over(in_order).alias("time_after"),
     )
     return inside.join(seams, ["key", "minute"]).selectExpr(
         "key",

@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.expressions import listed
 from strongroom.sources.scratch import materialize
 
 SLOTS = 1 << 16
 """Keys are counted by hash slot, so the counts have a fixed size however many keys there are."""
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts a shuffle cuts the rows."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether each of ``parts`` equal parts is estimated to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * parts
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """The same rows with a size the planner can trust.
+    """The same rows with a size that the optimizer can trust.
 
-    The planner takes a filter or an aggregate to be about as large as its input. Writing such a result out
+    The optimizer takes a filter or an aggregate to be about as large as its input. Writing such a result out
     shows whether it can be broadcast, before the large side of a join is shuffled for nothing.
     """
     return rows if is_small(rows) else materialize(rows).read()
@@ -36,35 +40,41 @@ class HotKeys:
     """The hash slots of ``keys`` that hold too many rows for one task, and into how many lanes to cut each."""
 
     keys: Sequence[str]
-    lanes_by_slot: dict[int, int]
+    lanes_by_slot: Mapping[int, int]
 
     def __bool__(self) -> bool:
         return bool(self.lanes_by_slot)
 
-    @property
-    def is_hot(self) -> str:
-        """Expression: whether the row's key lies in a hot slot."""
-        return f"{_slot(self.keys)} IN ({listed(map(str, self.lanes_by_slot))})"
+    def is_hot(self) -> Column:
+        """Whether the row's key lies in a hot slot."""
+        return F.expr(f"{_slot(self.keys)} IN ({', '.join(map(str, self.lanes_by_slot))})")
 
-    @property
-    def lanes(self) -> str:
-        """Expression: the number of lanes for the row's key, 1 for ordinary keys."""
-        entries = listed(f"{slot}, {lanes}" for slot, lanes in self.lanes_by_slot.items())
-        return f"coalesce(try_element_at(map({entries}), {_slot(self.keys)}), 1)"
+    def lanes(self) -> Column:
+        """The number of lanes for the row's key, 1 for ordinary keys."""
+        entries = ", ".join(f"{slot}, {lanes}" for slot, lanes in self.lanes_by_slot.items())
+        return F.when(self.is_hot(), F.expr(f"map({entries})[{_slot(self.keys)}]")).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count all rows by hash slot, in one scan of the key columns that shuffles only the counts.
 
-    A slot is hot when it holds more than a quarter of an average shuffle partition, and at least eight
-    times an average slot. Null is a key like any other.
+    A slot is hot when it holds more than half of an average shuffle partition, and over eight times an
+    average slot. Null is a key like any other. Rows that would fit one task have no hot keys.
     """
-    counts = rows.groupBy(F.expr(f"{_slot(keys)} AS slot")).count().toArrow().to_pydict()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_rows = max(sum(counts["count"]) / min(4 * partitions, SLOTS // 8), 1)
-    hot = sorted(((count, slot) for slot, count in zip(counts["slot"], counts["count"]) if count > lane_rows), reverse=True)
-    return HotKeys(keys, {slot: math.ceil(count / lane_rows) for count, slot in hot})
+    if is_small(rows):
+        return HotKeys(keys, {})
+    counted = rows.groupBy(F.expr(f"{_slot(keys)} AS slot")).count().toArrow()
+    slots, counts = counted["slot"].to_numpy(), counted["count"].to_numpy()
+    rows_per_lane = max(counts.sum() / min(2 * shuffle_partitions(rows), SLOTS // 8), 1)
+    lanes = np.ceil(counts / rows_per_lane).astype(int)
+    return HotKeys(keys, dict(zip(slots[lanes > 1].tolist(), lanes[lanes > 1].tolist())))
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    hot = find_hot_keys(rows, keys)
+    return (rows.where(~hot.is_hot()), rows.where(hot.is_hot())) if hot else (rows, None)
 
 
 def _slot(keys: Sequence[str]) -> str:
-    return f"CAST(xxhash64({listed(keys)}) & {SLOTS - 1} AS int)"
+    return f"CAST(xxhash64({', '.join(keys)}) & {SLOTS - 1} AS int)"

@@ -1,21 +1,26 @@
 """Finding and reading the delimited files that the payment system delivers to an inbox folder.
 
-A delivery is a text file, or a folder of that name holding the file in parts. Executors read it straight
-from the inbox, which may be an object store, and split large files between them.
+Executors read the files straight from the inbox, which may be an object store, and split large ones between
+them. In place of the files an inbox may hold their archive: Parquet with one row of ``source_file`` and
+``line`` for each line.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strongroom.functions.expressions import literal
 from strongroom.model import STG_CURRENCIES, STG_TRANSACTIONS, TRANSACTION_FIELDS, TableSpec
-from strongroom.sources.parquet import STRICT_READ
-from strongroom.sources.storage import Storage, escape_glob
+from strongroom.sources.parquet import STRICT_READ, read_parquet, stream_parquet
+from strongroom.sources.storage import Folder, escape_glob
+
+DELIMITER = ","
+
+_LINE_TYPES = {"source_file": "string", "line": "string"}
+_LINE_COLUMNS = ("_metadata.file_name AS source_file", "value AS line")
 
 
 @dataclass(frozen=True)
@@ -26,66 +31,91 @@ class FileLayout:
         table: the staging table it feeds, which declares the type of each field.
         fields: the field names in file order.
         time_field: the field that says which day a line is about.
-        stem: the file name up to the batch number, or up to '.csv' if the files aren't numbered.
-        numbered: whether each file carries a batch number.
+        glob: the file name, with '*' in place of the batch number if it has one.
+        archive: the name of the Parquet archive of such files.
     """
 
     table: TableSpec
     fields: tuple[str, ...]
     time_field: str
-    stem: str
-    numbered: bool
+    glob: str
+    archive: str
 
     @property
     def header(self) -> str:
         """The header line, which a file may have anywhere or not at all."""
-        return ",".join(self.fields)
-
-    @property
-    def glob(self) -> str:
-        """Pattern for listing the files. It can't say 'digits only', so ``name_pattern`` has the last word."""
-        return f"{self.stem}{'[0-9]*' if self.numbered else ''}.csv"
+        return DELIMITER.join(self.fields)
 
     @property
-    def name_pattern(self) -> str:
-        """Regular expression for a whole file name."""
-        return rf"^{self.stem}{'([0-9]+)' if self.numbered else ''}\.csv$"
-
-    def batch_no(self, name: str) -> int:
-        """The number in a file name."""
-        return int(re.match(self.name_pattern, name)[1])
-
-
-TRANSACTION_FILES = FileLayout(STG_TRANSACTIONS, TRANSACTION_FIELDS, "transaction_dt", "transactions_batch_", True)
+    def numbered(self) -> bool:
+        """Whether the file names carry a batch number."""
+        return "*" in self.glob
+
+    def name_pattern(self, batch_no: int | None = None) -> str:
+        """Regular expression for the name of any such file, or of the file of one batch."""
+        number = "([0-9]{1,9})" if batch_no is None else f"0*{batch_no}"
+        return "^" + number.join(map(re.escape, self.glob.split("*"))) + "$"
+
+    def number_in(self, name: str) -> int:
+        """The batch number in a file name."""
+        if not (match := re.match(self.name_pattern(), name)):
+            raise ValueError(f"{name} is not named like {self.glob}")
+        return int(match[1])
+
+    def batch_no(self) -> Column:
+        """The number in ``source_file``."""
+        before, _, after = self.glob.partition("*")
+        return F.substring_index(F.substr("source_file", F.lit(len(before) + 1)), after, 1).try_cast("int")
+
+
+TRANSACTION_FILES = FileLayout(
+    table=STG_TRANSACTIONS,
+    fields=TRANSACTION_FIELDS,
+    time_field="transaction_dt",
+    glob="transactions_batch_*.csv",
+    archive="transaction_lines.parquet",
+)
 
 RATE_FILE = FileLayout(
-    STG_CURRENCIES,
-    ("currency_code", "currency_code_with", "date_update", "currency_with_div"),
-    "date_update",
-    "currencies_history",
-    False,
+    table=STG_CURRENCIES,
+    fields=("currency_code", "currency_code_with", "date_update", "currency_with_div"),
+    time_field="date_update",
+    glob="currencies_history.csv",
+    archive="currency_lines.parquet",
 )
 
 
-def find_files(spark: SparkSession, inbox: str, layout: FileLayout) -> list[str]:
-    """Names of the files of one kind in the inbox; batch files in numeric order, 10 after 9."""
-    names = [name for name in Storage(spark, inbox).names(inbox, layout.glob) if re.match(layout.name_pattern, name)]
-    return sorted(names, key=layout.batch_no) if layout.numbered else names
+@dataclass(frozen=True)
+class Delivery:
+    """``source_file`` and ``line`` for every line of some files, empty lines included.
 
+    ``names`` lists the files that are known without reading the lines. An empty file shows only there.
+    """
 
-def read_lines(spark: SparkSession, inbox: str, layout: FileLayout, names: Sequence[str]) -> DataFrame:
-    """``source_file`` and ``line`` for every line of the named files, empty lines included."""
-    paths = [escape_glob(f"{inbox}/{name}") for name in names]
-    return _with_source_file(spark.read.options(**STRICT_READ).text(paths), layout)
+    layout: FileLayout
+    lines: DataFrame
+    names: tuple[str, ...] = ()
 
 
-def stream_lines(spark: SparkSession, inbox: str, layout: FileLayout, **options: str) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files that arrive in the inbox."""
-    text = spark.readStream.options(**STRICT_READ, **options).text(f"{escape_glob(inbox)}/{layout.glob}")
-    return _with_source_file(text, layout).where(f"source_file RLIKE {literal(layout.name_pattern)}")
+def read_delivery(spark: SparkSession, inbox: str, layout: FileLayout, batch_no: int | None = None) -> Delivery:
+    """All files of one kind in the inbox, or only the file of one batch."""
+    folder, pattern = Folder(spark, inbox), layout.name_pattern(batch_no)
+    if names := tuple(name for name in folder.names(layout.glob) if re.match(pattern, name)):
+        text = spark.read.options(**STRICT_READ).text([escape_glob(folder.resolve(name)) for name in names])
+        return Delivery(layout, text.selectExpr(*_LINE_COLUMNS), names)
+    wanted = layout.glob if batch_no is None else layout.glob.replace("*", str(batch_no))
+    if not folder.has(layout.archive):
+        raise FileNotFoundError(f"{inbox} holds neither {wanted} nor {layout.archive}")
+    lines = read_parquet(spark, _LINE_TYPES, [folder.resolve(layout.archive)])
+    if batch_no is None:
+        return Delivery(layout, lines)
+    return Delivery(layout, lines.where(F.col("source_file") == wanted), (wanted,))
 
 
-def _with_source_file(text: DataFrame, layout: FileLayout) -> DataFrame:
-    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    in_parts = f"startswith({folder}, {literal(layout.stem)}) AND endswith({folder}, '.csv')"
-    return text.selectExpr(f"IF({in_parts}, {folder}, _metadata.file_name) AS source_file", "value AS line")
+def stream_lines(spark: SparkSession, inbox: str, layout: FileLayout, **options: str) -> DataFrame:
+    """``source_file`` and ``line`` as a stream of the files that arrive in the inbox, or in its archive."""
+    folder = Folder(spark, inbox)
+    if folder.has(layout.archive):
+        return stream_parquet(folder, layout.archive, _LINE_TYPES, **options)
+    text = spark.readStream.options(**STRICT_READ, **options).text(f"{escape_glob(folder.location)}/{layout.glob}")
+    return text.selectExpr(*_LINE_COLUMNS).where(F.col("source_file").rlike(layout.name_pattern()))

@@ -6,10 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from strongroom.functions.expressions import Scalar, exprs, listed, literal
-from strongroom.sources.storage import escape_glob
+from strongroom.functions.literals import Scalar, sql_literal
+from strongroom.sources.storage import Folder, escape_glob
 
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 """Reader options that make an unreadable file an error, whatever the session says."""
@@ -17,15 +18,15 @@ STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 def schema_text(types: Mapping[str, str]) -> str:
     """Column types as the DDL text that Spark's readers take."""
-    return listed(f"{column} {data_type}" for column, data_type in types.items())
+    return ", ".join(f"{column} {data_type}" for column, data_type in types.items())
 
 
 def literal_rows(spark: SparkSession, types: Mapping[str, str], rows: Iterable[Sequence[Scalar]] = ()) -> DataFrame:
     """A few known rows, or none, as a DataFrame whose size the optimizer can see."""
-    values = [f"({listed(map(literal, row))})" for row in rows]
-    casts = listed(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in types.items())
-    source = listed(values) or f"({listed('NULL' for _ in types)})"
-    return spark.sql(f"SELECT {casts} FROM VALUES {source} AS t({listed(types)}) WHERE {bool(values)}")
+    values = ", ".join(f"({', '.join(map(sql_literal, row))})" for row in rows)
+    source = values or f"({', '.join('NULL' for _ in types)})"
+    casts = ", ".join(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in types.items())
+    return spark.sql(f"SELECT {casts} FROM VALUES {source} AS t({', '.join(types)}) WHERE {bool(values)}")
 
 
 def read_parquet(spark: SparkSession, types: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
@@ -33,7 +34,14 @@ def read_parquet(spark: SparkSession, types: Mapping[str, str], paths: Sequence[
     if not paths:
         return literal_rows(spark, types)
     reader = spark.read.schema(schema_text(types)).options(ignoreInvalidPartitionPaths="true", **STRICT_READ)
-    return reader.parquet(*map(escape_glob, paths))
+    return reader.parquet(*map(escape_glob, paths)).selectExpr(*types)
+
+
+def stream_parquet(folder: Folder, name: str, types: Mapping[str, str], **options: str) -> DataFrame:
+    """The Parquet data ``name`` as a stream. It is a single file, or a folder to which files are added."""
+    reader = folder.spark.readStream.schema(schema_text(types)).options(**STRICT_READ, **options)
+    # Spark takes a plain path for a folder; a pattern may also match a file.
+    return reader.parquet(f"{escape_glob(folder.location)}/{{{name}}}")
 
 
 @dataclass(frozen=True)
@@ -52,11 +60,12 @@ class Written:
 
 
 def write_parquet(
-    spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: str
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column
 ) -> Written:
     """Write ``rows`` to a path that doesn't exist yet, computing the named aggregates in the same pass."""
     observation = Observation()
-    measures = exprs("count(*) AS row_count", *(f"{sql} AS {name}" for name, sql in metrics.items()))
-    rows.observe(observation, *measures).write.parquet(path, mode="errorifexists", partitionBy=partition_by or None)
+    measures = [F.expr("count(*) AS row_count"), *(metric.alias(name) for name, metric in metrics.items())]
+    writer = rows.observe(observation, *measures).write
+    writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     observed = observation.get
     return Written(spark, path, dict(rows.dtypes), observed.pop("row_count"), observed)

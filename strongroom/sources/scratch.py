@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from strongroom.sources.parquet import Written, write_parquet
 
@@ -31,7 +31,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/strongroom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, **metrics: str) -> Written:
-    """Compute ``rows`` once and keep them in the scratch folder."""
+def materialize(rows: DataFrame, **metrics: Column) -> Written:
+    """Compute ``rows`` once and keep them in the scratch folder, with the named aggregates over them."""
     spark = rows.sparkSession
     return write_parquet(spark, rows, scratch_folder(spark, "rows"), **metrics)

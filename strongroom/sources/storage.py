@@ -15,40 +15,48 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-class Storage:
-    """The Hadoop file system that holds ``location``: HDFS, an object store or a local disk."""
+class Folder:
+    """A folder on HDFS, in an object store or on a local disk. Names and patterns are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        path = self._path(str(location))
+        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.location: str = self._fs.makeQualified(path).toString().rstrip("/")
 
-    def qualified(self, path: str) -> str:
-        """The absolute form of a path, with its scheme."""
-        return self._fs.makeQualified(self._path(path)).toString()
+    def resolve(self, name: str) -> str:
+        """The full path of ``name``. A path that has a scheme already is left as it is."""
+        return name if re.match(r"[\w+.-]+:/", name) else f"{self.location}/{name}"
 
-    def exists(self, path: str) -> bool:
-        """Whether there is a file or folder at ``path``."""
-        return self._fs.exists(self._path(path))
+    def relative(self, path: str) -> str:
+        """The reverse of :meth:`resolve`."""
+        return path.removeprefix(f"{self.location}/")
 
-    def names(self, folder: str, pattern: str = "*") -> list[str]:
-        """Sorted names of the entries of ``folder`` that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._glob(folder, pattern)]
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._fs.exists(self._path(self.resolve(name)))
 
-    def last_name(self, folder: str, pattern: str) -> str | None:
+    def names(self, pattern: str) -> list[str]:
+        """Sorted names of the entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
-        entries = self._glob(folder, pattern)
+        entries = self._glob(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def read_json(self, path: str) -> Any:
+    def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
-        stream = self._fs.open(self._path(path))
+        stream = self._fs.open(self._path(self.resolve(name)))
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_json(self, path: str, content: Any) -> None:
+    def create_json(self, name: str, content: Any) -> None:
         """Create a small JSON file that appears whole or not at all. An existing file is never replaced."""
+        path = self.resolve(name)
         draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._fs.create(draft, False)
         try:
@@ -58,5 +66,5 @@ class Storage:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{path} was created by another writer")
 
-    def _glob(self, folder: str, pattern: str):
-        return self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._path(f"{escape_glob(self.location)}/{pattern}")) or []

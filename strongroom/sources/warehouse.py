@@ -1,214 +1,88 @@
-"""Warehouse tables as Parquet folders that change all at once or not at all.
-
-Plain Parquet has no transactions: a failed append leaves half of its rows, and a failed overwrite leaves
-none. So every write goes to a new folder, and becomes visible when a small numbered manifest lists that
-folder among the table's parts. Nothing is overwritten or deleted, and a DataFrame keeps showing the table
-as it was when it was read. A table has one writer at a time.
-"""
+"""A warehouse: the folder that holds the staging tables, the vault, the mart and every other job's output."""
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strongroom.functions.expressions import Scalar, is_one_of, literal
 from strongroom.model import STAGING, VAULT, TableSpec
-from strongroom.sources.parquet import Written, read_parquet, write_parquet
 from strongroom.sources.scratch import scratch_folder
-from strongroom.sources.storage import Storage
+from strongroom.sources.storage import Folder
+from strongroom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_warehouse.json"
-_MANIFESTS = "_manifests"
-
-
-@dataclass(frozen=True)
-class Part:
-    """A folder of a table's rows.
-
-    ``holds`` lists its slices where they are known, and ``hidden`` the slices that were replaced since.
-    """
-
-    path: str
-    holds: list[str | None] | None = None
-    hidden: list[str | None] = field(default_factory=list)
-    exported: bool = False
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table. ``loads`` keeps the path and row count of each named load."""
-
-    version: int
-    types: Mapping[str, str]
-    parts: list[Part]
-    loads: Mapping[str, tuple[str, int]]
-
-
-class Table:
-    """One table of a :class:`Warehouse`."""
-
-    def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.warehouse = warehouse
-        self.spec = spec
-        self.folder = f"{warehouse.root}/{spec.name}"
-
-    def exists(self) -> bool:
-        """Whether the table was ever written or adopted."""
-        manifest = self.manifest()
-        return bool(manifest.version or manifest.parts)
-
-    def read(self) -> DataFrame:
-        """The table's current rows. A declared table that was never written is empty."""
-        manifest = self.manifest()
-        if not manifest.types:
-            raise FileNotFoundError(f"table {self.spec.name} was never written in {self.warehouse.root}")
-        alike = defaultdict(list)
-        for part in manifest.parts:
-            alike[part.exported, tuple(part.hidden)].append(part.path)
-        scans = []
-        for (_, hidden), paths in (alike or {(False, ()): []}).items():
-            scan = read_parquet(self.warehouse.spark, manifest.types, paths)
-            scans.append(scan.where(f"NOT {self.in_slices(hidden)}") if hidden else scan)
-        return reduce(DataFrame.unionByName, scans)
-
-    def in_slices(self, slices: Iterable[Scalar]) -> str:
-        """Filter for the rows of the given slices."""
-        return is_one_of(self.spec.sliced_by, slices, self.spec.types[self.spec.sliced_by])
-
-    def replaced_slices(self) -> list[str | None]:
-        """The slices, as text, whose current rows were written by :meth:`replace_slices`."""
-        return [value for part in self.manifest().parts for value in part.holds or () if value not in part.hidden]
-
-    def load_named(self, name: str) -> Written | None:
-        """What ``append(..., once=name)`` wrote, or None if that load was never published."""
-        manifest = self.manifest()
-        if name not in manifest.loads:
-            return None
-        path, row_count = manifest.loads[name]
-        return Written(self.warehouse.spark, path, manifest.types, row_count)
-
-    def new_folder(self) -> str:
-        """A path for the files of one write."""
-        return f"{self.folder}/{uuid.uuid4().hex}"
-
-    def write(self, rows: DataFrame | Written) -> Written:
-        """Write rows without publishing them.
-
-        Columns beyond the declared ones are stored too. They show in the returned rows, not in the table.
-        """
-        if isinstance(rows, Written):
-            return rows
-        given = dict(rows.dtypes)
-        if wrong := {column: wanted for column, wanted in self.spec.types.items() if given.get(column) != wanted}:
-            raise ValueError(f"rows for {self.spec.name} lack these columns or types: {wrong}")
-        partition_by = [self.spec.sliced_by] if self.spec.partitioned else []
-        return write_parquet(self.warehouse.spark, rows, self.new_folder(), partition_by)
-
-    def append(self, rows: DataFrame | Written, once: str | None = None) -> Written:
-        """Add rows. With ``once``, a repeat under the same name adds nothing and returns the first write."""
-        if once and (earlier := self.load_named(once)):
-            return earlier
-        before = self.manifest()
-        written = self.write(rows)
-        loads = {**before.loads, once: (written.path, written.row_count)} if once else before.loads
-        return self._publish(replace(before, loads=loads), written, Part(written.path))
-
-    def replace(self, rows: DataFrame | Written) -> Written:
-        """Replace all rows. Until the new ones are complete, readers see the old ones."""
-        before = self.manifest()
-        written = self.write(rows)
-        return self._publish(replace(before, parts=[]), written, Part(written.path))
-
-    def replace_slices(self, rows: DataFrame | Written, slices: Iterable[Scalar]) -> Written:
-        """Replace the given slices by ``rows``, which must lie in them. No other slice is rewritten."""
-        before = self.manifest()
-        written = self.write(rows)
-        replaced = list(dict.fromkeys(None if value is None else str(value) for value in slices))
-        kept = []
-        for part in before.parts:
-            lost = [value for value in replaced if part.holds is None or value in part.holds]
-            hidden = list(dict.fromkeys(part.hidden + lost))
-            if part.holds is None or len(hidden) < len(part.holds):
-                kept.append(replace(part, hidden=hidden))
-        return self._publish(replace(before, parts=kept), written, Part(written.path, holds=replaced))
-
-    def manifest(self) -> Manifest:
-        """The table's current version."""
-        storage, folder = self.warehouse.storage, f"{self.folder}/{_MANIFESTS}"
-        if name := storage.last_name(folder, "*.json"):
-            stored = storage.read_json(f"{folder}/{name}")
-            return Manifest(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
-        export = self.warehouse.exports.get(self.spec.name)
-        return Manifest(0, self.spec.types, [Part(export, exported=True)] if export else [], {})
-
-    def _publish(self, manifest: Manifest, written: Written, part: Part) -> Written:
-        parts = [*manifest.parts, part] if written.row_count else manifest.parts
-        manifest = replace(manifest, version=manifest.version + 1, types=self.spec.types or written.types, parts=parts)
-        self.warehouse.mark()
-        self.warehouse.storage.create_json(f"{self.folder}/{_MANIFESTS}/{manifest.version:010d}.json", asdict(manifest))
-        log.info("%s: published version %d, %d rows written", self.folder, manifest.version, written.row_count)
-        return written
 
 
 class Warehouse:
-    """A folder of tables. A table can start from a Parquet export, which is read in place and never changed."""
+    """The tables in ``root``. ``exports`` maps table names to the Parquet data that they start from."""
 
-    def __init__(self, spark: SparkSession, root: str, exports: Mapping[str, str], marked: bool = False):
-        self.spark = spark
-        self.storage = Storage(spark, root)
-        self.root = self.storage.qualified(root)
+    def __init__(self, root: Folder, exports: Mapping[str, str]):
+        self.spark = root.spark
+        self.root = root
         self.exports = exports
-        self._marked = marked
 
     @classmethod
     def create(
-        cls, spark: SparkSession, location: str, exports: str | None = None, adopt: Sequence[TableSpec] = STAGING + VAULT
+        cls,
+        spark: SparkSession,
+        location: str,
+        exports: str | None = None,
+        adopt: Sequence[TableSpec] = STAGING + VAULT,
     ) -> Warehouse:
-        """Start a warehouse, empty or from the ``<table>.parquet`` exports in a folder."""
-        found = _find_exports(spark, exports) if exports else {}
+        """Start a warehouse, empty or from the ``<table>.parquet`` exports of the ``adopt`` tables in a folder."""
+        found = _find_exports(Folder(spark, exports), adopt) if exports else {}
         if exports and not found:
             raise FileNotFoundError(f"{exports} holds no Parquet exports")
-        warehouse = cls(spark, location, _only(found, adopt))
-        if warehouse.storage.exists(f"{location}/{_MARKER}"):
+        root = Folder(spark, location)
+        if root.has(_MARKER):
             raise FileExistsError(f"{location} is a warehouse already")
-        warehouse.mark()
-        return warehouse
+        root.create_json(_MARKER, {"exports": found})
+        return cls(root, found)
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, location: str, adopt: Sequence[TableSpec] = STAGING + VAULT, create: bool = False
-    ) -> Warehouse:
+    def open(cls, spark: SparkSession, location: str, adopt: Sequence[TableSpec] = STAGING + VAULT) -> Warehouse:
         """Open a warehouse.
 
-        A plain folder of ``<table>.parquet`` exports is never written to. It opens as a trial warehouse in
-        the scratch folder, which starts from the exports of the ``adopt`` tables.
+        A plain folder of ``<table>.parquet`` exports is never written to. It opens as a trial warehouse
+        that starts from the exports of the ``adopt`` tables.
         """
-        storage = Storage(spark, location)
-        if storage.exists(f"{location}/{_MARKER}"):
-            return cls(spark, location, storage.read_json(f"{location}/{_MARKER}")["exports"], marked=True)
-        if found := _find_exports(spark, location):
-            return cls(spark, scratch_folder(spark, "warehouse"), _only(found, adopt))
-        if create:
-            return cls.create(spark, location)
-        raise FileNotFoundError(f"{location} is neither a warehouse nor a folder of Parquet exports")
-
-    def mark(self) -> None:
-        """Make the folder a warehouse, if it isn't one yet."""
-        if not self._marked:
-            self._marked = True
-            self.storage.create_json(f"{self.root}/{_MARKER}", {"exports": dict(self.exports)})
+        root = Folder(spark, location)
+        if root.has(_MARKER):
+            return cls(root, root.read_json(_MARKER)["exports"])
+        if found := _find_exports(root, adopt):
+            return cls.trial(spark, found)
+        names = ", ".join(spec.name for spec in adopt)
+        raise FileNotFoundError(f"{location} is not a warehouse and holds no Parquet export of {names}")
+
+    @classmethod
+    def trial(cls, spark: SparkSession, exports: Mapping[str, str] | None = None) -> Warehouse:
+        """A new warehouse in the shared scratch folder, for a run whose tables need not be found again."""
+        root = Folder(spark, scratch_folder(spark, "warehouse"))
+        log.info("trial run: any tables go to %s", root.location)
+        return cls(root, exports or {})
+
+    @classmethod
+    def target(cls, spark: SparkSession, location: str | None) -> Warehouse:
+        """The warehouse that a load writes to: created if it is absent, and a trial one without a location."""
+        if location is None:
+            return cls.trial(spark)
+        return cls.open(spark, location) if Folder(spark, location).has(_MARKER) else cls.create(spark, location)
 
     def table(self, spec: TableSpec | str) -> Table:
         """A declared table, or by name one that takes the schema of its last write."""
-        return Table(self, TableSpec(spec) if isinstance(spec, str) else spec)
+        if isinstance(spec, str):
+            spec = next((declared for declared in STAGING + VAULT if declared.name == spec), TableSpec(spec))
+        return Table(self.root, spec, self.exports.get(spec.name))
+
+    def table_names(self) -> list[str]:
+        """The names of all tables that exist."""
+        return sorted(name for name in {*self.exports, *self.root.names("[a-z]*")} if self.table(name).exists())
 
     def read(self, spec: TableSpec | str) -> DataFrame:
         """The current rows of a table."""
@@ -218,31 +92,29 @@ class Warehouse:
         """Store ``rows`` as the table ``name``, replacing an earlier one, and read them back."""
         return self.table(name).replace(rows).read()
 
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to Spark SQL under its name."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name)
+
     def row_counts(self, specs: Sequence[TableSpec]) -> DataFrame:
         """``table_name`` and ``row_count`` of each table as it is now."""
-        counts = [
-            self.read(spec).selectExpr(f"{literal(spec.name)} AS table_name", "count(*) AS row_count") for spec in specs
-        ]
-        return reduce(DataFrame.union, counts)
+        rows = reduce(DataFrame.union, (self.read(spec).select(F.lit(spec.name).alias("name")) for spec in specs))
+        counts = rows.agg(*(F.count_if(F.col("name") == spec.name).alias(spec.name) for spec in specs))
+        return counts.unpivot([], None, "table_name", "row_count")
 
 
 def read_tables(spark: SparkSession, location: str, *specs: TableSpec) -> list[DataFrame]:
     """The current rows of several tables of a warehouse or a folder of exports."""
-    warehouse = Warehouse.open(spark, location)
+    warehouse = Warehouse.open(spark, location, specs)
     return [warehouse.read(spec) for spec in specs]
 
 
 def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     """The current rows of one table of a warehouse or a folder of exports."""
-    return Warehouse.open(spark, location).read(spec)
-
-
-def _find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
-    storage = Storage(spark, folder)
-    folder = storage.qualified(folder)
-    names = storage.names(folder, "{" + ",".join(spec.name for spec in STAGING + VAULT) + "}.parquet")
-    return {name.removesuffix(".parquet"): f"{folder}/{name}" for name in names}
+    return read_tables(spark, location, spec)[0]
 
 
-def _only(exports: Mapping[str, str], specs: Sequence[TableSpec]) -> dict[str, str]:
-    return {spec.name: exports[spec.name] for spec in specs if spec.name in exports}
+def _find_exports(folder: Folder, specs: Sequence[TableSpec]) -> dict[str, str]:
+    names = folder.names("{" + ",".join(spec.name for spec in specs) + "}.parquet")
+    return {name.removesuffix(".parquet"): folder.resolve(name) for name in names}

@@ -1,0 +1,47 @@
+"""Tables in which a stream keeps what it has seen.
+
+They are partitioned by ``month`` and carry each row's ``day``. A micro-batch is about a few days, so it opens
+only those months, and within them Parquet statistics skip the files of other days. Its cost therefore doesn't
+grow with the length of the history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from strongroom.functions.literals import is_one_of
+from strongroom.functions.times import day_of, month_of
+from strongroom.model import TableSpec
+from strongroom.operators.joins import unseen
+from strongroom.sources.tables import Table
+
+
+def history_table(name: str, columns: Mapping[str, str]) -> TableSpec:
+    """Declare such a table."""
+    return TableSpec(name, {**columns, "day": "date", "month": "date"}, partitioned_by="month")
+
+
+def with_calendar(rows: DataFrame, time: str = "transaction_dt") -> DataFrame:
+    """Add ``day`` and ``month``."""
+    return rows.withColumns({"day": day_of(time), "month": month_of(time)})
+
+
+def days_in(rows: DataFrame, time: str = "transaction_dt") -> list[date | None]:
+    """The calendar days that the rows lie on. None stands for undated rows."""
+    return [day for (day,) in rows.select(day_of(time)).distinct().collect()]
+
+
+def on_days(history: DataFrame, days: Collection[date | None]) -> DataFrame:
+    """The rows of a history on the given days."""
+    months = {day and day.replace(day=1) for day in days}
+    return history.where(is_one_of("month", months, "date") & is_one_of("day", days, "date"))
+
+
+def first_sightings(rows: DataFrame, history: Table) -> DataFrame:
+    """The distinct rows that the history lacks. A copy has the time of its original, so only those days are read."""
+    if not history.exists():
+        return with_calendar(rows.distinct())
+    return with_calendar(unseen(rows, on_days(history.read(), days_in(rows)), rows.columns))
