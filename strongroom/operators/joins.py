@@ -19,6 +19,8 @@ def skew_join(
 ) -> DataFrame:
     """Equi-join of ``rows``, where one key may dominate, with ``other``, which has few rows per key.
 
+    A semi or anti join takes any ``other``, since it needs only its distinct keys.
+
     ``other`` is broadcast if it passes the size check. Otherwise both sides are shuffled, and the rows of
     hot keys are spread over several lanes, each with its own copy of their partners. Adaptive execution
     can't be left to do this: it splits no join whose other side comes straight from an aggregate.
@@ -29,8 +31,12 @@ def skew_join(
     """
     if how not in _KEEP_LEFT_ROWS_APART:
         raise ValueError(f"how must be one of {_KEEP_LEFT_ROWS_APART}, not {how!r}")
+    if only_filters := how in ("left_semi", "left_anti"):
+        other = other.select(on)
     if is_small(other):
         return rows.join(F.broadcast(other), on, how)
+    if only_filters:
+        other = other.distinct()
     if is_small(other, parts=shuffle_partitions(other)):
         other = other.hint("shuffle_hash")
     if hot := find_hot_keys(rows if keys_like is None else keys_like, [on]):
@@ -65,7 +71,7 @@ def relevant(stored: DataFrame, arrivals: DataFrame, on: str) -> DataFrame:
 
     When a few rows arrive at a large table, this drops the others during the scan, so they aren't shuffled.
     """
-    keys = arrivals.select(on).distinct()
+    keys = arrivals.select(on)
     if is_small(stored) or not is_small(keys):
         return stored
     return stored.join(F.broadcast(keys), on, "left_semi")
@@ -85,9 +91,10 @@ def unseen(
     """
     arrivals = packed(rows, keys)
     arriving_keys = arrivals if keys_like is None else packed(keys_like, keys)
-    known = relevant(packed(stored.selectExpr(*keys), keys), arriving_keys, "_key").distinct()
+    known = relevant(packed(stored.selectExpr(*keys), keys), arriving_keys, "_key")
     others = arrivals.columns[1:]
     if not others:
+        known = known if is_small(known) else known.distinct()
         return arrivals.distinct().join(known, "_key", "left_anti").selectExpr("_key.*")
     fresh = skew_join(arrivals, known, "_key", "left_anti", arriving_keys)
     if reduced:

@@ -32,13 +32,14 @@ def dq_primary_keys(spark: SparkSession, location: str) -> DataFrame:
         F.expr("count(key_value) AS repeated_keys"),
         F.expr("sum(key_rows - 1) FILTER (WHERE key_value IS NOT NULL) AS surplus_rows"),
     )
-    summary = warehouse.row_counts(VAULT).join(findings, "table_name", "left").fillna(0)
+    sizes = union_all(warehouse.row_count(spec.name) for spec in VAULT)
+    summary = sizes.join(findings, "table_name", "left").fillna(0)
     return summary.withColumn("passed", F.expr("null_keys = 0 AND repeated_keys = 0"))
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFrame:
     """Each child row whose non-null ``missing_key`` isn't in the parent, with the row as JSON."""
-    parent_keys = parent.select(F.col(key.parent.primary_key).alias(key.column)).distinct()
+    parent_keys = parent.select(F.col(key.parent.primary_key).alias(key.column))
     dangling = skew_join(child.where(F.isnotnull(key.column)), parent_keys, key.column, "left_anti")
     return dangling.selectExpr(*_named(key), f"CAST({key.column} AS string) AS missing_key", _AS_JSON)
 

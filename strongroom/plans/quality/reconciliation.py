@@ -65,7 +65,7 @@ def vault_load_audit(spark: SparkSession, location: str) -> DataFrame:
         "account_rows": accounts,
         "link_rows": links,
         "detail_rows": details,
-        "links_without_details": skew_join(stamped_links, details.select("operation_id").distinct(), "operation_id", "left_anti"),
+        "links_without_details": skew_join(stamped_links, details, "operation_id", "left_anti"),
     }
     stamps = union_all(rows.selectExpr("load_dt", "load_src", f"true AS {name}") for name, rows in counted.items())
     loads = stamps.groupBy(day_of("load_dt").alias("load_day"), "load_src")

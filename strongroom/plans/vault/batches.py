@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.model import STAGING, STG_TRANSACTIONS
-from strongroom.plans.vault.loads import RATE_STEPS, TRANSACTION_STEPS, VaultLoad
+from strongroom.plans.vault.loads import ACCOUNT_HUB, DETAILS, LINK, RATE_LOAD, VaultLoad, Waves
 from strongroom.sources.parquet import literal_rows, write_parquet
 from strongroom.sources.scratch import scratch_folder
 from strongroom.sources.warehouse import Warehouse
 
+BATCH_LOAD: Waves = ((ACCOUNT_HUB,), (LINK, DETAILS))
+
 _REPORT = {"batch_no": "int", "accounts_added": "bigint", "link_rows_added": "bigint", "detail_rows_added": "bigint"}
 
 
@@ -42,11 +44,10 @@ def load_batch(warehouse: Warehouse, transactions: DataFrame, label: str) -> lis
     Each table notes ``label`` together with the batch's rows. A step that is noted already is not run again,
     and reports what it added at the time.
     """
-    load, added = VaultLoad(warehouse), []
-    for step in TRANSACTION_STEPS:
-        notes = warehouse.table(step.table).manifest().notes
-        added.append(notes[label] if label in notes else load.run_step(step, transactions, label).row_count)
-    return added
+    notes = {step.table.name: warehouse.table(step.table).manifest().notes for wave in BATCH_LOAD for step in wave}
+    remaining = [[step for step in wave if label not in notes[step.table.name]] for wave in BATCH_LOAD]
+    added = VaultLoad(warehouse, staged=transactions, label=label).run(remaining)
+    return [added[name].row_count if name in added else notes[name][label] for name in notes]
 
 
 def vault_load_by_batch(spark: SparkSession, location: str) -> DataFrame:
@@ -55,7 +56,7 @@ def vault_load_by_batch(spark: SparkSession, location: str) -> DataFrame:
     After a stop the run goes on with the first unfinished batch. On a folder of exports the vault starts empty.
     """
     warehouse = Warehouse.open(spark, location, adopt=STAGING)
-    VaultLoad(warehouse).run(RATE_STEPS)
+    VaultLoad(warehouse).run(RATE_LOAD)
     partitioned = STG_TRANSACTIONS.name not in warehouse.exports
     batches = each_batch(spark, warehouse.read(STG_TRANSACTIONS), partitioned)
     report = [(batch_no, *load_batch(warehouse, rows, f"batch {batch_no}")) for batch_no, rows in batches]

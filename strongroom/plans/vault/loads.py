@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,15 @@ from strongroom.model import (
     VAULT,
     TableSpec,
 )
+from strongroom.operators.sets import union_all
 from strongroom.plans.vault import deltas
-from strongroom.sources.parquet import Written, literal_rows
+from strongroom.session import attempt_all
+from strongroom.sources.parquet import Written
 from strongroom.sources.warehouse import Warehouse
 
 
 class LoadError(RuntimeError):
-    """A step of a vault load failed. Its table is unchanged, and no later step has run."""
+    """A step of a vault load failed. Its table and those of all later steps are unchanged."""
 
     def __init__(self, table_name: str):
         super().__init__(f"loading {table_name} failed")
@@ -56,72 +59,98 @@ LINK = Step(L_TRANSACTIONS, STG_TRANSACTIONS, deltas.new_links, (H_ACCOUNTS, H_C
 DETAILS = Step(S_TRANSACTION_DETAILS, STG_TRANSACTIONS, deltas.new_details)
 DETAILS_WITH_CORRECTIONS = replace(DETAILS, new_rows=deltas.changed_details)
 
-RATE_STEPS = (CURRENCY_HUB, RATE_HISTORY)
-TRANSACTION_STEPS = (ACCOUNT_HUB, LINK, DETAILS)
+Waves = Sequence[Sequence[Step]]
+"""Steps in the order of their publishing. Those of one wave compute their rows at the same time."""
+
+FULL_LOAD: Waves = ((CURRENCY_HUB, ACCOUNT_HUB), (RATE_HISTORY, LINK), (DETAILS,))
+"""A table is loaded only after the tables that it points at."""
+
+RATE_LOAD: Waves = ((CURRENCY_HUB,), (RATE_HISTORY,))
 
 
 @dataclass(frozen=True)
 class VaultLoad:
-    """One run of loads. All rows that it adds carry the same ``load_dt``, in UTC, and ``load_src``."""
+    """One run of loads. All rows that it adds carry the same ``load_dt``, in UTC, and ``load_src``.
+
+    Attributes:
+        staged: the rows to load in place of a whole staging table.
+        label: a name under which each table notes, together with the rows, how many this run added.
+    """
 
     warehouse: Warehouse
     load_src: str = LOAD_SOURCE
     load_dt: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(tzinfo=None))
-
-    def run(self, steps: Sequence[Step] = RATE_STEPS + TRANSACTION_STEPS) -> list[Written]:
-        """Run the steps in order over all of staging, and return the rows that each added."""
-        return [self.run_step(step, self.warehouse.read(step.source)) for step in steps]
-
-    def run_step(self, step: Step, staged: DataFrame, label: str | None = None) -> Written:
-        """Append what ``staged`` brings to one table. The row count is noted under ``label``, if one is given."""
+    staged: DataFrame | None = None
+    label: str | None = None
+
+    def run(self, waves: Waves = FULL_LOAD) -> dict[str, Written]:
+        """Run the steps, and return the rows added to each table by its name."""
+        added = {}
+        for wave in waves:
+            writes = attempt_all(self.warehouse.spark, [partial(self._write, step) for step in wave])
+            for step, write in zip(wave, writes):
+                try:
+                    added[step.table.name] = self._publish(step, write.result())
+                except Exception as error:
+                    raise LoadError(step.table.name) from error
+        return added
+
+    def _write(self, step: Step) -> Written:
         table = self.warehouse.table(step.table)
-        try:
-            rows = step.new_rows(staged, table.read(), *map(self.warehouse.read, step.hubs))
-            written = table.write(rows.withColumns({"load_dt": moment(self.load_dt), "load_src": F.lit(self.load_src)}))
-            return table.append(written, **({label: written.row_count} if label else {}))
-        except Exception as error:
-            raise LoadError(step.table.name) from error
+        staged = self.warehouse.read(step.source) if self.staged is None else self.staged
+        rows = step.new_rows(staged, table.read(), *map(self.warehouse.read, step.hubs))
+        return table.write(rows.withColumns({"load_dt": moment(self.load_dt), "load_src": F.lit(self.load_src)}))
+
+    def _publish(self, step: Step, written: Written) -> Written:
+        notes = {self.label: written.row_count} if self.label else {}
+        return self.warehouse.table(step.table).append(written, **notes)
 
 
 def vault_load(spark: SparkSession, location: str, load_src: str = LOAD_SOURCE) -> DataFrame:
     """Load staging into all five vault tables, and return each table's rows before, added and after."""
     warehouse = Warehouse.open(spark, location)
-    added = [(spec.name, written.row_count) for spec, written in zip(VAULT, VaultLoad(warehouse, load_src).run())]
-    report = literal_rows(spark, {"table_name": "string", "rows_added": "bigint"}, added)
-    return report.join(warehouse.row_counts(VAULT), "table_name").selectExpr(
-        "table_name", "row_count - rows_added AS rows_before", "rows_added", "row_count AS rows_after"
+    return union_all(
+        warehouse.row_count(name).selectExpr(
+            "table_name",
+            f"row_count - {added.row_count} AS rows_before",
+            f"{added.row_count}L AS rows_added",
+            "row_count AS rows_after",
+        )
+        for name, added in VaultLoad(warehouse, load_src).run().items()
     )
 
 
 def load_h_currency(spark: SparkSession, location: str) -> DataFrame:
     """Add to the currency hub each code of the staged rates that it lacks, and return the new rows."""
-    return _added_by_last(spark, location, CURRENCY_HUB)
+    return _load_one(spark, location, CURRENCY_HUB)
 
 
 def load_s_currency_history(spark: SparkSession, location: str) -> DataFrame:
     """Update the currency hub, then add the quotes of new pairs and days to the rate satellite and return them."""
-    return _added_by_last(spark, location, CURRENCY_HUB, RATE_HISTORY)
+    return _load_one(spark, location, RATE_HISTORY)
 
 
 def load_h_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Add to the account hub each staged receiver and real sender that it lacks, and return the new rows."""
-    return _added_by_last(spark, location, ACCOUNT_HUB)
+    return _load_one(spark, location, ACCOUNT_HUB)
 
 
 def load_l_transactions(spark: SparkSession, location: str) -> DataFrame:
     """Update both hubs, then link each new operation to its accounts and currency and return the new rows."""
-    return _added_by_last(spark, location, CURRENCY_HUB, ACCOUNT_HUB, LINK)
+    return _load_one(spark, location, LINK)
 
 
 def load_s_transaction_details(spark: SparkSession, location: str) -> DataFrame:
     """Add each new operation status to the transaction satellite, and return the new rows."""
-    return _added_by_last(spark, location, DETAILS).drop("batch_no")
+    return _load_one(spark, location, DETAILS).drop("batch_no")
 
 
 def load_details_with_corrections(spark: SparkSession, location: str) -> DataFrame:
     """Add new statuses and corrected versions of stored ones to the transaction satellite, and return them."""
-    return _added_by_last(spark, location, DETAILS_WITH_CORRECTIONS).drop("hk_transaction_hashdiff", "load_src")
+    return _load_one(spark, location, DETAILS_WITH_CORRECTIONS).drop("hk_transaction_hashdiff", "load_src")
 
 
-def _added_by_last(spark: SparkSession, location: str, *steps: Step) -> DataFrame:
-    return VaultLoad(Warehouse.open(spark, location)).run(steps)[-1].read().drop("load_dt")
+def _load_one(spark: SparkSession, location: str, step: Step) -> DataFrame:
+    hubs = [hub for hub in (CURRENCY_HUB, ACCOUNT_HUB) if hub.table in step.hubs]
+    added = VaultLoad(Warehouse.open(spark, location)).run([hubs, [step]])
+    return added[step.table.name].read().drop("load_dt")

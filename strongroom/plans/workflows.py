@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model import LOAD_SOURCE, STAGING, VAULT
+from strongroom.operators.sets import union_all
 from strongroom.plans.ingest.staging import stage_inbox
 from strongroom.plans.mart.metrics import publish_mart
 from strongroom.plans.vault.loads import VaultLoad
@@ -21,7 +22,8 @@ def data_import(
     Absent tables are created. The run stops at the first error; running it again, after a stop or after
     success, duplicates nothing.
     """
-    return _imported(spark, inbox, warehouse, load_src).row_counts(STAGING + VAULT)
+    target = _imported(spark, inbox, warehouse, load_src)
+    return union_all(target.row_count(spec.name) for spec in STAGING + VAULT)
 
 
 def files_to_mart(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -23,11 +25,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at the same time and return their results in order.
-
-    All actions end before the first error, if any, is raised, so none is left writing in the background.
-    """
+def attempt_all(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[Future[T]]:
+    """Run independent actions at the same time, and return their outcomes once all of them have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """The results of independent actions. The first error is raised only when none is left writing."""
+    return [outcome.result() for outcome in attempt_all(spark, actions)]

@@ -29,12 +29,20 @@ def literal_rows(spark: SparkSession, types: Mapping[str, str], rows: Iterable[S
     return spark.sql(f"SELECT {casts} FROM VALUES {source} AS t({', '.join(types)}) WHERE {bool(values)}")
 
 
-def read_parquet(spark: SparkSession, types: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
-    """One scan over several folders. Each may have its own partition folders below it."""
+def read_parquet(
+    spark: SparkSession, types: Mapping[str, str], paths: Sequence[str], partitioned: bool = True
+) -> DataFrame:
+    """One scan over files or folders.
+
+    Args:
+        partitioned: whether the names of subfolders give column values. All paths must then be laid out alike.
+    """
     if not paths:
         return literal_rows(spark, types)
-    reader = spark.read.schema(schema_text(types)).options(ignoreInvalidPartitionPaths="true", **STRICT_READ)
-    return reader.parquet(*map(escape_glob, paths)).selectExpr(*types)
+    layout = {"ignoreInvalidPartitionPaths" if partitioned else "recursiveFileLookup": "true"}
+    reader = spark.read.schema(schema_text(types)).options(**layout, **STRICT_READ)
+    scan = reader.parquet(*map(escape_glob, paths))
+    return scan.selectExpr(*types) if partitioned else scan
 
 
 def stream_parquet(folder: Folder, name: str, types: Mapping[str, str], **options: str) -> DataFrame:

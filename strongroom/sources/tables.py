@@ -34,6 +34,7 @@ class Part:
     """
 
     path: str
+    partitioned_by: str | None = None
     holds: list[str | None] | None = None
     hidden: list[str | None] = field(default_factory=list)
 
@@ -51,7 +52,7 @@ class Manifest:
 class Table:
     """A table in the folder ``root``. It can start from a Parquet export, which is read in place."""
 
-    def __init__(self, root: Folder, spec: TableSpec, export: str | None = None):
+    def __init__(self, root: Folder, spec: TableSpec, export: Part | None = None):
         self.root = root
         self.spec = spec
         self._export = export
@@ -62,7 +63,7 @@ class Table:
         if name := self.root.last_name(f"{self._manifests}/*.json"):
             stored = self.root.read_json(f"{self._manifests}/{name}")
             return Manifest(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
-        return Manifest(0, self.spec.types, [Part(self._export)] if self._export else [], {})
+        return Manifest(0, self.spec.types, [self._export] if self._export else [], {})
 
     def exists(self) -> bool:
         """Whether the table was ever written or starts from an export."""
@@ -75,10 +76,10 @@ class Table:
             raise FileNotFoundError(f"table {self.spec.name} was never written in {self.root.location}")
         scanned_together = defaultdict(list)
         for part in manifest.parts:
-            scanned_together[tuple(part.hidden), part.path == self._export].append(self.root.resolve(part.path))
+            scanned_together[tuple(part.hidden), part.partitioned_by].append(self.root.resolve(part.path))
         scans = []
-        for (hidden, _), paths in (scanned_together or {((), False): []}).items():
-            scan = read_parquet(self.root.spark, manifest.types, paths)
+        for (hidden, partitioned_by), paths in (scanned_together or {((), None): []}).items():
+            scan = read_parquet(self.root.spark, manifest.types, paths, partitioned=partitioned_by is not None)
             scans.append(scan.where(~self.in_slices(hidden)) if hidden else scan)
         return reduce(DataFrame.union, scans)
 
@@ -131,7 +132,7 @@ class Table:
         holds: list[str | None] | None = None,
     ) -> Written:
         written = rows if isinstance(rows, Written) else self.write(rows)
-        added = [Part(self.root.relative(written.path), holds)] if written.row_count else []
+        added = [Part(self.root.relative(written.path), self.spec.partitioned_by, holds)] if written.row_count else []
         after = Manifest(before.version + 1, self.spec.types or written.types, kept + added, {**before.notes, **notes})
         self.root.create_json(f"{self._manifests}/{after.version:010d}.json", asdict(after))
         log.info("%s: published version %d, %d rows written", self.spec.name, after.version, written.row_count)

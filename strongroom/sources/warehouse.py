@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from strongroom.functions.literals import sql_literal
 from strongroom.model import STAGING, VAULT, TableSpec
 from strongroom.sources.scratch import scratch_folder
 from strongroom.sources.storage import Folder
-from strongroom.sources.tables import Table
+from strongroom.sources.tables import Part, Table
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ _MARKER = "_warehouse.json"
 class Warehouse:
     """The tables in ``root``. ``exports`` maps table names to the Parquet data that they start from."""
 
-    def __init__(self, root: Folder, exports: Mapping[str, str]):
+    def __init__(self, root: Folder, exports: Mapping[str, Part]):
         self.spark = root.spark
         self.root = root
         self.exports = exports
@@ -42,7 +42,7 @@ class Warehouse:
         root = Folder(spark, location)
         if root.has(_MARKER):
             raise FileExistsError(f"{location} is a warehouse already")
-        root.create_json(_MARKER, {"exports": found})
+        root.create_json(_MARKER, {"exports": {name: asdict(part) for name, part in found.items()}})
         return cls(root, found)
 
     @classmethod
@@ -54,14 +54,14 @@ class Warehouse:
         """
         root = Folder(spark, location)
         if root.has(_MARKER):
-            return cls(root, root.read_json(_MARKER)["exports"])
+            return cls(root, {name: Part(**part) for name, part in root.read_json(_MARKER)["exports"].items()})
         if found := _find_exports(root, adopt):
             return cls.trial(spark, found)
         names = ", ".join(spec.name for spec in adopt)
         raise FileNotFoundError(f"{location} is not a warehouse and holds no Parquet export of {names}")
 
     @classmethod
-    def trial(cls, spark: SparkSession, exports: Mapping[str, str] | None = None) -> Warehouse:
+    def trial(cls, spark: SparkSession, exports: Mapping[str, Part] | None = None) -> Warehouse:
         """A new warehouse in the shared scratch folder, for a run whose tables need not be found again."""
         root = Folder(spark, scratch_folder(spark, "warehouse"))
         log.info("trial run: any tables go to %s", root.location)
@@ -97,11 +97,9 @@ class Warehouse:
         for name in self.table_names():
             self.read(name).createOrReplaceTempView(name)
 
-    def row_counts(self, specs: Sequence[TableSpec]) -> DataFrame:
-        """``table_name`` and ``row_count`` of each table as it is now."""
-        rows = reduce(DataFrame.union, (self.read(spec).select(F.lit(spec.name).alias("name")) for spec in specs))
-        counts = rows.agg(*(F.count_if(F.col("name") == spec.name).alias(spec.name) for spec in specs))
-        return counts.unpivot([], None, "table_name", "row_count")
+    def row_count(self, name: str) -> DataFrame:
+        """One row with the ``table_name`` and ``row_count`` of a table as it is now."""
+        return self.read(name).selectExpr(f"{sql_literal(name)} AS table_name", "count(*) AS row_count")
 
 
 def read_tables(spark: SparkSession, location: str, *specs: TableSpec) -> list[DataFrame]:
@@ -115,6 +113,8 @@ def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame
     return read_tables(spark, location, spec)[0]
 
 
-def _find_exports(folder: Folder, specs: Sequence[TableSpec]) -> dict[str, str]:
-    names = folder.names("{" + ",".join(spec.name for spec in specs) + "}.parquet")
-    return {name.removesuffix(".parquet"): folder.resolve(name) for name in names}
+def _find_exports(folder: Folder, specs: Sequence[TableSpec]) -> dict[str, Part]:
+    """A partitioned export is given a layout of its own, since its subfolders needn't be those of later writes."""
+    pattern = "{" + ",".join(spec.name for spec in specs) + "}.parquet"
+    layout = "export" if folder.last_name(f"{pattern}/*=*") else None
+    return {name.removesuffix(".parquet"): Part(folder.resolve(name), layout) for name in folder.names(pattern)}

@@ -8,7 +8,7 @@ from strongroom.model import S_TRANSACTION_DETAILS, STG_TRANSACTIONS, TRANSACTIO
 from strongroom.plans.ingest.staging import QUARANTINE, control_totals, stage, validate_files
 from strongroom.plans.vault.batches import each_batch, load_batch
 from strongroom.plans.vault.deltas import STATUS_KEY, STATUS_VALUES
-from strongroom.plans.vault.loads import RATE_STEPS, VaultLoad
+from strongroom.plans.vault.loads import RATE_LOAD, VaultLoad
 from strongroom.sources.deliveries import TRANSACTION_FILES, Delivery, stream_lines
 from strongroom.sources.storage import Folder
 from strongroom.sources.warehouse import Warehouse
@@ -51,9 +51,7 @@ def stream_vault_load(spark: SparkSession, feed: str, warehouse: str | None = No
     after another, in the order of their numbers.
     """
     target = Warehouse.target(spark, warehouse)
-    rates, rate_load = static_rates(spark, feed), VaultLoad(target)
-    for step in RATE_STEPS:
-        rate_load.run_step(step, rates)
+    VaultLoad(target, staged=static_rates(spark, feed)).run(RATE_LOAD)
 
     def load_arrivals(batch: MicroBatch) -> None:
         for batch_no, transactions in each_batch(spark, batch.rows, partitioned=False):
