@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from strongroom.functions.literals import as_column
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: a sum of amounts that cannot overflow. It is null when there is no amount."""
-    return F.sum(as_column(amount).cast("decimal(38,0)"))
+def exact_sum(amount: str) -> Column:
+    """Aggregate: the sum of a bigint column or SQL expression as a decimal(38,0), null when there is no amount.
 
+    A bigint sum can overflow, and a decimal sum builds objects for every row. So the four 16-bit digits of the
+    amounts are summed as bigints, which is safe for 10^14 rows, and put together once per group.
+    """
+    digits = {shift: f"({amount}) >> {shift}" + (" & 65535" if shift < 48 else "") for shift in (48, 32, 16, 0)}
+    total = " + ".join(f"CAST(sum({digit}) AS decimal(19,0)) * {1 << shift}" for shift, digit in digits.items())
+    return F.expr(f"CAST({total} AS decimal(38,0))")
 
-def exact_sum_or_zero(amount: Column | str) -> Column:
+
+def exact_sum_or_zero(amount: str) -> Column:
     """Like :func:`exact_sum`, but 0 when there is no amount."""
     return or_zero(exact_sum(amount))
 

@@ -1,41 +1,51 @@
 """Iterative graph algorithms on an edge list with the bigint columns ``source`` and ``target``.
 
-Every step is a join and an aggregate, and its result is written to the shared scratch folder, so a lost
-executor costs one step at most.
+Intermediate results are written to the shared scratch folder, so a lost executor costs a few steps at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.joins import look_up, skew_join
+from strongroom.functions.literals import sql_literal
+from strongroom.operators.joins import look_up, prepare_join, skew_join
 from strongroom.sources.scratch import materialize
 
+BATCHES_PER_CHUNK = 200
+"""A task holds this many Arrow batches of edges at a time: two million edges at Spark's default batch size."""
+
 TARGETS_PER_ROW = 1000
 """The outgoing edges of a node are stored in rows of about this many targets."""
 
+ITERATIONS_PER_WRITE = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its smallest node) and ``size`` for each node with an edge to another one.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or
-    itself, that comes first in a fresh pseudo-random order. Each step removes a constant share of the
-    nodes in expectation, so even a long chain needs only logarithmically many steps on a shrinking graph.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the nearby node that comes
+    first in a fresh pseudo-random order. Each step removes a constant share of the nodes in expectation, so
+    even a long chain needs only logarithmically many steps on a shrinking graph.
     """
     remaining = materialize(_simplified(edges))
     merges = []
     while remaining.row_count or not merges:
         current = remaining.read()
-        merged = materialize(_first_neighbours(current, seed=len(merges))).read()
+        merged = materialize(_first_nearby(current, seed=len(merges))).read()
         merges.append(merged)
         contracted = look_up(look_up(current, "source", merged, "one"), "target", merged, "other", current)
         remaining = materialize(_simplified(contracted.selectExpr("one AS source", "other AS target")))
 
     labels = merges.pop()
     while merges:
-        labels = look_up(merges.pop(), "label", labels, "final").selectExpr("node", "coalesce(final, label) AS label")
-    labels = materialize(labels).read()
+        followed = look_up(merges.pop(), "label", labels, "final")
+        labels = materialize(followed.selectExpr("node", "coalesce(final, label) AS label")).read()
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return skew_join(labels, components, "label", "inner").drop("label")
 
@@ -45,37 +55,72 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return undirected.where("source <> target").distinct()
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = f"IF(xxhash64({seed}, source) < xxhash64({seed}, target), source, target) AS label"
-    offers = edges.selectExpr("explode(array(source, target)) AS node", first_end)
+def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with a ``label``: the first node, in the order of ``seed``, that one chunk of edges joins it to.
+
+    That covers its neighbours however the edges are cut into chunks, and reaches further as the graph shrinks.
+    """
+
+    def first_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            ids, ranks = np.array([column.to_numpy() for column in pa.Table.from_batches(chunk).columns]).reshape(2, -1)
+            _, places, ends = np.unique(ranks, return_index=True, return_inverse=True)
+            nodes, first, ends = ids[places], np.arange(len(places)), ends.reshape(2, -1)
+            while ends.size:
+                np.minimum.at(first, ends.max(axis=0), ends.min(axis=0))
+                while (first != first[first]).any():
+                    first = first[first]
+                ends = first[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch([nodes, nodes[first]], names=["node", "label"])
+
+    ranked = edges.selectExpr("source", "target", f"xxhash64({seed}, source) AS a", f"xxhash64({seed}, target) AS b")
+    offers = ranked.mapInArrow(first_in_chunks, "node bigint, label bigint")
     return offers.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, spare_node: int, damping: float = 0.85) -> DataFrame:
     """``node``, ``out_degree`` and ``score`` after a fixed number of PageRank iterations on distinct edges.
 
-    A node's score is what it received along edges, plus an equal share of the rest. Since all scores sum to
-    1, that share follows from the total received, which is measured while an iteration is written.
+    Nodes without outgoing edges share their scores among all nodes. They are lumped into one node with an edge
+    to every node (Ipsen and Selee, 2007), so an iteration needs no global sum and several run as one query.
+
+    Args:
+        spare_node: an id that no node has, for the lump.
     """
     edges = materialize(edges.distinct()).read()
     ends = edges.selectExpr("inline(array(struct(source AS node, 1 AS out), struct(target AS node, 0 AS out)))")
-    nodes = materialize(ends.groupBy("node").agg(F.sum("out").alias("out_degree")))
-    outgoing = materialize(_target_lists(edges, nodes.read())).read()
-
-    received, equal_share = nodes.read().selectExpr("node", "0D AS received").limit(0), 1 / max(nodes.row_count, 1)
-    for _ in range(iterations):
-        score = F.coalesce("received", F.lit(0.0)) + equal_share
-        sent = outgoing.join(received, "node", "left").select(
-            F.explode("targets").alias("node"), (damping * score / F.col("out_degree")).alias("share")
+    counted = materialize(ends.groupBy("node").agg(F.sum("out").alias("out_degree")), lumped=F.expr("count_if(out_degree = 0)"))
+    nodes, node_count = counted.read(), max(counted.row_count, 1)
+
+    edges = edges.selectExpr("source AS node", "target").union(nodes.selectExpr(f"{spare_node}L", "node"))
+    outgoing = materialize(_target_lists(edges, nodes, spare_node, node_count)).read()
+    join_received = prepare_join(outgoing, nodes, "node", "left", keys_like=edges)
+    members = f"IF(node = {spare_node}, {counted.metrics['lumped']}, 1)"
+
+    received, floor = nodes.selectExpr("node", "0D AS received").limit(0), sql_literal(1 / node_count)
+    for step in range(1, iterations + 1):
+        sent = join_received(received).selectExpr(
+            f"explode({'targets' if step == iterations else 'lumped_targets'}) AS node",
+            f"{sql_literal(damping)} * (coalesce(received, 0) + {floor} * {members}) / out_degree AS share",
         )
-        step = materialize(sent.groupBy("node").agg(F.sum("share").alias("received")), total=F.sum("received"))
-        received, equal_share = step.read(), (1 - (step.metrics["total"] or 0)) / max(nodes.row_count, 1)
-    score = F.coalesce("received", F.lit(0.0)) + equal_share
-    return nodes.read().join(received, "node", "left").select("node", "out_degree", score.alias("score"))
-
-
-def _target_lists(edges: DataFrame, out_degrees: DataFrame) -> DataFrame:
-    """``node``, ``out_degree`` and ``targets``. A node with very many edges gets many rows."""
-    piece = F.expr(f"pmod(xxhash64(target), out_degree div {TARGETS_PER_ROW} + 1)")
-    pieces = look_up(edges, "source", out_degrees, "out_degree").groupBy("source", "out_degree", piece)
-    return pieces.agg(F.collect_list("target").alias("targets")).selectExpr("source AS node", "out_degree", "targets")
+        received = sent.groupBy("node").agg(F.expr("sum(share) AS received"))
+        floor = sql_literal((1 - damping) / node_count)
+        if step % ITERATIONS_PER_WRITE == 0:
+            received = materialize(received).read()
+    return nodes.join(received, "node", "left").selectExpr("node", "out_degree", f"coalesce(received, 0) + {floor} AS score")
+
+
+def _target_lists(edges: DataFrame, out_degrees: DataFrame, lump: int, node_count: int) -> DataFrame:
+    """``node``, ``out_degree``, ``targets`` and ``lumped_targets``. A node with very many edges gets many rows."""
+    described = look_up(look_up(edges, "target", out_degrees, "onward"), "node", out_degrees, "out_degree", edges)
+    piece = F.expr(f"pmod(xxhash64(target), out_degree div {TARGETS_PER_ROW} + 1) AS piece")
+    return (
+        described.withColumn("out_degree", F.coalesce("out_degree", F.lit(node_count)))
+        .groupBy("node", "out_degree", piece)
+        .agg(
+            F.expr("collect_list(target) AS targets"),
+            F.expr(f"collect_list(IF(onward = 0, {lump}, target)) AS lumped_targets"),
+        )
+        .drop("piece")
+    )

@@ -1,11 +1,11 @@
-"""Joins that stay balanced when a key is hot: lookups, the anti-join of a load, as-of and time-range joins."""
+"""Joins that stay balanced when a key is hot: equi-joins, lookups, as-of and time-range joins."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import elapsed, microseconds, since_epoch, whole_units
@@ -29,20 +29,29 @@ def skew_join(
         keys_like: a cheaper source of the ``on`` column with about the same distribution as ``rows``.
             It only steers the plan; the result doesn't depend on it.
     """
+    if how in ("left_semi", "left_anti"):
+        keys = other.select(on)
+        other = keys if is_small(keys) else keys.distinct()
+    return prepare_join(rows, other, on, how, keys_like)(other)
+
+
+def prepare_join(
+    rows: DataFrame, size_like: DataFrame, on: str, how: str, keys_like: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """Choose the plan of :func:`skew_join` once, for any number of other sides no larger than ``size_like``."""
     if how not in _KEEP_LEFT_ROWS_APART:
         raise ValueError(f"how must be one of {_KEEP_LEFT_ROWS_APART}, not {how!r}")
-    if only_filters := how in ("left_semi", "left_anti"):
-        other = other.select(on)
-    if is_small(other):
-        return rows.join(F.broadcast(other), on, how)
-    if only_filters:
-        other = other.distinct()
-    if is_small(other, parts=shuffle_partitions(other)):
-        other = other.hint("shuffle_hash")
-    if hot := find_hot_keys(rows if keys_like is None else keys_like, [on]):
-        rows, other = _in_lanes(rows, other, hot, "_lane")
-        return rows.join(other, [on, "_lane"], how).drop("_lane")
-    return rows.join(other, on, how)
+    if is_small(size_like):
+        return lambda other: rows.join(F.broadcast(other), on, how)
+    fits_in_memory = is_small(size_like, parts=shuffle_partitions(rows))
+    hot = find_hot_keys(rows if keys_like is None else keys_like, [on])
+
+    def shuffled_join(other: DataFrame) -> DataFrame:
+        left, right = _in_lanes(rows, other, hot, "_lane") if hot else (rows, other)
+        keys = [on, "_lane"] if hot else [on]
+        return left.join(right.hint("shuffle_hash") if fits_in_memory else right, keys, how).drop("_lane")
+
+    return shuffled_join
 
 
 def _in_lanes(spread: DataFrame, copied: DataFrame, hot: HotKeys, lane: str) -> tuple[DataFrame, DataFrame]:
@@ -60,51 +69,6 @@ def look_up(rows: DataFrame, column: str, pairs: DataFrame, name: str, keys_like
     return skew_join(rows, pairs.toDF(column, name), column, "left", keys_like)
 
 
-def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows with ``keys`` folded into the struct ``_key``. In a join on it, null equals null."""
-    others = [column for column in rows.columns if column not in keys]
-    return rows.selectExpr(f"struct({', '.join(keys)}) AS _key", *others)
-
-
-def relevant(stored: DataFrame, arrivals: DataFrame, on: str) -> DataFrame:
-    """At least the ``stored`` rows that share ``on`` with an arrival.
-
-    When a few rows arrive at a large table, this drops the others during the scan, so they aren't shuffled.
-    """
-    keys = arrivals.select(on)
-    if is_small(stored) or not is_small(keys):
-        return stored
-    return stored.join(F.broadcast(keys), on, "left_semi")
-
-
-def unseen(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None, **reduced: Column
-) -> DataFrame:
-    """The distinct rows whose ``keys`` occur in no row of ``stored``. Null equals null.
-
-    Only the key columns of ``stored`` are read. Without hot keys each side is shuffled once, since the
-    join leaves equal rows together.
-
-    Args:
-        keys_like: a cheaper source of the same keys as in ``rows``.
-        reduced: columns that don't tell rows apart, each with the aggregate that merges its values.
-    """
-    arrivals = packed(rows, keys)
-    arriving_keys = arrivals if keys_like is None else packed(keys_like, keys)
-    known = relevant(packed(stored.selectExpr(*keys), keys), arriving_keys, "_key")
-    others = arrivals.columns[1:]
-    if not others:
-        known = known if is_small(known) else known.distinct()
-        return arrivals.distinct().join(known, "_key", "left_anti").selectExpr("_key.*")
-    fresh = skew_join(arrivals, known, "_key", "left_anti", arriving_keys)
-    if reduced:
-        values = [column for column in others if column not in reduced]
-        fresh = fresh.groupBy("_key", *values).agg(*(merged.alias(name) for name, merged in reduced.items()))
-    else:
-        fresh = fresh.distinct()
-    return fresh.selectExpr("_key.*", *others)
-
-
 def as_of(rows: DataFrame, changes: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Give each row the ``value`` last set on or before its ``day``, and that day as ``since``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.accounts import is_account
-from strongroom.model import DONE, STG_TRANSACTIONS
+from strongroom.model import DONE, OUTSIDE_ACCOUNT, STG_TRANSACTIONS
 from strongroom.operators.graphs import connected_components, page_rank
 from strongroom.sources.warehouse import read_table
 
@@ -27,4 +27,4 @@ def account_clusters(spark: SparkSession, location: str, transaction_type: str =
 def account_rank(spark: SparkSession, location: str, iterations: int = 20) -> DataFrame:
     """How central each account is in the flow of completed payments, by PageRank. The scores sum to 1."""
     edges = payment_edges(read_table(spark, location, STG_TRANSACTIONS))
-    return page_rank(edges, iterations).toDF("account", "payees", "score")
+    return page_rank(edges, iterations, spare_node=OUTSIDE_ACCOUNT).toDF("account", "payees", "score")

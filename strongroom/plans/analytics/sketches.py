@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.accounts import has_real_sender
@@ -24,6 +24,13 @@ KLL_SIZE = 8192
 COUNTERS_PER_HOT_ACCOUNT = 50
 """Keeps a count within 7% of the share that makes an account hot."""
 
+MERGE_LANES = 512
+"""Where groups are few, the sketches of all tasks are merged in this many lanes before one task merges the lanes."""
+
+
+def _merge_lane() -> Column:
+    return F.expr(f"spark_partition_id() % {MERGE_LANES} AS lane")
+
 
 def approx_active_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct senders per currency and month, and for all time under a null month.
@@ -49,8 +56,10 @@ def approx_amount_quantiles(spark: SparkSession, location: str, percents: Sequen
     done = read_table(spark, location, STG_TRANSACTIONS).where((F.col("status") == DONE) & has_real_sender())
     sketches = (
         done.where(F.isnotnull("amount"))
-        .groupBy("currency_code")
+        .groupBy("currency_code", _merge_lane())
         .agg(F.count("*").alias("row_count"), F.kll_sketch_agg_bigint("amount", KLL_SIZE).alias("amounts"))
+        .groupBy("currency_code")
+        .agg(F.sum("row_count").alias("row_count"), F.kll_merge_agg_bigint("amounts", KLL_SIZE).alias("amounts"))
     )
     estimates = F.kll_sketch_get_quantile_bigint("amounts", F.lit([percent / 100 for percent in percents]))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), estimates)).alias("pct", "amount_estimate")
@@ -63,12 +72,15 @@ def approx_hot_accounts(spark: SparkSession, location: str, share: float = 0.01)
     Every such account is returned, and none with less than four fifths of that share.
     """
     transactions = read_table(spark, location, STG_TRANSACTIONS)
-    threshold, counters = 0.9 * share, math.ceil(COUNTERS_PER_HOT_ACCOUNT / share)
+    threshold, most, counters = 0.9 * share, math.ceil(2 / share), math.ceil(COUNTERS_PER_HOT_ACCOUNT / share)
     sketches = union_all(
-        transactions.where(F.isnotnull(column)).selectExpr(
-            f"'{role}' AS account_role",
-            f"approx_top_k({column}, {math.ceil(2 / share)}, {counters}) AS frequent",
-            "count(*) AS role_rows",
+        transactions.where(F.isnotnull(column))
+        .groupBy(_merge_lane())
+        .agg(F.expr(f"approx_top_k_accumulate({column}, {counters}) AS sketch"), F.count("*").alias("lane_rows"))
+        .groupBy(F.lit(role).alias("account_role"))
+        .agg(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most}) AS frequent"),
+            F.sum("lane_rows").alias("role_rows"),
         )
         for role, column in (("sender", "account_number_from"), ("receiver", "account_number_to"))
     )

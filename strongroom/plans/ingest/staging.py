@@ -54,12 +54,12 @@ class ValidatedFiles:
     @property
     def accepted(self) -> Written:
         """The rows for the staging table."""
-        return self._with_outcome(ACCEPTED, self.layout.table)
+        return self.lines.partition("outcome", ACCEPTED, self.layout.table.types)
 
     @property
     def rejected(self) -> Written:
         """The rows for the quarantine."""
-        return self._with_outcome(REJECTED, QUARANTINE)
+        return self.lines.partition("outcome", REJECTED, QUARANTINE.types)
 
     def line_counts(self) -> DataFrame:
         """The rows for the file register."""
@@ -76,10 +76,6 @@ class ValidatedFiles:
             )
         )
 
-    def _with_outcome(self, outcome: str, table: TableSpec) -> Written:
-        lines = self.lines
-        return Written(lines.spark, f"{lines.path}/outcome={outcome}", table.types, lines.metrics[outcome])
-
 
 def validate_files(warehouse: Warehouse, delivery: Delivery) -> ValidatedFiles:
     """Validate and write a delivery, without a shuffle. No table changes yet."""

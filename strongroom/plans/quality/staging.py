@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.accounts import has_real_sender
 from strongroom.functions.money import exact_sum_or_zero
 from strongroom.functions.times import elapsed, whole_seconds
 from strongroom.model import OUTSIDE_ACCOUNT, STG_TRANSACTIONS
@@ -25,7 +24,7 @@ def dq_sentinel_accounts(spark: SparkSession, location: str) -> DataFrame:
         for side in ("senders", "receivers")
         for kind, test in (("sentinel", f"= {OUTSIDE_ACCOUNT}"), ("null", "IS NULL"))
     ]
-    excluded = F.when(has_real_sender(), None).otherwise(F.col("amount"))
+    excluded = f"IF(account_number_from <> {OUTSIDE_ACCOUNT}, 0, amount)"
     return (
         read_table(spark, location, STG_TRANSACTIONS)
         .groupBy("batch_no", "currency_code")

@@ -1,63 +1,134 @@
-"""Loading the vault one batch at a time.
+"""Loading the vault batch by batch, in numeric order.
 
 A load sees only its batch, so the first batch that reports an operation or a status decides what the vault
 keeps of it. One load over all of staging keeps every version instead; the two vaults differ on purpose.
+
+Comparing each waiting batch with the growing vault would read and shuffle the vault once per batch. So one
+pass works out what each of several batches adds, and the batches are then published one after another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.model import STAGING, STG_TRANSACTIONS
-from strongroom.plans.vault.loads import ACCOUNT_HUB, DETAILS, LINK, RATE_LOAD, VaultLoad, Waves
-from strongroom.sources.parquet import literal_rows, write_parquet
-from strongroom.sources.scratch import scratch_folder
+from strongroom.model import (
+    H_ACCOUNTS,
+    H_CURRENCY,
+    L_TRANSACTIONS,
+    OUTSIDE_ACCOUNT,
+    S_TRANSACTION_DETAILS,
+    STAGING,
+    STG_TRANSACTIONS,
+    TableSpec,
+)
+from strongroom.operators.increments import first_unseen
+from strongroom.operators.sets import union_all
+from strongroom.plans.vault import deltas
+from strongroom.plans.vault.loads import RATE_LOAD, LoadError, VaultLoad
+from strongroom.session import concurrently
+from strongroom.sources.parquet import Written, literal_rows, write_parquet
 from strongroom.sources.warehouse import Warehouse
 
-BATCH_LOAD: Waves = ((ACCOUNT_HUB,), (LINK, DETAILS))
+BATCHES_PER_PASS = 16
+"""Bounds the work that a stop can lose."""
 
+_TABLES = (H_ACCOUNTS, L_TRANSACTIONS, S_TRANSACTION_DETAILS)
 _REPORT = {"batch_no": "int", "accounts_added": "bigint", "link_rows_added": "bigint", "detail_rows_added": "bigint"}
 
 
-def each_batch(spark: SparkSession, transactions: DataFrame, partitioned: bool) -> Iterator[tuple[int, DataFrame]]:
-    """The number and the rows of each batch, in numeric order.
+def links_by_batch(
+    transactions: DataFrame, l_transactions: DataFrame, h_accounts: DataFrame, h_currency: DataFrame
+) -> DataFrame:
+    """The link rows that each batch adds.
 
-    Rows that aren't ``partitioned`` by batch yet are written that way first, so that a batch's load doesn't
-    scan all the others.
+    ``h_accounts`` includes the accounts of these batches, each with the ``batch_no`` that brings it. Rows of
+    the placeholder sender count from the batch on that puts the placeholder into the hub.
     """
-    numbers = F.collect_set("batch_no")
-    if partitioned:
-        found = transactions.agg(numbers).first()[0]
-    else:
-        written = write_parquet(spark, transactions, scratch_folder(spark, "batches"), ["batch_no"], numbers=numbers)
-        transactions, found = written.read(), written.metrics["numbers"]
-    for batch_no in sorted(found):
-        yield batch_no, transactions.where(F.col("batch_no") == batch_no)
+    entered = h_accounts.where(deltas.is_placeholder()).select(F.min("batch_no")).scalar()
+    is_early = (F.col("account_number_from") == OUTSIDE_ACCOUNT) & (F.col("batch_no") < entered)
+    parties = deltas.linkable(transactions.where(~is_early.eqNullSafe(True)), "batch_no")
+    links = first_unseen(deltas.with_currency_key(parties, h_currency), l_transactions, ["operation_id"], "batch_no")
+    return deltas.with_account_keys(links, h_accounts, parties)
 
 
-def load_batch(warehouse: Warehouse, transactions: DataFrame, label: str) -> list[int]:
-    """Load one batch into the account hub, the link and the details, and return the rows added to each.
+def details_by_batch(transactions: DataFrame, s_transaction_details: DataFrame) -> DataFrame:
+    """The rows that each batch adds to the transaction satellite."""
+    versions = deltas.status_versions(transactions)
+    return deltas.with_status_key(first_unseen(versions, s_transaction_details, deltas.STATUS_KEY, "batch_no"))
 
-    Each table notes ``label`` together with the batch's rows. A step that is noted already is not run again,
-    and reports what it added at the time.
-    """
-    notes = {step.table.name: warehouse.table(step.table).manifest().notes for wave in BATCH_LOAD for step in wave}
-    remaining = [[step for step in wave if label not in notes[step.table.name]] for wave in BATCH_LOAD]
-    added = VaultLoad(warehouse, staged=transactions, label=label).run(remaining)
-    return [added[name].row_count if name in added else notes[name][label] for name in notes]
 
+@dataclass(frozen=True)
+class BatchLoad:
+    """Loads of batches into the account hub, the link and the details. The currency hub must be up to date.
+
+    Attributes:
+        ledger: the note in which each table records, together with a batch's rows, how many they were.
+        epoch: batch numbers may come again under another epoch, which starts the ledger anew.
+    """
 
-def vault_load_by_batch(spark: SparkSession, location: str) -> DataFrame:
+    load: VaultLoad
+    ledger: str = "batches"
+    epoch: int = 0
+    batches_per_pass: int = BATCHES_PER_PASS
+
+    def run(self, transactions: DataFrame, batch_numbers: Iterable[int]) -> None:
+        """Load those of the batches that aren't recorded in all three tables yet."""
+        waiting = sorted(set(batch_numbers) - set(self.recorded(_TABLES[-1])))
+        for start in range(0, len(waiting), self.batches_per_pass):
+            numbers = waiting[start : start + self.batches_per_pass]
+            written = self._write_all(transactions.where(F.col("batch_no").isin(numbers)), numbers)
+            ledgers = [self.recorded(spec) for spec in _TABLES]
+            for number in numbers:
+                for spec, rows, ledger in zip(_TABLES, written, ledgers):
+                    if number not in ledger:
+                        ledger[number] = rows.metrics[str(number)]
+                        note = {self.ledger: {"epoch": self.epoch, "rows_added": ledger}}
+                        self.load.warehouse.table(spec).append(rows.partition("batch", number, spec.types), **note)
+
+    def recorded(self, spec: TableSpec) -> dict[int, int]:
+        """The number of rows that each loaded batch added to a table."""
+        note = self.load.warehouse.table(spec).manifest().notes.get(self.ledger)
+        added = note["rows_added"] if note and note["epoch"] == self.epoch else {}
+        return {int(number): rows for number, rows in added.items()}
+
+    def _write_all(self, transactions: DataFrame, numbers: Sequence[int]) -> list[Written]:
+        warehouse = self.load.warehouse
+        hub, link, satellite = map(warehouse.read, _TABLES)
+        accounts = self._write(H_ACCOUNTS, deltas.new_accounts(transactions, hub, batch_no=F.min("batch_no")), numbers)
+        extended_hub = union_all([hub, accounts.read().withColumnRenamed("batch", "batch_no")])
+        links = links_by_batch(transactions, link, extended_hub, warehouse.read(H_CURRENCY))
+        return [accounts] + concurrently(
+            warehouse.spark,
+            partial(self._write, L_TRANSACTIONS, links, numbers),
+            partial(self._write, S_TRANSACTION_DETAILS, details_by_batch(transactions, satellite), numbers),
+        )
+
+    def _write(self, spec: TableSpec, rows: DataFrame, numbers: Sequence[int]) -> Written:
+        warehouse = self.load.warehouse
+        stamped = self.load.stamped(rows).selectExpr(*spec.columns, "batch_no AS batch")
+        sizes = {str(number): F.expr(f"count_if(batch = {number})") for number in numbers}
+        try:
+            return write_parquet(warehouse.spark, stamped, warehouse.table(spec).new_folder(), ["batch"], **sizes)
+        except Exception as error:
+            raise LoadError(spec.name) from error
+
+
+def vault_load_by_batch(spark: SparkSession, location: str, batches_per_pass: int = BATCHES_PER_PASS) -> DataFrame:
     """Build the vault batch by batch, and return the accounts, link rows and detail rows that each batch added.
 
-    After a stop the run goes on with the first unfinished batch. On a folder of exports the vault starts empty.
+    A batch is loaded once. After a stop the run goes on with the first unfinished batch. On a folder of
+    exports the vault starts empty.
     """
     warehouse = Warehouse.open(spark, location, adopt=STAGING)
-    VaultLoad(warehouse).run(RATE_LOAD)
-    partitioned = STG_TRANSACTIONS.name not in warehouse.exports
-    batches = each_batch(spark, warehouse.read(STG_TRANSACTIONS), partitioned)
-    report = [(batch_no, *load_batch(warehouse, rows, f"batch {batch_no}")) for batch_no, rows in batches]
-    return literal_rows(spark, _REPORT, report)
+    transactions, load = warehouse.read(STG_TRANSACTIONS), VaultLoad(warehouse)
+    numbers = sorted(transactions.agg(F.collect_set("batch_no")).first()[0])
+    load.run(RATE_LOAD)
+    batches = BatchLoad(load, batches_per_pass=batches_per_pass)
+    batches.run(transactions, numbers)
+    ledgers = [batches.recorded(spec) for spec in _TABLES]
+    return literal_rows(spark, _REPORT, [(number, *(ledger[number] for ledger in ledgers)) for number in numbers])

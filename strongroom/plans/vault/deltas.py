@@ -6,13 +6,14 @@ all of its versions. Text compares exactly, and null is a value like any other u
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.accounts import has_real_sender
 from strongroom.functions.keys import surrogate_key
 from strongroom.model import OUTSIDE_ACCOUNT, QUOTE_KEY
-from strongroom.operators.joins import look_up, packed, relevant, skew_join, unseen
+from strongroom.operators.increments import packed, relevant, unseen
+from strongroom.operators.joins import look_up, skew_join
 from strongroom.operators.sets import union_all
 from strongroom.operators.skew import measured
 from strongroom.plans.vault.hubs import account_hub, currency_hub, one_key_each
@@ -25,19 +26,31 @@ STATUS_VALUES = ("transaction_type", "amount", "country", "transaction_dt")
 
 def new_currencies(rates: DataFrame, h_currency: DataFrame) -> DataFrame:
     """The codes on either side of a staged rate that the hub lacks. Codes of transactions don't enter."""
-    return currency_hub(h_currency).new_rows(rates.select(F.explode(F.array("currency_code", "currency_code_with"))))
+    codes = rates.selectExpr("explode(array(currency_code, currency_code_with)) AS member")
+    return currency_hub(h_currency).new_rows(codes)
 
 
-def new_accounts(transactions: DataFrame, h_accounts: DataFrame) -> DataFrame:
-    """The receivers and real senders that the hub lacks. Null and the placeholder enter as receivers only."""
+def new_accounts(transactions: DataFrame, h_accounts: DataFrame, **reduced: Column) -> DataFrame:
+    """The receivers and real senders that the hub lacks. Null and the placeholder enter as receivers only.
+
+    Args:
+        reduced: further columns of the transactions, each with the aggregate that merges an account's values.
+    """
     both_sides = F.array("account_number_to", "account_number_from")
     accounts = F.when(has_real_sender(), both_sides).otherwise(F.array("account_number_to"))
-    return account_hub(h_accounts).new_rows(transactions.select(F.explode(accounts)))
+    candidates = transactions.select(F.explode(accounts).alias("member"), *reduced)
+    return account_hub(h_accounts).new_rows(candidates, **reduced)
+
+
+def is_placeholder() -> Column:
+    """Filter for the row of the account hub that stands for outside parties."""
+    return F.col("account_id") == str(OUTSIDE_ACCOUNT)
 
 
 def new_quotes(rates: DataFrame, s_currency_history: DataFrame, h_currency: DataFrame) -> DataFrame:
     """The distinct staged quotes whose pair and day the rate satellite lacks. The hub must be up to date."""
-    fresh = unseen(rates.select(*QUOTE_KEY, "currency_with_div"), stored_quotes(s_currency_history, h_currency), QUOTE_KEY)
+    stored = stored_quotes(s_currency_history, h_currency)
+    fresh = unseen(rates.select(*QUOTE_KEY, "currency_with_div"), stored, QUOTE_KEY)
     keys = currency_hub(h_currency).keys()
     fresh = look_up(fresh, "currency_code", keys, "h_currency_pk", rates)
     fresh = look_up(fresh, "currency_code_with", keys, "h_currency_with_pk", rates)
@@ -78,58 +91,88 @@ def new_links(
     Both hubs must be up to date. An operation needs an id and a sender that is in the hub, so the placeholder
     passes once it has entered as a receiver. A code outside the currency hub counts as null.
     """
-    parties = transactions.where("operation_id IS NOT NULL AND account_number_from IS NOT NULL").selectExpr(
-        "operation_id", "account_number_from AS sender", "account_number_to AS receiver", "currency_code"
+    parties = linkable(transactions)
+    links = unseen(with_currency_key(parties, h_currency), l_transactions, ["operation_id"], keys_like=parties)
+    return with_account_keys(links, h_accounts, parties).selectExpr(
+        "operation_id",
+        "h_account_from_pk",
+        "h_account_to_pk",
+        "h_currency_pk",
+        "CAST(sender AS string) AS account_from",
+        "CAST(receiver AS string) AS account_to",
+        "currency_code",
+    )
+
+
+def linkable(transactions: DataFrame, *more_columns: str) -> DataFrame:
+    """``operation_id``, ``sender``, ``receiver`` and ``currency_code`` of the rows with an id and a sender."""
+    return transactions.where("operation_id IS NOT NULL AND account_number_from IS NOT NULL").selectExpr(
+        "operation_id", "account_number_from AS sender", "account_number_to AS receiver", "currency_code", *more_columns
     )
-    priced = look_up(parties, "currency_code", currency_hub(h_currency).keys(), "h_currency_pk")
-    priced = priced.withColumn("currency_code", F.expr("IF(h_currency_pk IS NULL, NULL, currency_code)"))
-    links = unseen(priced, l_transactions, ["operation_id"], keys_like=parties)
 
-    # Only keys that can't be recomputed are looked up. A hub that these loads built has next to none of them,
-    # so however large it grows, the link is shuffled neither by sender nor by receiver.
+
+def with_currency_key(parties: DataFrame, h_currency: DataFrame) -> DataFrame:
+    """Add ``h_currency_pk``. A code outside the hub becomes null."""
+    keyed = look_up(parties, "currency_code", currency_hub(h_currency).keys(), "h_currency_pk")
+    return keyed.withColumn("currency_code", F.expr("IF(h_currency_pk IS NULL, NULL, currency_code)"))
+
+
+def with_account_keys(links: DataFrame, h_accounts: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Add the hub keys of sender and receiver, and drop the rows of the placeholder sender unless it is in the hub.
+
+    Only keys that can't be recomputed are looked up. A hub that these loads built has next to none of them,
+    so however large it grows, the link is shuffled neither by sender nor by receiver.
+    """
     is_special = (F.col("key") != surrogate_key("member")) | (F.col("member") == OUTSIDE_ACCOUNT)
     special_keys = measured(one_key_each(account_hub(h_accounts).members().where(is_special)))
-    links = look_up(links, "sender", special_keys, "sender_key", parties)
-    links = look_up(links, "receiver", special_keys, "receiver_key", parties)
-    return links.where(f"sender <> {OUTSIDE_ACCOUNT} OR sender_key IS NOT NULL").select(
-        "operation_id",
-        F.coalesce("sender_key", surrogate_key("sender")).alias("h_account_from_pk"),
-        F.when(F.isnotnull("receiver"), F.coalesce("receiver_key", surrogate_key("receiver"))).alias("h_account_to_pk"),
-        "h_currency_pk",
-        F.expr("CAST(sender AS string) AS account_from"),
-        F.expr("CAST(receiver AS string) AS account_to"),
-        "currency_code",
+    links = look_up(links, "sender", special_keys, "sender_key", keys_like)
+    links = look_up(links, "receiver", special_keys, "receiver_key", keys_like)
+    return links.where(f"sender <> {OUTSIDE_ACCOUNT} OR sender_key IS NOT NULL").withColumns(
+        {
+            "h_account_from_pk": F.coalesce("sender_key", surrogate_key("sender")),
+            "h_account_to_pk": F.when(F.isnotnull("receiver"), F.coalesce("receiver_key", surrogate_key("receiver"))),
+        }
     )
 
 
 def new_details(transactions: DataFrame, s_transaction_details: DataFrame) -> DataFrame:
     """The distinct versions, from real senders, of each operation status that the satellite lacks."""
-    fresh = unseen(_versions(transactions), s_transaction_details, STATUS_KEY, batch_no=F.min("batch_no"))
-    return _with_status_key(fresh)
+    fresh = unseen(status_versions(transactions), s_transaction_details, STATUS_KEY, batch_no=F.min("batch_no"))
+    return with_status_key(fresh)
 
 
 def changed_details(transactions: DataFrame, s_transaction_details: DataFrame) -> DataFrame:
     """Like :func:`new_details`, but a version also enters if only its values are new.
 
-    ``change_kind`` is 'correction' where the satellite holds the operation status, else 'new'. Stored and
-    staged versions meet in an aggregate, so a status with very many versions is never paired with itself.
+    ``change_kind`` is 'correction' where the satellite holds the operation status, else 'new'. A correction
+    goes under the stored key. Stored and staged versions meet in an aggregate, so a status with very many
+    versions is never paired with itself.
     """
-    staged = packed(_versions(transactions), STATUS_KEY)
-    stored = relevant(packed(s_transaction_details.select(*STATUS_KEY, *STATUS_VALUES), STATUS_KEY), staged, "_key")
-    known = stored.select("_key").distinct().withColumn("change_kind", F.lit("correction"))
-    versions = skew_join(union_all([staged, stored.withColumn("stored", F.lit(True))]), known, "_key")
+    staged = packed(status_versions(transactions), STATUS_KEY)
+    stored = relevant(packed(s_transaction_details, STATUS_KEY), staged, "_key")
+    known = stored.groupBy("_key").agg(F.min("hk_transaction_hashdiff").alias("stored_key"))
+    versions = union_all([staged, stored.selectExpr("_key", *STATUS_VALUES, "true AS stored")])
     fresh = (
-        versions.groupBy("_key", *STATUS_VALUES, "change_kind")
+        skew_join(versions, known, "_key")
+        .groupBy("_key", *STATUS_VALUES, "stored_key")
         .agg(F.min("batch_no").alias("batch_no"), F.count("stored").alias("stored_copies"))
         .where("stored_copies = 0")
-        .selectExpr("_key.*", *STATUS_VALUES, "coalesce(change_kind, 'new') AS change_kind", "batch_no")
+        .selectExpr("_key.*", *STATUS_VALUES, "stored_key", "batch_no")
+    )
+    return fresh.select(
+        F.coalesce("stored_key", surrogate_key(*STATUS_KEY)).alias("hk_transaction_hashdiff"),
+        *STATUS_KEY,
+        *STATUS_VALUES,
+        F.expr("IF(stored_key IS NULL, 'new', 'correction') AS change_kind"),
+        "batch_no",
     )
-    return _with_status_key(fresh)
 
 
-def _versions(transactions: DataFrame) -> DataFrame:
+def status_versions(transactions: DataFrame) -> DataFrame:
+    """What the transaction satellite keeps of the rows of real senders."""
     return transactions.where(has_real_sender()).select(*STATUS_KEY, *STATUS_VALUES, "batch_no")
 
 
-def _with_status_key(versions: DataFrame) -> DataFrame:
+def with_status_key(versions: DataFrame) -> DataFrame:
+    """Put ``hk_transaction_hashdiff`` in front."""
     return versions.select(surrogate_key(*STATUS_KEY).alias("hk_transaction_hashdiff"), "*")

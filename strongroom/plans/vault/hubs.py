@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.keys import surrogate_key
 from strongroom.model import H_ACCOUNTS, H_CURRENCY
-from strongroom.operators.joins import look_up, unseen
+from strongroom.operators.increments import unseen
+from strongroom.operators.joins import look_up
 
 
 @dataclass(frozen=True)
@@ -41,16 +42,16 @@ class Hub:
         """One ``key`` per ``member``: the smallest, where the hub lists a member twice."""
         return one_key_each(self.members())
 
-    def new_rows(self, candidates: DataFrame) -> DataFrame:
-        """Key and business key of each value in the one column of ``candidates`` that the hub lacks.
+    def new_rows(self, candidates: DataFrame, **reduced: Column) -> DataFrame:
+        """Key and business key of each ``member`` of ``candidates`` that the hub lacks, and the named aggregates.
 
         Null is a member like any other. A member whose hash is in use as a stored key is hashed once more.
         """
-        fresh = unseen(candidates.toDF("member"), self.members(), ["member"])
+        fresh = unseen(candidates, self.members(), ["member"], **reduced)
         taken = self.rows.selectExpr(f"{self.key} AS key", "true AS taken")
         hashed = fresh.withColumn("key", surrogate_key("member")).join(taken, "key", "left")
         return hashed.selectExpr(
-            f"IF(taken, xxhash64(key), key) AS {self.key}", f"CAST(member AS string) AS {self.business_key}"
+            f"IF(taken, xxhash64(key), key) AS {self.key}", f"CAST(member AS string) AS {self.business_key}", *reduced
         )
 
     def resolve(self, rows: DataFrame, key: str, name: str, keys_like: DataFrame | None = None) -> DataFrame:

@@ -1,13 +1,14 @@
 """The five loads from staging into the vault.
 
-Each load appends what its table lacks, all at once or not at all. A run that stopped is therefore resumed
-by running it again: finished steps find nothing to add, and a half-written one never became visible.
+Each load appends what its table lacks, all at once or not at all, and notes which version of staging it has
+seen. The next load reads only what was staged after that. A run that stopped is therefore resumed by running
+it again: finished steps have nothing to read, and a half-written one never became visible.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 
@@ -24,13 +25,13 @@ from strongroom.model import (
     S_TRANSACTION_DETAILS,
     STG_CURRENCIES,
     STG_TRANSACTIONS,
-    VAULT,
     TableSpec,
 )
 from strongroom.operators.sets import union_all
 from strongroom.plans.vault import deltas
 from strongroom.session import attempt_all
-from strongroom.sources.parquet import Written
+from strongroom.sources.parquet import Written, literal_rows
+from strongroom.sources.tables import Manifest
 from strongroom.sources.warehouse import Warehouse
 
 
@@ -44,20 +45,26 @@ class LoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Step:
-    """The load of one vault table. ``new_rows`` takes the staged rows, then ``table``, then each of ``hubs``."""
+    """The load of one vault table.
 
+    Attributes:
+        name: the note in which the table records the versions of the inputs that this step has seen.
+        new_rows: takes the staged rows, then ``table``, then each of ``hubs``.
+    """
+
+    name: str
     table: TableSpec
     source: TableSpec
     new_rows: Callable[..., DataFrame]
     hubs: tuple[TableSpec, ...] = ()
 
 
-CURRENCY_HUB = Step(H_CURRENCY, STG_CURRENCIES, deltas.new_currencies)
-RATE_HISTORY = Step(S_CURRENCY_HISTORY, STG_CURRENCIES, deltas.new_quotes, (H_CURRENCY,))
-ACCOUNT_HUB = Step(H_ACCOUNTS, STG_TRANSACTIONS, deltas.new_accounts)
-LINK = Step(L_TRANSACTIONS, STG_TRANSACTIONS, deltas.new_links, (H_ACCOUNTS, H_CURRENCY))
-DETAILS = Step(S_TRANSACTION_DETAILS, STG_TRANSACTIONS, deltas.new_details)
-DETAILS_WITH_CORRECTIONS = replace(DETAILS, new_rows=deltas.changed_details)
+CURRENCY_HUB = Step("currencies", H_CURRENCY, STG_CURRENCIES, deltas.new_currencies)
+RATE_HISTORY = Step("quotes", S_CURRENCY_HISTORY, STG_CURRENCIES, deltas.new_quotes, (H_CURRENCY,))
+ACCOUNT_HUB = Step("accounts", H_ACCOUNTS, STG_TRANSACTIONS, deltas.new_accounts)
+LINK = Step("links", L_TRANSACTIONS, STG_TRANSACTIONS, deltas.new_links, (H_ACCOUNTS, H_CURRENCY))
+DETAILS = Step("details", S_TRANSACTION_DETAILS, STG_TRANSACTIONS, deltas.new_details)
+DETAILS_WITH_CORRECTIONS = Step("corrections", S_TRANSACTION_DETAILS, STG_TRANSACTIONS, deltas.changed_details)
 
 Waves = Sequence[Sequence[Step]]
 """Steps in the order of their publishing. Those of one wave compute their rows at the same time."""
@@ -70,40 +77,61 @@ RATE_LOAD: Waves = ((CURRENCY_HUB,), (RATE_HISTORY,))
 
 @dataclass(frozen=True)
 class VaultLoad:
-    """One run of loads. All rows that it adds carry the same ``load_dt``, in UTC, and ``load_src``.
-
-    Attributes:
-        staged: the rows to load in place of a whole staging table.
-        label: a name under which each table notes, together with the rows, how many this run added.
-    """
+    """One run of loads. All rows that it adds carry the same ``load_dt``, in UTC, and ``load_src``."""
 
     warehouse: Warehouse
     load_src: str = LOAD_SOURCE
     load_dt: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(tzinfo=None))
-    staged: DataFrame | None = None
-    label: str | None = None
 
     def run(self, waves: Waves = FULL_LOAD) -> dict[str, Written]:
-        """Run the steps, and return the rows added to each table by its name."""
+        """Run the steps on staging, and return the rows added to each table by its name."""
+        # All steps see staging as it is now, or a batch staged meanwhile would reach the link without its hubs.
+        staging = self._manifests([step.source for wave in waves for step in wave])
         added = {}
         for wave in waves:
-            writes = attempt_all(self.warehouse.spark, [partial(self._write, step) for step in wave])
-            for step, write in zip(wave, writes):
+            inputs = [{step.source.name: staging[step.source.name], **self._manifests(step.hubs)} for step in wave]
+            writes = attempt_all(self.warehouse.spark, [partial(self._write_next, *each) for each in zip(wave, inputs)])
+            for step, manifests, write in zip(wave, inputs, writes):
+                seen = {step.name: {name: manifest.version for name, manifest in manifests.items()}}
                 try:
-                    added[step.table.name] = self._publish(step, write.result())
+                    added[step.table.name] = self.warehouse.table(step.table).append(write.result(), **seen)
                 except Exception as error:
                     raise LoadError(step.table.name) from error
         return added
 
-    def _write(self, step: Step) -> Written:
+    def run_on(self, rows: DataFrame, *steps: Step) -> None:
+        """Run steps one after another on rows that don't come from staging."""
+        for step in steps:
+            self.warehouse.table(step.table).append(self._write(step, rows))
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Add ``load_dt`` and ``load_src``."""
+        return rows.withColumns({"load_dt": moment(self.load_dt), "load_src": F.lit(self.load_src)})
+
+    def _manifests(self, specs: Sequence[TableSpec]) -> dict[str, Manifest]:
+        return {name: self.warehouse.table(name).manifest() for name in {spec.name for spec in specs}}
+
+    def _write_next(self, step: Step, inputs: Mapping[str, Manifest]) -> Written:
+        table, staged = self.warehouse.table(step.table), inputs[step.source.name]
+        seen = table.manifest().notes.get(step.name)
+        if seen and not self._placeholder_entered(inputs, seen):
+            staged = staged.after(seen[step.source.name])
+        if staged.parts:
+            return self._write(step, self.warehouse.table(step.source).read(staged))
+        spark = self.warehouse.spark
+        nothing = step.new_rows(*(literal_rows(spark, spec.types) for spec in (step.source, step.table, *step.hubs)))
+        return Written(spark, table.new_folder(), dict(self.stamped(nothing).dtypes), row_count=0)
+
+    def _placeholder_entered(self, inputs: Mapping[str, Manifest], seen: Mapping[str, int]) -> bool:
+        """The link holds back the rows of the placeholder sender until the hub has it, and must then read them again."""
+        hub = H_ACCOUNTS.name
+        if hub not in inputs or not (newcomers := inputs[hub].after(seen[hub])).parts:
+            return False
+        return not self.warehouse.table(hub).read(newcomers).where(deltas.is_placeholder()).isEmpty()
+
+    def _write(self, step: Step, staged: DataFrame) -> Written:
         table = self.warehouse.table(step.table)
-        staged = self.warehouse.read(step.source) if self.staged is None else self.staged
-        rows = step.new_rows(staged, table.read(), *map(self.warehouse.read, step.hubs))
-        return table.write(rows.withColumns({"load_dt": moment(self.load_dt), "load_src": F.lit(self.load_src)}))
-
-    def _publish(self, step: Step, written: Written) -> Written:
-        notes = {self.label: written.row_count} if self.label else {}
-        return self.warehouse.table(step.table).append(written, **notes)
+        return table.write(self.stamped(step.new_rows(staged, table.read(), *map(self.warehouse.read, step.hubs))))
 
 
 def vault_load(spark: SparkSession, location: str, load_src: str = LOAD_SOURCE) -> DataFrame:

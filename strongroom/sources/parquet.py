@@ -66,6 +66,10 @@ class Written:
         """The written rows."""
         return read_parquet(self.spark, self.types, [self.path] if self.row_count else [])
 
+    def partition(self, column: str, value: str | int, types: Mapping[str, str]) -> Written:
+        """The subfolder for one value of the first partition column. A metric named after the value counts its rows."""
+        return Written(self.spark, f"{self.path}/{column}={value}", types, self.metrics[str(value)])
+
 
 def write_parquet(
     spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column

@@ -30,11 +30,13 @@ log = logging.getLogger(__name__)
 class Part:
     """A folder of a table's rows.
 
-    ``holds`` lists its slices where they are known, and ``hidden`` the slices that were replaced since.
+    ``version`` is the version of the table that added it. ``holds`` lists its slices where they are known,
+    and ``hidden`` the slices that were replaced since.
     """
 
     path: str
     partitioned_by: str | None = None
+    version: int = 0
     holds: list[str | None] | None = None
     hidden: list[str | None] = field(default_factory=list)
 
@@ -48,9 +50,13 @@ class Manifest:
     parts: list[Part]
     notes: Mapping[str, Any]
 
+    def after(self, version: int) -> Manifest:
+        """Only the parts that were added after an earlier version."""
+        return replace(self, parts=[part for part in self.parts if part.version > version])
+
 
 class Table:
-    """A table in the folder ``root``. It can start from a Parquet export, which is read in place."""
+    """A table in the folder ``root``. It can start from a Parquet export, which is read in place and mustn't change."""
 
     def __init__(self, root: Folder, spec: TableSpec, export: Part | None = None):
         self.root = root
@@ -69,9 +75,9 @@ class Table:
         """Whether the table was ever written or starts from an export."""
         return bool(self._export or self.manifest().version)
 
-    def read(self) -> DataFrame:
-        """The table's current rows. A declared table that was never written is empty."""
-        manifest = self.manifest()
+    def read(self, manifest: Manifest | None = None) -> DataFrame:
+        """The table's current rows, or those of a manifest. A declared table that was never written is empty."""
+        manifest = manifest or self.manifest()
         if not manifest.types:
             raise FileNotFoundError(f"table {self.spec.name} was never written in {self.root.location}")
         scanned_together = defaultdict(list)
@@ -123,6 +129,10 @@ class Table:
                 kept.append(replace(part, hidden=hidden))
         return self._publish(before, kept, rows, notes, replaced)
 
+    def compact(self) -> Written:
+        """Write the same rows as one part. Spark packs small files into one task, so few files come out."""
+        return self.replace(self.read())
+
     def _publish(
         self,
         before: Manifest,
@@ -132,8 +142,10 @@ class Table:
         holds: list[str | None] | None = None,
     ) -> Written:
         written = rows if isinstance(rows, Written) else self.write(rows)
-        added = [Part(self.root.relative(written.path), self.spec.partitioned_by, holds)] if written.row_count else []
-        after = Manifest(before.version + 1, self.spec.types or written.types, kept + added, {**before.notes, **notes})
-        self.root.create_json(f"{self._manifests}/{after.version:010d}.json", asdict(after))
-        log.info("%s: published version %d, %d rows written", self.spec.name, after.version, written.row_count)
+        version = before.version + 1
+        added = Part(self.root.relative(written.path), self.spec.partitioned_by, version, holds)
+        parts = [*kept, added] if written.row_count else kept
+        after = Manifest(version, self.spec.types or written.types, parts, {**before.notes, **notes})
+        self.root.create_json(f"{self._manifests}/{version:010d}.json", asdict(after))
+        log.info("%s: published version %d, %d rows written", self.spec.name, version, written.row_count)
         return written

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from strongroom.functions.literals import is_one_of
 from strongroom.functions.times import day_of, month_of
 from strongroom.model import TableSpec
-from strongroom.operators.joins import unseen
+from strongroom.operators.increments import unseen
 from strongroom.sources.tables import Table
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strongroom.model import S_TRANSACTION_DETAILS, STG_TRANSACTIONS, TRANSACTION_FIELDS
 from strongroom.plans.ingest.staging import QUARANTINE, control_totals, stage, validate_files
-from strongroom.plans.vault.batches import each_batch, load_batch
+from strongroom.plans.vault.batches import BatchLoad
 from strongroom.plans.vault.deltas import STATUS_KEY, STATUS_VALUES
-from strongroom.plans.vault.loads import RATE_LOAD, VaultLoad
+from strongroom.plans.vault.loads import CURRENCY_HUB, RATE_HISTORY, VaultLoad
 from strongroom.sources.deliveries import TRANSACTION_FILES, Delivery, stream_lines
+from strongroom.sources.scratch import materialize
 from strongroom.sources.storage import Folder
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.feeds import static_rates, transaction_stream
@@ -51,11 +53,11 @@ def stream_vault_load(spark: SparkSession, feed: str, warehouse: str | None = No
     after another, in the order of their numbers.
     """
     target = Warehouse.target(spark, warehouse)
-    VaultLoad(target, staged=static_rates(spark, feed)).run(RATE_LOAD)
+    VaultLoad(target).run_on(static_rates(spark, feed), CURRENCY_HUB, RATE_HISTORY)
 
     def load_arrivals(batch: MicroBatch) -> None:
-        for batch_no, transactions in each_batch(spark, batch.rows, partitioned=False):
-            load_batch(target, transactions, f"epoch {batch.epoch}, batch {batch_no}")
+        arrived = materialize(batch.rows, numbers=F.collect_set("batch_no"))
+        BatchLoad(VaultLoad(target), batch.stream, batch.epoch).run(arrived.read(), arrived.metrics["numbers"])
 
     run_stream(target, "vault_load", transaction_stream(spark, feed, pace), load_arrivals, pace)
     return target.read(S_TRANSACTION_DETAILS).select(*STATUS_KEY, *STATUS_VALUES, "batch_no")

@@ -9,7 +9,7 @@ from strongroom.functions.accounts import has_real_sender
 from strongroom.functions.money import exact_sum_or_zero, ratio
 from strongroom.functions.times import day_of
 from strongroom.model import DECLINED, DOLLAR, DONE, TableSpec
-from strongroom.operators.joins import unseen
+from strongroom.operators.increments import unseen
 from strongroom.plans.mart.metrics import GLOBAL_METRICS, additive_totals, mart_rows
 from strongroom.plans.quotes import latest_quotes
 from strongroom.sources.scratch import materialize
@@ -82,12 +82,12 @@ def stream_global_metrics(
 
 def hourly_figures(transactions: DataFrame) -> DataFrame:
     """Rows, completed money and the share of declines per hour and currency, for a stream or a table."""
-    is_done, done, declined = F.col("status") == DONE, F.col("done_rows"), F.col("declined_rows")
+    done, declined = F.col("done_rows"), F.col("declined_rows")
     hours = transactions.groupBy(F.window("transaction_dt", "1 hour"), "currency_code").agg(
         F.count("*").alias("row_count"),
-        F.count_if(is_done).alias("done_rows"),
+        F.count_if(F.col("status") == DONE).alias("done_rows"),
         F.count_if(F.col("status") == DECLINED).alias("declined_rows"),
-        exact_sum_or_zero(F.when(is_done, F.col("amount"))).alias("done_amount"),
+        exact_sum_or_zero(f"IF(status = '{DONE}', amount, 0)").alias("done_amount"),
     )
     start = F.col("window.start")
     derived = {"hour_start": start, "decline_share": ratio(declined, done + declined), "day": day_of(start)}

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.times import elapsed, microseconds, month_of, since_epoch, whole_seconds
 from strongroom.model import CHARGEBACK, DECLINED, DONE, TableSpec
-from strongroom.operators.joins import follows_within, relevant
+from strongroom.operators.increments import relevant
+from strongroom.operators.joins import follows_within
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.feeds import transaction_stream
