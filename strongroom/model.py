@@ -40,6 +40,7 @@ class TableSpec:
         name: the table's name, which is also its folder.
         columns: declared type per column. Without them the table takes the schema of its last write.
         primary_key: the declared key column. It is checked by a quality job, not on write.
+        business_key: the columns that the primary key stands for, where it is a hash.
         sliced_by: the column by whose values parts of the table can be replaced.
         partitioned_by: the column whose values each get a folder, so that scans skip the other values.
     """
@@ -47,6 +48,7 @@ class TableSpec:
     name: str
     columns: Mapping[str, str] = field(default_factory=dict)
     primary_key: str | None = None
+    business_key: tuple[str, ...] = ()
     sliced_by: str | None = None
     partitioned_by: str | None = None
 
@@ -111,6 +113,7 @@ H_CURRENCY = TableSpec(
     "h_currency",
     {"h_currency_pk": "bigint", "currency_code": "varchar(3)", **_LOAD_STAMP},
     primary_key="h_currency_pk",
+    business_key=("currency_code",),
 )
 
 S_CURRENCY_HISTORY = TableSpec(
@@ -124,12 +127,14 @@ S_CURRENCY_HISTORY = TableSpec(
         **_LOAD_STAMP,
     },
     primary_key="hk_currency_hashdiff",
+    business_key=("h_currency_pk", "h_currency_with_pk", "date_update"),
 )
 
 H_ACCOUNTS = TableSpec(
     "h_accounts",
     {"h_account_pk": "bigint", "account_id": "varchar(255)", **_LOAD_STAMP},
     primary_key="h_account_pk",
+    business_key=("account_id",),
 )
 
 L_TRANSACTIONS = TableSpec(
@@ -159,6 +164,7 @@ S_TRANSACTION_DETAILS = TableSpec(
         "batch_no": "int",
     },
     primary_key="hk_transaction_hashdiff",
+    business_key=("operation_id", "status"),
 )
 
 STAGING = (STG_CURRENCIES, STG_TRANSACTIONS)

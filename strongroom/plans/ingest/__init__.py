@@ -1,6 +1,6 @@
 """From delivered files to typed staging, with a quarantine for the lines that don't fit."""
 
-from strongroom.plans.ingest.repairs import rates_upsert, staging_deduplicate, staging_replace_batch
+from strongroom.plans.ingest.repairs import quarantine_repair, rates_upsert, staging_deduplicate, staging_replace_batch
 from strongroom.plans.ingest.staging import ingest_currencies, ingest_file_audit, ingest_quarantine, ingest_transactions
 
 __all__ = [
@@ -8,6 +8,7 @@ __all__ = [
     "ingest_file_audit",
     "ingest_quarantine",
     "ingest_transactions",
+    "quarantine_repair",
     "rates_upsert",
     "staging_deduplicate",
     "staging_replace_batch",

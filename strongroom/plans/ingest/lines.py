@@ -16,13 +16,13 @@ from strongroom.sources.deliveries import DELIMITER, FileLayout
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 
-def validate_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
+def validate_lines(lines: DataFrame, layout: FileLayout, *more_columns: str) -> DataFrame:
     """Give every line an ``outcome``: headers and empty lines are skipped, the others accepted or rejected.
 
     Returns:
         ``source_file``, ``outcome`` and the typed fields, with ``batch_no`` on the accepted lines of numbered
         files. A rejected line keeps its text in ``line``. Its ``reason`` is 'field_count', or else 'too_long'
-        or 'bad_value' for the leftmost failing field, which ``field_name`` names.
+        or 'bad_value' for the leftmost failing field, which ``field_name`` names. ``more_columns`` are passed on.
     """
     field_count = len(layout.fields)
     texts = {name: F.get("texts", position) for position, name in enumerate(layout.fields)}
@@ -54,6 +54,7 @@ def validate_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
         F.when(is_rejected, F.col("line")).alias("line"),
         F.when(is_rejected, reason).alias("reason"),
         F.when(is_rejected, F.col("field_name")).alias("field_name"),
+        *more_columns,
     )
 
 

@@ -1,18 +1,26 @@
-"""Putting staging right: a batch exported anew, a corrected rate file, rows that came more than once."""
+"""Putting staging right: a batch exported anew, a corrected rate file, repeated rows and misspelt lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.model import QUOTE_KEY, STG_CURRENCIES, STG_TRANSACTIONS, TRANSACTION_FIELDS, TableSpec
 from strongroom.operators.sets import union_all
-from strongroom.plans.ingest.staging import QUARANTINE, control_totals, stage, validate_files
-from strongroom.sources.deliveries import RATE_FILE, TRANSACTION_FILES, read_delivery
+from strongroom.plans.ingest.lines import ACCEPTED, validate_lines
+from strongroom.plans.ingest.staging import QUARANTINE, control_totals, stage, stage_inbox, validate_files
+from strongroom.sources.deliveries import RATE_FILE, TRANSACTION_FILES, FileLayout, read_delivery
 from strongroom.sources.warehouse import Warehouse
 
 RATES = TableSpec("rates", {column: STG_CURRENCIES.columns[column] for column in (*QUOTE_KEY, "currency_with_div")})
 
+# Slips of an export that leave no doubt about the value: a pattern for each, and what takes its place.
+_RESPELLINGS = {
+    "quoted field": (r'(?<![^,])"([^",]*)"(?![^,])', "$1"),
+    "the word NULL": (r"(?<![^,])NULL(?![^,])", ""),
+    "decimal comma in a rate": (r"\A([^,]*,[^,]*,[^,]*,[0-9]+),([0-9]+)\z", "$1.$2"),
+}
+
 
 def staging_replace_batch(
     spark: SparkSession, location: str, batch_no: int = 10, inbox: str | None = None
@@ -67,3 +75,30 @@ def staging_deduplicate(spark: SparkSession, location: str) -> DataFrame:
     copies = warehouse.read(STG_TRANSACTIONS).groupBy(*TRANSACTION_FIELDS)
     cleaned = copies.agg(F.min("batch_no").alias("first_batch_no"), F.count("*").alias("copies"))
     return warehouse.publish("stg_transactions_clean", cleaned)
+
+
+def respelt(line: Column) -> Column:
+    """The line with commas in place of semicolons as its delimiter, and without the known slips of an export."""
+    line = F.when(line.contains(","), line).otherwise(F.translate(line, ";", ","))
+    for pattern, replacement in _RESPELLINGS.values():
+        line = F.regexp_replace(line, pattern, replacement)
+    return line
+
+
+def repairable_lines(quarantined: DataFrame, layout: FileLayout) -> DataFrame:
+    """The quarantined lines of one kind of file that pass validation as their ``repaired_line``."""
+    lines = quarantined.where(F.col("source_file").rlike(layout.name_pattern()))
+    proposals = lines.withColumn("repaired_line", respelt(F.col("line")))
+    checked = validate_lines(proposals.selectExpr("source_file", "repaired_line AS line", "struct(*) AS kept"), layout, "kept")
+    return checked.select(F.inline(F.when(F.col("outcome") == ACCEPTED, F.array("kept"))))
+
+
+def quarantine_repair(spark: SparkSession, inbox: str, warehouse: str | None = None) -> DataFrame:
+    """Stage all files, and write to ``repaired_lines`` a valid spelling of each rejected line that has an evident one.
+
+    The repairs are proposals for the sender of the files. Staging takes them only with a new export.
+    """
+    target = Warehouse.target(spark, warehouse)
+    stage_inbox(target, inbox)
+    repaired = union_all(repairable_lines(target.read(QUARANTINE), kind) for kind in (RATE_FILE, TRANSACTION_FILES))
+    return target.publish("repaired_lines", repaired)

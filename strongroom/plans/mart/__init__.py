@@ -1,5 +1,6 @@
 """The daily mart in the base currency, its variants, and the figures that a dashboard shows on top of it."""
 
+from strongroom.plans.mart.breakdown import mart_breakdown
 from strongroom.plans.mart.dashboard import dashboard_country_type, dashboard_daily_trend, dashboard_period_totals
 from strongroom.plans.mart.metrics import converted_transactions, global_metrics, transaction_data
 from strongroom.plans.mart.rates import base_currency, cross_rates, latest_rates
@@ -17,6 +18,7 @@ __all__ = [
     "global_metrics_completed",
     "global_metrics_daily_rates",
     "latest_rates",
+    "mart_breakdown",
     "mart_incremental_refresh",
     "transaction_data",
     "vault_global_metrics",

@@ -135,3 +135,23 @@ SELECT grouping(country) = 0 AS by_country, grouping(transaction_type) = 0 AS by
     count(DISTINCT operation_id) AS operations, count(DISTINCT account_number_from) AS senders
 FROM stg_transactions WHERE account_number_from <> -1
 GROUP BY CUBE (country, transaction_type, status) HAVING count(*) > 0"""
+
+MART_BREAKDOWN = f"""
+WITH {STAGED}, {FOUND_BASE}, {PAIRS}, {PAYMENTS},
+best AS (SELECT currency_code, max(currency_with_div) AS rate FROM quotes GROUP BY currency_code),
+readings AS (
+    SELECT 'all' AS reading, * FROM transactions
+    UNION ALL BY NAME SELECT DISTINCT 'distinct' AS reading, * EXCLUDE (batch_no) FROM transactions
+    UNION ALL BY NAME SELECT 'paid' AS reading, * FROM payments
+),
+valued AS (
+    SELECT reading, currency_code, coalesce(CAST(amount AS DECIMAL(20, 0)) * coalesce(rate, 1), 0) AS value
+    FROM readings LEFT JOIN best USING (currency_code) WHERE account_number_from <> -1
+    UNION ALL SELECT 'mart', currency_code, coalesce(amount_converted, 0) FROM pairs
+)
+SELECT currency_code AS currency_from, sum(if(reading = 'mart', value, 0)) AS amount_total,
+    sum(if(reading = 'paid', value, 0)) AS completed_payments,
+    sum(if(reading = 'distinct', value, 0)) - completed_payments AS other_reports,
+    sum(if(reading = 'all', value, 0)) - completed_payments - other_reports AS repeated_rows,
+    amount_total - completed_payments - other_reports - repeated_rows AS repeated_quotes
+FROM valued GROUP BY currency_code"""

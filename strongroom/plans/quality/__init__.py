@@ -1,6 +1,6 @@
 """Data quality: the declared constraints that storage doesn't enforce, and checks on staging, rates and loads."""
 
-from strongroom.plans.quality.constraints import dq_foreign_keys, dq_lengths, dq_primary_keys
+from strongroom.plans.quality.constraints import dq_foreign_keys, dq_key_collisions, dq_lengths, dq_primary_keys
 from strongroom.plans.quality.rates import dq_rate_gaps, dq_rate_reciprocity, dq_unpriced_volume
 from strongroom.plans.quality.reconciliation import reconcile_staging_vault, vault_load_audit
 from strongroom.plans.quality.staging import dq_batch_order, dq_link_conflicts, dq_sentinel_accounts, staging_profile
@@ -8,6 +8,7 @@ from strongroom.plans.quality.staging import dq_batch_order, dq_link_conflicts,
 __all__ = [
     "dq_batch_order",
     "dq_foreign_keys",
+    "dq_key_collisions",
     "dq_lengths",
     "dq_link_conflicts",
     "dq_primary_keys",

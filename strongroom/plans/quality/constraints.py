@@ -37,6 +37,30 @@ def dq_primary_keys(spark: SparkSession, location: str) -> DataFrame:
     return summary.withColumn("passed", F.expr("null_keys = 0 AND repeated_keys = 0"))
 
 
+def key_ambiguities(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """A row for the hash keys and one for the business keys: how many there are, and how many have several partners."""
+    pairs = rows.selectExpr(f"{spec.primary_key} AS hash_key", f"struct({', '.join(spec.business_key)}) AS business_key")
+    counts = (
+        pairs.distinct()
+        .groupBy(key)
+        .count()
+        .selectExpr(f"'{spec.name}' AS table_name", f"count(*) AS {key}s", f"count_if(count > 1) AS {ambiguous}")
+        for key, ambiguous in (("hash_key", "shared_hash_keys"), ("business_key", "split_business_keys"))
+    )
+    return union_all(counts)
+
+
+def dq_key_collisions(spark: SparkSession, location: str) -> DataFrame:
+    """Count, per table, the hash keys that several business keys share and the business keys split over several.
+
+    Among billions of rows some 64-bit hashes are bound to be equal. The loads never rely on them being
+    different, but a query that joins on them does; ``vault_rekey`` is the remedy.
+    """
+    warehouse = Warehouse.open(spark, location)
+    hashed = [spec for spec in VAULT if spec.business_key]
+    return side_by_side([key_ambiguities(warehouse.read(spec), spec) for spec in hashed], ["table_name"])
+
+
 def orphans(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFrame:
     """Each child row whose non-null ``missing_key`` isn't in the parent, with the row as JSON."""
     parent_keys = parent.select(F.col(key.parent.primary_key).alias(key.column))

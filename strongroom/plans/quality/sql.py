@@ -15,6 +15,23 @@ DQ_PRIMARY_KEYS = " UNION ALL ".join(
     )
 )
 
+DQ_KEY_COLLISIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(DISTINCT key) AS hash_keys,
+        count(DISTINCT key) FILTER (meanings > 1) AS shared_hash_keys, count(DISTINCT meaning) AS business_keys,
+        count(DISTINCT meaning) FILTER (keys > 1) AS split_business_keys
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY key) AS meanings, count(*) OVER (PARTITION BY meaning) AS keys
+        FROM (SELECT DISTINCT {key} AS key, row({meaning}) AS meaning FROM {table})
+    )"""
+    for table, key, meaning in (
+        ("h_currency", "h_currency_pk", "currency_code"),
+        ("s_currency_history", "hk_currency_hashdiff", "h_currency_pk, h_currency_with_pk, date_update"),
+        ("h_accounts", "h_account_pk", "account_id"),
+        ("s_transaction_details", "hk_transaction_hashdiff", "operation_id, status"),
+    )
+)
+
 DQ_FOREIGN_KEYS = " UNION ALL ".join(
     f"""
     SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, count(*) AS child_rows,

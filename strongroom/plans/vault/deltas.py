@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.accounts import has_real_sender
 from strongroom.functions.keys import surrogate_key
-from strongroom.model import OUTSIDE_ACCOUNT, QUOTE_KEY
+from strongroom.model import OUTSIDE_ACCOUNT, QUOTE_KEY, S_TRANSACTION_DETAILS
 from strongroom.operators.increments import packed, relevant, unseen
 from strongroom.operators.joins import look_up, skew_join
 from strongroom.operators.sets import union_all
 from strongroom.operators.skew import measured
 from strongroom.plans.vault.hubs import account_hub, currency_hub, one_key_each
 
-STATUS_KEY = ("operation_id", "status")
-"""What a row of the transaction satellite stands for."""
-
+STATUS_KEY = S_TRANSACTION_DETAILS.business_key
 STATUS_VALUES = ("transaction_type", "amount", "country", "transaction_dt")
 
 

@@ -131,7 +131,10 @@ class Table:
 
     def compact(self) -> Written:
         """Write the same rows as one part. Spark packs small files into one task, so few files come out."""
-        return self.replace(self.read())
+        manifest = self.manifest()
+        layouts = [part.partitioned_by for part in manifest.parts if part.version] or [self.spec.partitioned_by]
+        as_written = Table(self.root, replace(self.spec, columns=manifest.types, partitioned_by=layouts[-1]))
+        return as_written.replace(self.read(manifest))
 
     def _publish(
         self,

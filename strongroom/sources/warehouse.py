@@ -81,8 +81,9 @@ class Warehouse:
         return Table(self.root, spec, self.exports.get(spec.name))
 
     def table_names(self) -> list[str]:
-        """The names of all tables that exist."""
-        return sorted(name for name in {*self.exports, *self.root.names("[a-z]*")} if self.table(name).exists())
+        """The names of the staging and vault tables, and of all others that were written."""
+        written = [name for name in self.root.names("[a-z]*") if self.table(name).exists()]
+        return sorted({*written, *(spec.name for spec in STAGING + VAULT)})
 
     def read(self, spec: TableSpec | str) -> DataFrame:
         """The current rows of a table."""
