@@ -25,36 +25,38 @@ INCREMENTAL_MART = TableSpec(
 )
 
 
-def upsert_days(mart: Table, transactions: DataFrame, quotes: DataFrame, after: int, through: int) -> None:
-    """Replace the days of the mart on which the batches above ``after``, up to ``through``, have counted rows."""
-    counted = transactions.where(has_real_sender() & (F.col("batch_no") <= through))
-    dated = counted.withColumn("date_update", day_of("transaction_dt"))
-    arrived = dated.where(F.col("batch_no") > after).selectExpr("date_update", "batch_no", "true AS touched")
-    stored = mart.read().selectExpr("date_update", "first_batch_no", "false")
-    by_day = arrived.union(stored).groupBy("date_update")
+def upsert_days(mart: Table, transactions: DataFrame, arrived: DataFrame, quotes: DataFrame, **notes: int) -> None:
+    """Replace the days of the mart on which ``arrived``, a part of the transactions, has counted rows."""
+    touched = _dated(arrived).selectExpr("date_update", "batch_no", "true AS touched")
+    by_day = touched.union(mart.read().selectExpr("date_update", "first_batch_no", "false")).groupBy("date_update")
     days = by_day.agg(F.min("batch_no").alias("since"), F.bool_or("touched").alias("touched")).where("touched")
     # One row per calendar day.
-    first_batches = {day.date_update: day.since for day in days.collect()}
-    needed = (F.col("batch_no") >= min(first_batches.values(), default=through)) & mart.in_slices(first_batches)
-    mart.replace_slices(_metrics(dated.where(needed), quotes), first_batches, through=through)
+    if first_batches := {day.date_update: day.since for day in days.collect()}:
+        needed = (F.col("batch_no") >= min(first_batches.values())) & mart.in_slices(first_batches)
+        mart.replace_slices(_metrics(_dated(transactions).where(needed), quotes), first_batches, **notes)
 
 
-def mart_incremental_refresh(spark: SparkSession, location: str, base: str = DOLLAR, rebuild: bool = False) -> DataFrame:
-    """Upsert the newest batch into the stored mart, and return the mart with what that batch did to each group.
+def mart_incremental_refresh(
+    spark: SparkSession, location: str, base: str = DOLLAR, rebuild: bool = False
+) -> DataFrame:
+    """Upsert what was staged since the last refresh, and return the mart with what the newest batch did to each group.
 
-    Batches that were missed are caught up. The mart is first built from the earlier batches if it is absent,
-    if the rates or the base have changed, or with ``rebuild``, which is needed after replacing a batch.
+    The stored mart is first built from the earlier batches if it is absent, if the rates or the base have
+    changed, if staged rows were replaced, or with ``rebuild``.
     """
     warehouse = Warehouse.open(spark, location)
-    mart, rates = warehouse.table(INCREMENTAL_MART), warehouse.table(STG_CURRENCIES)
-    priced_with = [base, rates.manifest().version]
-    transactions, quotes = warehouse.read(STG_TRANSACTIONS), latest_quotes(rates.read(), base)
+    mart, staging, rates = map(warehouse.table, (INCREMENTAL_MART, STG_TRANSACTIONS, STG_CURRENCIES))
+    staged, quoted, notes = staging.manifest(), rates.manifest(), mart.manifest().notes
+    transactions, quotes = staging.read(staged), latest_quotes(rates.read(quoted), base)
     newest = transactions.agg(F.max("batch_no")).first()[0] or 0
 
-    if rebuild or mart.manifest().notes.get("priced_with") != priced_with:
-        earlier = transactions.where(F.col("batch_no") < newest)
-        mart.replace(_metrics(earlier, quotes), priced_with=priced_with, through=newest - 1)
-    upsert_days(mart, transactions, quotes, min(mart.manifest().notes["through"], newest - 1), newest)
+    priced_with = [base, quoted.version]
+    if rebuild or notes.get("priced_with") != priced_with or notes["staged"] < staged.last_removal:
+        notes = {"priced_with": priced_with, "staged": staged.version, "next_batch": newest}
+        mart.replace(_metrics(transactions.where(F.col("batch_no") < newest), quotes), **notes)
+    waiting = transactions.where(F.col("batch_no") >= notes["next_batch"])
+    belated = staging.read(staged.after(notes["staged"])).where(F.col("batch_no") < notes["next_batch"])
+    upsert_days(mart, transactions, waiting.union(belated), quotes, staged=staged.version, next_batch=newest + 1)
 
     action = (
         F.when(F.col("first_batch_no") == newest, "inserted")
@@ -66,3 +68,7 @@ def mart_incremental_refresh(spark: SparkSession, location: str, base: str = DOL
 
 def _metrics(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
     return daily_metrics(transactions, quotes, first_batch_no=F.min("batch_no"), last_batch_no=F.max("batch_no"))
+
+
+def _dated(transactions: DataFrame) -> DataFrame:
+    return transactions.where(has_real_sender()).withColumn("date_update", day_of("transaction_dt"))

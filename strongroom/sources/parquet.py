@@ -16,17 +16,21 @@ STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 """Reader options that make an unreadable file an error, whatever the session says."""
 
 
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def schema_text(types: Mapping[str, str]) -> str:
     """Column types as the DDL text that Spark's readers take."""
-    return ", ".join(f"{column} {data_type}" for column, data_type in types.items())
+    return ", ".join(f"{_quoted(column)} {data_type}" for column, data_type in types.items())
 
 
 def literal_rows(spark: SparkSession, types: Mapping[str, str], rows: Iterable[Sequence[Scalar]] = ()) -> DataFrame:
     """A few known rows, or none, as a DataFrame whose size the optimizer can see."""
     values = ", ".join(f"({', '.join(map(sql_literal, row))})" for row in rows)
     source = values or f"({', '.join('NULL' for _ in types)})"
-    casts = ", ".join(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in types.items())
-    return spark.sql(f"SELECT {casts} FROM VALUES {source} AS t({', '.join(types)}) WHERE {bool(values)}")
+    casts = (f"CAST(col{place} AS {types[column]}) AS {_quoted(column)}" for place, column in enumerate(types, 1))
+    return spark.sql(f"SELECT {', '.join(casts)} FROM VALUES {source} WHERE {bool(values)}")
 
 
 def read_parquet(
@@ -42,7 +46,7 @@ def read_parquet(
     layout = {"ignoreInvalidPartitionPaths" if partitioned else "recursiveFileLookup": "true"}
     reader = spark.read.schema(schema_text(types)).options(**layout, **STRICT_READ)
     scan = reader.parquet(*map(escape_glob, paths))
-    return scan.selectExpr(*types) if partitioned else scan
+    return scan.selectExpr(*map(_quoted, types)) if partitioned else scan
 
 
 def stream_parquet(folder: Folder, name: str, types: Mapping[str, str], **options: str) -> DataFrame:

@@ -30,8 +30,8 @@ log = logging.getLogger(__name__)
 class Part:
     """A folder of a table's rows.
 
-    ``version`` is the version of the table that added it. ``holds`` lists its slices where they are known,
-    and ``hidden`` the slices that were replaced since.
+    ``version`` is the version of the table that added it. ``holds`` lists the slices that it was written
+    for, if any, and ``hidden`` the slices that were replaced since.
     """
 
     path: str
@@ -43,12 +43,19 @@ class Part:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. ``notes`` are facts published with the rows, such as how far a load has come."""
+    """One version of a table.
+
+    Attributes:
+        notes: facts published together with the rows, such as how far a load has come.
+        last_removal: the latest version that took rows away. Since then the table has only grown.
+    """
 
     version: int
     types: Mapping[str, str]
+    sliced_by: str | None
     parts: list[Part]
     notes: Mapping[str, Any]
+    last_removal: int = 0
 
     def after(self, version: int) -> Manifest:
         """Only the parts that were added after an earlier version."""
@@ -69,7 +76,7 @@ class Table:
         if name := self.root.last_name(f"{self._manifests}/*.json"):
             stored = self.root.read_json(f"{self._manifests}/{name}")
             return Manifest(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
-        return Manifest(0, self.spec.types, [self._export] if self._export else [], {})
+        return Manifest(0, self.spec.types, self.spec.sliced_by, [self._export] if self._export else [], {})
 
     def exists(self) -> bool:
         """Whether the table was ever written or starts from an export."""
@@ -86,7 +93,9 @@ class Table:
         scans = []
         for (hidden, partitioned_by), paths in (scanned_together or {((), None): []}).items():
             scan = read_parquet(self.root.spark, manifest.types, paths, partitioned=partitioned_by is not None)
-            scans.append(scan.where(~self.in_slices(hidden)) if hidden else scan)
+            if hidden:
+                scan = scan.where(~is_one_of(manifest.sliced_by, hidden, manifest.types[manifest.sliced_by]))
+            scans.append(scan)
         return reduce(DataFrame.union, scans)
 
     def in_slices(self, slices: Iterable[Scalar]) -> Column:
@@ -148,7 +157,9 @@ class Table:
         version = before.version + 1
         added = Part(self.root.relative(written.path), self.spec.partitioned_by, version, holds)
         parts = [*kept, added] if written.row_count else kept
-        after = Manifest(version, self.spec.types or written.types, parts, {**before.notes, **notes})
+        types = self.spec.types or written.types
+        last_removal = before.last_removal if kept == before.parts else version
+        after = Manifest(version, types, self.spec.sliced_by, parts, {**before.notes, **notes}, last_removal)
         self.root.create_json(f"{self._manifests}/{version:010d}.json", asdict(after))
         log.info("%s: published version %d, %d rows written", self.spec.name, version, written.row_count)
         return written

@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
+        # The queries are too short for the optimising compiler of the JVM to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*,2]", settings)
