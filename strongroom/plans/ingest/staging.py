@@ -18,7 +18,14 @@ from strongroom.model import TableSpec
 from strongroom.operators.sets import union_all
 from strongroom.plans.ingest.lines import ACCEPTED, REJECTED, SKIPPED, validate_lines
 from strongroom.session import concurrently
-from strongroom.sources.deliveries import RATE_FILE, TRANSACTION_FILES, Delivery, FileLayout, read_delivery
+from strongroom.sources.deliveries import (
+    RATE_FILE,
+    TRANSACTION_FILES,
+    Delivery,
+    FileLayout,
+    read_changes,
+    read_delivery,
+)
 from strongroom.sources.parquet import Written, write_parquet
 from strongroom.sources.warehouse import Warehouse
 
@@ -88,7 +95,7 @@ def validate_files(warehouse: Warehouse, delivery: Delivery) -> ValidatedFiles:
         names=F.collect_set("source_file"),
         **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in (ACCEPTED, REJECTED)},
     )
-    return ValidatedFiles(layout, sorted({*delivery.names, *lines.metrics["names"]}), lines)
+    return ValidatedFiles(layout, sorted({*delivery.files, *lines.metrics["names"]}), lines)
 
 
 def stage(warehouse: Warehouse, *deliveries: Delivery) -> list[ValidatedFiles]:
@@ -106,13 +113,17 @@ def stage(warehouse: Warehouse, *deliveries: Delivery) -> list[ValidatedFiles]:
             staging.replace(files.accepted)
         warehouse.table(QUARANTINE).replace_slices(files.rejected, files.names)
     line_counts = union_all(files.line_counts() for files in validated)
-    warehouse.table(FILE_REGISTER).replace_slices(line_counts, [name for files in validated for name in files.names])
+    stamps = {name: each.files.get(name) for each, files in zip(deliveries, validated) for name in files.names}
+    warehouse.table(FILE_REGISTER).replace_slices(line_counts, list(stamps), **stamps)
     return validated
 
 
-def stage_inbox(warehouse: Warehouse, inbox: str) -> list[ValidatedFiles]:
-    """Stage the rate file and all batch files of an inbox."""
-    return stage(warehouse, *(read_delivery(warehouse.spark, inbox, kind) for kind in (RATE_FILE, TRANSACTION_FILES)))
+def stage_inbox(warehouse: Warehouse, inbox: str) -> None:
+    """Stage the rate file and the batch files of an inbox, except those that are unchanged since they were staged."""
+    staged = warehouse.table(FILE_REGISTER).manifest().notes
+    changes = [read_changes(warehouse.spark, inbox, kind, staged) for kind in (RATE_FILE, TRANSACTION_FILES)]
+    if any(changes):
+        stage(warehouse, *filter(None, changes))
 
 
 def control_totals(transactions: DataFrame) -> DataFrame:

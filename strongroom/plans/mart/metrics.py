@@ -85,23 +85,27 @@ def daily_metrics(transactions: DataFrame, quotes: DataFrame, **more: Column) ->
     return mart_rows(totals, quotes, *more)
 
 
-def publish_mart(warehouse: Warehouse, base: str | None = None) -> DataFrame:
+def publish_mart(warehouse: Warehouse, base: str | None = None, view: str | None = None) -> DataFrame:
     """Compute the mart from staging and put it in place of the earlier one, as a table and as a session view."""
     transactions, rates = warehouse.read(STG_TRANSACTIONS), warehouse.read(STG_CURRENCIES)
-    written = warehouse.table(GLOBAL_METRICS).replace(daily_metrics(transactions, mart_quotes(transactions, rates, base)))
+    quotes = mart_quotes(transactions, rates, base)
+    written = warehouse.table(GLOBAL_METRICS).replace(daily_metrics(transactions, quotes))
+    if view:
+        written.create_view(view)
     mart = written.read().orderBy("date_update", "currency_from")
     mart.createOrReplaceTempView(GLOBAL_METRICS.name)
     return mart
 
 
-def global_metrics(spark: SparkSession, location: str, base: str | None = None) -> DataFrame:
+def global_metrics(spark: SparkSession, location: str, base: str | None = None, view: str | None = None) -> DataFrame:
     """Publish the daily mart and return it by day and currency. After a failure the earlier mart stays readable.
 
     ``amount_total`` is in the base currency, which is found in the data unless ``base`` names it.
     ``cnt_transactions`` counts status rows, not operations. Despite its name, ``avg_transactions_per_account``
-    is the mean unconverted amount of a row.
+    is the mean unconverted amount of a row. ``view`` names a view in the catalog through which other
+    applications, such as a dashboard, read the newest mart.
     """
-    return publish_mart(Warehouse.open(spark, location), base)
+    return publish_mart(Warehouse.open(spark, location), base, view)
 
 
 def transaction_data(spark: SparkSession, location: str) -> DataFrame:

@@ -21,6 +21,7 @@ from strongroom.model import (
     H_CURRENCY,
     L_TRANSACTIONS,
     LOAD_SOURCE,
+    OUTSIDE_ACCOUNT,
     S_CURRENCY_HISTORY,
     S_TRANSACTION_DETAILS,
     STG_CURRENCIES,
@@ -77,11 +78,16 @@ RATE_LOAD: Waves = ((CURRENCY_HUB,), (RATE_HISTORY,))
 
 @dataclass(frozen=True)
 class VaultLoad:
-    """One run of loads. All rows that it adds carry the same ``load_dt``, in UTC, and ``load_src``."""
+    """One run of loads. All rows that it adds carry the same ``load_dt``, in UTC, and ``load_src``.
+
+    A ``strict`` run reads the placeholder receiver as an unknown one. The placeholder then never enters the
+    hub, and so the link gets no operations that the transaction satellite leaves out.
+    """
 
     warehouse: Warehouse
     load_src: str = LOAD_SOURCE
     load_dt: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(tzinfo=None))
+    strict: bool = False
 
     def run(self, waves: Waves = FULL_LOAD) -> dict[str, Written]:
         """Run the steps on staging, and return the rows added to each table by its name."""
@@ -130,12 +136,17 @@ class VaultLoad:
         return not self.warehouse.table(hub).read(newcomers).where(deltas.is_placeholder()).isEmpty()
 
     def _write(self, step: Step, staged: DataFrame) -> Written:
+        if self.strict and step.source is STG_TRANSACTIONS:
+            staged = staged.withColumn("account_number_to", F.nullif("account_number_to", F.lit(OUTSIDE_ACCOUNT)))
         table = self.warehouse.table(step.table)
         return table.write(self.stamped(step.new_rows(staged, table.read(), *map(self.warehouse.read, step.hubs))))
 
 
-def vault_load(spark: SparkSession, location: str, load_src: str = LOAD_SOURCE) -> DataFrame:
-    """Load staging into all five vault tables, and return each table's rows before, added and after."""
+def vault_load(spark: SparkSession, location: str, load_src: str = LOAD_SOURCE, strict: bool = False) -> DataFrame:
+    """Load staging into all five vault tables, and return each table's rows before, added and after.
+
+    ``strict`` keeps the placeholder for outside parties out of the account hub, as receiver too.
+    """
     warehouse = Warehouse.open(spark, location)
     return union_all(
         warehouse.row_count(name).selectExpr(
@@ -144,7 +155,7 @@ def vault_load(spark: SparkSession, location: str, load_src: str = LOAD_SOURCE)
             f"{added.row_count}L AS rows_added",
             "row_count AS rows_after",
         )
-        for name, added in VaultLoad(warehouse, load_src).run().items()
+        for name, added in VaultLoad(warehouse, load_src, strict=strict).run().items()
     )
 
 

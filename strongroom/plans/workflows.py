@@ -15,26 +15,27 @@ __all__ = ["data_import", "files_to_mart"]
 
 
 def data_import(
-    spark: SparkSession, inbox: str, warehouse: str | None = None, load_src: str = LOAD_SOURCE
+    spark: SparkSession, inbox: str, warehouse: str | None = None, load_src: str = LOAD_SOURCE, strict: bool = False
 ) -> DataFrame:
     """Stage the rate file and all batch files, load the vault once, and return the size of the seven tables.
 
-    Absent tables are created. The run stops at the first error; running it again, after a stop or after
-    success, duplicates nothing.
+    Absent tables are created. The run stops at the first error. Running it again, after a stop or after
+    success, duplicates nothing and reads only the files that are new or changed. ``strict`` keeps the
+    placeholder for outside parties out of the account hub.
     """
-    target = _imported(spark, inbox, warehouse, load_src)
+    target = _imported(spark, inbox, warehouse, load_src, strict)
     return union_all(target.row_count(spec.name) for spec in STAGING + VAULT)
 
 
 def files_to_mart(
-    spark: SparkSession, inbox: str, warehouse: str | None = None, load_src: str = LOAD_SOURCE
+    spark: SparkSession, inbox: str, warehouse: str | None = None, load_src: str = LOAD_SOURCE, strict: bool = False
 ) -> DataFrame:
-    """Run the whole import and, only if it succeeds, publish and return the daily mart."""
-    return publish_mart(_imported(spark, inbox, warehouse, load_src))
+    """Run ``data_import`` and, only if it succeeds, publish and return the daily mart."""
+    return publish_mart(_imported(spark, inbox, warehouse, load_src, strict))
 
 
-def _imported(spark: SparkSession, inbox: str, location: str | None, load_src: str) -> Warehouse:
+def _imported(spark: SparkSession, inbox: str, location: str | None, load_src: str, strict: bool) -> Warehouse:
     warehouse = Warehouse.target(spark, location)
     stage_inbox(warehouse, inbox)
-    VaultLoad(warehouse, load_src).run()
+    VaultLoad(warehouse, load_src, strict=strict).run()
     return warehouse

@@ -8,7 +8,8 @@ them. In place of the files an inbox may hold their archive: Parquet with one ro
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,27 +90,46 @@ RATE_FILE = FileLayout(
 class Delivery:
     """``source_file`` and ``line`` for every line of some files, empty lines included.
 
-    ``names`` lists the files that are known without reading the lines. An empty file shows only there.
+    ``files`` names the files that are known without reading the lines, each with its stamp if it has one. An
+    empty file shows only there.
     """
 
     layout: FileLayout
     lines: DataFrame
-    names: tuple[str, ...] = ()
+    files: Mapping[str, str | None] = field(default_factory=dict)
 
 
 def read_delivery(spark: SparkSession, inbox: str, layout: FileLayout, batch_no: int | None = None) -> Delivery:
     """All files of one kind in the inbox, or only the file of one batch."""
-    folder, pattern = Folder(spark, inbox), layout.name_pattern(batch_no)
-    if names := tuple(name for name in folder.names(layout.glob) if re.match(pattern, name)):
-        text = spark.read.options(**STRICT_READ).text([escape_glob(folder.resolve(name)) for name in names])
-        return Delivery(layout, text.selectExpr(*_LINE_COLUMNS), names)
+    folder = Folder(spark, inbox)
+    if files := _text_files(folder, layout, batch_no):
+        return _read_text(folder, layout, files)
     wanted = layout.glob if batch_no is None else layout.glob.replace("*", str(batch_no))
     if not folder.has(layout.archive):
         raise FileNotFoundError(f"{inbox} holds neither {wanted} nor {layout.archive}")
     lines = read_parquet(spark, _LINE_TYPES, [folder.resolve(layout.archive)])
     if batch_no is None:
         return Delivery(layout, lines)
-    return Delivery(layout, lines.where(F.col("source_file") == wanted), (wanted,))
+    return Delivery(layout, lines.where(F.col("source_file") == wanted), {wanted: None})
+
+
+def read_changes(spark: SparkSession, inbox: str, layout: FileLayout, staged: Mapping[str, str]) -> Delivery | None:
+    """The files of one kind whose stamps differ from the ``staged`` ones, if any. An archive is always read."""
+    folder = Folder(spark, inbox)
+    if not (files := _text_files(folder, layout)):
+        return read_delivery(spark, inbox, layout)
+    changed = {name: stamp for name, stamp in files.items() if staged.get(name) != stamp}
+    return _read_text(folder, layout, changed) if changed else None
+
+
+def _text_files(folder: Folder, layout: FileLayout, batch_no: int | None = None) -> dict[str, str]:
+    pattern = layout.name_pattern(batch_no)
+    return {name: stamp for name, stamp in folder.stamps(layout.glob).items() if re.match(pattern, name)}
+
+
+def _read_text(folder: Folder, layout: FileLayout, files: Mapping[str, str]) -> Delivery:
+    text = folder.spark.read.options(**STRICT_READ).text([escape_glob(folder.resolve(name)) for name in files])
+    return Delivery(layout, text.selectExpr(*_LINE_COLUMNS), files)
 
 
 def stream_lines(spark: SparkSession, inbox: str, layout: FileLayout, **options: str) -> DataFrame:

@@ -70,6 +70,11 @@ class Written:
         """The written rows."""
         return read_parquet(self.spark, self.types, [self.path] if self.row_count else [])
 
+    def create_view(self, name: str) -> None:
+        """Point a lasting view in the session's catalog at the written rows, in place of an earlier view."""
+        source = _quoted(escape_glob(self.path))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{source}")
+
     def partition(self, column: str, value: str | int, types: Mapping[str, str]) -> Written:
         """The subfolder for one value of the first partition column. A metric named after the value counts its rows."""
         return Written(self.spark, f"{self.path}/{column}={value}", types, self.metrics[str(value)])

@@ -41,6 +41,11 @@ class Folder:
         """Sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._glob(pattern)]
 
+    def stamps(self, pattern: str) -> dict[str, str]:
+        """For each of :meth:`names`, a text that changes when the file does: its size and modification time."""
+        entries = self._glob(pattern)
+        return {entry.getPath().getName(): f"{entry.getLen()}@{entry.getModificationTime()}" for entry in entries}
+
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
         entries = self._glob(pattern)

@@ -72,6 +72,17 @@ def test_a_file_that_comes_again_replaces_what_it_brought(spark, inbox, location
     assert rows_of(warehouse.read(FILE_REGISTER), "total_lines") == [(1,), (6,)]
 
 
+def test_only_new_and_changed_files_are_read_again(spark, inbox, location):
+    ingest.ingest_file_audit(spark, str(inbox), location)
+    staging, rates = map(Warehouse.open(spark, location).table, (STG_TRANSACTIONS, STG_CURRENCIES))
+    ingest.ingest_file_audit(spark, str(inbox), location)
+    deliver(inbox, 10, [report(7)])
+    register = ingest.ingest_file_audit(spark, deliver(inbox, 11, [report(8)]), location)
+    assert (staging.manifest().version, rates.manifest().version) == (2, 1)
+    assert rows_of(staging.read(staging.manifest().after(1))) == [report(7, batch=10), report(8, batch=11)]
+    assert rows_of(register, "accepted_lines") == [(1,), (1,), (2,), (3,)]
+
+
 @pytest.mark.parametrize("lines", [[], ["nothing valid"]])
 def test_a_new_export_without_valid_lines_empties_its_batch(spark, tmp_path, lines):
     warehouse = warehouse_with(spark, tmp_path, stg_transactions=[report(1, batch=1), report(2, batch=10)])

@@ -121,3 +121,10 @@ def test_a_shorter_chain_of_quotes_wins_over_a_better_one(spark, tmp_path):
     exports = write_exports(tmp_path, stg_currencies=[quote(code, rate, to) for code, to, rate in hops] + dead_ends)
     found = rows_of(mart.cross_rates(spark, exports), "currency_code", "hops", "rate")
     assert found == [("a", 1, 2.0), ("b", 1, 3.0), ("c", 2, 12.0), ("d", 3, 6.0)]
+
+
+def test_other_sessions_read_the_newest_mart_through_a_catalog_view(spark, tmp_path):
+    for amount in (1, 2):
+        exports = write_exports(tmp_path / str(amount), stg_transactions=[report(amount=amount)])
+        mart.global_metrics(spark, exports, view="default.daily_mart")
+        assert rows_of(spark.newSession().table("default.daily_mart"), "amount_total") == [(amount,)]

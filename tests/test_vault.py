@@ -120,6 +120,13 @@ def test_a_placeholder_sender_is_linked_once_the_placeholder_has_received(spark,
     assert rows_of(warehouse.read(H_ACCOUNTS), "account_id") == [(None,), ("-1",), ("10",), ("20",)]
 
 
+def test_a_strict_load_keeps_the_placeholder_out(spark, tmp_path):
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=[report(1, sender=-1), report(2, receiver=-1)])
+    vault.vault_load(spark, warehouse.root.location, strict=True)
+    assert rows_of(warehouse.read(H_ACCOUNTS), "account_id") == [(None,), ("10",), ("20",)]
+    assert rows_of(warehouse.read(L_TRANSACTIONS), "operation_id", "h_account_to_pk") == [(op(2), None)]
+
+
 def test_stored_keys_are_reused_and_never_given_to_another_account(spark, tmp_path):
     hash_of_20 = spark.range(20, 21).select(surrogate_key("id")).first()[0]
     accounts = [(hash_of_20, "10", *EARLIER_LOAD), (1, "020", *EARLIER_LOAD)]
