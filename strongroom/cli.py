@@ -34,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter, hints[parameter.name])
-        command.add_argument("--show", type=int, default=20, metavar="N", help="print N rows of the result (default: 20)")
+        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
         command.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet to a new folder")
     return parser
 

@@ -66,6 +66,7 @@ def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
             ids, ranks = np.array([column.to_numpy() for column in pa.Table.from_batches(chunk).columns]).reshape(2, -1)
             _, places, ends = np.unique(ranks, return_index=True, return_inverse=True)
             nodes, first, ends = ids[places], np.arange(len(places)), ends.reshape(2, -1)
+            # Hook each tree onto its first neighbour and flatten it, until no edge joins two trees.
             while ends.size:
                 np.minimum.at(first, ends.max(axis=0), ends.min(axis=0))
                 while (first != first[first]).any():
@@ -90,7 +91,8 @@ def page_rank(edges: DataFrame, iterations: int, spare_node: int, damping: float
     """
     edges = materialize(edges.distinct()).read()
     ends = edges.selectExpr("inline(array(struct(source AS node, 1 AS out), struct(target AS node, 0 AS out)))")
-    counted = materialize(ends.groupBy("node").agg(F.sum("out").alias("out_degree")), lumped=F.expr("count_if(out_degree = 0)"))
+    degrees = ends.groupBy("node").agg(F.sum("out").alias("out_degree"))
+    counted = materialize(degrees, lumped=F.expr("count_if(out_degree = 0)"))
     nodes, node_count = counted.read(), max(counted.row_count, 1)
 
     edges = edges.selectExpr("source AS node", "target").union(nodes.selectExpr(f"{spare_node}L", "node"))
@@ -98,6 +100,7 @@ def page_rank(edges: DataFrame, iterations: int, spare_node: int, damping: float
     join_received = prepare_join(outgoing, nodes, "node", "left", keys_like=edges)
     members = f"IF(node = {spare_node}, {counted.metrics['lumped']}, 1)"
 
+    # A score is what the node received along edges, on top of a floor that is the same for all nodes.
     received, floor = nodes.selectExpr("node", "0D AS received").limit(0), sql_literal(1 / node_count)
     for step in range(1, iterations + 1):
         sent = join_received(received).selectExpr(
@@ -108,7 +111,8 @@ def page_rank(edges: DataFrame, iterations: int, spare_node: int, damping: float
         floor = sql_literal((1 - damping) / node_count)
         if step % ITERATIONS_PER_WRITE == 0:
             received = materialize(received).read()
-    return nodes.join(received, "node", "left").selectExpr("node", "out_degree", f"coalesce(received, 0) + {floor} AS score")
+    ranked = nodes.join(received, "node", "left")
+    return ranked.selectExpr("node", "out_degree", f"coalesce(received, 0) + {floor} AS score")
 
 
 def _target_lists(edges: DataFrame, out_degrees: DataFrame, lump: int, node_count: int) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from strongroom.operators.groups import with_group_totals
 from strongroom.operators.joins import skew_join
 from strongroom.operators.sets import union_all
-from strongroom.operators.skew import is_small
+from strongroom.operators.skew import estimated_size, is_small
+
+FILTER_WORDS = 1 << 22
+"""The most 64-bit words in a Bloom filter, which bounds its broadcast. It serves up to some 10^8 keys."""
+
+MAX_FILTERED_BYTES = 4 << 30
+"""More bytes of keys than this would set nearly all of its bits."""
 
 
 def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,12 +28,17 @@ def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def relevant(stored: DataFrame, arrivals: DataFrame, on: str) -> DataFrame:
     """At least the ``stored`` rows that share ``on`` with an arrival.
 
-    When a few rows arrive at a large table, this drops the others during the scan, so they aren't shuffled.
+    Where a day's rows meet a table of years, a Bloom filter of the arriving keys drops most other rows during
+    the scan, so they aren't shuffled. Spark adds such filters by itself to no anti-join and to no aggregate.
     """
     keys = arrivals.select(on)
-    if is_small(stored) or not is_small(keys):
+    if is_small(stored) or estimated_size(keys) > min(estimated_size(stored) // 4, MAX_FILTERED_BYTES):
         return stored
-    return stored.join(F.broadcast(keys), on, "left_semi")
+    # The low bits of a key's hash choose a word, and its high bits three places in that word.
+    word = f"xxhash64({on}) & {FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, CAST(xxhash64({on}) >> {shift} & 63 AS int))" for shift in (40, 46, 52))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return stored.join(F.broadcast(words), F.expr(f"({word}) = _word AND (_bits | {bits}) = _bits"), "left_semi")
 
 
 def unseen(

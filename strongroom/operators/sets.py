@@ -17,4 +17,5 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer join of parts that have one row per key and no other column in common. Null equals null."""
     stacked = union_all(parts)
-    return stacked.groupBy(*keys).agg(*(F.max(column).alias(column) for column in stacked.columns if column not in keys))
+    values = [F.max(column).alias(column) for column in stacked.columns if column not in keys]
+    return stacked.groupBy(*keys).agg(*values)

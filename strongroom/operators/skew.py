@@ -20,10 +20,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_size(rows: DataFrame) -> int:
+    """The optimizer's estimate in bytes, which it derives from file sizes. No job runs for it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame, parts: int = 1) -> bool:
     """Whether each of ``parts`` equal parts is estimated to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * parts
+    return estimated_size(rows) <= limit * parts
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,10 @@ def rolling_active_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Exact distinct senders per currency on each day and in the trailing 7 and 30 days, and the first-timers."""
     days, spans = sending_days(read_table(spark, location, STG_TRANSACTIONS)), (1, 7, 30)
     return trailing_distinct(days, "currency_code", "activity_day", "account", spans).selectExpr(
-        "activity_day", "currency_code", *(f"last_{span} AS active_{span}d" for span in spans), "newcomers AS new_accounts"
+        "activity_day",
+        "currency_code",
+        *(f"last_{span} AS active_{span}d" for span in spans),
+        "newcomers AS new_accounts",
     )
 
 
@@ -42,5 +45,5 @@ def account_retention(spark: SparkSession, location: str) -> DataFrame:
     )
     # The whole cohort is active in its first week, so no later week has more.
     sized = active.withColumn("cohort_accounts", F.max("active_accounts").over(Window.partitionBy("cohort_week")))
-    retention = ratio("active_accounts", "cohort_accounts")
-    return sized.select("cohort_week", "weeks_since", "cohort_accounts", "active_accounts", retention.alias("retention"))
+    retention = ratio("active_accounts", "cohort_accounts").alias("retention")
+    return sized.select("cohort_week", "weeks_since", "cohort_accounts", "active_accounts", retention)

@@ -51,8 +51,9 @@ def account_daily_balance(spark: SparkSession, location: str) -> DataFrame:
     Payments are summed by day first, so even the busiest account has one row per day in its window.
     """
     booked = payments(read_table(spark, location, STG_TRANSACTIONS)).dropna(subset=_BOOKABLE)
+    both_sides = F.expr("stack(2, account_number_to, amount, 0L, account_number_from, 0L, amount)")
     entries = booked.select(
-        F.expr("stack(2, account_number_to, amount, 0L, account_number_from, 0L, amount) AS (account, inflow, outflow)"),
+        both_sides.alias("account", "inflow", "outflow"),
         "currency_code",
         day_of("transaction_dt").alias("balance_day"),
     )

@@ -37,7 +37,8 @@ def validate_lines(lines: DataFrame, layout: FileLayout, *more_columns: str) ->
         .when(has_all_fields & F.isnull("field_name"), ACCEPTED)
         .otherwise(REJECTED)
     )
-    checked = typed.withColumn("field_name", F.when(has_all_fields, F.coalesce(*failures))).withColumn("outcome", outcome)
+    first_failure = F.when(has_all_fields, F.coalesce(*failures))
+    checked = typed.withColumn("field_name", first_failure).withColumn("outcome", outcome)
 
     is_rejected = F.col("outcome") == REJECTED
     reason = (

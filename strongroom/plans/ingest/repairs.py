@@ -44,7 +44,8 @@ def merge_rates(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         quotes.select(*QUOTE_KEY, F.col("currency_with_div").alias(rate)).dropna()
         for quotes, rate in ((stored, "previous_rate"), (delivered, "new_rate"))
     ]
-    both = union_all(sides).groupBy(*QUOTE_KEY).agg(*(F.max(rate).alias(rate) for rate in ("previous_rate", "new_rate")))
+    greatest = [F.max(rate).alias(rate) for rate in ("previous_rate", "new_rate")]
+    both = union_all(sides).groupBy(*QUOTE_KEY).agg(*greatest)
     action = (
         F.when(F.isnull("previous_rate"), "inserted")
         .when(F.isnull("new_rate"), "kept")
@@ -89,8 +90,9 @@ def repairable_lines(quarantined: DataFrame, layout: FileLayout) -> DataFrame:
     """The quarantined lines of one kind of file that pass validation as their ``repaired_line``."""
     lines = quarantined.where(F.col("source_file").rlike(layout.name_pattern()))
     proposals = lines.withColumn("repaired_line", respelt(F.col("line")))
-    checked = validate_lines(proposals.selectExpr("source_file", "repaired_line AS line", "struct(*) AS kept"), layout, "kept")
-    return checked.select(F.inline(F.when(F.col("outcome") == ACCEPTED, F.array("kept"))))
+    candidates = proposals.selectExpr("source_file", "repaired_line AS line", "struct(*) AS proposal")
+    checked = validate_lines(candidates, layout, "proposal")
+    return checked.select(F.inline(F.when(F.col("outcome") == ACCEPTED, F.array("proposal"))))
 
 
 def quarantine_repair(spark: SparkSession, inbox: str, warehouse: str | None = None) -> DataFrame:

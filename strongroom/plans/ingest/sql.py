@@ -44,8 +44,8 @@ judged_rates AS (
             WHEN NOT whole THEN NULL
             WHEN length(f[1]) > 3 THEN 'currency_code'
             WHEN length(f[2]) > 3 THEN 'currency_code_with'
-            WHEN f[3] <> '' AND (f[3] NOT SIMILAR TO '\d{4}-\d\d-\d\d' OR f[3] LIKE '0000%' OR TRY_CAST(f[3] AS DATE) IS NULL)
-                THEN 'date_update'
+            WHEN f[3] <> '' AND (f[3] NOT SIMILAR TO '\d{4}-\d\d-\d\d'
+                OR f[3] LIKE '0000%' OR TRY_CAST(f[3] AS DATE) IS NULL) THEN 'date_update'
             WHEN f[4] <> '' AND (f[4] NOT SIMILAR TO '[+-]?\d+(\.\d+)?'
                 OR coalesce(abs(TRY_CAST(f[4] AS DECIMAL(18, 6))) >= 10000, true)) THEN 'currency_with_div'
         END AS field_name,

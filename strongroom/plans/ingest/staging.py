@@ -26,7 +26,7 @@ from strongroom.sources.deliveries import (
     read_changes,
     read_delivery,
 )
-from strongroom.sources.parquet import Written, write_parquet
+from strongroom.sources.parquet import Written, literal_rows, write_parquet
 from strongroom.sources.warehouse import Warehouse
 
 QUARANTINE = TableSpec(
@@ -69,18 +69,17 @@ class ValidatedFiles:
         return self.lines.partition("outcome", REJECTED, QUARANTINE.types)
 
     def line_counts(self) -> DataFrame:
-        """The rows for the file register."""
+        """The rows for the file register. A file without any line gets one too."""
         outcome = F.col("outcome")
         day = F.when(outcome == ACCEPTED, day_of(self.layout.time_field))
-        return (
-            self.lines.read()
-            .groupBy("source_file")
-            .agg(
-                F.count("*").alias("total_lines"),
-                *(F.count_if(outcome == name).alias(f"{name}_lines") for name in (SKIPPED, REJECTED, ACCEPTED)),
-                F.min(day).alias("first_day"),
-                F.max(day).alias("last_day"),
-            )
+        lines = self.lines.read()
+        if empty_files := set(self.names) - set(self.lines.metrics["names"]):
+            lines = union_all([lines, literal_rows(self.lines.spark, {"source_file": "string"}, zip(empty_files))])
+        return lines.groupBy("source_file").agg(
+            F.count(outcome).alias("total_lines"),
+            *(F.count_if(outcome == name).alias(f"{name}_lines") for name in (SKIPPED, REJECTED, ACCEPTED)),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
         )
 
 

@@ -31,7 +31,9 @@ def dashboard_period_totals(spark: SparkSession, location: str, base: str | None
     level = F.get(F.lit(_TOTAL_LEVELS), F.grouping_id().cast("int")).alias("total_level")
 
     finest = in_base_currency(counted.groupBy(*periods).agg(*additive_totals()), mart_quotes(transactions, rates, base))
-    sums = finest.cube(*periods).agg(level, *(F.sum(total).alias(total) for total in ("amount_total", "cnt_transactions")))
+    sums = finest.cube(*periods).agg(
+        level, F.sum("amount_total").alias("amount_total"), F.sum("cnt_transactions").alias("cnt_transactions")
+    )
     senders = counted.select(*periods, "account_number_from").distinct()
     accounts = senders.cube(*periods).agg(level, F.count_distinct("account_number_from").alias("cnt_accounts"))
     return side_by_side([sums, accounts], ["total_level", *periods])

@@ -32,7 +32,9 @@ def chained_rates(rates: DataFrame, base: str) -> DataFrame:
     pass before found, and keeps one chain per day and currency, so chains are never enumerated.
     """
     usable = greatest_quotes(rates).where((F.col("rate") > 0) & (F.col("currency_code") != base))
-    quotes = usable.selectExpr("date_update", "currency_code", "currency_code_with AS via", "CAST(rate AS double) AS quote")
+    quotes = usable.selectExpr(
+        "date_update", "currency_code", "currency_code_with AS via", "CAST(rate AS double) AS quote"
+    )
     direct = quotes.where(F.col("via") == base).selectExpr("date_update", "currency_code", "1 AS hops", "quote AS rate")
     reached = materialize(direct)
     for hops in count(1):

@@ -37,7 +37,8 @@ def global_metrics_daily_rates(spark: SparkSession, location: str, base: str = D
     transactions, rates = read_tables(spark, location, STG_TRANSACTIONS, STG_CURRENCIES)
     totals = transactions.where(has_real_sender()).groupBy(*day_and_currency()).agg(*additive_totals())
     quotes = greatest_quotes(rates.where(F.col("currency_code_with") == base))
-    quoted = as_of(totals, quotes.withColumnRenamed("currency_code", "currency_from"), "currency_from", "date_update", "rate")
+    changes = quotes.withColumnRenamed("currency_code", "currency_from")
+    quoted = as_of(totals, changes, "currency_from", "date_update", "rate")
     is_base = F.col("currency_from") == base
     rate = F.when(is_base, unit_rate()).otherwise(F.col("rate"))
     return quoted.select(

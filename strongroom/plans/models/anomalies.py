@@ -40,19 +40,25 @@ def score_payments(sent: DataFrame) -> DataFrame:
     ``transaction_dt``, and is read several times. An unknown value is no surprise.
     """
     size = F.log1p(F.abs(F.col("amount").cast("double")))
-    described = sent.withColumns({"size": size, "part_of_day": F.floor(F.hour("transaction_dt") / HOURS_PER_PART_OF_DAY)})
+    part_of_day = F.floor(F.hour("transaction_dt") / HOURS_PER_PART_OF_DAY)
+    described = sent.withColumns({"size": size, "part_of_day": part_of_day})
+    size_moments = {"sizes": F.count("size"), "size_sum": F.sum("size"), "square_sum": F.expr("sum(size * size)")}
     profiles = {
         (): {f"{habit}_known": F.count(column) for habit, column in _HABITS.items()},
-        ("currency_code",): {"sizes": F.count("size"), "size_sum": F.sum("size"), "square_sum": F.expr("sum(size * size)")},
+        ("currency_code",): size_moments,
         **{(column,): {f"{habit}_alike": F.count(column)} for habit, column in _HABITS.items()},
     }
     currencies = described.groupBy("currency_code").agg(F.avg("size").alias("usual"), F.var_pop("size").alias("spread"))
     profiled = with_group_totals(skew_join(described, measured(currencies), "currency_code"), "account", profiles)
 
-    surprises = {"amount_surprise": _amount_surprise(), **{f"{habit}_surprise": _habit_surprise(habit) for habit in _HABITS}}
+    surprises = {"amount_surprise": _amount_surprise()}
+    surprises |= {f"{habit}_surprise": _habit_surprise(habit) for habit in _HABITS}
     strongest = F.greatest(*(F.expr(f"struct({name}_surprise AS surprise, '{name}' AS reason)") for name in _REASONS))
     return profiled.withColumns(surprises).select(
-        *sent.columns, *surprises, F.expr(" + ".join(surprises)).alias("score"), strongest["reason"].alias("main_reason")
+        *sent.columns,
+        *surprises,
+        F.expr(" + ".join(surprises)).alias("score"),
+        strongest["reason"].alias("main_reason"),
     )
 
 

@@ -81,7 +81,11 @@ class RiskModel:
     def train(cls, warehouse: Warehouse, payments: DataFrame) -> RiskModel:
         """Learn from labelled payments, and save the model in the warehouse beside the earlier ones."""
         spark, root, folder = warehouse.spark, warehouse.root, warehouse.table(_MODELS).new_folder()
-        profiles = {"type": _records(payments, "type"), "market": _markets(payments), "receiver": _records(payments, "receiver")}
+        profiles = {
+            "type": _records(payments, "type"),
+            "market": _markets(payments),
+            "receiver": _records(payments, "receiver"),
+        }
         base_rate = F.expr("sum(type_chargebacks) / sum(type_payments)")
         writes = {key: partial(write_parquet, spark, rows, f"{folder}/{key}") for key, rows in profiles.items()}
         writes["type"] = partial(writes["type"], base_rate=base_rate)
@@ -103,7 +107,8 @@ class RiskModel:
             raise FileNotFoundError(f"no chargeback model was trained in {root.location}")
         saved = root.read_json(f"{_MODELS}/{name}")
         paths = {key: escape_glob(root.resolve(path)) for key, path in saved["profiles"].items()}
-        return cls(saved["base_rate"], {key: root.spark.read.parquet(path) for key, path in paths.items()}, saved["weights"])
+        profiles = {key: root.spark.read.parquet(path) for key, path in paths.items()}
+        return cls(saved["base_rate"], profiles, saved["weights"])
 
     def score(self, payments: DataFrame) -> DataFrame:
         """The payments with their ``score``. Their labels play no part."""

@@ -66,7 +66,8 @@ def forecast(daily: DataFrame, train_from: date, train_through: date, horizon: i
         F.array(*(or_zero(F.sum(F.when(offset % 7 == weekday, weighted))) for weekday in range(7))).alias("seen"),
     )
     ahead = seen.withColumn("day", F.explode(F.sequence(F.lit(days[length]), F.lit(days[-1]))))
-    own_pattern = (F.get("seen", offset % 7) + PRIOR_ROWS) / (F.col("level") * F.get(_array(due), offset % 7) + PRIOR_ROWS)
+    due_on_weekday = F.col("level") * F.get(_array(due), offset % 7)
+    own_pattern = (F.get("seen", offset % 7) + PRIOR_ROWS) / (due_on_weekday + PRIOR_ROWS)
     rows = F.get(_array(expected), offset) * F.col("level") * own_pattern
     return ahead.select("currency_code", "day", rows.alias("forecast_rows"))
 
@@ -88,4 +89,6 @@ def volume_forecast(
     sent = sending_days(read_table(spark, location, STG_TRANSACTIONS))
     daily = materialize(sent.groupBy("currency_code", F.col("activity_day").alias("day")).count()).read()
     compared = forecast(daily, train_from, train_through, horizon).join(daily, ["currency_code", "day"], "left")
-    return compared.selectExpr("currency_code", "day AS forecast_day", "coalesce(count, 0) AS actual_rows", "forecast_rows")
+    return compared.selectExpr(
+        "currency_code", "day AS forecast_day", "coalesce(count, 0) AS actual_rows", "forecast_rows"
+    )

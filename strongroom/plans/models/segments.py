@@ -53,7 +53,9 @@ def find_centres(accounts: DataFrame, count: int) -> list[Centre]:
 
 
 def _distances(centres: Sequence[Centre]) -> Column:
-    squared = (" + ".join(f"pow(point[{axis}] - {sql_literal(at)}, 2)" for axis, at in enumerate(centre)) for centre in centres)
+    squared = (
+        " + ".join(f"pow(point[{axis}] - {sql_literal(at)}, 2)" for axis, at in enumerate(centre)) for centre in centres
+    )
     return F.expr(f"CAST(array({', '.join(squared)}) AS array<double>)")
 
 

@@ -26,7 +26,8 @@ def bad_primary_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def dq_primary_keys(spark: SparkSession, location: str) -> DataFrame:
     """Count null and repeated primary keys in each vault table. The keys go to ``dq_bad_keys``."""
     warehouse = Warehouse.open(spark, location)
-    bad_keys = warehouse.publish("dq_bad_keys", union_all(bad_primary_keys(warehouse.read(spec), spec) for spec in VAULT))
+    found = union_all(bad_primary_keys(warehouse.read(spec), spec) for spec in VAULT)
+    bad_keys = warehouse.publish("dq_bad_keys", found)
     findings = bad_keys.groupBy("table_name").agg(
         F.expr("sum(key_rows) FILTER (WHERE key_value IS NULL) AS null_keys"),
         F.expr("count(key_value) AS repeated_keys"),
@@ -39,7 +40,7 @@ def dq_primary_keys(spark: SparkSession, location: str) -> DataFrame:
 
 def key_ambiguities(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """A row for the hash keys and one for the business keys: how many there are, and how many have several partners."""
-    pairs = rows.selectExpr(f"{spec.primary_key} AS hash_key", f"struct({', '.join(spec.business_key)}) AS business_key")
+    pairs = rows.select(F.col(spec.primary_key).alias("hash_key"), F.struct(*spec.business_key).alias("business_key"))
     counts = (
         pairs.distinct()
         .groupBy(key)
@@ -80,14 +81,20 @@ def dq_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
         .agg(F.count("*").alias("orphan_rows"), F.count_distinct("missing_key").alias("orphan_keys"))
     )
     sizes = union_all(
-        tables[key.child.name].selectExpr(*_named(key), "count(*) AS child_rows", f"count_if({key.column} IS NULL) AS null_rows")
+        tables[key.child.name].selectExpr(
+            *_named(key), "count(*) AS child_rows", f"count_if({key.column} IS NULL) AS null_rows"
+        )
         for key in FOREIGN_KEYS
     )
     return side_by_side([sizes, findings], names).fillna(0)
 
 
 def _named(key: ForeignKey) -> list[str]:
-    return [f"'{key.child.name}' AS child_table", f"'{key.column}' AS child_column", f"'{key.parent.name}' AS parent_table"]
+    return [
+        f"'{key.child.name}' AS child_table",
+        f"'{key.column}' AS child_column",
+        f"'{key.parent.name}' AS parent_table",
+    ]
 
 
 def over_long_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -103,7 +110,8 @@ def dq_lengths(spark: SparkSession, location: str) -> DataFrame:
     tables = [(warehouse.read(spec), spec) for spec in STAGING + VAULT]
     warehouse.publish("dq_over_long", union_all(over_long_rows(rows, spec) for rows, spec in tables))
     return union_all(
-        rows.select(F.inline(F.array(*(_length_summary(spec, column) for column in spec.lengths)))) for rows, spec in tables
+        rows.select(F.inline(F.array(*(_length_summary(spec, column) for column in spec.lengths))))
+        for rows, spec in tables
     )
 
 

@@ -50,7 +50,8 @@ def reconcile_staging_vault(spark: SparkSession, location: str) -> DataFrame:
     # One pass serves the list and the summary: only incomplete operations keep their id, the others are summed.
     incomplete_id = F.expr("IF(in_link <> in_details, operation_id, NULL) AS operation_id")
     sums = [F.sum(count).alias(count) for count in ("operations", *_ROW_COUNTS)]
-    tallies = materialize(operations.withColumn("operations", F.lit(1)).groupBy(*_PRESENCE, incomplete_id).agg(*sums)).read()
+    groups = operations.withColumn("operations", F.lit(1)).groupBy(*_PRESENCE, incomplete_id)
+    tallies = materialize(groups.agg(*sums)).read()
     warehouse.publish("dq_incomplete_operations", tallies.where(F.isnotnull("operation_id")).drop("operations"))
     return tallies.groupBy(*_PRESENCE).agg(*sums)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.keys import surrogate_key
 from strongroom.model import H_ACCOUNTS, H_CURRENCY
-from strongroom.operators.increments import unseen
+from strongroom.operators.increments import relevant, unseen
 from strongroom.operators.joins import look_up
 
 
@@ -48,8 +48,9 @@ class Hub:
         Null is a member like any other. A member whose hash is in use as a stored key is hashed once more.
         """
         fresh = unseen(candidates, self.members(), ["member"], **reduced)
-        taken = self.rows.selectExpr(f"{self.key} AS key", "true AS taken")
-        hashed = fresh.withColumn("key", surrogate_key("member")).join(taken, "key", "left")
+        key = surrogate_key("member").alias("key")
+        taken = relevant(self.rows.selectExpr(f"{self.key} AS key", "true AS taken"), candidates.select(key), "key")
+        hashed = fresh.select("*", key).join(taken, "key", "left")
         return hashed.selectExpr(
             f"IF(taken, xxhash64(key), key) AS {self.key}", f"CAST(member AS string) AS {self.business_key}", *reduced
         )

@@ -129,7 +129,7 @@ class VaultLoad:
         return Written(spark, table.new_folder(), dict(self.stamped(nothing).dtypes), row_count=0)
 
     def _placeholder_entered(self, inputs: Mapping[str, Manifest], seen: Mapping[str, int]) -> bool:
-        """The link holds back the rows of the placeholder sender until the hub has it, and must then read them again."""
+        """The link holds back the placeholder sender's rows until the hub has it, and must then read them again."""
         hub = H_ACCOUNTS.name
         if hub not in inputs or not (newcomers := inputs[hub].after(seen[hub])).parts:
             return False

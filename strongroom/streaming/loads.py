@@ -23,7 +23,9 @@ DISTINCT_TRANSACTIONS = history_table(
 )
 
 
-def stream_ingest_files(spark: SparkSession, inbox: str, warehouse: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_ingest_files(
+    spark: SparkSession, inbox: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Stage each batch file exactly once as it arrives, and return the control totals of staging.
 
     A file replaces its batch, so it doesn't matter if the batch import has loaded it too. An archive may bring

@@ -54,6 +54,7 @@ def stream_global_metrics(
 
     Exact distinct senders need the senders themselves, so each micro-batch adds its totals per day, currency
     and sender to ``sender_days``. The days that it touches are then summed again and replaced in the mart.
+    The rates are read when the stream starts, and a day keeps those of its last update.
     """
     target = Warehouse.target(spark, warehouse)
     history, mart = target.table(SENDER_DAYS), target.table(LIVE_MART)
@@ -94,7 +95,9 @@ def hourly_figures(transactions: DataFrame) -> DataFrame:
     return hours.withColumns(derived).select(*HOURLY_STATUS.columns)
 
 
-def stream_hourly_status(spark: SparkSession, feed: str, warehouse: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_hourly_status(
+    spark: SparkSession, feed: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep traffic, completed money and the share of declines per hour and currency in ``hourly_status``.
 
     The state is one small row per hour and currency. A late row counts in its own hour.

@@ -46,10 +46,10 @@ def stream_open_operations(
     def upsert_operations(batch: MicroBatch) -> None:
         written = materialize(batch.rows, clock=microseconds(since_epoch(F.max("last_dt"))))
         changed = written.read()
-        times = [written.metrics["clock"], table.manifest().notes.get("clock")]
+        clocks = {written.metrics["clock"], table.manifest().notes.get("clock")} - {None}
         unchanged = table.read().join(changed, "operation_id", "left_anti")
         still_open = changed.where("NOT closed").drop("closed").dropna()
-        table.replace(unchanged.union(still_open), clock=max((time for time in times if time is not None), default=None))
+        table.replace(unchanged.union(still_open), clock=max(clocks, default=None))
 
     # Rows without an operation stay in as one group, since they move the clock too.
     operations = (
@@ -80,7 +80,10 @@ def new_matches(events: DataFrame, epoch: int, within_days: int) -> DataFrame:
     )
     pairs = follows_within(done, chargebacks, "operation_id", "done_dt", "chargeback_dt", timedelta(days=within_days))
     return pairs.where(F.greatest("done_epoch", "chargeback_epoch") == epoch).select(
-        "operation_id", "done_dt", "chargeback_dt", whole_seconds(elapsed("done_dt", "chargeback_dt")).alias("delay_seconds")
+        "operation_id",
+        "done_dt",
+        "chargeback_dt",
+        whole_seconds(elapsed("done_dt", "chargeback_dt")).alias("delay_seconds"),
     )
 
 

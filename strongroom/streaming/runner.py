@@ -58,7 +58,9 @@ class MicroBatch:
             table.append(rows, **{self.stream: self.epoch})
 
 
-def run_stream(warehouse: Warehouse, name: str, rows: DataFrame, handle: Callable[[MicroBatch], None], pace: Pace) -> None:
+def run_stream(
+    warehouse: Warehouse, name: str, rows: DataFrame, handle: Callable[[MicroBatch], None], pace: Pace
+) -> None:
     """Pass each micro-batch to ``handle``. An aggregated stream passes the groups that changed.
 
     The checkpoint lies in the warehouse, so it stays together with the tables that it describes.

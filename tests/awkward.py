@@ -24,7 +24,7 @@ _RATES = ["0", "0.000001", "0.5", "0.99", "1", "1.01", "2", "2", "9999.999999",
 _ODD_TIMES = ["2022-11-06 01:30", "2023-03-12 02:30", "2022-12-31 23:59:59.999999", "1969-12-31 23:59:59.500"]
 
 # Deliberately corrupted field values.
-_BAD_FIELDS = ['"6"', " 6", "6.5", "1e3", "٣", "NULL", "9223372036854775808", "2022-02-30", "2022-10-01T12:00:00", "a,b"]
+_BAD_FIELDS = ['"6"', " 6", "6.5", "1e3", "٣", "NULL", str(2**63), "2022-02-30", "2022-10-01T12:00:00", "a,b"]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -55,7 +55,8 @@ def awkward_reports(seed: int = 1, size: int = 1200) -> list[Report]:
     def time() -> datetime | None:
         if chance.random() < 0.1:
             return chance.choice([None, None, *map(at, _ODD_TIMES)])
-        return at("2022-10-01") + timedelta(days=chance.randrange(0, 115, 3), seconds=chance.choice([0, 0.25, 61, 86399]))
+        days, seconds = chance.randrange(0, 115, 3), chance.choice([0, 0.25, 61, 86399])
+        return at("2022-10-01") + timedelta(days, seconds)
 
     operations = [None, None, *map(op, range(2, 250))]
     rows = [
@@ -96,14 +97,16 @@ def _vault(chance: random.Random, reports: list[Report], quotes: list[Quote]) ->
 
     def stamped(rows) -> list[tuple]:
         days = ["2022-09-05", "2022-09-12", "2022-09-19 00:00:00.000001", "2022-09-30", "2022-10-04"]
-        return list(dict.fromkeys((*row, at(chance.choice(days)), chance.choice(["s3", "S3", "s" * 51])) for row in rows))
+        sources = ["s3", "S3", "s" * 51]
+        return list(dict.fromkeys((*row, at(chance.choice(days)), chance.choice(sources)) for row in rows))
 
     account_keys = {account: 1000 + place for place, account in enumerate(_ACCOUNTS) if account is not None}
     code_keys = {code: 2000 + place for place, code in enumerate(_CODES) if code is not None}
     accounts = [(key, str(account)) for account, key in account_keys.items() if account % 5 != 4]
+    codes = [(key, code) for code, key in code_keys.items() if code not in ("17", "133")]
     return {
         "h_accounts": stamped([*accounts, (1, None), (2, "legacy-7"), (3, "04"), (4, " 9"), (5, "3"), (6, "9" * 300)]),
-        "h_currency": stamped([(key, code) for code, key in code_keys.items() if code not in ("17", "133")] + [(7, "017")]),
+        "h_currency": stamped([*codes, (7, "017")]),
         "l_transactions": stamped(
             (row.operation, account_keys[row.sender], account_keys.get(row.receiver), code_keys.get(row.code))
             for row in reports[::2]

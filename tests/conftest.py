@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         # The queries are too short for the optimising compiler of the JVM to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        # Without checksum files each write creates half as many.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*,2]", settings)

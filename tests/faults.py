@@ -14,7 +14,7 @@ from strongroom.sources.storage import Folder
 
 @contextmanager
 def stopped_at(table: str, after: int = 0, error: type[Exception] = Exception) -> Iterator[None]:
-    """The job in the block fails with rows of ``table`` written but not published, once ``after`` changes went through."""
+    """After ``after`` changes to ``table``, the job in the block fails with its next rows written but unpublished."""
     create_json, changes = Folder.create_json, count()
 
     def create_or_fail(folder: Folder, name: str, content) -> None:

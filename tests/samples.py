@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.model import S_TRANSACTION_DETAILS, STAGING, STG_CURRENCIES, STG_TRANSACTIONS, VAULT
+from strongroom.model import S_TRANSACTION_DETAILS, STAGING, STG_CURRENCIES, VAULT
 from strongroom.sources.warehouse import Warehouse
 
 EARLIER_LOAD = (datetime(2022, 9, 1), "s3")

@@ -73,7 +73,8 @@ def test_surrogate_keys_tell_apart_nulls_and_boundaries(spark):
 
 def test_a_portable_key_can_be_computed_outside_spark(spark):
     values = frame(spark, [("€ ", None, date(2022, 1, 5))], x="string", y="string", day="date")
-    assert values.select(portable_key("x", "y", "day")).first()[0] == hashlib.md5("€ |~|2022-01-05".encode()).hexdigest()
+    key = values.select(portable_key("x", "y", "day")).first()[0]
+    assert key == hashlib.md5("€ |~|2022-01-05".encode()).hexdigest()
 
 
 def test_sums_are_exact_beyond_64_bits(spark):

@@ -16,13 +16,14 @@ from tests.faults import stopped_at
 from tests.samples import deliver, deliver_rates, line_of, quote, report, warehouse_with
 
 DAY = date(2022, 10, 1)
+RATES = [quote("017", "0.5"), quote("101", "2", to="017")]
 
 
 @pytest.fixture
 def inbox(tmp_path):
     """Two batches and the rates. The rejected lines are corrupted on purpose."""
     folder = tmp_path / "inbox"
-    deliver_rates(folder, [RATE_FILE.header, quote("017", "0.5"), quote("101", "2", to="017"), "017,101,2023-01-01,n/a"])
+    deliver_rates(folder, [RATE_FILE.header, *RATES, "017,101,2023-01-01,n/a"])
     deliver(folder, 2, [TRANSACTION_FILES.header, report(1), report(1), "", report(2, code="017"), "cut,short"])
     deliver(folder, 10, [report(3, sender=-1), report(4, code="1010", amount="x"), report(5, sender="x", code="1010")])
     deliver(folder, "transactions_batch_old.csv", [report(6)])
@@ -43,7 +44,7 @@ def test_every_line_is_accounted_for(spark, inbox, location):
     warehouse = Warehouse.open(spark, location)
     staged = [report(1, batch=2)] * 2 + [report(2, code="017", batch=2), report(3, sender=-1, batch=10)]
     assert rows_of(warehouse.read(STG_TRANSACTIONS)) == staged
-    assert rows_of(warehouse.read(STG_CURRENCIES).drop("source_file")) == [quote("017", "0.5"), quote("101", "2", to="017")]
+    assert rows_of(warehouse.read(STG_CURRENCIES).drop("source_file")) == RATES
     assert rows_of(warehouse.read(QUARANTINE), "reason", "field_name", "line") == [
         ("bad_value", "account_number_from", line_of(report(5, sender="x", code="1010"))),
         ("bad_value", "currency_with_div", "017,101,2023-01-01,n/a"),
@@ -59,7 +60,7 @@ def test_odd_but_valid_lines_are_staged_as_written(spark, tmp_path):
 
 
 def test_a_rate_of_any_calendar_day_can_be_staged(spark, tmp_path):
-    rates = [quote("017", "1", day="0001-01-01"), quote("017", "1", day="1582-10-10"), quote("017", "1", day="9999-12-31")]
+    rates = [quote("017", "1", day=day) for day in ("0001-01-01", "1582-10-10", "9999-12-31")]
     assert rows_of(ingest.ingest_currencies(spark, deliver_rates(tmp_path, rates)).drop("source_file")) == rates
 
 
@@ -88,7 +89,7 @@ def test_a_new_export_without_valid_lines_empties_its_batch(spark, tmp_path, lin
     warehouse = warehouse_with(spark, tmp_path, stg_transactions=[report(1, batch=1), report(2, batch=10)])
     totals = ingest.staging_replace_batch(spark, warehouse.root.location, 1, deliver(tmp_path / "inbox", 1, lines))
     assert rows_of(totals) == [(10, DAY, 1, 1, 100)]
-    assert warehouse.read(QUARANTINE).count() == len(lines)
+    assert warehouse.read(QUARANTINE).count() == warehouse.read(FILE_REGISTER).first().total_lines == len(lines)
 
 
 def test_a_missing_or_unreadable_file_stops_the_import_before_anything_is_staged(spark, location, tmp_path):

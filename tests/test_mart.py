@@ -52,15 +52,17 @@ def test_every_status_row_of_a_real_sender_counts_once_per_latest_quote(spark, t
 )
 def test_the_base_is_the_most_used_quoted_currency_of_usa(spark, tmp_path, codes, country, expected):
     staged = [report(code=code, country=country) for code in codes]
-    exports = write_exports(tmp_path, stg_transactions=staged, stg_currencies=[quote(code, "1", to="x") for code in "aaab"])
+    rates = [quote(code, "1", to="x") for code in "aaab"]
+    exports = write_exports(tmp_path, stg_transactions=staged, stg_currencies=rates)
     assert rows_of(mart.base_currency(spark, exports)) == expected
 
 
 def test_a_failed_run_leaves_the_earlier_mart_and_a_good_one_replaces_it(spark, tmp_path):
-    warehouse = warehouse_with(spark, tmp_path, stg_transactions=[report()], stg_currencies=[quote("101", "3", to="017")])
+    rates = [quote("101", "3", to="017")]
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=[report()], stg_currencies=rates)
 
     def published_totals() -> list[list[tuple]]:
-        return [rows_of(rows, "amount_total") for rows in (warehouse.read("global_metrics"), spark.table("global_metrics"))]
+        return [rows_of(read("global_metrics"), "amount_total") for read in (warehouse.read, spark.table)]
 
     mart.global_metrics(spark, warehouse.root.location)
     with stopped_at("global_metrics"):
@@ -86,8 +88,13 @@ def test_a_refresh_rewrites_only_touched_days_and_counts_nothing_twice(spark, tm
     version = table.manifest().version
     with stopped_at(INCREMENTAL_MART.name):
         refreshed()
-    expected = [(None, 200, 1, "updated"), (FIRST, 100, 1, "kept"), (SECOND, 300, 2, "kept"), (THIRD, 100, 1, "inserted")]
-    assert refreshed() == refreshed() == expected
+    for _ in range(2):
+        assert refreshed() == [
+            (None, 200, 1, "updated"),
+            (FIRST, 100, 1, "kept"),
+            (SECOND, 300, 2, "kept"),
+            (THIRD, 100, 1, "inserted"),
+        ]
     assert rows_of(table.read(table.manifest().after(version)), "date_update") == [(None,), (SECOND,), (THIRD,)]
 
 

@@ -37,8 +37,8 @@ def ranks_of(edges: Edges, iterations: int) -> list[tuple]:
 
 
 def completed_edges(kind: str | None = None) -> Edges:
-    done = [(row.sender, row.receiver) for row in awkward_reports() if row.status == "done" and kind in (None, row.kind)]
-    return [edge for edge in done if len(set(edge) - {None, -1}) == 2]
+    done = [row for row in awkward_reports() if row.status == "done" and kind in (None, row.kind)]
+    return [(row.sender, row.receiver) for row in done if len({row.sender, row.receiver} - {None, -1}) == 2]
 
 
 def test_clusters_of_awkward_rows(spark, awkward):

@@ -11,6 +11,7 @@ from itertools import groupby, product
 import pytest
 from pyspark.sql import functions as F
 
+from strongroom.operators import increments
 from strongroom.operators.distincts import distinct_cube, trailing_distinct
 from strongroom.operators.groups import with_group_totals
 from strongroom.operators.increments import first_unseen, relevant, unseen
@@ -71,8 +72,20 @@ def test_first_unseen_equals_loading_turn_by_turn(spark, either_size, hot):
     assert rows_of(first_unseen(arrivals, stored, ["key"], "turn")) == in_order(expected)
 
 
-def test_a_few_arrivals_filter_a_large_table_before_it_is_shuffled(spark):
-    assert rows_of(relevant(spark.range(5_000_000), spark.range(-1, 2), "id")) == [(0,), (1,)]
+@pytest.mark.parametrize(("words", "most_kept"), [(1 << 22, 10_010), (1 << 10, 200_000), (1, 2_000_000)])
+def test_the_filter_on_a_large_table_loses_no_partner_however_full_it_is(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(increments, "FILTER_WORDS", words)
+    kept = relevant(spark.range(2_000_000), spark.range(-5, 10_000), "id")
+    ((partners, rows),) = rows_of(kept.selectExpr("count_if(id < 10000)", "count(*)"))
+    assert partners == 10_000 and rows <= most_kept
+
+
+def test_a_few_rows_with_nulls_meet_a_large_table(spark):
+    stored = spark.range(2_000_000).selectExpr("nullif(id, 0) AS key", "IF(id = 1, NULL, 'a') AS part")
+    new, old = [(None, None, 1), (1, "a", 1)], [(None, "a", 1), (1, None, 1), (2, "a", 1)]
+    arrivals = frame(spark, new + old, key="bigint", part="string", turn="int")
+    assert rows_of(unseen(arrivals, stored, ["key", "part"])) == new
+    assert rows_of(first_unseen(arrivals, stored, ["key", "part"], "turn")) == new
 
 
 @pytest.mark.parametrize("hot", [7, None])
@@ -89,11 +102,12 @@ def test_as_of_takes_the_last_change_on_or_before_the_day(spark):
     days = [date(2022, 10, day) for day in range(1, 6)]
     changes = [("a", days[1], 10), ("a", days[3], 20), ("b", days[4], 30)]
     rows = list(product(["a", "b", "c", None], [None, *days]))
-    expected = [
-        (key, day, *max((set_[1:] for set_ in changes if set_[0] == key and day and set_[1] <= day), default=(None, None)))
-        for key, day in rows
-    ]
-    left, right = frame(spark, rows, key="string", day="date"), frame(spark, changes, key="string", day="date", rate="int")
+    expected = []
+    for key, day in rows:
+        earlier = [(since, rate) for other, since, rate in changes if other == key and day and since <= day]
+        expected.append((key, day, *max(earlier, default=(None, None))))
+    left = frame(spark, rows, key="string", day="date")
+    right = frame(spark, changes, key="string", day="date", rate="int")
     assert rows_of(as_of(left, right, "key", "day", "rate")) == in_order(expected)
 
 
@@ -162,7 +176,8 @@ def test_trailing_distinct(spark):
         + (len(members(group, day, 1) - members(group, day - timedelta(1), 99)),)
         for _, group, day in rows
     }
-    found = trailing_distinct(frame(spark, rows, member="int", name="string", day="date"), "name", "day", "member", [1, 7])
+    activity = frame(spark, rows, member="int", name="string", day="date")
+    found = trailing_distinct(activity, "name", "day", "member", [1, 7])
     assert rows_of(found) == in_order(expected)
 
 

@@ -71,7 +71,8 @@ def test_top_senders_are_cut_down_before_the_shuffle(spark, awkward):
 
 
 def test_without_hot_keys_arrivals_and_stored_keys_are_shuffled_once(spark, as_if_large):
-    arrivals, stored = spark.range(ROWS).selectExpr("-id AS key", "id AS value"), spark.range(9).selectExpr("-id AS key")
+    arrivals = spark.range(ROWS).selectExpr("-id AS key", "id AS value")
+    stored = spark.range(9).selectExpr("-id AS key")
     assert not find_hot_keys(arrivals, ["key"])
     assert shuffles(unseen(arrivals, stored, ["key"])) == 2
     assert shuffles(first_unseen(arrivals, stored, ["key"], "value")) == 1
@@ -99,4 +100,5 @@ def test_a_hot_key_is_not_gathered_by_a_window(spark, fixed_partitions):
 
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage returns."""
-    return rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts(normalize=True).max()
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.to_pandas().value_counts(normalize=True).max()

@@ -110,7 +110,8 @@ def test_the_vault_can_be_fed_straight_from_text_files(spark, location, tmp_path
 
 def test_a_chargeback_may_arrive_long_before_its_payment(spark, location, tmp_path):
     times = ["2022-11-30 12:00", "2022-11-30 12:00:00.000001", "2022-10-31 11:59:59"]
-    inbox = deliver(tmp_path / "inbox", 1, [*(report(1, time, status="chargeback") for time in times), report(2, "2024-01-01")])
+    chargebacks = [report(1, moment, status="chargeback") for moment in times]
+    inbox = deliver(tmp_path / "inbox", 1, [*chargebacks, report(2, "2024-01-01")])
     assert streaming.stream_chargeback_match(spark, inbox, location).isEmpty()
     deliver(tmp_path / "inbox", 2, [report(3, status="queued")])
     deliver(tmp_path / "inbox", 3, [report(1, "2022-10-31 12:00")] * 2)

@@ -149,12 +149,12 @@ def test_a_stored_quote_is_never_corrected_but_a_new_one_brings_all_its_rates(sp
 
 def test_a_correction_enters_only_with_change_detection_and_under_the_stored_key(spark, tmp_path):
     staged = [report(1), report(1, amount=150, batch=3), report(1, amount=150, batch=2)]
-    location = warehouse_with(spark, tmp_path, stg_transactions=staged, s_transaction_details=[STORED_DONE]).root.location
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=staged, s_transaction_details=[STORED_DONE])
+    location = warehouse.root.location
     assert vault.load_s_transaction_details(spark, location).isEmpty()
     corrections = vault.load_details_with_corrections(spark, location)
     assert rows_of(corrections, "amount", "change_kind", "batch_no") == [(150, "correction", 2)]
 
-    warehouse = Warehouse.open(spark, location)
     stage(warehouse, *staged)
     assert vault.load_details_with_corrections(spark, location).isEmpty()
     assert rows_of(warehouse.read(S_TRANSACTION_DETAILS), "hk_transaction_hashdiff", "amount") == [(55, 100), (55, 150)]
