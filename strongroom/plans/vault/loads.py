@@ -122,11 +122,9 @@ class VaultLoad:
         seen = table.manifest().notes.get(step.name)
         if seen and not self._placeholder_entered(inputs, seen):
             staged = staged.after(seen[step.source.name])
-        if staged.parts:
-            return self._write(step, self.warehouse.table(step.source).read(staged))
-        spark = self.warehouse.spark
-        nothing = step.new_rows(*(literal_rows(spark, spec.types) for spec in (step.source, step.table, *step.hubs)))
-        return Written(spark, table.new_folder(), dict(self.stamped(nothing).dtypes), row_count=0)
+        if not staged.parts:
+            return Written(self.warehouse.spark, table.new_folder(), step.table.types, row_count=0)
+        return self._write(step, self.warehouse.table(step.source).read(staged))
 
     def _placeholder_entered(self, inputs: Mapping[str, Manifest], seen: Mapping[str, int]) -> bool:
         """The link holds back the placeholder sender's rows until the hub has it, and must then read them again."""
@@ -191,5 +189,10 @@ def load_details_with_corrections(spark: SparkSession, location: str) -> DataFra
 
 def _load_one(spark: SparkSession, location: str, step: Step) -> DataFrame:
     hubs = [hub for hub in (CURRENCY_HUB, ACCOUNT_HUB) if hub.table in step.hubs]
-    added = VaultLoad(Warehouse.open(spark, location)).run([hubs, [step]])
-    return added[step.table.name].read().drop("load_dt")
+    load = VaultLoad(Warehouse.open(spark, location))
+    added = load.run([hubs, [step]])[step.table.name]
+    if added.row_count:
+        return added.read().drop("load_dt")
+    # A step returns more columns than its table has, and an empty result must have them too.
+    no_input = [literal_rows(spark, spec.types) for spec in (step.source, step.table, *step.hubs)]
+    return load.stamped(step.new_rows(*no_input)).drop("load_dt")

@@ -10,25 +10,26 @@ import pytest
 from strongroom.session import build_session
 from tests.awkward import awkward_tables
 from tests.samples import write_exports
+from tests.settings import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, on which no result may depend."""
-    settings = {
+    """A session in a zone with daylight saving time, on which no result may depend. It retries a task once."""
+    values = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
-        # The queries are too short for the optimising compiler of the JVM to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tests generate the code of thousands of small queries.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "5000",
         # Without checksum files each write creates half as many.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*,2]", settings)
+    session = build_session("local[*,2]", values)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -53,10 +54,9 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing passes a size check, so the jobs shuffle and split hot keys as they do on large tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    """Run a test with the plans for large tables."""
+    with settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -12,6 +12,7 @@ from strongroom.plans.analytics import account_clusters, account_rank
 from tests.awkward import awkward_reports
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame
+from tests.settings import settings
 
 Edges = list[tuple[int, int]]
 
@@ -45,16 +46,15 @@ def test_clusters_of_awkward_rows(spark, awkward):
     assert_same_rows(rows_of(account_clusters(spark, awkward)), components_of(completed_edges("p2p_transfer")))
 
 
-def test_components_when_no_chunk_holds_more_than_a_few_edges(spark, either_size, monkeypatch, request):
+def test_components_when_no_chunk_holds_more_than_a_few_edges(spark, either_size, monkeypatch):
     monkeypatch.setattr(graphs, "BATCHES_PER_CHUNK", 2)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "15")
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
     chance = random.Random(1)
     chain = chance.sample(range(300), 300)
     star = [(2**63 - 1, leaf) for leaf in range(1000, 1200)]
     edges = [*zip(chain, chain[1:]), *star, (-(2**63), 5000), (5000, -(2**63)), (6000, 6000)]
     chance.shuffle(edges)
-    found = graphs.connected_components(frame(spark, edges, source="bigint", target="bigint"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "15"}):
+        found = graphs.connected_components(frame(spark, edges, source="bigint", target="bigint"))
     assert_same_rows(rows_of(found), components_of(edges))
 
 

@@ -23,6 +23,7 @@ from strongroom.plans.quotes import latest_quotes
 from strongroom.plans.vault.deltas import new_details
 from strongroom.sources.deliveries import TRANSACTION_FILES, read_delivery
 from strongroom.sources.warehouse import read_tables
+from tests.settings import settings
 
 ROWS = 60_000
 
@@ -43,9 +44,8 @@ def scanned_columns(rows: DataFrame) -> list[list[str]]:
 
 @pytest.fixture
 def fixed_partitions(spark, as_if_large):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def test_the_mart_filters_and_prunes_in_the_scan(spark, awkward):

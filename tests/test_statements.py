@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from strongroom import streaming
 from strongroom.cli import JOBS
@@ -15,6 +18,7 @@ from strongroom.plans.quality import sql as quality_sql
 from strongroom.plans.vault import sql as vault_sql
 from strongroom.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
+from tests.settings import AS_IF_LARGE, settings
 
 STATEMENTS = {
     name: getattr(statements, name.upper())
@@ -39,8 +43,6 @@ WITHOUT_HASH_KEYS = {
     "load_s_transaction_details": vault_sql.NEW_DETAILS,
 }
 
-each_stated_job = pytest.mark.parametrize("name", [*STATEMENTS, *WITHOUT_HASH_KEYS])
-
 
 def check(spark, name: str, folder: str) -> None:
     result = JOBS[name](spark, folder)
@@ -49,19 +51,22 @@ def check(spark, name: str, folder: str) -> None:
     assert_matches_sql(result, STATEMENTS.get(name) or WITHOUT_HASH_KEYS[name], folder)
 
 
-@each_stated_job
-def test_on_sample_tables(spark, sample_data, name):
-    check(spark, name, str(sample_data / "sf0.001"))
-
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def outcomes(request, spark, sample_data, awkward, empty) -> dict[str, Future]:
+    """The selected comparisons on one set of tables. They mostly wait for Spark, so they run side by side.
 
-@each_stated_job
-def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward, as_if_large, name):
-    check(spark, name, awkward)
+    The awkward tables go through the plans for large tables.
+    """
+    folder = {"sample": str(sample_data / "sf0.001"), "awkward": awkward, "empty": empty}[request.param]
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    names = [case["name"] for case in cases if case["outcomes"] == request.param]
+    with settings(spark, AS_IF_LARGE if folder == awkward else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(check), spark, name, folder) for name in names}
 
 
-@each_stated_job
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+@pytest.mark.parametrize("name", [*STATEMENTS, *WITHOUT_HASH_KEYS])
+def test_a_job_matches_its_statement(outcomes, name):
+    outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", sorted({*ingest.__all__, *analytics.__all__, *models.__all__} - set(STATEMENTS)))

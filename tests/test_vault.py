@@ -86,11 +86,19 @@ def test_a_stopped_load_shows_no_half_step_and_ends_like_an_undisturbed_one(spar
 
 def test_loading_the_same_rows_again_adds_nothing(spark, awkward):
     warehouse = Warehouse.open(spark, awkward)
-    first, unchanged = VaultLoad(warehouse).run(), VaultLoad(warehouse).run()
+    VaultLoad(warehouse).run()
+    unchanged = VaultLoad(warehouse).run()
     for name in ("stg_transactions", "stg_currencies"):
         warehouse.table(name).append(warehouse.read(name))
     for added in (unchanged, VaultLoad(warehouse).run()):
-        assert [(rows.row_count, rows.types) for rows in added.values()] == [(0, rows.types) for rows in first.values()]
+        assert [rows.row_count for rows in added.values()] == [0] * len(VAULT)
+
+
+@pytest.mark.parametrize("job", [vault.load_l_transactions, vault.load_details_with_corrections])
+def test_a_load_with_nothing_to_do_returns_its_usual_columns(spark, tmp_path, job):
+    location = warehouse_with(spark, tmp_path, stg_transactions=[report()]).root.location
+    first, second = job(spark, location), job(spark, location)
+    assert (first.count(), second.count(), second.dtypes) == (1, 0, first.dtypes)
 
 
 def test_a_load_reads_only_what_was_staged_since_the_last_one(spark, tmp_path):
@@ -103,7 +111,7 @@ def test_a_load_reads_only_what_was_staged_since_the_last_one(spark, tmp_path):
     VaultLoad(warehouse).run([[step]])
     stage(warehouse, report(2, batch=2))
     VaultLoad(warehouse).run([[step], [step]])
-    assert read == [[(op(1),)], [(op(2),)], []]
+    assert read == [[(op(1),)], [(op(2),)]]
 
 
 def test_a_placeholder_sender_is_linked_once_the_placeholder_has_received(spark, tmp_path):
