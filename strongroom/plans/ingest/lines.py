@@ -21,8 +21,9 @@ def validate_lines(lines: DataFrame, layout: FileLayout, *more_columns: str) ->
 
     Returns:
         ``source_file``, ``outcome`` and the typed fields, with ``batch_no`` on the accepted lines of numbered
-        files. A rejected line keeps its text in ``line``. Its ``reason`` is 'field_count', or else 'too_long'
-        or 'bad_value' for the leftmost failing field, which ``field_name`` names. ``more_columns`` are passed on.
+        files. A rejected line keeps its text in ``line``. Its ``reason`` is 'field_count'; or 'too_long' or
+        'bad_value' for the leftmost failing field, which ``field_name`` names; or else 'encoding', if it isn't
+        UTF-8. ``more_columns`` are passed on.
     """
     field_count = len(layout.fields)
     texts = {name: F.get("texts", position) for position, name in enumerate(layout.fields)}
@@ -34,7 +35,7 @@ def validate_lines(lines: DataFrame, layout: FileLayout, *more_columns: str) ->
     failures = [F.when(F.isnull(name) & (text != ""), name) for name, text in texts.items()]
     outcome = (
         F.when(F.col("line").isin("", layout.header), SKIPPED)
-        .when(has_all_fields & F.isnull("field_name"), ACCEPTED)
+        .when(has_all_fields & F.isnull("field_name") & F.is_valid_utf8("line"), ACCEPTED)
         .otherwise(REJECTED)
     )
     first_failure = F.when(has_all_fields, F.coalesce(*failures))
@@ -42,7 +43,8 @@ def validate_lines(lines: DataFrame, layout: FileLayout, *more_columns: str) ->
 
     is_rejected = F.col("outcome") == REJECTED
     reason = (
-        F.when(F.isnull("field_name"), "field_count")
+        F.when(~has_all_fields, "field_count")
+        .when(F.isnull("field_name"), "encoding")
         .when(F.col("field_name").isin(*layout.table.lengths), "too_long")
         .otherwise("bad_value")
     )
@@ -52,7 +54,7 @@ def validate_lines(lines: DataFrame, layout: FileLayout, *more_columns: str) ->
         "outcome",
         *layout.fields,
         *batch_no,
-        F.when(is_rejected, F.col("line")).alias("line"),
+        F.when(is_rejected, F.make_valid_utf8("line")).alias("line"),
         F.when(is_rejected, reason).alias("reason"),
         F.when(is_rejected, F.col("field_name")).alias("field_name"),
         *more_columns,

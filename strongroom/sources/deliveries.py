@@ -135,6 +135,8 @@ def _read_text(folder: Folder, layout: FileLayout, files: Mapping[str, str]) ->
 def stream_lines(spark: SparkSession, inbox: str, layout: FileLayout, **options: str) -> DataFrame:
     """``source_file`` and ``line`` as a stream of the files that arrive in the inbox, or in its archive."""
     folder = Folder(spark, inbox)
+    if not folder.has("."):
+        raise FileNotFoundError(f"there is no folder {inbox}")
     if folder.has(layout.archive):
         return stream_parquet(folder, layout.archive, _LINE_TYPES, **options)
     text = spark.readStream.options(**STRICT_READ, **options).text(f"{escape_glob(folder.location)}/{layout.glob}")

@@ -59,6 +59,14 @@ def test_odd_but_valid_lines_are_staged_as_written(spark, tmp_path):
     assert rows_of(staged) == [(None,) * 9 + (7,), report(1, time="0001-01-01", country=' "é" ', batch=7)]
 
 
+def test_a_byte_order_mark_is_ignored_and_other_encodings_are_quarantined(spark, tmp_path, location):
+    line = line_of(report(country="é")) + "\n"
+    (tmp_path / "transactions_batch_1.csv").write_bytes(line.encode("utf-8-sig") + line.encode("latin-1"))
+    assert rows_of(ingest.ingest_transactions(spark, str(tmp_path), location)) == [report(country="é")]
+    quarantined = rows_of(Warehouse.open(spark, location).read(QUARANTINE), "reason", "line")
+    assert quarantined == [("encoding", line_of(report(country="\N{REPLACEMENT CHARACTER}")))]
+
+
 def test_a_rate_of_any_calendar_day_can_be_staged(spark, tmp_path):
     rates = [quote("017", "1", day=day) for day in ("0001-01-01", "1582-10-10", "9999-12-31")]
     assert rows_of(ingest.ingest_currencies(spark, deliver_rates(tmp_path, rates)).drop("source_file")) == rates

@@ -101,6 +101,12 @@ def test_each_arriving_text_file_is_staged_once(spark, location, tmp_path):
     assert rows_of(warehouse.read(QUARANTINE), "line") == [("not a transaction",)]
 
 
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_misspelt_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path, name):
+    with pytest.raises(FileNotFoundError):
+        getattr(streaming, name)(spark, str(tmp_path / "nowhere"))
+
+
 def test_the_vault_can_be_fed_straight_from_text_files(spark, location, tmp_path):
     deliver_rates(tmp_path / "inbox", [quote("017", "2")])
     deliver(tmp_path / "inbox", 10, [report(1, amount=10)])
