@@ -23,7 +23,8 @@ def with_group_totals(rows: DataFrame, key: str, totals: Mapping[tuple[str, ...]
     ordinary, hot = split_hot(rows, [key])
     result = ordinary.repartition(key)
     for within, aggregates in totals.items():
-        group = Window.partitionBy(key, *within)
+        # With the hash in front, the sort compares numbers instead of whole keys.
+        group = Window.partitionBy(F.xxhash64(key), key, *within)
         result = result.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
     if hot is None:
         return result

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.groups import with_group_totals
-from strongroom.operators.joins import skew_join
+from strongroom.operators.joins import require_same_type, skew_join
 from strongroom.operators.sets import union_all
 from strongroom.operators.skew import estimated_size, is_small
 
@@ -31,6 +31,7 @@ def relevant(stored: DataFrame, arrivals: DataFrame, on: str) -> DataFrame:
     Where a day's rows meet a table of years, a Bloom filter of the arriving keys drops most other rows during
     the scan, so they aren't shuffled. Spark adds such filters by itself to no anti-join and to no aggregate.
     """
+    require_same_type(stored, arrivals, on)
     keys = arrivals.select(on)
     if is_small(stored) or estimated_size(keys) > min(estimated_size(stored) // 4, MAX_FILTERED_BYTES):
         return stored

@@ -41,6 +41,7 @@ def prepare_join(
     """Choose the plan of :func:`skew_join` once, for any number of other sides no larger than ``size_like``."""
     if how not in _KEEP_LEFT_ROWS_APART:
         raise ValueError(f"how must be one of {_KEEP_LEFT_ROWS_APART}, not {how!r}")
+    require_same_type(rows, size_like, on)
     if is_small(size_like):
         return lambda other: rows.join(F.broadcast(other), on, how)
     fits_in_memory = is_small(size_like, parts=shuffle_partitions(rows))
@@ -54,6 +55,12 @@ def prepare_join(
     return shuffled_join
 
 
+def require_same_type(rows: DataFrame, other: DataFrame, key: str) -> None:
+    """Both sides hash the key, and equal values of different types have different hashes."""
+    if len(types := {dict(side.dtypes)[key] for side in (rows, other)}) > 1:
+        raise TypeError(f"{key} must have one type on both sides, not {sorted(types)}")
+
+
 def _in_lanes(spread: DataFrame, copied: DataFrame, hot: HotKeys, lane: str) -> tuple[DataFrame, DataFrame]:
     """Put each row of ``spread`` into one lane of its key, and each row of ``copied`` into all of them."""
     # A retried task gives each row the same lane again, and the partition id parts identical rows.
@@ -92,6 +99,7 @@ def follows_within(earlier: DataFrame, later: DataFrame, key: str, start: str, e
     Time is cut into periods as long as the limit, so a row only meets those of its own period and of a
     neighbouring one. A key that is hot on either side, or on both, is spread over a grid of lanes.
     """
+    require_same_type(earlier, later, key)
     seconds = max(limit.total_seconds(), 1)
     on = [key, "_period"]
     hot_earlier, hot_later = find_hot_keys(earlier, [key]), find_hot_keys(later, [key])

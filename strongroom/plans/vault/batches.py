@@ -16,11 +16,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.functions.accounts import has_real_sender
 from strongroom.model import (
     H_ACCOUNTS,
     H_CURRENCY,
     L_TRANSACTIONS,
-    OUTSIDE_ACCOUNT,
     S_TRANSACTION_DETAILS,
     STAGING,
     STG_TRANSACTIONS,
@@ -37,6 +37,7 @@ from strongroom.sources.warehouse import Warehouse
 BATCHES_PER_PASS = 16
 """Bounds the work that a stop can lose."""
 
+_BEFORE_ALL_BATCHES = -(2**31)
 _TABLES = (H_ACCOUNTS, L_TRANSACTIONS, S_TRANSACTION_DETAILS)
 _REPORT = {"batch_no": "int", "accounts_added": "bigint", "link_rows_added": "bigint", "detail_rows_added": "bigint"}
 
@@ -49,9 +50,9 @@ def links_by_batch(
     ``h_accounts`` includes the accounts of these batches, each with the ``batch_no`` that brings it. Rows of
     the placeholder sender count from the batch on that puts the placeholder into the hub.
     """
-    entered = h_accounts.where(deltas.is_placeholder()).select(F.min("batch_no")).scalar()
-    is_early = (F.col("account_number_from") == OUTSIDE_ACCOUNT) & (F.col("batch_no") < entered)
-    parties = deltas.linkable(transactions.where(~is_early.eqNullSafe(True)), "batch_no")
+    placeholder = h_accounts.where(deltas.is_placeholder())
+    entered = placeholder.select(F.min(F.coalesce("batch_no", F.lit(_BEFORE_ALL_BATCHES)))).scalar()
+    parties = deltas.linkable(transactions.where(has_real_sender() | (F.col("batch_no") >= entered)), "batch_no")
     links = first_unseen(deltas.with_currency_key(parties, h_currency), l_transactions, ["operation_id"], "batch_no")
     return deltas.with_account_keys(links, h_accounts, parties)
 

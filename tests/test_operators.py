@@ -48,6 +48,8 @@ def test_skew_join(spark, either_size, how, hot):
 def test_skew_join_refuses_joins_that_lanes_would_falsify(spark):
     with pytest.raises(ValueError):
         skew_join(spark.range(1), spark.range(1), "id", "full")
+    with pytest.raises(TypeError, match="bigint"):
+        skew_join(spark.range(1), frame(spark, [(0,)], id="int"), "id")
 
 
 @pytest.mark.parametrize("stored", [[], [(7, None), (7, None), (None, "a"), (3, "b")]])

@@ -190,6 +190,14 @@ def test_one_pass_builds_the_same_vault_as_one_batch_at_a_time(spark, tmp_path):
     assert rows_of(warehouses[3].read(S_TRANSACTION_DETAILS), "amount", "batch_no") == [(1, 2), (3, 9), (4, 9)]
 
 
+@pytest.mark.parametrize(("accounts", "links"), [([], [(1, 0), (2, 1)]), (["-1"], [(1, 1), (2, 0)])])
+def test_a_row_that_cannot_be_linked_does_not_stand_in_the_way_of_a_later_one(spark, tmp_path, accounts, links):
+    staged = [report(1, sender=-1, batch=1), report(1, batch=2)]
+    hub = [(5, account, *EARLIER_LOAD) for account in accounts]
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=staged, h_accounts=hub)
+    assert rows_of(vault.vault_load_by_batch(spark, warehouse.root.location), "batch_no", "link_rows_added") == links
+
+
 @pytest.mark.parametrize(("table", "link_rows"), [(L_TRANSACTIONS.name, 1), (S_TRANSACTION_DETAILS.name, 3)])
 def test_after_a_stop_the_first_unfinished_batch_comes_next(spark, tmp_path, table, link_rows):
     warehouse = warehouse_with(spark, tmp_path, stg_transactions=BATCHES)
