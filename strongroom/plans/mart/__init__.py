@@ -5,7 +5,12 @@ from strongroom.plans.mart.dashboard import dashboard_country_type, dashboard_da
 from strongroom.plans.mart.metrics import converted_transactions, global_metrics, transaction_data
 from strongroom.plans.mart.rates import base_currency, cross_rates, latest_rates
 from strongroom.plans.mart.refresh import mart_incremental_refresh
-from strongroom.plans.mart.variants import global_metrics_completed, global_metrics_daily_rates, vault_global_metrics
+from strongroom.plans.mart.variants import (
+    global_metrics_completed,
+    global_metrics_daily_rates,
+    mart_revaluation,
+    vault_global_metrics,
+)
 
 __all__ = [
     "base_currency",
@@ -20,6 +25,7 @@ __all__ = [
     "latest_rates",
     "mart_breakdown",
     "mart_incremental_refresh",
+    "mart_revaluation",
     "transaction_data",
     "vault_global_metrics",
 ]

@@ -67,6 +67,20 @@ SELECT day AS date_update, currency_from, if(currency_from = '101', day, quote.d
     cnt_transactions
 FROM quoted"""
 
+MART_REVALUATION = f"""
+WITH {STAGED}, {DOLLAR_BASE}, {PAIRS},
+best AS (SELECT currency_code AS currency_from, max(currency_with_div) AS latest FROM quotes GROUP BY currency_code),
+days AS (
+    SELECT CAST(transaction_dt AS DATE) AS date_update, currency_code AS currency_from,
+        CAST(sum(amount) AS DECIMAL(28, 0)) AS amount_sum
+    FROM transactions WHERE account_number_from <> -1 AND amount IS NOT NULL GROUP BY ALL
+)
+SELECT CAST(date_trunc('month', date_update) AS DATE) AS month_start, currency_from,
+    sum(amount_sum * rate) AS at_daily_rates, sum(amount_sum * coalesce(latest, 1)) AS at_latest_rate,
+    at_latest_rate - at_daily_rates AS revaluation
+FROM days JOIN ({GLOBAL_METRICS_DAILY_RATES}) USING (date_update, currency_from) LEFT JOIN best USING (currency_from)
+WHERE rate IS NOT NULL GROUP BY month_start, currency_from"""
+
 GLOBAL_METRICS_COMPLETED = f"""
 WITH {STAGED}, {DOLLAR_BASE}, {PAIRS}, {PAYMENTS},
 best AS (SELECT currency_code, max(currency_with_div) AS rate FROM quotes GROUP BY currency_code),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.accounts import has_real_sender
 from strongroom.functions.money import converted, exact_sum, rate_or_one, ratio, unit_rate
-from strongroom.functions.times import day_of
+from strongroom.functions.times import day_of, month_of
 from strongroom.model import (
     DOLLAR,
     H_CURRENCY,
@@ -29,25 +29,51 @@ from strongroom.plans.vault.hubs import currency_hub
 from strongroom.sources.warehouse import read_tables
 
 
+def at_daily_rates(transactions: DataFrame, rates: DataFrame, base: str) -> DataFrame:
+    """The additive totals per day and currency, with the ``rate`` in force, its ``rate_date`` and ``amount_total``."""
+    totals = transactions.where(has_real_sender()).groupBy(*day_and_currency()).agg(*additive_totals())
+    quotes = greatest_quotes(rates.where(F.col("currency_code_with") == base))
+    changes = quotes.withColumnRenamed("currency_code", "currency_from")
+    is_base = F.col("currency_from") == base
+    rate = F.when(is_base, unit_rate()).otherwise(F.col("rate"))
+    return as_of(totals, changes, "currency_from", "date_update", "rate").withColumns(
+        {
+            "rate_date": F.when(is_base, F.col("date_update")).otherwise(F.col("since")),
+            "rate": rate,
+            "amount_total": converted("amount_sum", rate),
+        }
+    )
+
+
 def global_metrics_daily_rates(spark: SparkSession, location: str, base: str = DOLLAR) -> DataFrame:
     """Each day's total at the rate in force on that day, so later quotes never change an earlier day.
 
     The rate in force is the last one quoted on or before the day. Without one the total is null.
     """
+    days = at_daily_rates(*read_tables(spark, location, STG_TRANSACTIONS, STG_CURRENCIES), base)
+    return days.selectExpr(
+        "date_update", "currency_from", "rate_date", "rate", "amount_total", "operations AS cnt_transactions"
+    )
+
+
+def mart_revaluation(spark: SparkSession, location: str, base: str = DOLLAR) -> DataFrame:
+    """Per month and currency, how far converting at the latest rate moves the total from its value at the time.
+
+    Only days with a rate in force are compared. The latest rate is the greatest latest quote, or 1 without one.
+    """
     transactions, rates = read_tables(spark, location, STG_TRANSACTIONS, STG_CURRENCIES)
-    totals = transactions.where(has_real_sender()).groupBy(*day_and_currency()).agg(*additive_totals())
-    quotes = greatest_quotes(rates.where(F.col("currency_code_with") == base))
-    changes = quotes.withColumnRenamed("currency_code", "currency_from")
-    quoted = as_of(totals, changes, "currency_from", "date_update", "rate")
-    is_base = F.col("currency_from") == base
-    rate = F.when(is_base, unit_rate()).otherwise(F.col("rate"))
-    return quoted.select(
-        "date_update",
+    months = (
+        at_daily_rates(transactions, rates, base)
+        .dropna(subset=["rate_date", "amount_total"])
+        .groupBy(month_of("date_update").alias("month_start"), "currency_from")
+        .agg(F.sum("amount_sum").alias("amount_sum"), F.sum("amount_total").alias("at_daily_rates"))
+    )
+    return _at_greatest_rate(months, latest_quotes(rates, base)).selectExpr(
+        "month_start",
         "currency_from",
-        F.when(is_base, F.col("date_update")).otherwise(F.col("since")).alias("rate_date"),
-        rate.alias("rate"),
-        converted("amount_sum", rate).alias("amount_total"),
-        F.col("operations").alias("cnt_transactions"),
+        "at_daily_rates",
+        "amount_total AS at_latest_rate",
+        "amount_total - at_daily_rates AS revaluation",
     )
 
 

@@ -16,6 +16,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column costs a dozen JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and streams run the same queries again and again, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The tests generate the code of thousands of small queries.
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # Without checksum files each write creates half as many.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",

@@ -122,6 +122,13 @@ def test_the_breakdown_names_each_reason_for_a_larger_total(spark, tmp_path):
     assert rows_of(mart.mart_breakdown(spark, exports, base="101")) == [("017", 1500, 200, 400, 600, 300)]
 
 
+def test_the_revaluation_compares_only_days_with_a_rate_in_force(spark, tmp_path):
+    staged = [report(day, f"2022-10-0{day}", code="017") for day in (1, 2, 3, 4)]
+    rates = [quote("017", "2", day="2022-10-02"), quote("017", "3", day="2022-10-04")]
+    exports = write_exports(tmp_path, stg_transactions=staged, stg_currencies=rates)
+    assert rows_of(mart.mart_revaluation(spark, exports)) == [(FIRST, "017", 700, 900, 200)]
+
+
 def test_a_shorter_chain_of_quotes_wins_over_a_better_one(spark, tmp_path):
     hops = [("a", "101", "2"), ("b", "101", "3"), ("c", "a", "5"), ("c", "b", "4"), ("a", "c", "9"), ("d", "c", "0.5")]
     dead_ends = [quote("e", "0"), quote("101", "1", to="f"), quote("g", "1", to="a", day="2022-10-02")]
