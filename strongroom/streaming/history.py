@@ -18,6 +18,9 @@ from strongroom.model import TableSpec
 from strongroom.operators.increments import unseen
 from strongroom.sources.tables import Table
 
+MAX_PARTS = 64
+"""A table whose days are replaced again and again is compacted once it has more parts than this."""
+
 
 def history_table(name: str, columns: Mapping[str, str]) -> TableSpec:
     """Declare such a table."""
@@ -45,3 +48,10 @@ def first_sightings(rows: DataFrame, history: Table) -> DataFrame:
     if not history.exists():
         return with_calendar(rows.distinct())
     return with_calendar(unseen(rows, on_days(history.read(), days_in(rows)), rows.columns))
+
+
+def replace_days(table: Table, rows: DataFrame, days: Collection[date | None], **notes: int | None) -> None:
+    """Replace days of a table that is sliced by day, and keep its scan from growing by one part per day."""
+    table.replace_slices(rows, days, **notes)
+    if len(table.manifest().parts) > MAX_PARTS:
+        table.compact()

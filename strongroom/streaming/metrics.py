@@ -15,7 +15,7 @@ from strongroom.plans.quotes import latest_quotes
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.feeds import static_rates, transaction_stream
-from strongroom.streaming.history import days_in, history_table, on_days, with_calendar
+from strongroom.streaming.history import days_in, history_table, on_days, replace_days, with_calendar
 from strongroom.streaming.runner import MicroBatch, Pace, run_stream
 
 LIVE_MART = TableSpec("global_metrics_live", GLOBAL_METRICS.columns, sliced_by="date_update")
@@ -73,7 +73,7 @@ def stream_global_metrics(
                 F.count_distinct("account_number_from").alias("senders"),
             )
         )
-        mart.replace_slices(mart_rows(totals, quotes), days)
+        replace_days(mart, mart_rows(totals, quotes), days)
 
     counted = transaction_stream(spark, feed, pace).where(has_real_sender())
     needed = counted.select("operation_id", "account_number_from", "currency_code", "amount", "transaction_dt")
@@ -109,7 +109,7 @@ def stream_hourly_status(
         changed = materialize(batch.rows).read()
         days = days_in(changed, "day")
         unchanged = unseen(table.read().where(table.in_slices(days)), changed, ["hour_start", "currency_code"])
-        table.replace_slices(unchanged.unionByName(changed), days)
+        replace_days(table, unchanged.unionByName(changed), days)
 
     run_stream(target, "hourly_status", hourly_figures(transaction_stream(spark, feed, pace)), upsert_hours, pace)
     return table.read().drop("day")

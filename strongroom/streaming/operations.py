@@ -7,18 +7,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.functions.times import elapsed, microseconds, month_of, since_epoch, whole_seconds
+from strongroom.functions.times import day_of, elapsed, microseconds, month_of, since_epoch, whole_seconds
 from strongroom.model import CHARGEBACK, DECLINED, DONE, TableSpec
 from strongroom.operators.increments import relevant
 from strongroom.operators.joins import follows_within
+from strongroom.operators.sets import union_all
 from strongroom.sources.scratch import materialize
+from strongroom.sources.tables import Table
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.feeds import transaction_stream
-from strongroom.streaming.history import first_sightings, history_table
+from strongroom.streaming.history import days_in, first_sightings, history_table, replace_days
 from strongroom.streaming.runner import MicroBatch, Pace, run_stream
 
 OPEN_OPERATIONS = TableSpec(
-    "open_operations", {"operation_id": "uuid", "first_dt": "timestamp_ntz", "last_dt": "timestamp_ntz"}
+    "open_operations",
+    {"operation_id": "uuid", "first_dt": "timestamp_ntz", "last_dt": "timestamp_ntz", "day": "date"},
+    sliced_by="day",
 )
 
 SETTLEMENT_EVENTS = history_table(
@@ -45,11 +49,13 @@ def stream_open_operations(
 
     def upsert_operations(batch: MicroBatch) -> None:
         written = materialize(batch.rows, clock=microseconds(since_epoch(F.max("last_dt"))))
-        changed = written.read()
         clocks = {written.metrics["clock"], table.manifest().notes.get("clock")} - {None}
-        unchanged = table.read().join(changed, "operation_id", "left_anti")
-        still_open = changed.where("NOT closed").drop("closed").dropna()
-        table.replace(unchanged.union(still_open), clock=max(clocks, default=None))
+        changed, stored = written.read(), table.read()
+        still_open = changed.where("NOT closed").drop("closed").dropna().withColumn("day", day_of("first_dt"))
+        outdated = relevant(stored, changed, "operation_id").join(changed, "operation_id", "left_semi")
+        days = days_in(outdated.union(still_open), "day")
+        unchanged = stored.where(table.in_slices(days)).join(changed, "operation_id", "left_anti")
+        replace_days(table, unchanged.union(still_open), days, clock=max(clocks, default=None))
 
     # Rows without an operation stay in as one group, since they move the clock too.
     operations = (
@@ -63,28 +69,30 @@ def stream_open_operations(
     )
     run_stream(target, "open_operations", operations, upsert_operations, pace)
     deadline = (table.manifest().notes.get("clock") or 0) - timedelta(hours=stuck_hours) // timedelta(microseconds=1)
-    return table.read().where(microseconds(since_epoch("last_dt")) < deadline)
+    return table.read().where(microseconds(since_epoch("last_dt")) < deadline).drop("day")
 
 
-def new_matches(events: DataFrame, epoch: int, within_days: int) -> DataFrame:
-    """The pairs of a 'done' and a 'chargeback' event, within the limit, that the events of ``epoch`` complete."""
-    arrived = events.where(F.col("epoch") == epoch)
-    reach = month_of(F.date_sub(F.min("day"), within_days)), F.date_add(F.max("day"), within_days)
-    nearby = events.where(F.unix_date("month").between(*arrived.agg(*map(F.unix_date, reach)).first()))
-    candidates = relevant(nearby, arrived, "operation_id")
+def matches_between(payments: DataFrame, reversals: DataFrame, within_days: int) -> DataFrame:
+    """The 'done' events of ``payments`` with their operation's chargebacks in ``reversals``, within the limit."""
     done, chargebacks = (
-        candidates.where(F.col("status") == status).selectExpr(
-            "operation_id", f"transaction_dt AS {status}_dt", f"epoch AS {status}_epoch"
-        )
-        for status in (DONE, CHARGEBACK)
+        events.where(F.col("status") == status).selectExpr("operation_id", f"transaction_dt AS {status}_dt")
+        for events, status in ((payments, DONE), (reversals, CHARGEBACK))
     )
     pairs = follows_within(done, chargebacks, "operation_id", "done_dt", "chargeback_dt", timedelta(days=within_days))
-    return pairs.where(F.greatest("done_epoch", "chargeback_epoch") == epoch).select(
-        "operation_id",
-        "done_dt",
-        "chargeback_dt",
-        whole_seconds(elapsed("done_dt", "chargeback_dt")).alias("delay_seconds"),
-    )
+    return pairs.withColumn("delay_seconds", whole_seconds(elapsed("done_dt", "chargeback_dt")))
+
+
+def new_matches(events: Table, epoch: int, within_days: int) -> DataFrame:
+    """The matches that the events of ``epoch``, the table's latest, complete. No two earlier events meet again."""
+    manifest = events.manifest()
+    arrived = events.read(manifest.after(manifest.version - 1)).where(F.col("epoch") == epoch)
+    if manifest.version == 1:
+        return matches_between(arrived, arrived, within_days)
+    reach = month_of(F.date_sub(F.min("day"), within_days)), F.date_add(F.max("day"), within_days)
+    is_nearby = F.unix_date("month").between(*arrived.agg(*map(F.unix_date, reach)).first())
+    earlier = relevant(events.read(manifest).where(is_nearby & (F.col("epoch") < epoch)), arrived, "operation_id")
+    sides = (arrived, arrived.union(earlier)), (earlier, arrived)
+    return union_all(matches_between(payments, reversals, within_days) for payments, reversals in sides)
 
 
 def stream_chargeback_match(
@@ -101,7 +109,7 @@ def stream_chargeback_match(
     def match_arrivals(batch: MicroBatch) -> None:
         arrived = first_sightings(batch.rows, events).withColumn("epoch", F.lit(batch.epoch).cast("bigint"))
         batch.append_once(events, arrived)
-        batch.append_once(matches, new_matches(events.read(), batch.epoch, within_days))
+        batch.append_once(matches, new_matches(events, batch.epoch, within_days))
 
     settled = transaction_stream(spark, feed, pace).where(F.col("status").isin(DONE, CHARGEBACK))
     dated = settled.select("operation_id", "status", "transaction_dt").dropna()

@@ -14,7 +14,7 @@ from strongroom.model import L_TRANSACTIONS, S_TRANSACTION_DETAILS, STG_TRANSACT
 from strongroom.plans.ingest.staging import FILE_REGISTER, QUARANTINE
 from strongroom.plans.vault.sql import VAULT_LOAD_BY_BATCH
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming import sql
+from strongroom.streaming import history, sql
 from strongroom.streaming.runner import Pace
 from tests.compare import assert_matches_sql, query, rows_of
 from tests.faults import stopped_at
@@ -133,6 +133,15 @@ def test_an_outcome_closes_an_operation_whichever_comes_first(spark, location, t
     assert rows_of(streaming.stream_open_operations(spark, inbox, location), "operation_id") == [(op(3),)]
 
 
+def test_a_late_report_moves_an_open_operation_and_the_table_stays_compact(spark, location, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "MAX_PARTS", 2)
+    for batch_no, (operation, day) in enumerate([(1, "05"), (2, "06"), (3, "20"), (1, "02")]):
+        inbox = deliver(tmp_path / "inbox", batch_no, [report(operation, f"2022-10-{day}", status="queued")])
+        stuck = streaming.stream_open_operations(spark, inbox, location)
+    assert rows_of(stuck, "operation_id", "first_dt") == [(op(1), at("2022-10-02")), (op(2), at("2022-10-06"))]
+    assert len(Warehouse.open(spark, location).table("open_operations").manifest().parts) == 2
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, location, tmp_path):
     inbox, warehouse = deliver(tmp_path / "inbox", 1, [report(1)]), Warehouse.create(spark, location)
     runner = threading.Thread(target=streaming.stream_ingest_files, args=(spark, inbox, location, Pace("1 second")))
