@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from strongroom.functions.times import elapsed, microseconds, since_epoch, whole_units
 from strongroom.operators.skew import HotKeys, find_hot_keys, is_small, shuffle_partitions
 
-_KEEP_LEFT_ROWS_APART = ("inner", "left", "left_semi", "left_anti")
+_ONLY_FILTER = ("left_semi", "left_anti")
+_KEEP_LEFT_ROWS_APART = ("inner", "left", *_ONLY_FILTER)
 
 
 def skew_join(
@@ -29,9 +30,8 @@ def skew_join(
         keys_like: a cheaper source of the ``on`` column with about the same distribution as ``rows``.
             It only steers the plan; the result doesn't depend on it.
     """
-    if how in ("left_semi", "left_anti"):
-        keys = other.select(on)
-        other = keys if is_small(keys) else keys.distinct()
+    if how in _ONLY_FILTER:
+        other = other.select(on)
     return prepare_join(rows, other, on, how, keys_like)(other)
 
 
@@ -41,18 +41,21 @@ def prepare_join(
     """Choose the plan of :func:`skew_join` once, for any number of other sides no larger than ``size_like``."""
     if how not in _KEEP_LEFT_ROWS_APART:
         raise ValueError(f"how must be one of {_KEEP_LEFT_ROWS_APART}, not {how!r}")
-    require_same_type(rows, size_like, on)
-    if is_small(size_like):
-        return lambda other: rows.join(F.broadcast(other), on, how)
-    fits_in_memory = is_small(size_like, parts=shuffle_partitions(rows))
-    hot = find_hot_keys(rows if keys_like is None else keys_like, [on])
-
-    def shuffled_join(other: DataFrame) -> DataFrame:
-        left, right = _in_lanes(rows, other, hot, "_lane") if hot else (rows, other)
-        keys = [on, "_lane"] if hot else [on]
+    small = is_small(size_like)
+    fits_in_memory = small or is_small(size_like, parts=shuffle_partitions(rows))
+    hot = None if small else find_hot_keys(rows if keys_like is None else keys_like, [on])
+
+    def join(other: DataFrame) -> DataFrame:
+        require_same_type(rows, other, on)
+        if small:
+            return rows.join(F.broadcast(other), on, how)
+        left, right, keys = rows, other.distinct() if how in _ONLY_FILTER else other, [on]
+        if hot:
+            left, right = _in_lanes(left, right, hot, "_lane")
+            keys.append("_lane")
         return left.join(right.hint("shuffle_hash") if fits_in_memory else right, keys, how).drop("_lane")
 
-    return shuffled_join
+    return join
 
 
 def require_same_type(rows: DataFrame, other: DataFrame, key: str) -> None:

@@ -13,7 +13,7 @@ from strongroom.functions.accounts import has_real_sender
 from strongroom.functions.keys import surrogate_key
 from strongroom.model import OUTSIDE_ACCOUNT, QUOTE_KEY, S_TRANSACTION_DETAILS
 from strongroom.operators.increments import packed, relevant, unseen
-from strongroom.operators.joins import look_up, skew_join
+from strongroom.operators.joins import look_up, prepare_join, skew_join
 from strongroom.operators.sets import union_all
 from strongroom.operators.skew import measured
 from strongroom.plans.vault.hubs import account_hub, currency_hub, one_key_each
@@ -47,8 +47,11 @@ def is_placeholder() -> Column:
 
 def new_quotes(rates: DataFrame, s_currency_history: DataFrame, h_currency: DataFrame) -> DataFrame:
     """The distinct staged quotes whose pair and day the rate satellite lacks. The hub must be up to date."""
-    stored = stored_quotes(s_currency_history, h_currency)
-    fresh = unseen(rates.select(*QUOTE_KEY, "currency_with_div"), stored, QUOTE_KEY)
+    staged = packed(rates.select(*QUOTE_KEY, "currency_with_div"), QUOTE_KEY)
+    stored = packed(stored_quotes(s_currency_history, h_currency), QUOTE_KEY).select("_key")
+    # Reading the codes adds no rows, so the satellite gives the size. The optimizer would multiply it by the hub's.
+    without = prepare_join(staged, s_currency_history, "_key", "left_anti")
+    fresh = without(stored).distinct().select("_key.*", "currency_with_div")
     keys = currency_hub(h_currency).keys()
     fresh = look_up(fresh, "currency_code", keys, "h_currency_pk", rates)
     fresh = look_up(fresh, "currency_code_with", keys, "h_currency_with_pk", rates)
