@@ -155,12 +155,12 @@ def _shapes(texts: Texts, starts: np.ndarray, ends: np.ndarray, words: Ragged) -
 
 def _in_shards(examples: DataFrame) -> DataFrame:
     """The distinct examples, written shard by shard in a pseudo-random order that no partitioning changes."""
-    load = F.expr(f"sum(greatest(1, octet_length(text) / {BYTES_PER_EXAMPLE}))")
-    gathered = materialize(examples, load=load)
-    shards = math.ceil((gathered.metrics["load"] or 1) / EXAMPLES_PER_SHARD)
-    dealt = gathered.read().distinct().withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    arranged = dealt.repartitionById(shards, F.col("shard").cast("int"))
-    return materialize(arranged.sortWithinPartitions("shard", F.hash("doc_id"), "text").drop("doc_id")).read()
+    gathered = materialize(examples).read()
+    sizes = gathered.selectExpr("doc_id", "xxhash64(text)", "octet_length(text) AS size").distinct()
+    load = sizes.selectExpr(f"sum(greatest(1, size / {BYTES_PER_EXAMPLE}))").first()[0]
+    shards = math.ceil((load or 1) / EXAMPLES_PER_SHARD)
+    dealt = gathered.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartition(shards, "shard")
+    return materialize(dealt.distinct().sortWithinPartitions("shard", F.hash("doc_id"), "text").drop("doc_id")).read()
 
 
 def _epoch(examples: DataFrame, state: np.ndarray, order: int, sweeps: int, learner: Ftrl) -> np.ndarray:
