@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import skew_join
@@ -37,9 +37,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return without(docs, repeated).union(rows.groupBy("row.doc_id").agg(greatest).select("row.*"))
 
 
-def without(docs: DataFrame, ids: Written) -> DataFrame:
-    """The documents whose ``doc_id`` is not in the table ``ids``."""
-    return _by_id(docs, ids, "left_anti")
+def without(docs: DataFrame, ids: Written, key: Column | None = None) -> DataFrame:
+    """The documents whose ``doc_id``, or else ``key``, is not in the one-column table ``ids``."""
+    return _by_id(docs, ids, "left_anti", key)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, numbers_each: int = 1) -> tuple[DataFrame, str]:
@@ -51,9 +51,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, numbers_each: int = 1) -
         findings: two columns, a ``doc_id`` that doesn't repeat and an array.
         numbers_each: how many numbers an element of the array holds.
     """
-    name = "findings"
-    while name in map(str.lower, docs.columns):
-        name += "_"
+    name = _unused_name(docs, "findings")
     written = materialize(findings.toDF("doc_id", name), elements=F.sum(F.size(name)))
     side = _join_side(written, numbers_each * (written.metrics["elements"] or 0))
     joined = docs.join(side, docs["doc_id"] == side["doc_id"], "left")
@@ -67,9 +65,13 @@ def join_written(rows: DataFrame, other: Written, on: str, how: str) -> DataFram
     return skew_join(rows, other.read(), on, how)
 
 
-def _by_id(docs: DataFrame, ids: Written, how: str) -> DataFrame:
-    side = _join_side(ids)
-    return docs.join(side, docs["doc_id"] == side["doc_id"], how)
+def _by_id(docs: DataFrame, ids: Written, how: str, key: Column | None = None) -> DataFrame:
+    name = _unused_name(docs, "listed")
+    return docs.join(_join_side(ids).toDF(name), (F.col("doc_id") if key is None else key) == F.col(name), how)
+
+
+def _unused_name(docs: DataFrame, name: str) -> str:
+    return _unused_name(docs, f"{name}_") if name in map(str.lower, docs.columns) else name
 
 
 def _join_side(table: Written, nested_numbers: int = 0) -> DataFrame:

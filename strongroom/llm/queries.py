@@ -11,8 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.llm import exact_dedup, quality, secret_scan, token_counts
+from strongroom.llm import (
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    substring_dedup,
+    token_counts,
+)
 from strongroom.llm.corpus import named_texts, one_row_per_id
+from strongroom.llm.pii_examples import invented_examples
 from strongroom.llm.spans import span_summary
 from strongroom.sources.parquet import STRICT_READ
 
@@ -42,6 +54,17 @@ def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.
     return quality.train_quality_model(docs, labels.selectExpr("doc_id", "quality AS label"))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the benchmark items that it leaks, if any."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each piece of each document with its place in a sequence of at most 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the one that stays of those equal to it but for white space, and that text's SHA-256."""
     docs = read_table(spark, folder, "documents")
@@ -49,6 +72,18 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(docs).join(named_texts(one_row_per_id(docs)).select("doc_id", digest), "doc_id")
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the number of its base spans by kind, and the places of all its personal data."""
+    model = pii.train_pii_model(invented_examples(spark))
+    found = pii.find_personal_data(read_table(spark, folder, "documents"), model)
+    return found.select("doc_id", *span_summary(pii.BASE_KINDS))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus within two edits."""
+    return line_dedup.dedup_lines(read_table(spark, folder, "documents"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the number of its secrets by general rule, and the places of all its secrets."""
     found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
@@ -63,7 +98,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with how much of it repeats for 200 bytes or more, and the SHA-256 of the rest."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (removed, span) -> removed + span.end - span.start) AS n_removed",
+        "CAST(size(spans) AS bigint) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its size in bytes and in tokens, and whether it has more than 512 tokens."""
     counted = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file())
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its group of near copies: those that share 85% of their three-word shingles, and so on."""
+    similarity = near_dedup.Similarity(words=3, threshold=0.85)
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), similarity)
