@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 OUTSIDE_ACCOUNT = -1
 """The account number that stands for a party outside the payment system."""
@@ -43,6 +43,7 @@ class TableSpec:
         business_key: the columns that the primary key stands for, where it is a hash.
         sliced_by: the column by whose values parts of the table can be replaced.
         partitioned_by: the column whose values each get a folder, so that scans skip the other values.
+        sorted_by: the column in whose order each file holds its rows.
     """
 
     name: str
@@ -51,6 +52,7 @@ class TableSpec:
     business_key: tuple[str, ...] = ()
     sliced_by: str | None = None
     partitioned_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -90,6 +92,9 @@ STG_TRANSACTIONS = TableSpec(
     partitioned_by="batch_no",
 )
 
+STG_GATEWAY_TRANSACTIONS = replace(STG_TRANSACTIONS, name="stg_gateway_transactions")
+"""A second feed, from a gateway that gives every attempt a new operation id. It isn't loaded into the vault."""
+
 STG_CURRENCIES = TableSpec(
     "stg_currencies",
     {
@@ -172,6 +177,9 @@ STAGING = (STG_CURRENCIES, STG_TRANSACTIONS)
 VAULT = (H_CURRENCY, S_CURRENCY_HISTORY, H_ACCOUNTS, L_TRANSACTIONS, S_TRANSACTION_DETAILS)
 """The vault tables in load order: each hub comes before the tables that point at it."""
 
+DECLARED = (*STAGING, *VAULT, STG_GATEWAY_TRANSACTIONS)
+"""The tables that a warehouse can take over from exports."""
+
 FOREIGN_KEYS = (
     ForeignKey(L_TRANSACTIONS, "h_account_from_pk", H_ACCOUNTS),
     ForeignKey(L_TRANSACTIONS, "h_account_to_pk", H_ACCOUNTS),

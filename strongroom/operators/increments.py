@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strongroom.operators.groups import with_group_totals
 from strongroom.operators.joins import require_same_type, skew_join
 from strongroom.operators.sets import union_all
-from strongroom.operators.skew import estimated_size, is_small
+from strongroom.operators.skew import Counted, estimated_size, is_small
 
 FILTER_WORDS = 1 << 22
 """The most 64-bit words in a Bloom filter, which bounds its broadcast. It serves up to some 10^8 keys."""
@@ -43,7 +43,12 @@ def relevant(stored: DataFrame, arrivals: DataFrame, on: str) -> DataFrame:
 
 
 def unseen(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None, **reduced: Column
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    keys_like: DataFrame | None = None,
+    counted: Counted | None = None,
+    **reduced: Column,
 ) -> DataFrame:
     """The distinct rows whose ``keys`` occur in no row of ``stored``.
 
@@ -52,6 +57,7 @@ def unseen(
 
     Args:
         keys_like: a cheaper source of the same keys as in ``rows``.
+        counted: their counts, if they are shared with other joins.
         reduced: columns that don't tell rows apart, each with the aggregate that merges its values.
     """
     arrivals = packed(rows, keys)
@@ -65,7 +71,7 @@ def unseen(
         return copies.groupBy("_key", *values).agg(*merged) if merged else copies.distinct()
 
     if values:
-        fresh = merge_copies(skew_join(arrivals, known, "_key", "left_anti", arriving_keys))
+        fresh = merge_copies(skew_join(arrivals, known, "_key", "left_anti", counted or arriving_keys))
     else:
         # Merging leaves one row per key, so no key is hot by the time of the join.
         fresh = merge_copies(arrivals).join(known if is_small(known) else known.distinct(), "_key", "left_anti")

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import elapsed, microseconds, since_epoch, whole_units
-from strongroom.operators.skew import HotKeys, find_hot_keys, is_small, shuffle_partitions
+from strongroom.operators.skew import Counted, HotKeys, find_hot_keys, find_hot_pairs, is_small, shuffle_partitions
 
 _ONLY_FILTER = ("left_semi", "left_anti")
 _KEEP_LEFT_ROWS_APART = ("inner", "left", *_ONLY_FILTER)
 
+KeysLike = DataFrame | Counted | None
 
-def skew_join(
-    rows: DataFrame, other: DataFrame, on: str, how: str = "left", keys_like: DataFrame | None = None
-) -> DataFrame:
+
+def skew_join(rows: DataFrame, other: DataFrame, on: str, how: str = "left", keys_like: KeysLike = None) -> DataFrame:
     """Equi-join of ``rows``, where one key may dominate, with ``other``, which has few rows per key.
 
     A semi or anti join takes any ``other``, since it needs only its distinct keys.
@@ -27,8 +27,8 @@ def skew_join(
     can't be left to do this: it splits no join whose other side comes straight from an aggregate.
 
     Args:
-        keys_like: a cheaper source of the ``on`` column with about the same distribution as ``rows``.
-            It only steers the plan; the result doesn't depend on it.
+        keys_like: a cheaper source of the ``on`` column with about the same distribution as ``rows``, or its
+            counts. It only steers the plan; the result doesn't depend on it.
     """
     if how in _ONLY_FILTER:
         other = other.select(on)
@@ -36,14 +36,14 @@ def skew_join(
 
 
 def prepare_join(
-    rows: DataFrame, size_like: DataFrame, on: str, how: str, keys_like: DataFrame | None = None
+    rows: DataFrame, size_like: DataFrame, on: str, how: str, keys_like: KeysLike = None
 ) -> Callable[[DataFrame], DataFrame]:
     """Choose the plan of :func:`skew_join` once, for any number of other sides no larger than ``size_like``."""
     if how not in _KEEP_LEFT_ROWS_APART:
         raise ValueError(f"how must be one of {_KEEP_LEFT_ROWS_APART}, not {how!r}")
     small = is_small(size_like)
     fits_in_memory = small or is_small(size_like, parts=shuffle_partitions(rows))
-    hot = None if small else find_hot_keys(rows if keys_like is None else keys_like, [on])
+    hot = None if small else _hot_keys(rows if keys_like is None else keys_like, on)
 
     def join(other: DataFrame) -> DataFrame:
         require_same_type(rows, other, on)
@@ -58,6 +58,28 @@ def prepare_join(
     return join
 
 
+def _hot_keys(source: DataFrame | Counted, on: str) -> HotKeys:
+    return find_hot_keys(source, [on]) if isinstance(source, DataFrame) else HotKeys([on], source())
+
+
+def pair_join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+    """Inner equi-join in which a key may have many rows on both sides. Its pairs are shared out over many tasks."""
+    for key in on:
+        require_same_type(left, right, key)
+    rows, columns = find_hot_pairs(left, right, on)
+    lanes = []
+    if rows:
+        left, right = _in_lanes(left, right, rows, "_row")
+        lanes.append("_row")
+    if columns:
+        right, left = _in_lanes(right, left, columns, "_column")
+        lanes.append("_column")
+    if lanes:
+        # Going by the size of the input, a broadcast or adaptive execution would fold the lanes together again.
+        left, right = (side.repartition(shuffle_partitions(side), *on, *lanes).hint("merge") for side in (left, right))
+    return left.join(right, [*on, *lanes]).drop(*lanes)
+
+
 def require_same_type(rows: DataFrame, other: DataFrame, key: str) -> None:
     """Both sides hash the key, and equal values of different types have different hashes."""
     if len(types := {dict(side.dtypes)[key] for side in (rows, other)}) > 1:
@@ -71,7 +93,7 @@ def _in_lanes(spread: DataFrame, copied: DataFrame, hot: HotKeys, lane: str) ->
     return spread.withColumn(lane, chosen), copied.withColumn(lane, F.explode(F.sequence(F.lit(0), hot.lanes() - 1)))
 
 
-def look_up(rows: DataFrame, column: str, pairs: DataFrame, name: str, keys_like: DataFrame | None = None) -> DataFrame:
+def look_up(rows: DataFrame, column: str, pairs: DataFrame, name: str, keys_like: KeysLike = None) -> DataFrame:
     """Translate ``column`` into the new column ``name``, null where ``pairs`` has no entry.
 
     ``pairs`` has two columns, the value and its translation. See :func:`skew_join` for ``keys_like``.
@@ -100,20 +122,11 @@ def follows_within(earlier: DataFrame, later: DataFrame, key: str, start: str, e
     """Join rows of equal ``key`` where ``later[end]`` is from 0 to ``limit`` after ``earlier[start]``.
 
     Time is cut into periods as long as the limit, so a row only meets those of its own period and of a
-    neighbouring one. A key that is hot on either side, or on both, is spread over a grid of lanes.
+    neighbouring one. A key with very many pairs in a period is spread over a grid of lanes.
     """
-    require_same_type(earlier, later, key)
     seconds = max(limit.total_seconds(), 1)
-    on = [key, "_period"]
-    hot_earlier, hot_later = find_hot_keys(earlier, [key]), find_hot_keys(later, [key])
     own_period = whole_units(since_epoch(end), seconds)
     earlier = earlier.withColumn("_period", whole_units(since_epoch(start), seconds))
     later = later.withColumn("_period", F.explode(F.array(own_period - 1, own_period)))
-    if hot_earlier:
-        earlier, later = _in_lanes(earlier, later, hot_earlier, "_row")
-        on.append("_row")
-    if hot_later:
-        later, earlier = _in_lanes(later, earlier, hot_later, "_column")
-        on.append("_column")
-    delay = microseconds(elapsed(start, end))
-    return earlier.join(later, on).where(delay.between(0, limit // timedelta(microseconds=1))).drop(*on[1:])
+    in_time = microseconds(elapsed(start, end)).between(0, limit // timedelta(microseconds=1))
+    return pair_join(earlier, later, key, "_period").where(in_time).drop("_period")

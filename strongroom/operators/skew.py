@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,15 @@ from strongroom.sources.scratch import materialize
 SLOTS = 1 << 16
 """Keys are counted by hash slot, so the counts have a fixed size however many keys there are."""
 
+LEAST_PAIRS_PER_TASK = 100_000
+"""A key that a join turns into fewer rows than this is never worth splitting."""
+
+CELLS_PER_TASK = 8
+"""Cells of a lane grid reach tasks by hash. With several for each task, all tasks get about the same."""
+
+Counted = Callable[[], Mapping[int, int]]
+"""Gives the number of lanes for each hot slot of one key."""
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many parts a shuffle cuts the rows."""
@@ -66,13 +76,52 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     A slot is hot when it holds more than half of an average shuffle partition, and over eight times an
     average slot. Null is a key like any other. Rows that would fit one task have no hot keys.
     """
-    if is_small(rows):
-        return HotKeys(keys, {})
-    counted = rows.groupBy(F.expr(f"{_slot(keys)} AS slot")).count().toArrow()
-    slots, counts = counted["slot"].to_numpy(), counted["count"].to_numpy()
-    rows_per_lane = max(counts.sum() / min(2 * shuffle_partitions(rows), SLOTS // 8), 1)
-    lanes = np.ceil(counts / rows_per_lane).astype(int)
-    return HotKeys(keys, dict(zip(slots[lanes > 1].tolist(), lanes[lanes > 1].tolist())))
+    return HotKeys(keys, KeyCounts(rows, keys).of(*keys)())
+
+
+class KeyCounts:
+    """The hot slots of several keys of the same rows. All are counted in one scan, when the first is needed."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows, self._keys, self._lock = rows, list(map(tuple, keys)), Lock()
+        self._lanes: list[dict[int, int]] = []
+
+    def of(self, *key: str) -> Counted:
+        """The hot slots of one of the keys, for a join to ask for if it shuffles."""
+
+        def lanes() -> Mapping[int, int]:
+            with self._lock:
+                self._lanes = self._lanes or self._count()
+            return self._lanes[self._keys.index(key)]
+
+        return lanes
+
+    def _count(self) -> list[dict[int, int]]:
+        if is_small(self._rows):
+            return [{} for _ in self._keys]
+        slots = self._rows.selectExpr(f"posexplode(array({', '.join(map(_slot, self._keys))})) AS (key, slot)")
+        keys, slots, counts = (column.to_numpy() for column in slots.groupBy("key", "slot").count().toArrow().columns)
+        lanes = np.ceil(counts / max(counts.sum() / len(self._keys) / _most_lanes(self._rows), 1)).astype(int)
+        return [_by_hot_slot(slots[keys == key], lanes[keys == key]) for key in range(len(self._keys))]
+
+
+def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+    """The lanes of each side of a join in which a key may have many rows on both.
+
+    Heat is judged by the rows that the join returns, since small inputs can have a huge product. A hot slot gets a
+    grid of lanes in the proportions of its two sides, which copies the fewest rows.
+    """
+    sides = left.selectExpr(*keys, "1D AS one", "0D AS other").union(right.selectExpr(*keys, "0D", "1D"))
+    per_key = sides.groupBy(*keys).agg(F.sum("one").alias("one"), F.sum("other").alias("other"))
+    work = "(one + 1) * (other + 1)"
+    per_slot = per_key.groupBy(F.expr(_slot(keys))).agg(
+        F.expr(f"sum({work})"), F.expr(f"max_by((one + 1) / (other + 1), {work})")
+    )
+    slots, works, proportions = (column.to_numpy() for column in per_slot.toArrow().columns)
+    tasks = works / max(works.sum() / _most_lanes(left), LEAST_PAIRS_PER_TASK)
+    cells = np.where(tasks > 1, np.ceil(tasks * CELLS_PER_TASK), 1)
+    rows = np.clip(np.round(np.sqrt(cells * proportions)), 1, cells)
+    return tuple(HotKeys(keys, _by_hot_slot(slots, lanes.astype(int))) for lanes in (rows, np.ceil(cells / rows)))
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -81,5 +130,13 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return (rows.where(~hot.is_hot()), rows.where(hot.is_hot())) if hot else (rows, None)
 
 
+def _most_lanes(rows: DataFrame) -> int:
+    return min(2 * shuffle_partitions(rows), SLOTS // 8)
+
+
+def _by_hot_slot(slots: np.ndarray, lanes: np.ndarray) -> dict[int, int]:
+    return dict(zip(slots[lanes > 1].tolist(), lanes[lanes > 1].tolist()))
+
+
 def _slot(keys: Sequence[str]) -> str:
     return f"CAST(xxhash64({', '.join(keys)}) & {SLOTS - 1} AS int)"

@@ -1,14 +1,14 @@
-"""Tables in which a stream keeps what it has seen.
+"""Tables in which a stream or an incremental job keeps what it has seen.
 
-They are partitioned by ``month`` and carry each row's ``day``. A micro-batch is about a few days, so it opens
-only those months, and within them Parquet statistics skip the files of other days. Its cost therefore doesn't
-grow with the length of the history.
+They are partitioned by ``month`` and carry each row's ``day``. An arrival is about a few days, so it opens only those
+months, and within them Parquet statistics skip the files of other days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,8 @@ from strongroom.functions.literals import is_one_of
 from strongroom.functions.times import day_of, month_of
 from strongroom.model import TableSpec
 from strongroom.operators.increments import unseen
+from strongroom.sources.parquet import Written
+from strongroom.sources.scratch import materialize
 from strongroom.sources.tables import Table
 
 MAX_PARTS = 64
@@ -47,11 +49,13 @@ def first_sightings(rows: DataFrame, history: Table) -> DataFrame:
     """The distinct rows that the history lacks. A copy has the time of its original, so only those days are read."""
     if not history.exists():
         return with_calendar(rows.distinct())
+    rows = materialize(rows).read()
     return with_calendar(unseen(rows, on_days(history.read(), days_in(rows)), rows.columns))
 
 
-def replace_days(table: Table, rows: DataFrame, days: Collection[date | None], **notes: int | None) -> None:
+def replace_days(table: Table, rows: DataFrame, days: Collection[date | None], **notes: Any) -> Written:
     """Replace days of a table that is sliced by day, and keep its scan from growing by one part per day."""
-    table.replace_slices(rows, days, **notes)
+    written = table.replace_slices(rows, days, **notes)
     if len(table.manifest().parts) > MAX_PARTS:
         table.compact()
+    return written

@@ -7,6 +7,7 @@ and the quarantine each take over their folder. Loading a file again replaces wh
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +103,12 @@ def stage(warehouse: Warehouse, *deliveries: Delivery) -> list[ValidatedFiles]:
 
     Nothing is published unless every file could be read. The register comes last, so a file that it lists
     is fully loaded. A batch file replaces its batch; the rate file is a whole history and replaces all rates.
+    A second name for a batch, here or in the register, is an error.
     """
     validated = concurrently(warehouse.spark, *(partial(validate_files, warehouse, each) for each in deliveries))
+    registered = warehouse.table(FILE_REGISTER).manifest().notes
+    for files in validated:
+        files.layout.check_names([name for name in registered if fnmatchcase(name, files.layout.glob)] + files.names)
     for files in validated:
         staging = warehouse.table(files.layout.table)
         if files.layout.numbered:

@@ -1,39 +1,41 @@
 """Keeping a stored mart current as batches arrive.
 
-A distinct count can't be added to, so the days that a batch touches are computed again and replace the stored
-ones. That also makes a refresh safe to repeat. Each group remembers its first batch, which tells how far
-back staging must be read: older batches are skipped, however long the history is.
+A batch is read once, into its totals per day, currency and sender. A distinct count can't be added to, so the days
+that the batch touches are then summed again from those totals and replace the stored ones. The mart also keeps its
+unconverted sums, so new rates reprice it without a look at staging. No old batch is ever read again.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.accounts import has_real_sender
-from strongroom.functions.times import day_of
 from strongroom.model import DOLLAR, STG_CURRENCIES, STG_TRANSACTIONS, TableSpec
-from strongroom.plans.mart.metrics import GLOBAL_METRICS, daily_metrics
+from strongroom.plans.arrivals import Arrival, arrivals
+from strongroom.plans.history import days_in, on_days, replace_days, with_calendar
+from strongroom.plans.mart.metrics import GLOBAL_METRICS, additive_totals, mart_rows
 from strongroom.plans.quotes import latest_quotes
 from strongroom.sources.tables import Table
 from strongroom.sources.warehouse import Warehouse
 
+_SUMS = {"amount_sum": "decimal(38,0)", "amounts": "bigint", "operations": "bigint"}
+_UNCONVERTED = {**_SUMS, "senders": "bigint", "first_batch_no": "int", "last_batch_no": "int"}
+_SENDER_DAY = {"month": "date", "day": "date", "currency_code": "string", "account_number_from": "bigint"}
+
 INCREMENTAL_MART = TableSpec(
-    "global_metrics_incremental",
-    {**GLOBAL_METRICS.columns, "first_batch_no": "int", "last_batch_no": "int"},
-    sliced_by="date_update",
+    "global_metrics_incremental", {**GLOBAL_METRICS.columns, **_UNCONVERTED}, sliced_by="date_update"
 )
 
-
-def upsert_days(mart: Table, transactions: DataFrame, arrived: DataFrame, quotes: DataFrame, **notes: int) -> None:
-    """Replace the days of the mart on which ``arrived``, a part of the transactions, has counted rows."""
-    touched = _dated(arrived).selectExpr("date_update", "batch_no", "true AS touched")
-    by_day = touched.union(mart.read().selectExpr("date_update", "first_batch_no", "false")).groupBy("date_update")
-    days = by_day.agg(F.min("batch_no").alias("since"), F.bool_or("touched").alias("touched")).where("touched")
-    # One row per calendar day.
-    if first_batches := {day.date_update: day.since for day in days.collect()}:
-        needed = (F.col("batch_no") >= min(first_batches.values())) & mart.in_slices(first_batches)
-        mart.replace_slices(_metrics(_dated(transactions).where(needed), quotes), first_batches, **notes)
+SENDER_TOTALS = TableSpec(
+    "sender_totals",
+    {"batch_no": "int", **_SENDER_DAY, **_SUMS},
+    sliced_by="batch_no",
+    partitioned_by="month",
+    sorted_by="day",
+)
 
 
 def mart_incremental_refresh(
@@ -41,23 +43,28 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """Upsert what was staged since the last refresh, and return the mart with what the newest batch did to each group.
 
-    The stored mart is first built from the earlier batches if it is absent, if the rates or the base have
-    changed, if staged rows were replaced, or with ``rebuild``.
+    The first run builds the mart from the earlier batches and then adds the newest, and so does ``rebuild``.
     """
     warehouse = Warehouse.open(spark, location)
-    mart, staging, rates = map(warehouse.table, (INCREMENTAL_MART, STG_TRANSACTIONS, STG_CURRENCIES))
-    staged, quoted, notes = staging.manifest(), rates.manifest(), mart.manifest().notes
-    transactions, quotes = staging.read(staged), latest_quotes(rates.read(quoted), base)
-    newest = transactions.agg(F.max("batch_no")).first()[0] or 0
-
-    priced_with = [base, quoted.version]
-    if rebuild or notes.get("priced_with") != priced_with or notes["staged"] < staged.last_removal:
-        notes = {"priced_with": priced_with, "staged": staged.version, "next_batch": newest}
-        mart.replace(_metrics(transactions.where(F.col("batch_no") < newest), quotes), **notes)
-    waiting = transactions.where(F.col("batch_no") >= notes["next_batch"])
-    belated = staging.read(staged.after(notes["staged"])).where(F.col("batch_no") < notes["next_batch"])
-    upsert_days(mart, transactions, waiting.union(belated), quotes, staged=staged.version, next_batch=newest + 1)
-
+    mart, totals, rates = (warehouse.table(spec).pinned() for spec in (INCREMENTAL_MART, SENDER_TOTALS, STG_CURRENCIES))
+    quotes, priced_with = latest_quotes(rates.read(), base), [base, rates.manifest().version]
+
+    def upsert_touched_days() -> None:
+        noted = totals.manifest().notes
+        if noted.get("turn") != mart.manifest().notes.get("turn"):
+            days = [day and date.fromisoformat(day) for day in noted["touched"]]
+            rows = mart_rows(_summed(on_days(totals.read(), days)), quotes, *_UNCONVERTED)
+            replace_days(mart, rows, days, turn=noted["turn"], priced_with=priced_with)
+
+    if mart.manifest().notes.get("priced_with", priced_with) != priced_with:
+        mart.replace(mart_rows(mart.read(), quotes, *_UNCONVERTED), priced_with=priced_with)
+    # An earlier run may have stopped between the totals and the mart.
+    upsert_touched_days()
+    for arrival in arrivals(warehouse.table(STG_TRANSACTIONS), totals, everything=rebuild):
+        _take_over(arrival, totals)
+        upsert_touched_days()
+
+    newest = max(totals.manifest().notes.get("batches", ()), default=0)
     action = (
         F.when(F.col("first_batch_no") == newest, "inserted")
         .when(F.col("last_batch_no") == newest, "updated")
@@ -66,9 +73,30 @@ def mart_incremental_refresh(
     return mart.read().select(*GLOBAL_METRICS.columns, action.alias("merge_action"))
 
 
-def _metrics(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
-    return daily_metrics(transactions, quotes, first_batch_no=F.min("batch_no"), last_batch_no=F.max("batch_no"))
+def _take_over(arrival: Arrival, totals: Table) -> None:
+    """Replace the totals of some batches, and note with them which days the mart has yet to follow on."""
+    totals.fold_recent()
+    noted, numbers = totals.manifest().notes, arrival.batch_numbers
+    by_sender = with_calendar(arrival.rows).groupBy("batch_no", *_SENDER_DAY).agg(*additive_totals())
+    written = totals.write(by_sender, batches=F.collect_set("batch_no"))
+    changed, known = written.read(), set(noted.get("batches", ()))
+    if known.intersection(numbers):
+        changed = changed.unionByName(totals.read().where(totals.in_slices(numbers)))
+    totals.replace_slices(
+        written,
+        numbers,
+        turn=noted.get("turn", 0) + 1,
+        touched=[day and day.isoformat() for day in days_in(changed.where(has_real_sender()), "day")],
+        batches=sorted(known.difference(numbers).union(written.metrics["batches"])),
+        **arrival.notes,
+    )
 
 
-def _dated(transactions: DataFrame) -> DataFrame:
-    return transactions.where(has_real_sender()).withColumn("date_update", day_of("transaction_dt"))
+def _summed(sender_totals: DataFrame) -> DataFrame:
+    groups = F.col("day").alias("date_update"), F.col("currency_code").alias("currency_from")
+    return sender_totals.where(has_real_sender()).groupBy(*groups).agg(
+        *(F.sum(total).alias(total) for total in _SUMS),
+        F.count_distinct("account_number_from").alias("senders"),
+        F.min("batch_no").alias("first_batch_no"),
+        F.max("batch_no").alias("last_batch_no"),
+    )

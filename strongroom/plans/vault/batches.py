@@ -32,6 +32,7 @@ from strongroom.plans.vault import deltas
 from strongroom.plans.vault.loads import RATE_LOAD, LoadError, VaultLoad
 from strongroom.session import concurrently
 from strongroom.sources.parquet import Written, literal_rows, write_parquet
+from strongroom.sources.tables import Table
 from strongroom.sources.warehouse import Warehouse
 
 BATCHES_PER_PASS = 16
@@ -53,8 +54,10 @@ def links_by_batch(
     placeholder = h_accounts.where(deltas.is_placeholder())
     entered = placeholder.select(F.min(F.coalesce("batch_no", F.lit(_BEFORE_ALL_BATCHES)))).scalar()
     parties = deltas.linkable(transactions.where(has_real_sender() | (F.col("batch_no") >= entered)), "batch_no")
-    links = first_unseen(deltas.with_currency_key(parties, h_currency), l_transactions, ["operation_id"], "batch_no")
-    return deltas.with_account_keys(links, h_accounts, parties)
+    counts = deltas.key_counts(transactions)
+    keyed = deltas.with_currency_key(parties, h_currency, counts)
+    links = first_unseen(keyed, l_transactions, ["operation_id"], "batch_no")
+    return deltas.with_account_keys(links, h_accounts, counts)
 
 
 def details_by_batch(transactions: DataFrame, s_transaction_details: DataFrame) -> DataFrame:
@@ -79,27 +82,30 @@ class BatchLoad:
 
     def run(self, transactions: DataFrame, batch_numbers: Iterable[int]) -> None:
         """Load those of the batches that aren't recorded in all three tables yet."""
-        waiting = sorted(set(batch_numbers) - set(self.recorded(_TABLES[-1])))
+        tables = [self.load.warehouse.table(spec).pinned() for spec in _TABLES]
+        ledgers = list(map(self.recorded, tables))
+        waiting = sorted(set(batch_numbers) - set(ledgers[-1]))
         for start in range(0, len(waiting), self.batches_per_pass):
             numbers = waiting[start : start + self.batches_per_pass]
-            written = self._write_all(transactions.where(F.col("batch_no").isin(numbers)), numbers)
-            ledgers = [self.recorded(spec) for spec in _TABLES]
+            for table in tables:
+                table.fold_recent()
+            written = self._write_all(transactions.where(F.col("batch_no").isin(numbers)), numbers, tables)
             for number in numbers:
-                for spec, rows, ledger in zip(_TABLES, written, ledgers):
+                for table, rows, ledger in zip(tables, written, ledgers):
                     if number not in ledger:
                         ledger[number] = rows.metrics[str(number)]
                         note = {self.ledger: {"epoch": self.epoch, "rows_added": ledger}}
-                        self.load.warehouse.table(spec).append(rows.partition("batch", number, spec.types), **note)
+                        table.append(rows.partition("batch", number, table.spec.types), **note)
 
-    def recorded(self, spec: TableSpec) -> dict[int, int]:
+    def recorded(self, table: Table) -> dict[int, int]:
         """The number of rows that each loaded batch added to a table."""
-        note = self.load.warehouse.table(spec).manifest().notes.get(self.ledger)
+        note = table.manifest().notes.get(self.ledger)
         added = note["rows_added"] if note and note["epoch"] == self.epoch else {}
         return {int(number): rows for number, rows in added.items()}
 
-    def _write_all(self, transactions: DataFrame, numbers: Sequence[int]) -> list[Written]:
+    def _write_all(self, transactions: DataFrame, numbers: Sequence[int], tables: Sequence[Table]) -> list[Written]:
         warehouse = self.load.warehouse
-        hub, link, satellite = map(warehouse.read, _TABLES)
+        hub, link, satellite = (table.read() for table in tables)
         accounts = self._write(H_ACCOUNTS, deltas.new_accounts(transactions, hub, batch_no=F.min("batch_no")), numbers)
         extended_hub = union_all([hub, accounts.read().withColumnRenamed("batch", "batch_no")])
         links = links_by_batch(transactions, link, extended_hub, warehouse.read(H_CURRENCY))
@@ -131,5 +137,5 @@ def vault_load_by_batch(spark: SparkSession, location: str, batches_per_pass: in
     load.run(RATE_LOAD)
     batches = BatchLoad(load, batches_per_pass=batches_per_pass)
     batches.run(transactions, numbers)
-    ledgers = [batches.recorded(spec) for spec in _TABLES]
+    ledgers = [batches.recorded(warehouse.table(spec)) for spec in _TABLES]
     return literal_rows(spark, _REPORT, [(number, *(ledger[number] for ledger in ledgers)) for number in numbers])

@@ -15,7 +15,7 @@ from strongroom.model import OUTSIDE_ACCOUNT, QUOTE_KEY, S_TRANSACTION_DETAILS
 from strongroom.operators.increments import packed, relevant, unseen
 from strongroom.operators.joins import look_up, prepare_join, skew_join
 from strongroom.operators.sets import union_all
-from strongroom.operators.skew import measured
+from strongroom.operators.skew import KeyCounts, measured
 from strongroom.plans.vault.hubs import account_hub, currency_hub, one_key_each
 
 STATUS_KEY = S_TRANSACTION_DETAILS.business_key
@@ -84,17 +84,28 @@ def stored_quotes(s_currency_history: DataFrame, h_currency: DataFrame) -> DataF
     )
 
 
+def key_counts(transactions: DataFrame) -> KeyCounts:
+    """The counts of all keys by which the link and the transaction satellite join staged rows."""
+    singles = "operation_id", "account_number_from", "account_number_to", "currency_code"
+    return KeyCounts(transactions, STATUS_KEY, *zip(singles))
+
+
 def new_links(
-    transactions: DataFrame, l_transactions: DataFrame, h_accounts: DataFrame, h_currency: DataFrame
+    transactions: DataFrame,
+    l_transactions: DataFrame,
+    h_accounts: DataFrame,
+    h_currency: DataFrame,
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Each distinct sender, receiver and currency of the operations that aren't linked yet, with hub keys.
 
     Both hubs must be up to date. An operation needs an id and a sender that is in the hub, so the placeholder
     passes once it has entered as a receiver. A code outside the currency hub counts as null.
     """
-    parties = linkable(transactions)
-    links = unseen(with_currency_key(parties, h_currency), l_transactions, ["operation_id"], keys_like=parties)
-    return with_account_keys(links, h_accounts, parties).selectExpr(
+    parties, counts = linkable(transactions), counts or key_counts(transactions)
+    keyed = with_currency_key(parties, h_currency, counts)
+    links = unseen(keyed, l_transactions, ["operation_id"], parties, counts.of("operation_id"))
+    return with_account_keys(links, h_accounts, counts).selectExpr(
         "operation_id",
         "h_account_from_pk",
         "h_account_to_pk",
@@ -112,13 +123,14 @@ def linkable(transactions: DataFrame, *more_columns: str) -> DataFrame:
     )
 
 
-def with_currency_key(parties: DataFrame, h_currency: DataFrame) -> DataFrame:
+def with_currency_key(parties: DataFrame, h_currency: DataFrame, counts: KeyCounts) -> DataFrame:
     """Add ``h_currency_pk``. A code outside the hub becomes null."""
-    keyed = look_up(parties, "currency_code", currency_hub(h_currency).keys(), "h_currency_pk")
+    keys = currency_hub(h_currency).keys()
+    keyed = look_up(parties, "currency_code", keys, "h_currency_pk", counts.of("currency_code"))
     return keyed.withColumn("currency_code", F.expr("IF(h_currency_pk IS NULL, NULL, currency_code)"))
 
 
-def with_account_keys(links: DataFrame, h_accounts: DataFrame, keys_like: DataFrame) -> DataFrame:
+def with_account_keys(links: DataFrame, h_accounts: DataFrame, counts: KeyCounts) -> DataFrame:
     """Add the hub keys of sender and receiver, and drop the rows of the placeholder sender unless it is in the hub.
 
     Only keys that can't be recomputed are looked up. A hub that these loads built has next to none of them,
@@ -126,8 +138,8 @@ def with_account_keys(links: DataFrame, h_accounts: DataFrame, keys_like: DataFr
     """
     is_special = (F.col("key") != surrogate_key("member")) | (F.col("member") == OUTSIDE_ACCOUNT)
     special_keys = measured(one_key_each(account_hub(h_accounts).members().where(is_special)))
-    links = look_up(links, "sender", special_keys, "sender_key", keys_like)
-    links = look_up(links, "receiver", special_keys, "receiver_key", keys_like)
+    links = look_up(links, "sender", special_keys, "sender_key", counts.of("account_number_from"))
+    links = look_up(links, "receiver", special_keys, "receiver_key", counts.of("account_number_to"))
     return links.where(f"sender <> {OUTSIDE_ACCOUNT} OR sender_key IS NOT NULL").withColumns(
         {
             "h_account_from_pk": F.coalesce("sender_key", surrogate_key("sender")),
@@ -136,10 +148,10 @@ def with_account_keys(links: DataFrame, h_accounts: DataFrame, keys_like: DataFr
     )
 
 
-def new_details(transactions: DataFrame, s_transaction_details: DataFrame) -> DataFrame:
+def new_details(transactions: DataFrame, satellite: DataFrame, counts: KeyCounts | None = None) -> DataFrame:
     """The distinct versions, from real senders, of each operation status that the satellite lacks."""
-    fresh = unseen(status_versions(transactions), s_transaction_details, STATUS_KEY, batch_no=F.min("batch_no"))
-    return with_status_key(fresh)
+    versions, counted = status_versions(transactions), counts and counts.of(*STATUS_KEY)
+    return with_status_key(unseen(versions, satellite, STATUS_KEY, counted=counted, batch_no=F.min("batch_no")))
 
 
 def changed_details(transactions: DataFrame, s_transaction_details: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each load appends what its table lacks, all at once or not at all, and notes which version of staging it has
 seen. The next load reads only what was staged after that. A run that stopped is therefore resumed by running
-it again: finished steps have nothing to read, and a half-written one never became visible.
+it again: finished steps have nothing to read, and a half-written one never became visible. If two loads
+overlap, the slower one fails, since it compared staging with a table that has changed meanwhile.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from strongroom.model import (
     TableSpec,
 )
 from strongroom.operators.sets import union_all
+from strongroom.operators.skew import KeyCounts
 from strongroom.plans.vault import deltas
 from strongroom.session import attempt_all
 from strongroom.sources.parquet import Written, literal_rows
-from strongroom.sources.tables import Manifest
+from strongroom.sources.tables import Manifest, Table
 from strongroom.sources.warehouse import Warehouse
 
 
@@ -51,6 +53,7 @@ class Step:
     Attributes:
         name: the note in which the table records the versions of the inputs that this step has seen.
         new_rows: takes the staged rows, then ``table``, then each of ``hubs``.
+        shares_counts: whether it then takes the key counts of the staged rows, which a run makes only once.
     """
 
     name: str
@@ -58,13 +61,14 @@ class Step:
     source: TableSpec
     new_rows: Callable[..., DataFrame]
     hubs: tuple[TableSpec, ...] = ()
+    shares_counts: bool = False
 
 
 CURRENCY_HUB = Step("currencies", H_CURRENCY, STG_CURRENCIES, deltas.new_currencies)
 RATE_HISTORY = Step("quotes", S_CURRENCY_HISTORY, STG_CURRENCIES, deltas.new_quotes, (H_CURRENCY,))
 ACCOUNT_HUB = Step("accounts", H_ACCOUNTS, STG_TRANSACTIONS, deltas.new_accounts)
-LINK = Step("links", L_TRANSACTIONS, STG_TRANSACTIONS, deltas.new_links, (H_ACCOUNTS, H_CURRENCY))
-DETAILS = Step("details", S_TRANSACTION_DETAILS, STG_TRANSACTIONS, deltas.new_details)
+LINK = Step("links", L_TRANSACTIONS, STG_TRANSACTIONS, deltas.new_links, (H_ACCOUNTS, H_CURRENCY), shares_counts=True)
+DETAILS = Step("details", S_TRANSACTION_DETAILS, STG_TRANSACTIONS, deltas.new_details, shares_counts=True)
 DETAILS_WITH_CORRECTIONS = Step("corrections", S_TRANSACTION_DETAILS, STG_TRANSACTIONS, deltas.changed_details)
 
 Waves = Sequence[Sequence[Step]]
@@ -88,6 +92,7 @@ class VaultLoad:
     load_src: str = LOAD_SOURCE
     load_dt: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(tzinfo=None))
     strict: bool = False
+    _counts: dict[str, KeyCounts] = field(default_factory=dict, init=False, repr=False)
 
     def run(self, waves: Waves = FULL_LOAD) -> dict[str, Written]:
         """Run the steps on staging, and return the rows added to each table by its name."""
@@ -96,11 +101,12 @@ class VaultLoad:
         added = {}
         for wave in waves:
             inputs = [{step.source.name: staging[step.source.name], **self._manifests(step.hubs)} for step in wave]
-            writes = attempt_all(self.warehouse.spark, [partial(self._write_next, *each) for each in zip(wave, inputs)])
-            for step, manifests, write in zip(wave, inputs, writes):
+            tables = [self.warehouse.table(step.table).pinned() for step in wave]
+            actions = [partial(self._write_next, *each) for each in zip(wave, tables, inputs)]
+            for step, table, manifests, write in zip(wave, tables, inputs, attempt_all(self.warehouse.spark, actions)):
                 seen = {step.name: {name: manifest.version for name, manifest in manifests.items()}}
                 try:
-                    added[step.table.name] = self.warehouse.table(step.table).append(write.result(), **seen)
+                    added[step.table.name] = table.append(write.result(), **seen)
                 except Exception as error:
                     raise LoadError(step.table.name) from error
         return added
@@ -108,7 +114,8 @@ class VaultLoad:
     def run_on(self, rows: DataFrame, *steps: Step) -> None:
         """Run steps one after another on rows that don't come from staging."""
         for step in steps:
-            self.warehouse.table(step.table).append(self._write(step, rows))
+            table = self.warehouse.table(step.table).pinned()
+            table.append(self._write(step, table, rows))
 
     def stamped(self, rows: DataFrame) -> DataFrame:
         """Add ``load_dt`` and ``load_src``."""
@@ -117,14 +124,17 @@ class VaultLoad:
     def _manifests(self, specs: Sequence[TableSpec]) -> dict[str, Manifest]:
         return {name: self.warehouse.table(name).manifest() for name in {spec.name for spec in specs}}
 
-    def _write_next(self, step: Step, inputs: Mapping[str, Manifest]) -> Written:
-        table, staged = self.warehouse.table(step.table), inputs[step.source.name]
-        seen = table.manifest().notes.get(step.name)
+    def _write_next(self, step: Step, table: Table, inputs: Mapping[str, Manifest]) -> Written:
+        staged, seen = inputs[step.source.name], table.manifest().notes.get(step.name)
         if seen and not self._placeholder_entered(inputs, seen):
             staged = staged.after(seen[step.source.name])
         if not staged.parts:
             return Written(self.warehouse.spark, table.new_folder(), step.table.types, row_count=0)
-        return self._write(step, self.warehouse.table(step.source).read(staged))
+        rows = self.warehouse.table(step.source).read(staged)
+        if self.strict and step.source is STG_TRANSACTIONS:
+            rows = rows.withColumn("account_number_to", F.nullif("account_number_to", F.lit(OUTSIDE_ACCOUNT)))
+        shared = [self._counts.setdefault(repr(staged.parts), deltas.key_counts(rows))] if step.shares_counts else []
+        return self._write(step, table, rows, *shared)
 
     def _placeholder_entered(self, inputs: Mapping[str, Manifest], seen: Mapping[str, int]) -> bool:
         """The link holds back the placeholder sender's rows until the hub has it, and must then read them again."""
@@ -133,11 +143,9 @@ class VaultLoad:
             return False
         return not self.warehouse.table(hub).read(newcomers).where(deltas.is_placeholder()).isEmpty()
 
-    def _write(self, step: Step, staged: DataFrame) -> Written:
-        if self.strict and step.source is STG_TRANSACTIONS:
-            staged = staged.withColumn("account_number_to", F.nullif("account_number_to", F.lit(OUTSIDE_ACCOUNT)))
-        table = self.warehouse.table(step.table)
-        return table.write(self.stamped(step.new_rows(staged, table.read(), *map(self.warehouse.read, step.hubs))))
+    def _write(self, step: Step, table: Table, staged: DataFrame, *counts: KeyCounts) -> Written:
+        hubs = map(self.warehouse.read, step.hubs)
+        return table.write(self.stamped(step.new_rows(staged, table.read(), *hubs, *counts)))
 
 
 def vault_load(spark: SparkSession, location: str, load_src: str = LOAD_SOURCE, strict: bool = False) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The current status of every operation, kept as a table."""
+"""The current status of every operation, kept as a table.
+
+A run reads only what was staged since the last one. Of the stored states only those of the reported operations are
+merged, and only the days on which a state changes are rewritten.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,18 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.accounts import has_real_sender
 from strongroom.functions.ordering import best, greatest, latest, smallest
+from strongroom.functions.times import day_of
 from strongroom.model import S_TRANSACTION_DETAILS, STG_TRANSACTIONS, TableSpec
+from strongroom.operators.increments import relevant
+from strongroom.plans.history import days_in, replace_days
+from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
 
 OPERATION_STATE = TableSpec(
     "operation_state",
-    {"operation_id": "uuid", "status": "string", "amount": "bigint", "transaction_dt": "timestamp_ntz"},
+    {"operation_id": "uuid", "status": "string", "amount": "bigint", "transaction_dt": "timestamp_ntz", "day": "date"},
     primary_key="operation_id",
+    sliced_by="day",
 )
 
 STATE = ("status", "amount", "transaction_dt")
@@ -30,12 +39,16 @@ def _newest(*tie_breakers: str) -> Column:
     return best([*STATE, *tie_breakers], *order).alias("newest")
 
 
-def merge_states(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """The stored states after new reports, with ``merge_action``. An older report never overwrites a newer state."""
-    both = stored.withColumn("reported", F.lit(False)).unionByName(reports.withColumn("reported", F.lit(True)))
-    merged = both.groupBy("operation_id").agg(_newest("reported"), F.bool_and("reported").alias("is_new"))
-    action = F.when(F.col("is_new"), "inserted").when(F.col("newest.reported"), "updated").otherwise("kept")
-    return merged.select("operation_id", "newest.*", action.alias("merge_action")).drop("reported")
+def changed_states(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """The states that new reports insert or update, with ``merge_action`` and the ``day`` of the state they replace.
+
+    An older report never overwrites a newer state.
+    """
+    touched = relevant(stored, reports, "operation_id").withColumn("reported", F.lit(False))
+    both = touched.unionByName(reports.withColumn("reported", F.lit(True)), allowMissingColumns=True)
+    merged = both.groupBy("operation_id").agg(_newest("reported"), F.max("day").alias("day"))
+    action = F.expr("IF(day IS NULL, 'inserted', 'updated') AS merge_action")
+    return merged.where("newest.reported").select("operation_id", "newest.*", "day", action).drop("reported")
 
 
 def operation_state_upsert(spark: SparkSession, location: str) -> DataFrame:
@@ -44,11 +57,23 @@ def operation_state_upsert(spark: SparkSession, location: str) -> DataFrame:
     The table starts from the transaction satellite. Rows without an operation, a status or a time don't count.
     """
     warehouse = Warehouse.open(spark, location)
-    state = warehouse.table(OPERATION_STATE)
+    state, staging = warehouse.table(OPERATION_STATE).pinned(), warehouse.table(STG_TRANSACTIONS)
     if not state.exists():
-        state.replace(current_states(_complete(warehouse.read(S_TRANSACTION_DETAILS))))
-    reports = _complete(warehouse.read(STG_TRANSACTIONS).where(has_real_sender()))
-    return state.replace(merge_states(state.read(), reports)).read()
+        state.replace(_with_day(current_states(_complete(warehouse.read(S_TRANSACTION_DETAILS)))))
+    stored, arrived = state.read(), staging.manifest().after(state.manifest().notes.get("staged", -1))
+    kept = stored.withColumn("merge_action", F.lit("kept"))
+    if not arrived.parts:
+        return kept.drop("day")
+
+    changed = materialize(changed_states(stored, _complete(staging.read(arrived).where(has_real_sender())))).read()
+    days = days_in(changed.select(F.explode(F.array("day", day_of("transaction_dt"))).alias("day")).dropna(), "day")
+    rewritten = kept.where(state.in_slices(days)).join(changed, "operation_id", "left_anti").union(_with_day(changed))
+    written = replace_days(state, rewritten, days, staged=arrived.version)
+    return kept.where(~state.in_slices(days)).union(written.read()).drop("day")
+
+
+def _with_day(states: DataFrame) -> DataFrame:
+    return states.withColumn("day", day_of("transaction_dt"))
 
 
 def _complete(reports: DataFrame) -> DataFrame:

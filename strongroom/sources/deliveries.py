@@ -1,20 +1,25 @@
 """Finding and reading the delimited files that the payment system delivers to an inbox folder.
 
 Executors read the files straight from the inbox, which may be an object store, and split large ones between
-them. In place of the files an inbox may hold their archive: Parquet with one row of ``source_file`` and
+them. Beside the files, or in their place, an inbox may hold an archive: Parquet with one row of ``source_file`` and
 ``line`` for each line.
+
+Batch jobs and streams go by one rule. Every file that is named like a delivery is read, and so is the archive. A name
+without a usable batch number is an error, and so is a file that is both in the inbox and in its archive.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.functions.literals import is_one_of
 from strongroom.model import STG_CURRENCIES, STG_TRANSACTIONS, TRANSACTION_FIELDS, TableSpec
+from strongroom.operators.sets import union_all
 from strongroom.sources.parquet import STRICT_READ, read_parquet, stream_parquet
 from strongroom.sources.storage import Folder, escape_glob
 
@@ -22,6 +27,8 @@ DELIMITER = ","
 
 _LINE_TYPES = {"source_file": "string", "line": "string"}
 _LINE_COLUMNS = ("_metadata.file_name AS source_file", "value AS line")
+_PIECE = "_metadata.file_path"
+_GREATEST_BATCH_NO = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -54,15 +61,22 @@ class FileLayout:
 
     def name_pattern(self, batch_no: int | None = None) -> str:
         """Regular expression for the name of any such file, or of the file of one batch."""
-        number = "([0-9]{1,9})" if batch_no is None else f"0*{batch_no}"
+        number = "([0-9]+)" if batch_no is None else f"0*{batch_no}"
         return "^" + number.join(map(re.escape, self.glob.split("*"))) + "$"
 
     def number_in(self, name: str) -> int:
         """The batch number in a file name."""
-        if not (match := re.match(self.name_pattern(), name)):
-            raise ValueError(f"{name} is not named like {self.glob}")
+        if not (match := re.match(self.name_pattern(), name)) or int(match[1]) > _GREATEST_BATCH_NO:
+            raise ValueError(f"{name} is not named like {self.glob} with a number up to {_GREATEST_BATCH_NO}")
         return int(match[1])
 
+    def check_names(self, names: Iterable[str]) -> None:
+        """Raise an error unless each name has a batch number of its own, as one file would replace the other."""
+        firsts: dict[int, str] = {}
+        for name in names if self.numbered else ():
+            if (first := firsts.setdefault(self.number_in(name), name)) != name:
+                raise ValueError(f"{first} and {name} are both batch {self.number_in(name)}")
+
     def batch_no(self) -> Column:
         """The number in ``source_file``."""
         before, _, after = self.glob.partition("*")
@@ -101,43 +115,80 @@ class Delivery:
 
 def read_delivery(spark: SparkSession, inbox: str, layout: FileLayout, batch_no: int | None = None) -> Delivery:
     """All files of one kind in the inbox, or only the file of one batch."""
-    folder = Folder(spark, inbox)
-    if files := _text_files(folder, layout, batch_no):
-        return _read_text(folder, layout, files)
+    folder, pattern = Folder(spark, inbox), layout.name_pattern(batch_no)
+    files, archived = _find(folder, layout)
     wanted = layout.glob if batch_no is None else layout.glob.replace("*", str(batch_no))
-    if not folder.has(layout.archive):
+    files = {name: stamp for name, stamp in files.items() if re.match(pattern, name)}
+    if not files and archived is None:
         raise FileNotFoundError(f"{inbox} holds neither {wanted} nor {layout.archive}")
-    lines = read_parquet(spark, _LINE_TYPES, [folder.resolve(layout.archive)])
-    if batch_no is None:
-        return Delivery(layout, lines)
-    return Delivery(layout, lines.where(F.col("source_file") == wanted), {wanted: None})
+    if batch_no is not None and archived is not None:
+        archived = archived.where(F.col("source_file").rlike(pattern))
+        if not files:
+            return Delivery(layout, archived, {wanted: None})
+    return _delivery(folder, layout, files, archived)
 
 
 def read_changes(spark: SparkSession, inbox: str, layout: FileLayout, staged: Mapping[str, str]) -> Delivery | None:
     """The files of one kind whose stamps differ from the ``staged`` ones, if any. An archive is always read."""
     folder = Folder(spark, inbox)
-    if not (files := _text_files(folder, layout)):
-        return read_delivery(spark, inbox, layout)
+    files, archived = _find(folder, layout)
+    if not files and archived is None:
+        raise FileNotFoundError(f"{inbox} holds neither {layout.glob} nor {layout.archive}")
     changed = {name: stamp for name, stamp in files.items() if staged.get(name) != stamp}
-    return _read_text(folder, layout, changed) if changed else None
-
-
-def _text_files(folder: Folder, layout: FileLayout, batch_no: int | None = None) -> dict[str, str]:
-    pattern = layout.name_pattern(batch_no)
-    return {name: stamp for name, stamp in folder.stamps(layout.glob).items() if re.match(pattern, name)}
-
-
-def _read_text(folder: Folder, layout: FileLayout, files: Mapping[str, str]) -> Delivery:
-    text = folder.spark.read.options(**STRICT_READ).text([escape_glob(folder.resolve(name)) for name in files])
-    return Delivery(layout, text.selectExpr(*_LINE_COLUMNS), files)
+    return _delivery(folder, layout, changed, archived) if changed or archived is not None else None
 
 
 def stream_lines(spark: SparkSession, inbox: str, layout: FileLayout, **options: str) -> DataFrame:
-    """``source_file`` and ``line`` as a stream of the files that arrive in the inbox, or in its archive."""
+    """``source_file`` and ``line`` as a stream of the files that arrive in the inbox and in its archive.
+
+    ``piece`` is the path of the archive's file that holds the line, and null for a line of a text file.
+    """
     folder = Folder(spark, inbox)
     if not folder.has("."):
         raise FileNotFoundError(f"there is no folder {inbox}")
-    if folder.has(layout.archive):
-        return stream_parquet(folder, layout.archive, _LINE_TYPES, **options)
+    _find(folder, layout)
     text = spark.readStream.options(**STRICT_READ, **options).text(f"{escape_glob(folder.location)}/{layout.glob}")
-    return text.selectExpr(*_LINE_COLUMNS).where(F.col("source_file").rlike(layout.name_pattern()))
+    archived = stream_parquet(folder, layout.archive, _LINE_TYPES, **options).selectExpr("*", f"{_PIECE} AS piece")
+    refusal = F.raise_error(F.concat("source_file", F.lit(" has no usable batch number")))
+    checked = F.when(F.isnull(layout.batch_no()), refusal).otherwise(F.col("source_file"))
+    return union_all([text.selectExpr(*_LINE_COLUMNS), archived]).withColumn("source_file", checked)
+
+
+def completed_arrivals(lines: DataFrame, inbox: str, layout: FileLayout, staged: Mapping[str, str]) -> Delivery | None:
+    """The files in a micro-batch of :func:`stream_lines` that aren't ``staged`` as they are, if any.
+
+    An archive may bring a file in several pieces. The lines of its other pieces are added, so the file is whole.
+    """
+    folder = Folder(lines.sparkSession, inbox)
+    # One row per file and piece.
+    arrived = lines.select("source_file", "piece").distinct().collect()
+    names, pieces = {name for name, _ in arrived}, {piece for _, piece in arrived if piece}
+    if not names:
+        return None
+    files, archived = _find(folder, layout, names)
+    names -= {name for name, stamp in files.items() if staged.get(name) == stamp}
+    if pieces:
+        others = archived.selectExpr("*", f"{_PIECE} AS piece").where(~is_one_of("piece", pieces, "string"))
+        lines = lines.union(others)
+    lines = lines.where(is_one_of("source_file", names, "string")).drop("piece")
+    return Delivery(layout, lines, {name: files.get(name) for name in names}) if names else None
+
+
+def _find(folder: Folder, layout: FileLayout, names: Collection[str] = ()) -> tuple[dict[str, str], DataFrame | None]:
+    """The stamps of the text files, or only of those with these names, and the archive's lines if there is one."""
+    files = folder.stamps("{" + ",".join(map(escape_glob, names)) + "}" if names else layout.glob)
+    layout.check_names(files)
+    if not folder.has(layout.archive):
+        return files, None
+    archived = read_parquet(folder.spark, _LINE_TYPES, [folder.resolve(layout.archive)])
+    if files and (twice := archived.select("source_file").where(is_one_of("source_file", files, "string")).first()):
+        raise ValueError(f"{twice.source_file} is both in {folder.location} and in its archive {layout.archive}")
+    return files, archived
+
+
+def _delivery(folder: Folder, layout: FileLayout, files: Mapping[str, str], archived: DataFrame | None) -> Delivery:
+    sources = [] if archived is None else [archived]
+    if files:
+        text = folder.spark.read.options(**STRICT_READ).text([escape_glob(folder.resolve(name)) for name in files])
+        sources.append(text.selectExpr(*_LINE_COLUMNS))
+    return Delivery(layout, union_all(sources), files)

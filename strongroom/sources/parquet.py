@@ -81,12 +81,18 @@ class Written:
 
 
 def write_parquet(
-    spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: str | None = None,
+    **metrics: Column,
 ) -> Written:
     """Write ``rows`` to a path that doesn't exist yet, computing the named aggregates in the same pass."""
     observation = Observation()
     measures = [F.expr("count(*) AS row_count"), *(metric.alias(name) for name, metric in metrics.items())]
-    writer = rows.observe(observation, *measures).write
+    rows = rows.observe(observation, *measures)
+    writer = (rows.sortWithinPartitions(*partition_by, sort_by) if sort_by else rows).write
     writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     observed = observation.get
     return Written(spark, path, dict(rows.dtypes), observed.pop("row_count"), observed)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -71,5 +73,16 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{path} was created by another writer")
 
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """Make a new subfolder, and remove it with all that was put into it when the block ends."""
+        made = Folder(self.spark, self.resolve(uuid.uuid4().hex))
+        self._fs.mkdirs(self._path(made.location))
+        try:
+            yield made
+        finally:
+            if not self._fs.delete(self._path(made.location), True):
+                raise OSError(f"{made.location} could not be removed")
+
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path(f"{escape_glob(self.location)}/{pattern}")) or []

@@ -3,17 +3,19 @@
 Plain Parquet has no transactions: a failed append can leave half of its rows, and a failed overwrite leaves
 none. So Spark writes every change to a new folder, which becomes visible when a small numbered manifest
 lists it among the table's parts. Nothing is overwritten or deleted, and a DataFrame keeps showing the table
-as it was when it was read. A table has one writer at a time.
+as it was when it was read. Of two writers that start from the same version, the slower one fails.
 """
 
 from __future__ import annotations
 
+import copy
 import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -25,13 +27,18 @@ from strongroom.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
+PARTS_PER_FOLD = 8
+SMALL_PART_ROWS = 100_000_000
+"""This many parts in a row are folded into one, if each has fewer rows than that."""
+
 
 @dataclass(frozen=True)
 class Part:
     """A folder of a table's rows.
 
     ``version`` is the version of the table that added it. ``holds`` lists the slices that it was written
-    for, if any, and ``hidden`` the slices that were replaced since.
+    for, if any, and ``hidden`` the slices that were replaced since. ``folds`` counts how often the rows of a small
+    part were merged with others, and is None for a part that is left alone.
     """
 
     path: str
@@ -39,6 +46,11 @@ class Part:
     version: int = 0
     holds: list[str | None] | None = None
     hidden: list[str | None] = field(default_factory=list)
+    folds: int | None = None
+
+    def may_show(self, value: str | None) -> bool:
+        """Whether rows of that slice can come from this part."""
+        return (self.holds is None or value in self.holds) and value not in self.hidden
 
 
 @dataclass(frozen=True)
@@ -47,7 +59,6 @@ class Manifest:
 
     Attributes:
         notes: facts published together with the rows, such as how far a load has come.
-        last_removal: the latest version that took rows away. Since then the table has only grown.
     """
 
     version: int
@@ -55,28 +66,53 @@ class Manifest:
     sliced_by: str | None
     parts: list[Part]
     notes: Mapping[str, Any]
-    last_removal: int = 0
 
     def after(self, version: int) -> Manifest:
-        """Only the parts that were added after an earlier version."""
+        """Only the parts with rows that were added after an earlier version. A folded one may hold older rows too."""
         return replace(self, parts=[part for part in self.parts if part.version > version])
 
+    def slices(self) -> list[str | None]:
+        """The slices that the parts were written for and still show."""
+        return [value for part in self.parts for value in part.holds or () if value not in part.hidden]
+
 
 class Table:
-    """A table in the folder ``root``. It can start from a Parquet export, which is read in place and mustn't change."""
+    """A table in the folder ``root``. It can start from a Parquet export, which is read in place and mustn't change.
 
-    def __init__(self, root: Folder, spec: TableSpec, export: Part | None = None):
+    ``known`` holds the newest manifest seen so far of each table in the folder.
+    """
+
+    def __init__(self, root: Folder, spec: TableSpec, export: Part | None = None, known: dict | None = None):
         self.root = root
         self.spec = spec
         self._export = export
-        self._manifests = f"{spec.name}/_manifests"
+        self._known: dict[str, Manifest] = {} if known is None else known
+        self._is_pinned = False
 
     def manifest(self) -> Manifest:
-        """The table's current version."""
-        if name := self.root.last_name(f"{self._manifests}/*.json"):
-            stored = self.root.read_json(f"{self._manifests}/{name}")
-            return Manifest(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
-        return Manifest(0, self.spec.types, self.spec.sliced_by, [self._export] if self._export else [], {})
+        """The table's current version. The manifests are listed once; later calls look only for the next number."""
+        known = self._known.get(self.spec.name)
+        if self._is_pinned:
+            return known
+        if known is None or (known.version and not self.root.has(self._manifest_file(known.version))):
+            last = self.root.last_name(f"{self.spec.name}/_manifests/*.json")
+            version = int(last.removesuffix(".json")) if last else 0
+        else:
+            version = known.version
+            while self.root.has(self._manifest_file(version + 1)):
+                version += 1
+        if known is None or known.version != version:
+            known = self._known[self.spec.name] = self._read_manifest(version)
+        return known
+
+    def pinned(self) -> Table:
+        """The table as it is now, for a change that is worked out from its rows.
+
+        It shows no other writer's changes, and publishing fails if there have been any.
+        """
+        table = copy.copy(self)
+        table._known, table._is_pinned = {self.spec.name: self.manifest()}, True
+        return table
 
     def exists(self) -> bool:
         """Whether the table was ever written or starts from an export."""
@@ -115,7 +151,7 @@ class Table:
         if wrong := {column: wanted for column, wanted in self.spec.types.items() if given.get(column) != wanted}:
             raise ValueError(f"rows for {self.spec.name} lack these columns or types: {wrong}")
         partition_by = [self.spec.partitioned_by] if self.spec.partitioned_by else []
-        return write_parquet(self.root.spark, rows, self.new_folder(), partition_by, **metrics)
+        return write_parquet(self.root.spark, rows, self.new_folder(), partition_by, self.spec.sorted_by, **metrics)
 
     def append(self, rows: DataFrame | Written, **notes: Any) -> Written:
         """Add rows."""
@@ -145,6 +181,23 @@ class Table:
         as_written = Table(self.root, replace(self.spec, columns=manifest.types, partitioned_by=layouts[-1]))
         return as_written.replace(self.read(manifest))
 
+    def fold_recent(self) -> None:
+        """Merge the newest small parts once there are enough of a kind, as a counter carries.
+
+        Called between appends, it keeps both the number of parts and the number of times that a row is rewritten
+        logarithmic in the number of appends.
+        """
+        while (before := self.manifest()).parts and (folds := before.parts[-1].folds) is not None:
+            alike = len(list(takewhile(lambda part: part.folds == folds, reversed(before.parts))))
+            if alike < PARTS_PER_FOLD:
+                return
+            recent = replace(before, parts=before.parts[-alike:])
+            folded = self._part(self.write(self.read(recent)), recent.parts[-1].version, recent.slices(), folds + 1)
+            if open_ended := [part for part in recent.parts if part.holds is None]:
+                gone = [value for value in open_ended[0].hidden if not any(p.may_show(value) for p in recent.parts)]
+                folded = [replace(part, holds=None, hidden=gone) for part in folded]
+            self._commit(replace(before, version=before.version + 1, parts=before.parts[:-alike] + folded))
+
     def _publish(
         self,
         before: Manifest,
@@ -155,11 +208,26 @@ class Table:
     ) -> Written:
         written = rows if isinstance(rows, Written) else self.write(rows)
         version = before.version + 1
-        added = Part(self.root.relative(written.path), self.spec.partitioned_by, version, holds)
-        parts = [*kept, added] if written.row_count else kept
-        types = self.spec.types or written.types
-        last_removal = before.last_removal if kept == before.parts else version
-        after = Manifest(version, types, self.spec.sliced_by, parts, {**before.notes, **notes}, last_removal)
-        self.root.create_json(f"{self._manifests}/{version:010d}.json", asdict(after))
+        parts, types = kept + self._part(written, version, holds), self.spec.types or written.types
+        self._commit(Manifest(version, types, self.spec.sliced_by, parts, {**before.notes, **notes}))
         log.info("%s: published version %d, %d rows written", self.spec.name, version, written.row_count)
         return written
+
+    def _part(self, written: Written, version: int, holds: list[str | None] | None, folds: int = 0) -> list[Part]:
+        """The part for written rows, or none if there are no rows."""
+        part = Part(self.root.relative(written.path), self.spec.partitioned_by, version, holds)
+        return [replace(part, folds=folds if written.row_count < SMALL_PART_ROWS else None)] * bool(written.row_count)
+
+    def _commit(self, manifest: Manifest) -> None:
+        self.root.create_json(self._manifest_file(manifest.version), asdict(manifest))
+        self._known[self.spec.name] = self._read_manifest(manifest.version)
+
+    def _read_manifest(self, version: int) -> Manifest:
+        if not version:
+            return Manifest(0, self.spec.types, self.spec.sliced_by, [self._export] if self._export else [], {})
+        stored = self.root.read_json(self._manifest_file(version))
+        parts = [Part(**part) for part in stored["parts"]]
+        return Manifest(version, stored["types"], stored["sliced_by"], parts, stored["notes"])
+
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.spec.name}/_manifests/{version:010d}.json"

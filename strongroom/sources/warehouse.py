@@ -9,14 +9,15 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.literals import sql_literal
-from strongroom.model import STAGING, VAULT, TableSpec
+from strongroom.model import DECLARED, STAGING, VAULT, TableSpec
 from strongroom.sources.scratch import scratch_folder
 from strongroom.sources.storage import Folder
-from strongroom.sources.tables import Part, Table
+from strongroom.sources.tables import Manifest, Part, Table
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_warehouse.json"
+_VIEWS = "_views"
 
 
 class Warehouse:
@@ -26,6 +27,7 @@ class Warehouse:
         self.spark = root.spark
         self.root = root
         self.exports = exports
+        self._manifests: dict[str, Manifest] = {}
 
     @classmethod
     def create(
@@ -33,20 +35,29 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         exports: str | None = None,
-        adopt: Sequence[TableSpec] = STAGING + VAULT,
+        adopt: Sequence[TableSpec] = DECLARED,
     ) -> Warehouse:
         """Start a warehouse, empty or from the ``<table>.parquet`` exports of the ``adopt`` tables in a folder."""
         found = _find_exports(Folder(spark, exports), adopt) if exports else {}
         if exports and not found:
             raise FileNotFoundError(f"{exports} holds no Parquet exports")
+        return cls.draft(spark, location).establish(found)
+
+    @classmethod
+    def draft(cls, spark: SparkSession, location: str) -> Warehouse:
+        """A warehouse to be, which nobody else can open until it is established."""
         root = Folder(spark, location)
         if root.has(_MARKER):
             raise FileExistsError(f"{location} is a warehouse already")
-        root.create_json(_MARKER, {"exports": {name: asdict(part) for name, part in found.items()}})
-        return cls(root, found)
+        return cls(root, {})
+
+    def establish(self, exports: Mapping[str, Part]) -> Warehouse:
+        """Turn a draft into a warehouse whose tables start from these parts, all at once."""
+        self.root.create_json(_MARKER, {"exports": {name: asdict(part) for name, part in exports.items()}})
+        return Warehouse(self.root, exports)
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, adopt: Sequence[TableSpec] = STAGING + VAULT) -> Warehouse:
+    def open(cls, spark: SparkSession, location: str, adopt: Sequence[TableSpec] = DECLARED) -> Warehouse:
         """Open a warehouse.
 
         A plain folder of ``<table>.parquet`` exports is never written to. It opens as a trial warehouse
@@ -77,18 +88,28 @@ class Warehouse:
     def table(self, spec: TableSpec | str) -> Table:
         """A declared table, or by name one that takes the schema of its last write."""
         if isinstance(spec, str):
-            spec = next((declared for declared in STAGING + VAULT if declared.name == spec), TableSpec(spec))
-        return Table(self.root, spec, self.exports.get(spec.name))
+            spec = next((declared for declared in DECLARED if declared.name == spec), TableSpec(spec))
+        return Table(self.root, spec, self.exports.get(spec.name), self._manifests)
 
     def table_names(self) -> list[str]:
-        """The names of the staging and vault tables, and of all others that were written."""
+        """The names of the staging and vault tables, of all others that were written, and of the views."""
         written = [name for name in self.root.names("[a-z]*") if self.table(name).exists()]
-        return sorted({*written, *(spec.name for spec in STAGING + VAULT)})
+        views = self.root.names(f"{_VIEWS}/*")
+        return sorted({*written, *views, *self.exports, *(spec.name for spec in STAGING + VAULT)})
 
     def read(self, spec: TableSpec | str) -> DataFrame:
-        """The current rows of a table."""
+        """The current rows of a table. A name stands for the view of that name if there is one."""
+        if isinstance(spec, str) and (last := self.root.last_name(f"{_VIEWS}/{spec}/*.json")):
+            view = self.root.read_json(f"{_VIEWS}/{spec}/{last}")
+            return self.spark.sql(view["query"], **{name: self.table(name).read() for name in view["tables"]})
         return self.table(spec).read()
 
+    def define_view(self, name: str, query: str, *tables: TableSpec) -> None:
+        """Store a Spark SQL query, which names each of ``tables`` in braces, to be run whenever ``name`` is read."""
+        version = len(self.root.names(f"{_VIEWS}/{name}/*.json")) + 1
+        view = {"query": query, "tables": [spec.name for spec in tables]}
+        self.root.create_json(f"{_VIEWS}/{name}/{version:010d}.json", view)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table ``name``, replacing an earlier one, and read them back."""
         return self.table(name).replace(rows).read()

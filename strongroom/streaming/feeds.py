@@ -1,7 +1,8 @@
 """What the streams read.
 
 A feed is a folder with typed rows, ``stg_transactions.parquet`` and ``stg_currencies.parquet``, or else an
-inbox of delivered files, whose accepted lines are used.
+inbox of delivered files, whose accepted lines are used. A delivered file beside typed rows would never be read, so it
+is an error. An archive of lines beside them is taken for the export of another table.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model import STG_CURRENCIES, STG_TRANSACTIONS
 from strongroom.plans.ingest.lines import accepted_rows
-from strongroom.sources.deliveries import RATE_FILE, TRANSACTION_FILES, read_delivery, stream_lines
+from strongroom.sources.deliveries import RATE_FILE, TRANSACTION_FILES, FileLayout, read_delivery, stream_lines
 from strongroom.sources.parquet import read_parquet, stream_parquet
 from strongroom.sources.storage import Folder
 from strongroom.streaming.runner import Pace
@@ -18,15 +19,25 @@ from strongroom.streaming.runner import Pace
 
 def transaction_stream(spark: SparkSession, feed: str, pace: Pace) -> DataFrame:
     """The feed's transactions as a stream with the columns of staging."""
-    folder, typed = Folder(spark, feed), f"{STG_TRANSACTIONS.name}.parquet"
-    if folder.has(typed):
+    folder = Folder(spark, feed)
+    if typed := _typed_rows(folder, TRANSACTION_FILES):
         return stream_parquet(folder, typed, STG_TRANSACTIONS.types, **pace.source_options)
     return accepted_rows(stream_lines(spark, feed, TRANSACTION_FILES, **pace.source_options), TRANSACTION_FILES)
 
 
 def static_rates(spark: SparkSession, feed: str) -> DataFrame:
     """The feed's rates as they are now, with the columns of staging."""
-    folder, typed = Folder(spark, feed), f"{STG_CURRENCIES.name}.parquet"
-    if folder.has(typed):
+    folder = Folder(spark, feed)
+    if typed := _typed_rows(folder, RATE_FILE):
         return read_parquet(spark, STG_CURRENCIES.types, [folder.resolve(typed)])
     return accepted_rows(read_delivery(spark, feed, RATE_FILE).lines, RATE_FILE)
+
+
+def _typed_rows(folder: Folder, layout: FileLayout) -> str | None:
+    """The name of the typed rows that the feed has in place of one kind of file, if it has them."""
+    typed = f"{layout.table.name}.parquet"
+    if not folder.has(typed):
+        return None
+    if delivered := folder.last_name(layout.glob):
+        raise ValueError(f"{folder.location} holds both {typed} and {delivered}; a feed has one or the other")
+    return typed

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.model import S_TRANSACTION_DETAILS, STG_TRANSACTIONS, TRANSACTION_FIELDS
-from strongroom.plans.ingest.staging import QUARANTINE, control_totals, stage, validate_files
+from strongroom.plans.history import first_sightings, history_table
+from strongroom.plans.ingest.staging import FILE_REGISTER, QUARANTINE, control_totals, stage
 from strongroom.plans.vault.batches import BatchLoad
 from strongroom.plans.vault.deltas import STATUS_KEY, STATUS_VALUES
 from strongroom.plans.vault.loads import CURRENCY_HUB, RATE_HISTORY, VaultLoad
-from strongroom.sources.deliveries import TRANSACTION_FILES, Delivery, stream_lines
+from strongroom.sources.deliveries import TRANSACTION_FILES, completed_arrivals, stream_lines
 from strongroom.sources.scratch import materialize
-from strongroom.sources.storage import Folder
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.feeds import static_rates, transaction_stream
-from strongroom.streaming.history import first_sightings, history_table
 from strongroom.streaming.runner import MicroBatch, Pace, run_stream
 
 DISTINCT_TRANSACTIONS = history_table(
@@ -28,19 +27,16 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Stage each batch file exactly once as it arrives, and return the control totals of staging.
 
-    A file replaces its batch, so it doesn't matter if the batch import has loaded it too. An archive may bring
-    one file's lines in several pieces, which are appended.
+    The stream and the batch import find files by the same rule and share the file register. A file that is staged
+    already is skipped, and any other replaces its batch, so the two can take turns without doubling a row.
     """
     target = Warehouse.target(spark, warehouse)
-    in_pieces = Folder(spark, inbox).has(TRANSACTION_FILES.archive)
 
     def stage_arrivals(batch: MicroBatch) -> None:
-        delivery = Delivery(TRANSACTION_FILES, batch.rows)
-        if in_pieces:
-            files = validate_files(target, delivery)
-            batch.append_once(target.table(STG_TRANSACTIONS), files.accepted)
-            batch.append_once(target.table(QUARANTINE), files.rejected)
-        else:
+        staged = target.table(FILE_REGISTER).manifest().notes
+        if delivery := completed_arrivals(batch.rows, inbox, TRANSACTION_FILES, staged):
+            for spec in (STG_TRANSACTIONS, QUARANTINE, FILE_REGISTER):
+                target.table(spec).fold_recent()
             stage(target, delivery)
 
     lines = stream_lines(spark, inbox, TRANSACTION_FILES, **pace.source_options)

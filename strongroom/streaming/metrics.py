@@ -10,12 +10,12 @@ from strongroom.functions.money import exact_sum_or_zero, ratio
 from strongroom.functions.times import day_of
 from strongroom.model import DECLINED, DOLLAR, DONE, TableSpec
 from strongroom.operators.increments import unseen
+from strongroom.plans.history import days_in, history_table, on_days, replace_days, with_calendar
 from strongroom.plans.mart.metrics import GLOBAL_METRICS, additive_totals, mart_rows
 from strongroom.plans.quotes import latest_quotes
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.feeds import static_rates, transaction_stream
-from strongroom.streaming.history import days_in, history_table, on_days, replace_days, with_calendar
 from strongroom.streaming.runner import MicroBatch, Pace, run_stream
 
 LIVE_MART = TableSpec("global_metrics_live", GLOBAL_METRICS.columns, sliced_by="date_update")

@@ -12,11 +12,11 @@ from strongroom.model import CHARGEBACK, DECLINED, DONE, TableSpec
 from strongroom.operators.increments import relevant
 from strongroom.operators.joins import follows_within
 from strongroom.operators.sets import union_all
+from strongroom.plans.history import days_in, first_sightings, history_table, replace_days
 from strongroom.sources.scratch import materialize
 from strongroom.sources.tables import Table
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.feeds import transaction_stream
-from strongroom.streaming.history import days_in, first_sightings, history_table, replace_days
 from strongroom.streaming.runner import MicroBatch, Pace, run_stream
 
 OPEN_OPERATIONS = TableSpec(

@@ -53,8 +53,12 @@ class MicroBatch:
         return table.manifest().notes.get(self.stream, -1) >= self.epoch
 
     def append_once(self, table: Table, rows: DataFrame | Written) -> None:
-        """Append rows, unless an earlier attempt at this step did. The epoch is published together with them."""
+        """Append rows, unless an earlier attempt at this step did. The epoch is published together with them.
+
+        The parts of earlier steps are folded first, so that they don't pile up however long the stream runs.
+        """
         if not self.is_in(table):
+            table.fold_recent()
             table.append(rows, **{self.stream: self.epoch})
 
 
