@@ -1,8 +1,10 @@
 """How unusual each completed payment is for the account that sent it.
 
 A payment is compared with the account's other payments on four counts: amount, time of day, country and
-payee. Each gives a surprise, the negative logarithm of a probability, and the score is their sum. An account
-with few payments has no habits to break, so its profile leans on that of all accounts and its scores stay low.
+payee. Each gives a surprise, the negative logarithm of a probability, and the score is their sum. A habit's surprise
+counts only as far as it exceeds what is normal for the account, so a new payee is nothing special for an account that
+always pays new ones. An account with few payments has no habits to break, so its profile leans on that of all
+accounts and its scores stay low.
 """
 
 from __future__ import annotations
@@ -39,19 +41,25 @@ def score_payments(sent: DataFrame) -> DataFrame:
     ``sent`` has the columns ``account``, ``payee``, ``currency_code``, ``country``, ``amount`` and
     ``transaction_dt``, and is read several times. An unknown value is no surprise.
     """
-    size = F.log1p(F.abs(F.col("amount").cast("double")))
+    magnitude = F.log1p(F.abs(F.col("amount").cast("double")))
     part_of_day = F.floor(F.hour("transaction_dt") / HOURS_PER_PART_OF_DAY)
-    described = sent.withColumns({"size": size, "part_of_day": part_of_day})
+    described = sent.withColumns({"size": F.signum("amount") * magnitude, "part_of_day": part_of_day})
     size_moments = {"sizes": F.count("size"), "size_sum": F.sum("size"), "square_sum": F.expr("sum(size * size)")}
     profiles = {
         (): {f"{habit}_known": F.count(column) for habit, column in _HABITS.items()},
         ("currency_code",): size_moments,
         **{(column,): {f"{habit}_alike": F.count(column)} for habit, column in _HABITS.items()},
     }
-    currencies = described.groupBy("currency_code").agg(F.avg("size").alias("usual"), F.var_pop("size").alias("spread"))
-    profiled = with_group_totals(skew_join(described, measured(currencies), "currency_code"), "account", profiles)
+    currencies = sent.groupBy("currency_code").agg(F.avg(magnitude).alias("usual"), F.var_pop(magnitude).alias("spread"))
+    counted = with_group_totals(skew_join(described, measured(currencies), "currency_code"), "account", profiles)
 
-    surprises = {"amount_surprise": _amount_surprise()}
+    rarities = {f"{habit}_rarity": F.ln(F.try_divide(f"{habit}_known", f"{habit}_alike")) for habit in _HABITS}
+    rated = counted.withColumns({"amount_surprise": _amount_surprise(), **rarities})
+    rated = materialize(rated.select(*sent.columns, "amount_surprise", *rarities)).read()
+    normal = {f"{name}_{of.__name__}": of(name) for name in rarities for of in (F.avg, F.stddev_pop)}
+    profiled = with_group_totals(rated, "account", {(): normal})
+
+    surprises = {"amount_surprise": F.col("amount_surprise")}
     surprises |= {f"{habit}_surprise": _habit_surprise(habit) for habit in _HABITS}
     strongest = F.greatest(*(F.expr(f"struct({name}_surprise AS surprise, '{name}' AS reason)") for name in _REASONS))
     return profiled.withColumns(surprises).select(
@@ -74,8 +82,11 @@ def _amount_surprise() -> Column:
 
 
 def _habit_surprise(habit: str) -> Column:
-    """How rare the value is among the account's payments."""
-    return or_zero(F.ln(F.try_divide(f"{habit}_known", f"{habit}_alike")))
+    """How far the value's rarity among the account's payments lies beyond their mean rarity plus one deviation.
+
+    That mean is the entropy of the account's habit.
+    """
+    return F.expr(f"greatest({habit}_rarity - {habit}_rarity_avg - {habit}_rarity_stddev_pop, 0D)")
 
 
 def transaction_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:

@@ -23,6 +23,9 @@ from strongroom.sources.warehouse import read_table
 HALF_LIFE_DAYS = 28
 """A day counts half as much for a currency's level once it is this old."""
 
+LEAST_TRAINING_DAYS = 14
+"""A trend or an outlier can be told from the weekly rhythm only once every weekday has been seen twice."""
+
 PRIOR_ROWS = 1000
 """A currency's own weekday pattern weighs as much as the common one at this many rows on that weekday."""
 
@@ -36,11 +39,11 @@ def common_pattern(totals: np.ndarray, horizon: int) -> tuple[np.ndarray, np.nda
     """
     days = np.arange(len(totals) + horizon)
     past, weekday = days[: len(totals)], days % 7
-    same_weekday = [totals[first::7] if first < len(totals) else totals for first in range(7)]
+    same_weekday = [totals[first::7] for first in range(7)]
     typical = np.array([np.median(values) or np.mean(values) for values in same_weekday])[weekday]
     relative = np.divide(totals, typical[past], out=np.ones(len(totals)), where=typical[past] > 0)
     usual, trend = np.full(len(totals), True), np.ones(len(days))
-    for _ in range(2 if len(totals) >= 14 else 0):
+    for _ in range(2):
         trend = np.polyval(np.polyfit(past[usual], relative[usual], 1), days).clip(min=0)
         error = np.abs(relative - trend[past])
         usual = error <= 5 * np.median(error) + 1e-9
@@ -84,8 +87,8 @@ def volume_forecast(
     horizon: int = 14,
 ) -> DataFrame:
     """Forecast each currency's daily rows from real senders for the days after training, beside the real counts."""
-    if train_through < train_from or horizon < 1:
-        raise ValueError("both the training period and the horizon need at least one day")
+    if (train_through - train_from).days + 1 < LEAST_TRAINING_DAYS or horizon < 1:
+        raise ValueError(f"the training period needs at least {LEAST_TRAINING_DAYS} days, and the horizon one")
     sent = sending_days(read_table(spark, location, STG_TRANSACTIONS))
     daily = materialize(sent.groupBy("currency_code", F.col("activity_day").alias("day")).count()).read()
     compared = forecast(daily, train_from, train_through, horizon).join(daily, ["currency_code", "day"], "left")
