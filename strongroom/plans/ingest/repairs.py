@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.model import QUOTE_KEY, STG_CURRENCIES, STG_TRANSACTIONS, TRANSACTION_FIELDS, TableSpec
-from strongroom.operators.sets import union_all
+from strongroom.model import QUOTE_KEY, STG_CURRENCIES, STG_TRANSACTIONS, TRANSACTION_FIELDS
+from strongroom.operators.sets import side_by_side, union_all
 from strongroom.plans.ingest.lines import ACCEPTED, validate_lines
 from strongroom.plans.ingest.staging import QUARANTINE, control_totals, stage, stage_inbox, validate_files
-from strongroom.sources.deliveries import RATE_FILE, TRANSACTION_FILES, FileLayout, read_delivery
+from strongroom.plans.quotes import RATES, corrected_rates
+from strongroom.sources.deliveries import DELIMITER, RATE_FILE, TRANSACTION_FILES, FileLayout, read_delivery
 from strongroom.sources.warehouse import Warehouse
 
-RATES = TableSpec("rates", {column: STG_CURRENCIES.columns[column] for column in (*QUOTE_KEY, "currency_with_div")})
-
-# Slips of an export that leave no doubt about the value: a pattern for each, and what takes its place.
-_RESPELLINGS = {
-    "quoted field": (r'(?<![^,])"([^",]*)"(?![^,])', "$1"),
-    "the word NULL": (r"(?<![^,])NULL(?![^,])", ""),
-    "decimal comma in a rate": (r"\A([^,]*,[^,]*,[^,]*,[0-9]+),([0-9]+)\z", "$1.$2"),
-}
-
 
 def staging_replace_batch(
     spark: SparkSession, location: str, batch_no: int = 10, inbox: str | None = None
@@ -38,36 +30,33 @@ def staging_replace_batch(
 def merge_rates(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One rate per pair and day, the delivered one winning, with ``previous_rate`` and ``merge_action``.
 
-    On each side incomplete quotes are dropped, and the greatest of several rates stands for its key.
+    ``stored`` has the columns of the table ``rates``. Of the delivered quotes incomplete ones are dropped, and the
+    greatest of several rates stands for its key.
     """
-    sides = [
-        quotes.select(*QUOTE_KEY, F.col("currency_with_div").alias(rate)).dropna()
-        for quotes, rate in ((stored, "previous_rate"), (delivered, "new_rate"))
-    ]
-    greatest = [F.max(rate).alias(rate) for rate in ("previous_rate", "new_rate")]
-    both = union_all(sides).groupBy(*QUOTE_KEY).agg(*greatest)
+    new = delivered.select(*QUOTE_KEY, F.col("currency_with_div").alias("new_rate")).dropna()
+    both = side_by_side([stored.withColumnRenamed("currency_with_div", "previous_rate"), new], QUOTE_KEY)
     action = (
         F.when(F.isnull("previous_rate"), "inserted")
         .when(F.isnull("new_rate"), "kept")
         .when(F.col("new_rate") == F.col("previous_rate"), "unchanged")
         .otherwise("updated")
     )
-    rate = F.coalesce("new_rate", "previous_rate")
-    return both.select(*QUOTE_KEY, rate.alias("currency_with_div"), "previous_rate", action.alias("merge_action"))
+    rate = F.coalesce("new_rate", "previous_rate").alias("currency_with_div")
+    return both.select(*QUOTE_KEY, rate, "previous_rate", action.alias("merge_action"), "staged_rate")
 
 
 def rates_upsert(spark: SparkSession, location: str, inbox: str | None = None) -> DataFrame:
     """Merge a delivered rate file into the table ``rates``, and return it with what happened to each key.
 
-    The table starts from the staged rates. The file is looked for in ``location`` unless ``inbox`` names
-    another folder.
+    The table follows the staged rates, also those staged later, and the mart converts with it if told to use the
+    corrected rates. The file is looked for in ``location`` unless ``inbox`` names another folder.
     """
     warehouse = Warehouse.open(spark, location)
     files = validate_files(warehouse, read_delivery(spark, inbox or location, RATE_FILE))
     warehouse.table(QUARANTINE).replace_slices(files.rejected, files.names)
-    rates = warehouse.table(RATES)
-    stored = rates.read() if rates.exists() else warehouse.read(STG_CURRENCIES)
-    return rates.replace(merge_rates(stored, files.accepted.read())).read()
+    rates = warehouse.table(RATES).pinned()
+    stored = corrected_rates(warehouse.read(STG_CURRENCIES), rates.read())
+    return rates.replace(merge_rates(stored, files.accepted.read())).read().drop("staged_rate")
 
 
 def staging_deduplicate(spark: SparkSession, location: str) -> DataFrame:
@@ -78,18 +67,34 @@ def staging_deduplicate(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.publish("stg_transactions_clean", cleaned)
 
 
-def respelt(line: Column) -> Column:
-    """The line with commas in place of semicolons as its delimiter, and without the known slips of an export."""
-    line = F.when(line.contains(","), line).otherwise(F.translate(line, ";", ","))
-    for pattern, replacement in _RESPELLINGS.values():
-        line = F.regexp_replace(line, pattern, replacement)
-    return line
+def respelt(line: Column, layout: FileLayout) -> Column:
+    """The line without the slips of an export that leave no doubt about its values, or null if its fields are unclear.
+
+    The delimiter is the comma or else the semicolon, whichever gives the right number of fields. Then each field loses
+    its quotes, the word NULL becomes empty, and a decimal comma becomes a point.
+    """
+    kinds = [layout.table.columns[name] for name in layout.fields]
+    readings = [_fields(line, DELIMITER), _fields(line, ";")]
+    if kinds[-1].startswith("decimal"):
+        readings.append(_fields(F.regexp_replace(line, r"(,[+-]?[0-9]+),([0-9]+)\z", "$1.$2"), DELIMITER))
+    fields = F.coalesce(*(F.when(F.size(reading) == len(kinds), reading) for reading in readings))
+    is_decimal = F.lit([kind.startswith("decimal") for kind in kinds])
+    return F.array_join(F.zip_with(fields, is_decimal, _respelt_field), DELIMITER)
+
+
+def _fields(line: Column, delimiter: str) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f'("[^"]*"|[^{delimiter}]*){delimiter}'), 1)
+
+
+def _respelt_field(text: Column, is_decimal: Column) -> Column:
+    bare = F.regexp_replace(text, r'\A(?:"([^"]*)"|NULL)\z', "$1")
+    return F.when(is_decimal, F.translate(bare, ",", ".")).otherwise(bare)
 
 
 def repairable_lines(quarantined: DataFrame, layout: FileLayout) -> DataFrame:
     """The quarantined lines of one kind of file that pass validation as their ``repaired_line``."""
     lines = quarantined.where(F.col("source_file").rlike(layout.name_pattern()))
-    proposals = lines.withColumn("repaired_line", respelt(F.col("line")))
+    proposals = lines.withColumn("repaired_line", respelt(F.col("line"), layout))
     candidates = proposals.selectExpr("source_file", "repaired_line AS line", "struct(*) AS proposal")
     checked = validate_lines(candidates, layout, "proposal")
     return checked.select(F.inline(F.when(F.col("outcome") == ACCEPTED, F.array("proposal"))))

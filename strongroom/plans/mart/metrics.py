@@ -16,7 +16,7 @@ from strongroom.functions.times import day_of
 from strongroom.model import STG_CURRENCIES, STG_TRANSACTIONS, TableSpec
 from strongroom.operators.joins import skew_join
 from strongroom.operators.skew import measured
-from strongroom.plans.quotes import mart_quotes
+from strongroom.plans.quotes import RATES, corrected_rates, mart_quotes
 from strongroom.sources.warehouse import Warehouse, read_table, read_tables
 
 GLOBAL_METRICS = TableSpec(
@@ -85,11 +85,18 @@ def daily_metrics(transactions: DataFrame, quotes: DataFrame, **more: Column) ->
     return mart_rows(totals, quotes, *more)
 
 
-def publish_mart(warehouse: Warehouse, base: str | None = None, view: str | None = None) -> DataFrame:
-    """Compute the mart from staging and put it in place of the earlier one, as a table and as a session view."""
+def publish_mart(
+    warehouse: Warehouse, base: str | None = None, view: str | None = None, corrected: bool = False
+) -> DataFrame:
+    """Compute the mart from staging and put it in place of the earlier one, as a table and as a session view.
+
+    A catalog ``view`` is remembered with the table, so that every later run points it at the newest mart.
+    """
     transactions, rates = warehouse.read(STG_TRANSACTIONS), warehouse.read(STG_CURRENCIES)
-    quotes = mart_quotes(transactions, rates, base)
-    written = warehouse.table(GLOBAL_METRICS).replace(daily_metrics(transactions, quotes))
+    quotes = mart_quotes(transactions, corrected_rates(rates, warehouse.read(RATES)) if corrected else rates, base)
+    table = warehouse.table(GLOBAL_METRICS)
+    view = view or table.manifest().notes.get("view")
+    written = table.replace(daily_metrics(transactions, quotes), view=view)
     if view:
         written.create_view(view)
     mart = written.read().orderBy("date_update", "currency_from")
@@ -97,15 +104,18 @@ def publish_mart(warehouse: Warehouse, base: str | None = None, view: str | None
     return mart
 
 
-def global_metrics(spark: SparkSession, location: str, base: str | None = None, view: str | None = None) -> DataFrame:
+def global_metrics(
+    spark: SparkSession, location: str, base: str | None = None, view: str | None = None, corrected: bool = False
+) -> DataFrame:
     """Publish the daily mart and return it by day and currency. After a failure the earlier mart stays readable.
 
     ``amount_total`` is in the base currency, which is found in the data unless ``base`` names it.
     ``cnt_transactions`` counts status rows, not operations. Despite its name, ``avg_transactions_per_account``
     is the mean unconverted amount of a row. ``view`` names a view in the catalog through which other
-    applications, such as a dashboard, read the newest mart.
+    applications, such as a dashboard, read the newest mart. With ``corrected`` the rates are those that
+    ``rates_upsert`` keeps, one for each pair and day.
     """
-    return publish_mart(Warehouse.open(spark, location), base, view)
+    return publish_mart(Warehouse.open(spark, location), base, view, corrected)
 
 
 def transaction_data(spark: SparkSession, location: str) -> DataFrame:

@@ -76,10 +76,12 @@ days AS (
     FROM transactions WHERE account_number_from <> -1 AND amount IS NOT NULL GROUP BY ALL
 )
 SELECT CAST(date_trunc('month', date_update) AS DATE) AS month_start, currency_from,
-    sum(amount_sum * rate) AS at_daily_rates, sum(amount_sum * coalesce(latest, 1)) AS at_latest_rate,
-    at_latest_rate - at_daily_rates AS revaluation
-FROM days JOIN ({GLOBAL_METRICS_DAILY_RATES}) USING (date_update, currency_from) LEFT JOIN best USING (currency_from)
-WHERE rate IS NOT NULL GROUP BY month_start, currency_from"""
+    sum(amount_sum * rate) AS at_daily_rates,
+    sum(amount_sum * coalesce(latest, 1)) FILTER (rate IS NOT NULL) AS at_latest_rate,
+    at_latest_rate - at_daily_rates AS revaluation, sum(if(rate IS NULL, amount_sum, 0)) AS uncompared_amount
+FROM days LEFT JOIN ({GLOBAL_METRICS_DAILY_RATES}) USING (date_update, currency_from)
+    LEFT JOIN best USING (currency_from)
+GROUP BY month_start, currency_from"""
 
 GLOBAL_METRICS_COMPLETED = f"""
 WITH {STAGED}, {DOLLAR_BASE}, {PAIRS}, {PAYMENTS},

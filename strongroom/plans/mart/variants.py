@@ -59,14 +59,19 @@ def global_metrics_daily_rates(spark: SparkSession, location: str, base: str = D
 def mart_revaluation(spark: SparkSession, location: str, base: str = DOLLAR) -> DataFrame:
     """Per month and currency, how far converting at the latest rate moves the total from its value at the time.
 
-    Only days with a rate in force are compared. The latest rate is the greatest latest quote, or 1 without one.
+    Only days with a rate in force can be compared. ``uncompared_amount`` is the unconverted sum of all others, and
+    undated rows form a month of their own. The latest rate is the greatest latest quote, or 1 without one.
     """
     transactions, rates = read_tables(spark, location, STG_TRANSACTIONS, STG_CURRENCIES)
     months = (
         at_daily_rates(transactions, rates, base)
-        .dropna(subset=["rate_date", "amount_total"])
+        .dropna(subset=["amount_sum"])
         .groupBy(month_of("date_update").alias("month_start"), "currency_from")
-        .agg(F.sum("amount_sum").alias("amount_sum"), F.sum("amount_total").alias("at_daily_rates"))
+        .agg(
+            F.expr("sum(amount_sum) FILTER (WHERE rate_date IS NOT NULL) AS amount_sum"),
+            F.expr("sum(amount_total) FILTER (WHERE rate_date IS NOT NULL) AS at_daily_rates"),
+            F.expr("sum(IF(rate_date IS NULL, amount_sum, 0)) AS uncompared_amount"),
+        )
     )
     return _at_greatest_rate(months, latest_quotes(rates, base)).selectExpr(
         "month_start",
@@ -74,6 +79,7 @@ def mart_revaluation(spark: SparkSession, location: str, base: str = DOLLAR) ->
         "at_daily_rates",
         "amount_total AS at_latest_rate",
         "amount_total - at_daily_rates AS revaluation",
+        "uncompared_amount",
     )
 
 

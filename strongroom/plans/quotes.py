@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.model import BASE_COUNTRY, QUOTE_KEY
+from strongroom.model import BASE_COUNTRY, QUOTE_KEY, STG_CURRENCIES, TableSpec
+from strongroom.operators.sets import side_by_side
+
+_RATE = STG_CURRENCIES.columns["currency_with_div"]
+
+RATES = TableSpec(
+    "rates", {**{key: STG_CURRENCIES.columns[key] for key in QUOTE_KEY}, "currency_with_div": _RATE, "staged_rate": _RATE}
+)
+"""One rate per pair and day after corrections, and what staging said when the row was written."""
 
 
 def latest_date(rates: DataFrame) -> Column:
@@ -39,3 +47,16 @@ def greatest_quotes(rates: DataFrame) -> DataFrame:
     """One ``rate`` per ordered pair and day: the greatest among the quotes without a null."""
     complete = rates.dropna(subset=[*QUOTE_KEY, "currency_with_div"])
     return complete.groupBy(*QUOTE_KEY).agg(F.max("currency_with_div").alias("rate"))
+
+
+def corrected_rates(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``stored`` rows of :data:`RATES`, brought up to date with the ``staged`` rates.
+
+    A quote that staging has gained or changed wins. One that it merely repeats doesn't undo a correction.
+    """
+    both = side_by_side([stored, greatest_quotes(staged)], QUOTE_KEY)
+    return both.selectExpr(
+        *QUOTE_KEY,
+        "IF(rate IS NULL OR rate = staged_rate, currency_with_div, rate) AS currency_with_div",
+        "coalesce(rate, staged_rate) AS staged_rate",
+    )

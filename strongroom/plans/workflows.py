@@ -28,10 +28,18 @@ def data_import(
 
 
 def files_to_mart(
-    spark: SparkSession, inbox: str, warehouse: str | None = None, load_src: str = LOAD_SOURCE, strict: bool = False
+    spark: SparkSession,
+    inbox: str,
+    warehouse: str | None = None,
+    load_src: str = LOAD_SOURCE,
+    strict: bool = False,
+    view: str | None = None,
 ) -> DataFrame:
-    """Run ``data_import`` and, only if it succeeds, publish and return the daily mart."""
-    return publish_mart(_imported(spark, inbox, warehouse, load_src, strict))
+    """Run ``data_import`` and, only if it succeeds, publish and return the daily mart.
+
+    The catalog ``view``, or else the one that an earlier run named, then shows the new mart.
+    """
+    return publish_mart(_imported(spark, inbox, warehouse, load_src, strict), view=view)
 
 
 def _imported(spark: SparkSession, inbox: str, location: str | None, load_src: str, strict: bool) -> Warehouse:
