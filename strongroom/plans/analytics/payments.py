@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.accounts import has_real_sender, is_account
 from strongroom.functions.money import exact_sum, ratio
 from strongroom.functions.times import day_of, month_of
-from strongroom.model import STG_TRANSACTIONS
+from strongroom.model import STG_GATEWAY_TRANSACTIONS, STG_TRANSACTIONS
+from strongroom.operators.series import in_series
+from strongroom.operators.sets import union_all
 from strongroom.plans.reports import payments, payments_with_chargebacks
-from strongroom.sources.warehouse import Warehouse, read_table
+from strongroom.sources.scratch import materialize
+from strongroom.sources.warehouse import Warehouse, read_table, read_tables
 
 _BOOKABLE = ["amount", "currency_code", "transaction_dt"]
 
@@ -76,3 +81,23 @@ def chargeback_rates(spark: SparkSession, location: str) -> DataFrame:
         .agg(F.count("*").alias("payments"), F.count_if("charged_back").alias("chargebacks"))
         .withColumn("chargeback_rate", ratio("chargebacks", "payments"))
     )
+
+
+def duplicate_payments(spark: SparkSession, location: str, minutes: int = 10) -> DataFrame:
+    """Suspected double charges: payments that repeat the accounts, currency and amount of another within minutes.
+
+    Staging and the gateway's feed count together, and only positive payments between real accounts. Each repeat comes
+    at most ``minutes`` after the one before, and is given with the payment that began its series.
+    """
+    alike = "account_number_from", "account_number_to", "currency_code", "amount"
+    paid = payments(union_all(read_tables(spark, location, STG_TRANSACTIONS, STG_GATEWAY_TRANSACTIONS))).dropna()
+    real = paid.where(has_real_sender() & is_account("account_number_to") & (F.col("amount") > 0))
+    events = real.select(F.struct(*alike), "transaction_dt", "operation_id").toDF("key", "time", "id")
+    return in_series(materialize(events).read(), timedelta(minutes=minutes)).where("repeat_no > 0").selectExpr(
+        "id AS operation_id",
+        "key.*",
+        "time AS transaction_dt",
+        "first_id AS first_operation_id",
+        "repeat_no",
+        "gap_micros",
+    )

@@ -102,3 +102,23 @@ SELECT transaction_type, count(*) AS operations, min(micros) FILTER (100 * place
     min(micros) FILTER (100 * place >= 95 * n) AS p95_micros, min(micros) FILTER (100 * place >= 99 * n) AS p99_micros,
     max(micros) AS max_micros
 FROM ranked GROUP BY transaction_type"""
+
+DUPLICATE_PAYMENTS = f"""
+WITH both_feeds AS (SELECT * FROM stg_transactions UNION ALL BY NAME SELECT * FROM stg_gateway_transactions),
+{PAYMENTS.replace("stg_transactions", "both_feeds")},
+gaps AS (
+    SELECT *, (account_number_from, account_number_to, currency_code, amount) AS alike,
+        epoch_us(transaction_dt) - epoch_us(lag(transaction_dt) OVER in_order) AS gap_micros
+    FROM payments
+    WHERE account_number_from <> -1 AND account_number_to <> -1 AND amount > 0
+        AND currency_code IS NOT NULL AND transaction_dt IS NOT NULL
+    WINDOW in_order AS (PARTITION BY alike ORDER BY transaction_dt, operation_id)
+),
+numbered AS (
+    SELECT *, count_if(coalesce(gap_micros > 600000000, true)) OVER in_order AS series_no FROM gaps
+    WINDOW in_order AS (PARTITION BY alike ORDER BY transaction_dt, operation_id)
+)
+SELECT operation_id, account_number_from, account_number_to, currency_code, amount, transaction_dt,
+    first_value(operation_id) OVER series AS first_operation_id, row_number() OVER series - 1 AS repeat_no, gap_micros
+FROM numbered WINDOW series AS (PARTITION BY alike, series_no ORDER BY transaction_dt, operation_id)
+QUALIFY repeat_no > 0"""

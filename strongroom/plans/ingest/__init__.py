@@ -1,5 +1,6 @@
 """From delivered files to typed staging, with a quarantine for the lines that don't fit."""
 
+from strongroom.plans.ingest.by_day import staging_by_day
 from strongroom.plans.ingest.repairs import quarantine_repair, rates_upsert, staging_deduplicate, staging_replace_batch
 from strongroom.plans.ingest.staging import ingest_currencies, ingest_file_audit, ingest_quarantine, ingest_transactions
 
@@ -10,6 +11,7 @@ __all__ = [
     "ingest_transactions",
     "quarantine_repair",
     "rates_upsert",
+    "staging_by_day",
     "staging_deduplicate",
     "staging_replace_batch",
 ]

@@ -117,3 +117,12 @@ FROM stored FULL JOIN delivered USING (currency_code, currency_code_with, date_u
 
 STAGING_DEDUPLICATE = """
 SELECT * EXCLUDE (batch_no), min(batch_no) AS first_batch_no, count(*) AS copies FROM stg_transactions GROUP BY ALL"""
+
+STAGING_BY_DAY = """
+SELECT 'stg_transactions' AS table_name, CAST(transaction_dt AS DATE) AS stored_day, count(*) AS row_count,
+    CAST(sum(amount) AS DECIMAL(38, 6)) AS value_sum, min(transaction_dt) AS first_dt, max(transaction_dt) AS last_dt,
+    count(*) FILTER (batch_no = (SELECT max(batch_no) FROM stg_transactions)) AS rows_added
+FROM stg_transactions GROUP BY stored_day
+UNION ALL
+SELECT 'stg_currencies', date_update, count(*), sum(currency_with_div), NULL, NULL, NULL
+FROM stg_currencies GROUP BY date_update"""

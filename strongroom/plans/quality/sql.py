@@ -173,3 +173,27 @@ FROM (
     UNION ALL SELECT 6, load_dt, load_src FROM l_transactions ANTI JOIN s_transaction_details USING (operation_id)
 )
 GROUP BY ALL"""
+
+DQ_VOLUME_ALERTS = """
+WITH daily AS (
+    SELECT currency_code, CAST(transaction_dt AS DATE) AS day, count(*) AS n FROM stg_transactions GROUP BY ALL
+),
+starts AS (
+    SELECT currency_code, greatest(min(day), DATE '2022-10-01') AS start, max(day) FILTER (n >= 10) AS last_busy_day
+    FROM daily WHERE currency_code IS NOT NULL GROUP BY currency_code HAVING last_busy_day IS NOT NULL
+),
+judged AS (
+    SELECT currency_code, start + CAST(
+        unnest(generate_series(28, least((SELECT max(day) FROM daily), last_busy_day + 28) - start)) AS INTEGER
+    ) AS alert_day
+    FROM starts
+),
+compared AS (
+    SELECT currency_code, alert_day, max(coalesce(n, 0)) FILTER (back = 0) AS row_count,
+        median(coalesce(n, 0)) FILTER (back > 0) AS usual_rows
+    FROM (SELECT *, alert_day - back AS day FROM (SELECT *, unnest([0, 7, 14, 21, 28]) AS back FROM judged))
+        LEFT JOIN daily USING (currency_code, day)
+    GROUP BY currency_code, alert_day
+)
+SELECT *, if(row_count < usual_rows, 'drop', 'surge') AS alert FROM compared
+WHERE usual_rows >= 10 AND row_count NOT BETWEEN 0.5 * usual_rows AND 1.5 * usual_rows"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.operators.sets import union_all
+from strongroom.plans.mart.live import publish_live_mart
+from strongroom.plans.mart.metrics import GLOBAL_METRICS
 from strongroom.sources.warehouse import Warehouse
 
-__all__ = ["compact_table", "create_warehouse", "list_tables", "run_sql"]
+__all__ = ["compact_table", "create_live_mart", "create_warehouse", "list_tables", "run_sql"]
 
 
 def create_warehouse(spark: SparkSession, location: str, exports: str | None = None) -> DataFrame:
@@ -19,6 +21,13 @@ def create_warehouse(spark: SparkSession, location: str, exports: str | None = N
     return list_tables(spark, location)
 
 
+def create_live_mart(spark: SparkSession, location: str) -> DataFrame:
+    """Publish ``global_metrics`` once as a view that every session reads up to date, and return it as it is now."""
+    warehouse = Warehouse.open(spark, location)
+    publish_live_mart(warehouse)
+    return warehouse.read(GLOBAL_METRICS.name)
+
+
 def list_tables(spark: SparkSession, location: str) -> DataFrame:
     """The name and the number of rows of every table in a warehouse."""
     warehouse = Warehouse.open(spark, location)

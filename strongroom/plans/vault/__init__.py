@@ -1,6 +1,7 @@
 """The Data Vault: loading its hubs, link and satellites, and reading it back as flat tables."""
 
 from strongroom.plans.vault.batches import vault_load_by_batch
+from strongroom.plans.vault.erasure import account_erasure
 from strongroom.plans.vault.loads import (
     load_details_with_corrections,
     load_h_accounts,
@@ -11,6 +12,7 @@ from strongroom.plans.vault.loads import (
     vault_load,
 )
 from strongroom.plans.vault.rekey import vault_rekey
+from strongroom.plans.vault.repair import vault_repair
 from strongroom.plans.vault.state import operation_state_upsert
 from strongroom.plans.vault.views import (
     vault_account_flows,
@@ -21,6 +23,7 @@ from strongroom.plans.vault.views import (
 )
 
 __all__ = [
+    "account_erasure",
     "load_details_with_corrections",
     "load_h_accounts",
     "load_h_currency",
@@ -35,5 +38,6 @@ __all__ = [
     "vault_point_in_time",
     "vault_rate_periods",
     "vault_rekey",
+    "vault_repair",
     "vault_status_history",
 ]

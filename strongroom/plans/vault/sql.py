@@ -188,3 +188,61 @@ SELECT account_from, account_to, currency_code, count(*) AS operations, count(do
 FROM (SELECT DISTINCT * FROM resolved) LEFT JOIN done USING (operation_id)
 WHERE account_from IS NOT NULL AND account_to IS NOT NULL
 GROUP BY ALL"""
+
+VAULT_REPAIR = """
+WITH members AS (
+    SELECT 'h_accounts' AS hub_table, h_account_pk AS lost_key, account_id AS value FROM h_accounts
+    UNION ALL SELECT 'h_currency', h_currency_pk, currency_code FROM h_currency
+),
+pointers AS (
+    SELECT 'h_accounts' AS hub_table, unnest(list_distinct([h_account_from_pk, h_account_to_pk])) AS lost_key
+    FROM l_transactions
+    UNION ALL SELECT 'h_currency', h_currency_pk FROM l_transactions WHERE h_currency_pk IS NOT NULL
+    UNION ALL SELECT 'h_currency', unnest(list_distinct([h_currency_pk, h_currency_with_pk])) FROM s_currency_history
+),
+lost AS (SELECT *, count(*) AS orphan_rows FROM pointers ANTI JOIN members USING (hub_table, lost_key) GROUP BY ALL),
+used AS (
+    SELECT DISTINCT operation_id, unnest([1, 2, 3]) AS role, unnest(['h_accounts', 'h_accounts', 'h_currency']) AS hub_table,
+        unnest([h_account_from_pk, h_account_to_pk, h_currency_pk]) AS lost_key
+    FROM l_transactions
+),
+unexplained AS (
+    SELECT operation_id, unnest([1, 2, 3]) AS role,
+        unnest([account_number_from::VARCHAR, account_number_to::VARCHAR, currency_code]) AS value
+    FROM stg_transactions
+    EXCEPT SELECT operation_id, role, value FROM used JOIN members USING (hub_table, lost_key)
+),
+offers AS (
+    SELECT DISTINCT hub_table, lost_key, value
+    FROM lost JOIN used USING (hub_table, lost_key) JOIN unexplained USING (operation_id, role) WHERE value IS NOT NULL
+),
+undisputed AS (
+    SELECT hub_table, value, true AS free FROM offers ANTI JOIN members USING (hub_table, value)
+    GROUP BY hub_table, value HAVING count(*) = 1
+)
+SELECT hub_table, lost_key, orphan_rows, count(value) AS candidates,
+    if(candidates = 1 AND bool_or(free), min(value), NULL) AS business_key,
+    if(business_key IS NULL, 'unresolved', 'restored') AS repair_action
+FROM lost LEFT JOIN offers USING (hub_table, lost_key) LEFT JOIN undisputed USING (hub_table, value)
+GROUP BY hub_table, lost_key, orphan_rows"""
+
+ACCOUNT_ERASURE = """
+WITH linked AS (
+    SELECT operation_id, unnest(list_distinct([sender.account_id, receiver.account_id])) AS account_id
+    FROM l_transactions
+        LEFT JOIN h_accounts AS sender ON sender.h_account_pk = h_account_from_pk
+        LEFT JOIN h_accounts AS receiver ON receiver.h_account_pk = h_account_to_pk
+),
+mentions AS (
+    SELECT 'staged' AS place, unnest(list_distinct([account_number_from, account_number_to]))::VARCHAR AS account_id,
+        transaction_dt AS time
+    FROM stg_transactions
+    UNION ALL SELECT 'hub', account_id, NULL FROM h_accounts
+    UNION ALL SELECT 'link', account_id,
+        (SELECT max(transaction_dt) FROM s_transaction_details WHERE operation_id = linked.operation_id)
+    FROM linked
+)
+SELECT account_id, max(time) AS last_active_dt, count(*) FILTER (place = 'staged') AS staged_rows,
+    count(*) FILTER (place = 'hub') AS hub_rows, count(*) FILTER (place = 'link') AS link_rows
+FROM mentions WHERE account_id <> '-1' GROUP BY account_id HAVING last_active_dt < TIMESTAMP '2022-11-01'
+"""
