@@ -28,12 +28,13 @@ _BAD_FIELDS = ['"6"', " 6", "6.5", "1e3", "٣", "NULL", str(2**63), "2022-02-30"
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """The rows of all nine tables."""
+    """The rows of all ten tables."""
     chance = random.Random(seed)
     delivered = awkward_reports(seed + 1, 300)
     return {
         "stg_transactions": awkward_reports(seed),
         "stg_currencies": awkward_quotes(seed),
+        "stg_gateway_transactions": _attempts(random.Random(seed)),
         "transaction_lines": [
             (f"transactions_batch_{row.batch}.csv", _damaged(chance, line_of(row), TRANSACTION_FILES.header))
             for row in delivered
@@ -84,6 +85,16 @@ def awkward_quotes(seed: int = 1) -> list[Quote]:
     return [row._replace(rate=row.rate and Decimal(row.rate)) for row in rows]
 
 
+def _attempts(chance: random.Random) -> list[Report]:
+    """A gateway's reports. A stuck client sends most of them, at once or with pauses around ten minutes."""
+    time, rows = at("2022-11-06 00:30"), []
+    for number in chance.sample(range(240, 1000), 400):
+        time += timedelta(seconds=chance.choice([0, 0, 3, 600] * 30 + [600.000001]))
+        payment = chance.choice([(1, 2, "101")] * 9 + [(1, 2, None), (1, -1, "101"), (3, 4, "017")])
+        rows.append(Report(op(number), *payment, "usa", "done", "payout", chance.choice([7] * 9 + [0]), time, 2))
+    return rows
+
+
 def _damaged(chance: random.Random, line: str, header: str) -> str:
     if chance.random() < 0.7:
         return line

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.model import S_TRANSACTION_DETAILS, STAGING, STG_CURRENCIES, VAULT
+from strongroom.model import DECLARED, S_TRANSACTION_DETAILS, STG_CURRENCIES, STG_TRANSACTIONS
 from strongroom.sources.warehouse import Warehouse
 
 EARLIER_LOAD = (datetime(2022, 9, 1), "s3")
@@ -35,7 +35,7 @@ _NOT_EXPORTED = {STG_CURRENCIES.name: "source_file", S_TRANSACTION_DETAILS.name:
 EXPORT_TYPES = {
     **{
         spec.name: {column: kind for column, kind in spec.types.items() if column != _NOT_EXPORTED.get(spec.name)}
-        for spec in STAGING + VAULT
+        for spec in DECLARED
     },
     **dict.fromkeys(["transaction_lines", "currency_lines"], {"source_file": "string", "line": "string"}),
 }
@@ -94,6 +94,19 @@ def warehouse_with(spark: SparkSession, folder: Path, **tables: Iterable[tuple])
     return Warehouse.create(spark, str(folder / "warehouse"), write_exports(folder / "exports", **tables))
 
 
+def stage(warehouse: Warehouse, *reports: Report) -> None:
+    """Append rows to staging."""
+    warehouse.table(STG_TRANSACTIONS).append(frame(warehouse.spark, reports, **STG_TRANSACTIONS.types))
+
+
+def archive(inbox: Path, batch_no: int, reports: Iterable[Report]) -> None:
+    """Add a piece with lines of one batch file to the inbox's archive."""
+    folder = inbox / "transaction_lines.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    lines = [(f"transactions_batch_{batch_no}.csv", line_of(row)) for row in reports]
+    pq.write_table(arrow_table(EXPORT_TYPES["transaction_lines"], lines), folder / f"{len([*folder.iterdir()])}.parquet")
+
+
 def deliver(inbox: Path, name: str | int, lines: Iterable[str | Report | Quote]) -> str:
     """Put a file into the inbox, by its name or its batch number, and return the inbox."""
     inbox.mkdir(exist_ok=True)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from strongroom.model import STG_CURRENCIES, STG_TRANSACTIONS
-from strongroom.plans import ingest, workflows
+from strongroom.plans import ingest, mart, workflows
+from strongroom.plans.ingest.by_day import TRANSACTIONS_BY_DAY, read_days
 from strongroom.plans.ingest.staging import FILE_REGISTER, QUARANTINE
 from strongroom.sources.deliveries import RATE_FILE, TRANSACTION_FILES
 from strongroom.sources.warehouse import Warehouse
+from strongroom.streaming import stream_deduplicate, stream_ingest_files
 from tests.compare import in_order, rows_of
 from tests.faults import stopped_at
-from tests.samples import deliver, deliver_rates, line_of, quote, report, warehouse_with
+from tests.samples import archive, deliver, deliver_rates, frame, line_of, op, quote, report, stage, warehouse_with
 
 DAY = date(2022, 10, 1)
 RATES = [quote("017", "0.5"), quote("101", "2", to="017")]
@@ -26,7 +29,6 @@ def inbox(tmp_path):
     deliver_rates(folder, [RATE_FILE.header, *RATES, "017,101,2023-01-01,n/a"])
     deliver(folder, 2, [TRANSACTION_FILES.header, report(1), report(1), "", report(2, code="017"), "cut,short"])
     deliver(folder, 10, [report(3, sender=-1), report(4, code="1010", amount="x"), report(5, sender="x", code="1010")])
-    deliver(folder, "transactions_batch_old.csv", [report(6)])
     return folder
 
 
@@ -116,8 +118,8 @@ def test_a_stopped_import_publishes_no_mart_and_a_rerun_doubles_nothing(spark, i
             workflows.files_to_mart(spark, str(inbox), location)
     assert "global_metrics" not in Warehouse.open(spark, location).table_names()
 
-    mart = workflows.files_to_mart(spark, str(inbox), location)
-    assert rows_of(mart) == [(DAY, "017", 50, 1, 100.0, 1), (DAY, "101", 200, 2, 100.0, 1)]
+    published = workflows.files_to_mart(spark, str(inbox), location)
+    assert rows_of(published) == [(DAY, "017", 50, 1, 100.0, 1), (DAY, "101", 200, 2, 100.0, 1)]
     assert dict(rows_of(workflows.data_import(spark, str(inbox), location))) == {
         "stg_currencies": 2,
         "stg_transactions": 4,
@@ -147,7 +149,107 @@ def test_only_evident_slips_are_repaired(spark, tmp_path):
         line_of(report(sender='"10"', receiver='"20"', code='"101"')): good,
         line_of(report(receiver="NULL", country="NULLAND")): line_of(report(receiver=None, country="NULLAND")),
     }
-    rate_repairs = {"017,101,2022-10-01,0,5": line_of(quote("017", "0.5"))}
+    decimal_commas = "017,101,2022-10-01,0,5", "017;101;2022-10-01;0,5", '017,101,2022-10-01,"0,5"'
+    rate_repairs = dict.fromkeys(decimal_commas, line_of(quote("017", "0.5")))
+    deliver(tmp_path, 2, [report(amount='"7,50"'), report(country='"usa, west"')])
     deliver(tmp_path, 1, [good, *repairs, report(amount="7.50 units"), report(amount='"7'), "1,2,3,4,5", "junk"])
     repaired = ingest.quarantine_repair(spark, deliver_rates(tmp_path, [*rate_repairs, "017,101,2022-13-01,0,5"]))
     assert rows_of(repaired, "line", "repaired_line") == in_order({**repairs, **rate_repairs}.items())
+
+
+either_way = pytest.mark.parametrize("job", [ingest.ingest_file_audit, stream_ingest_files])
+
+
+def staged_and_registered(spark, location) -> tuple[list[tuple], int]:
+    warehouse = Warehouse.open(spark, location)
+    registered = rows_of(warehouse.read(FILE_REGISTER).where("source_file LIKE 'transactions%'"), "accepted_lines")
+    return rows_of(warehouse.read(STG_TRANSACTIONS), "operation_id", "batch_no"), sum(lines for (lines,) in registered)
+
+
+@either_way
+def test_a_ten_digit_number_and_a_file_beside_an_archive_are_staged(spark, tmp_path, location, job):
+    deliver_rates(tmp_path / "inbox", RATES)
+    archive(tmp_path / "inbox", 1, [report(1)])
+    job(spark, deliver(tmp_path / "inbox", 2022100101, [report(2)]), location)
+    assert staged_and_registered(spark, location) == ([(op(1), 1), (op(2), 2022100101)], 2)
+
+
+@either_way
+@pytest.mark.parametrize("number", ["old", "99999999999", "01", "2"])
+def test_a_file_without_a_batch_number_of_its_own_is_named_in_an_error(spark, tmp_path, location, job, number):
+    deliver_rates(tmp_path / "inbox", RATES)
+    deliver(tmp_path / "inbox", 1, [report(1)])
+    archive(tmp_path / "inbox", 2, [report(2)])
+    name = f"transactions_batch_{number}.csv"
+    with pytest.raises(ValueError, match=name):
+        job(spark, deliver(tmp_path / "inbox", name, [report(3)]), location)
+
+
+@either_way
+def test_a_second_name_cannot_erase_a_batch_that_came_from_elsewhere(spark, tmp_path, location, job):
+    ingest.ingest_transactions(spark, deliver(tmp_path / "first", 1, [report(1)]), location)
+    deliver_rates(tmp_path / "later", RATES)
+    with pytest.raises(Exception, match="transactions_batch_1.csv and transactions_batch_01.csv"):
+        job(spark, deliver(tmp_path / "later", "transactions_batch_01.csv", [report(2)]), location)
+    assert staged_and_registered(spark, location) == ([(op(1), 1)], 1)
+
+
+def test_a_stream_after_an_import_doubles_nothing(spark, tmp_path, location):
+    archive(tmp_path / "inbox", 1, [report(1)])
+    inbox = deliver(tmp_path / "inbox", 2, [report(2)])
+    ingest.ingest_transactions(spark, inbox, location)
+    stream_ingest_files(spark, inbox, location)
+    assert staged_and_registered(spark, location) == ([(op(1), 1), (op(2), 2)], 2)
+    archive(tmp_path / "inbox", 1, [report(3)])
+    stream_ingest_files(spark, inbox, location)
+    assert staged_and_registered(spark, location) == ([(op(1), 1), (op(2), 2), (op(3), 1)], 3)
+
+
+def test_a_feed_of_typed_rows_refuses_a_file_that_it_would_not_read(spark, tmp_path):
+    warehouse_with(spark, tmp_path)
+    with pytest.raises(ValueError, match="transactions_batch_1.csv"):
+        stream_deduplicate(spark, deliver(tmp_path / "exports", 1, [report()]))
+
+
+def test_later_staged_rates_reach_the_corrected_mart_without_undoing_a_correction(spark, tmp_path):
+    staged = [report(code=code) for code in "abc"]
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=staged, stg_currencies=[quote("a", "1"), quote("b", "1")])
+    location, corrections = warehouse.root.location, deliver_rates(tmp_path / "corrections", [quote("a", "2")])
+    ingest.rates_upsert(spark, location, corrections)
+    later = [(*quote(code, rate), None) for code, rate in (("a", "1"), ("b", "3"), ("c", "4"))]
+    warehouse.table(STG_CURRENCIES).replace(frame(spark, later, **STG_CURRENCIES.types))
+    totals = mart.global_metrics(spark, location, base="101", corrected=True)
+    assert rows_of(totals, "currency_from", "amount_total") == [("a", 200), ("b", 300), ("c", 400)]
+    merged = rows_of(ingest.rates_upsert(spark, location, corrections), "currency_code", "previous_rate", "merge_action")
+    assert merged == [("a", 2, "unchanged"), ("b", 3, "kept"), ("c", 4, "kept")]
+
+
+def test_a_catalog_view_named_once_follows_every_later_run(spark, inbox, location):
+    workflows.files_to_mart(spark, str(inbox), location, view="default.imported_mart")
+    workflows.files_to_mart(spark, deliver(inbox, 11, [report(8, amount=5)]), location)
+    assert rows_of(spark.newSession().table("default.imported_mart"), "amount_total") == [(50,), (205,)]
+
+
+def test_a_batch_adds_sorted_files_to_its_own_days_only(spark, tmp_path):
+    times = [f"2022-10-0{1 + number % 3} {number * 7 % 24:02}:00" for number in range(24)]
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=[report(1, time) for time in times])
+    location, folder = warehouse.root.location, tmp_path / "warehouse" / TRANSACTIONS_BY_DAY.name
+    ingest.staging_by_day(spark, location)
+    before = set(folder.rglob("*.parquet"))
+    for file in before:
+        stored = pq.read_table(file)["transaction_dt"].to_pylist()
+        assert len(stored) > 1 and stored == sorted(stored)
+
+    stage(warehouse, report(2, "2022-10-02 01:00", batch=2), report(3, None, batch=2))
+    with stopped_at(TRANSACTIONS_BY_DAY.name):
+        ingest.staging_by_day(spark, location)
+    for _ in range(2):
+        days = ingest.staging_by_day(spark, location).selectExpr("day(stored_day)", "row_count", "rows_added")
+        assert rows_of(days) == [(None, 1, 1), (1, 8, 0), (2, 9, 1), (3, 8, 0)]
+    touched = {file.parent.name for file in set(folder.rglob("*.parquet")) - before}
+    assert touched == {"stored_day=2022-10-02", "stored_day=__HIVE_DEFAULT_PARTITION__"}
+
+    # The first day's files are corrupted on purpose: a read of other days mustn't open them.
+    for file in folder.rglob("stored_day=2022-10-01/*.parquet"):
+        file.write_text("not Parquet")
+    assert len(rows_of(read_days(warehouse, TRANSACTIONS_BY_DAY, date(2022, 10, 2), date(2022, 10, 3)))) == 17

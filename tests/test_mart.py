@@ -7,11 +7,13 @@ from datetime import date
 import pytest
 
 from strongroom.model import STG_CURRENCIES, STG_TRANSACTIONS
-from strongroom.plans import mart
+from strongroom.plans import mart, upkeep
 from strongroom.plans.mart.refresh import INCREMENTAL_MART
-from tests.compare import rows_of
+from strongroom.plans.mart.sql import GLOBAL_METRICS
+from strongroom.sources.warehouse import Warehouse
+from tests.compare import assert_matches_sql, rows_of
 from tests.faults import stopped_at
-from tests.samples import frame, quote, report, warehouse_with, write_exports
+from tests.samples import frame, quote, report, stage, warehouse_with, write_exports
 
 FIRST, SECOND, THIRD = (date(2022, 10, day) for day in (1, 2, 3))
 DOLLAR_IS_QUOTED = quote("101", "1", to="017")
@@ -123,10 +125,13 @@ def test_the_breakdown_names_each_reason_for_a_larger_total(spark, tmp_path):
 
 
 def test_the_revaluation_compares_only_days_with_a_rate_in_force(spark, tmp_path):
-    staged = [report(day, f"2022-10-0{day}", code="017") for day in (1, 2, 3, 4)]
+    staged = [report(day, f"2022-10-0{day}", code="017") for day in (1, 2, 3, 4)] + [report(5, None, amount=7)]
     rates = [quote("017", "2", day="2022-10-02"), quote("017", "3", day="2022-10-04")]
     exports = write_exports(tmp_path, stg_transactions=staged, stg_currencies=rates)
-    assert rows_of(mart.mart_revaluation(spark, exports)) == [(FIRST, "017", 700, 900, 200)]
+    assert rows_of(mart.mart_revaluation(spark, exports)) == [
+        (None, "101", None, None, None, 7),
+        (FIRST, "017", 700, 900, 200, 100),
+    ]
 
 
 def test_a_shorter_chain_of_quotes_wins_over_a_better_one(spark, tmp_path):
@@ -142,3 +147,32 @@ def test_other_sessions_read_the_newest_mart_through_a_catalog_view(spark, tmp_p
         exports = write_exports(tmp_path / str(amount), stg_transactions=[report(amount=amount)])
         mart.global_metrics(spark, exports, view="default.daily_mart")
         assert rows_of(spark.newSession().table("default.daily_mart"), "amount_total") == [(amount,)]
+
+
+def test_neither_an_undated_row_nor_new_rates_make_a_refresh_read_old_batches(spark, tmp_path):
+    old = [report(1), report(2, None), report(3, "2022-10-02", sender=11, batch=2)]
+    late, rates = [report(4, batch=3), report(5, None, sender=12, batch=3)], [quote("101", "2")]
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=old)
+    mart.mart_incremental_refresh(spark, warehouse.root.location)
+    # Corrupted on purpose: the old batches mustn't be opened again.
+    (tmp_path / "exports" / "stg_transactions.parquet").write_text("not Parquet")
+    warehouse.table(STG_TRANSACTIONS).replace_slices(frame(spark, late, **STG_TRANSACTIONS.types), [3])
+    warehouse.table(STG_CURRENCIES).replace(frame(spark, [(*rates[0], None)], **STG_CURRENCIES.types))
+    whole = write_exports(tmp_path / "whole", stg_transactions=old + late, stg_currencies=rates)
+    refreshed = mart.mart_incremental_refresh(spark, warehouse.root.location).drop("merge_action")
+    assert rows_of(refreshed) == rows_of(mart.global_metrics(spark, whole, base="101"))
+
+
+def test_the_live_view_is_the_mart(spark, awkward):
+    assert_matches_sql(upkeep.create_live_mart(spark, awkward), GLOBAL_METRICS, awkward)
+
+
+def test_the_live_view_shows_another_session_later_rows_and_rates_without_a_refresh(spark, tmp_path):
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=[report()], stg_currencies=[DOLLAR_IS_QUOTED])
+    upkeep.create_live_mart(spark, warehouse.root.location)
+    dashboard = Warehouse.open(spark.newSession(), warehouse.root.location)
+    stage(warehouse, report(2, code="017", country="keldmark", amount=7))
+    assert rows_of(dashboard.read("global_metrics"), "amount_total") == [(7,), (100,)]
+    warehouse.table(STG_CURRENCIES).append(frame(spark, [(*quote("017", "3"), None)], **STG_CURRENCIES.types))
+    in_sql = upkeep.run_sql(dashboard.spark, warehouse.root.location, "SELECT amount_total FROM global_metrics")
+    assert rows_of(in_sql) == [(21,), (100,)]

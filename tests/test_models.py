@@ -147,3 +147,25 @@ def test_every_awkward_payment_gets_a_finite_anomaly_score(spark, awkward):
     paid = query(awkward, f"SELECT operation_id FROM ({COMPLETED_PAYMENTS}) WHERE account_number_from <> -1")
     assert [row[:1] for row in scores] == in_order(paid)
     assert all(0 <= score < math.inf for _, score in scores)
+
+
+def test_an_account_that_always_pays_new_payees_is_not_unusual_for_it(spark, tmp_path):
+    steady = [report(number, amount=90 + number % 20) for number in range(100, 400)]
+    payouts = [report(number, sender=11, receiver=number, amount=90 + number % 20) for number in range(1000, 3000)]
+    odd = [
+        report(1, sender=11, receiver=1, amount=50_000),
+        report(2, sender=11, receiver=2, amount=-100),
+        report(3, "2022-10-01 03:00", sender=11, receiver=3),
+        report(4, sender=11, receiver=4, country="keldmark"),
+        report(5, receiver=99),
+    ]
+    exports = write_exports(tmp_path, stg_transactions=steady + payouts + odd)
+    ranked = sorted(rows_of(models.transaction_anomaly_scores(spark, exports), "score", "operation_id", "account"))
+    assert {row[1] for row in ranked[-5:]} == {row.operation for row in odd}
+    medians = [np.median([score for score, _, sender in ranked if sender == account]) for account in (10, 11)]
+    assert medians[0] == pytest.approx(medians[1], abs=0.1)
+
+
+def test_a_forecast_from_less_than_two_weeks_is_refused(spark, empty):
+    with pytest.raises(ValueError, match="14 days"):
+        models.volume_forecast(spark, empty, date(2022, 10, 1), date(2022, 10, 13))

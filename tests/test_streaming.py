@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,14 +12,16 @@ import pytest
 
 from strongroom import streaming
 from strongroom.model import L_TRANSACTIONS, S_TRANSACTION_DETAILS, STG_TRANSACTIONS
+from strongroom.plans import history
 from strongroom.plans.ingest.staging import FILE_REGISTER, QUARANTINE
 from strongroom.plans.vault.sql import VAULT_LOAD_BY_BATCH
+from strongroom.sources.storage import Folder
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming import history, sql
+from strongroom.streaming import sql
 from strongroom.streaming.runner import Pace
 from tests.compare import assert_matches_sql, query, rows_of
 from tests.faults import stopped_at
-from tests.samples import at, deliver, deliver_rates, op, quote, report
+from tests.samples import at, deliver, deliver_rates, op, quote, report, write_exports
 
 
 def send(feed: Path, name: str, rows) -> None:
@@ -159,3 +162,34 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, location, tmp
         stream.stop()
         runner.join()
     assert rows_of(warehouse.read(STG_TRANSACTIONS), "batch_no") == [(1,), (2,)]
+
+
+def test_the_many_matches_of_one_operation_are_written_by_many_tasks(spark, location, tmp_path):
+    done = [report(1, at("2022-10-01") + timedelta(seconds=second)) for second in range(10_000)]
+    reversed_ = [report(1, at("2022-10-02") + timedelta(seconds=second), status="chargeback") for second in range(1000)]
+    streaming.stream_chargeback_match(spark, write_exports(tmp_path / "feed", stg_transactions=done + reversed_), location)
+    by_task = [pq.read_metadata(file).num_rows for file in Path(location).glob("chargeback_matches/*/*.parquet")]
+    assert sum(by_task) == 10_000_000 and max(by_task) <= sum(by_task) / 4
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_deduplicate", "distinct_transactions"),
+        ("stream_global_metrics", "sender_days"),
+        ("stream_vault_load", "l_transactions"),
+    ],
+)
+def test_parts_and_listings_do_not_pile_up_with_the_micro_batches(spark, location, tmp_path, monkeypatch, name, table):
+    monkeypatch.setattr("strongroom.sources.tables.PARTS_PER_FOLD", 2)
+    glob, listed = Folder._glob, []
+    monkeypatch.setattr(Folder, "_glob", lambda folder, pattern: listed.append(pattern) or glob(folder, pattern))
+    inbox = deliver_rates(tmp_path / "inbox", [quote("017", "2")])
+    for number in range(1, 10):
+        deliver(tmp_path / "inbox", number, [report(number, sender=number)])
+    with stopped_at(table, after=6):
+        getattr(streaming, name)(spark, inbox, location, pace=Pace(max_files=1))
+    getattr(streaming, name)(spark, inbox, location, pace=Pace(max_files=1))
+    assert listed.count(f"{table}/_manifests/*.json") == 2
+    stored = Warehouse.open(spark, location).table(table)
+    assert (len(stored.manifest().parts), stored.read().count()) == (2, 9)

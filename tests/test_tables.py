@@ -126,3 +126,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_folding_keeps_rows_slices_and_what_is_new(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("strongroom.sources.tables.PARTS_PER_FOLD", 2)
+    table = warehouse.table(NOTES)
+    table.replace_slices(notes(spark, ("a", 1), ("b", 1)), ["a", "b"])
+    table.replace_slices(notes(spark, ("b", 2), ("c", 2)), ["b", "c"])
+    table.fold_recent()
+    folded = table.manifest()
+    assert (len(folded.parts), folded.slices(), folded.after(2).parts) == (1, ["a", "b", "c"], [])
+    assert rows_of(table.read(folded.after(1))) == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_a_pinned_table_follows_only_its_own_changes(spark, warehouse):
+    pinned = warehouse.table(NOTES).pinned()
+    pinned.append(notes(spark, ("own", 1)))
+    warehouse.table(NOTES).append(notes(spark, ("other", 1)))
+    assert rows_of(pinned.read()) == [("own", 1)]
+    with pytest.raises(FileExistsError):
+        pinned.append(notes(spark, ("own", 2)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -20,12 +21,14 @@ from strongroom.model import (
     STG_TRANSACTIONS,
     VAULT,
 )
+from strongroom.operators.skew import KeyCounts
 from strongroom.plans import vault
-from strongroom.plans.vault.loads import DETAILS, LoadError, Step, VaultLoad
+from strongroom.plans.vault.batches import BatchLoad
+from strongroom.plans.vault.loads import ACCOUNT_HUB, DETAILS, LoadError, Step, VaultLoad
 from strongroom.sources.warehouse import Warehouse
 from tests.compare import rows_of
 from tests.faults import stopped_at
-from tests.samples import EARLIER_LOAD, at, frame, op, quote, report, warehouse_with, write_exports
+from tests.samples import EARLIER_LOAD, at, op, quote, report, stage, warehouse_with, write_exports
 
 NOON = at("2022-10-01 12:00")
 STORED_DONE = (55, op(1), "card_payment", 100, "usa", "done", NOON, *EARLIER_LOAD)
@@ -35,10 +38,6 @@ def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
     return {spec.name: rows_of(warehouse.read(spec).drop("load_dt")) for spec in VAULT}
 
 
-def stage(warehouse: Warehouse, *reports) -> None:
-    warehouse.table(STG_TRANSACTIONS).append(frame(warehouse.spark, reports, **STG_TRANSACTIONS.types))
-
-
 def test_new_rows_are_stamped_and_their_keys_lead_to_their_members(spark, awkward, either_size):
     warehouse = Warehouse.open(spark, awkward)
     before = contents(warehouse)
@@ -215,7 +214,57 @@ def test_an_older_report_never_overwrites_the_state_and_a_rerun_changes_nothing(
     for actions in (["kept", "inserted"], ["kept", "kept"]):
         merged = vault.operation_state_upsert(spark, warehouse.root.location)
         assert [row[-1] for row in rows_of(merged)] == actions
-        assert rows_of(warehouse.read("operation_state")) == [(op(1), "done", 100, NOON), (op(2), "done", 100, NOON)]
+        stored = warehouse.read("operation_state").drop("day")
+        assert rows_of(stored) == [(op(1), "done", 100, NOON), (op(2), "done", 100, NOON)]
+
+
+def test_the_state_reads_only_new_staging_and_rewrites_only_days_that_change(spark, tmp_path, either_size):
+    staged = [report(day, f"2022-10-0{day}", status="queued") for day in (1, 2)] + [report(3, "2022-10-02")]
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=staged)
+    location, state = warehouse.root.location, warehouse.table("operation_state")
+    vault.operation_state_upsert(spark, location)
+    before = state.manifest()
+    # Corrupted on purpose: what was merged mustn't be read again.
+    (tmp_path / "exports" / "stg_transactions.parquet").write_text("not Parquet")
+    vault.operation_state_upsert(spark, location)
+    assert state.manifest() == before
+
+    stage(warehouse, report(2, "2022-10-05"), report(1, "2022-09-30"))
+    merged = rows_of(vault.operation_state_upsert(spark, location), "operation_id", "status", "merge_action")
+    assert merged == [(op(1), "queued", "kept"), (op(2), "done", "updated"), (op(3), "done", "kept")]
+    assert rows_of(state.read(state.manifest().after(before.version)), "operation_id") == [(op(2),), (op(3),)]
+
+
+def test_of_two_overlapping_loads_the_slower_fails_and_its_rerun_adds_nothing(spark, tmp_path):
+    def overtaken(staged, stored):
+        vault.vault_load(spark, warehouse.root.location)
+        return ACCOUNT_HUB.new_rows(staged, stored)
+
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=[report()])
+    with pytest.raises(LoadError) as failure:
+        VaultLoad(warehouse).run([[replace(ACCOUNT_HUB, new_rows=overtaken)]])
+    assert isinstance(failure.value.__cause__, FileExistsError)
+    assert not any(rows.row_count for rows in VaultLoad(warehouse).run().values())
+    assert rows_of(warehouse.read(H_ACCOUNTS), "account_id") == [("10",), ("20",)]
+
+
+def test_a_load_by_batch_that_is_overtaken_fails_too(spark, tmp_path):
+    class Overtaken(BatchLoad):
+        def _write_all(self, *arguments):
+            vault.load_h_accounts(spark, warehouse.root.location)
+            return super()._write_all(*arguments)
+
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=[report()])
+    with pytest.raises(FileExistsError):
+        Overtaken(VaultLoad(warehouse)).run(warehouse.read(STG_TRANSACTIONS), [1])
+    assert rows_of(warehouse.read(H_ACCOUNTS), "account_id") == [("10",), ("20",)]
+
+
+def test_a_load_counts_the_keys_of_staged_transactions_in_one_pass(spark, awkward, as_if_large, monkeypatch):
+    count, scanned = KeyCounts._count, []
+    monkeypatch.setattr(KeyCounts, "_count", lambda counts: scanned.extend(counts._rows.inputFiles()) or count(counts))
+    vault.vault_load(spark, awkward)
+    assert sum(file.endswith("stg_transactions.parquet") for file in scanned) == 1
 
 
 def test_rekeying_keeps_all_rows_and_reports_the_pointers_that_it_cannot_translate(spark, awkward, tmp_path):
