@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.corpus import join_written, named_texts, one_row_per_id, with_findings
+from strongroom.llm.near_dedup import Similarity, collisions, sketches_of
 from strongroom.llm.spans import let
 from strongroom.llm.tasks import map_groups
 from strongroom.llm.tiles import in_tiles, spanning_links
 from strongroom.operators.graphs import connected_components
 from strongroom.operators.increments import relevant
+from strongroom.operators.joins import look_up
 from strongroom.sources.scratch import materialize
 
 BLOCK_LINES = 1000
@@ -32,6 +34,7 @@ BLOCK_CHARACTERS = 4_000_000
 """One side of a tile holds about this many lines, or fewer if they have this many characters."""
 
 _LETTER_BINS = 64
+_RESEMBLANCE = Similarity(coordinates=32)
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -41,7 +44,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     count once, rows without one are left out, other columns are ignored, and an empty table gives an empty result.
     """
     texts = named_texts(one_row_per_id(docs))
-    marked, removed = _with_repeats(texts, max_edits, min_length)
+    marked, removed = _with_line_numbers(texts, _repeats(texts, max_edits, min_length))
     return marked.selectExpr(
         "doc_id",
         "CAST(size(split(text, chr(10))) AS bigint) AS n_lines",
@@ -50,13 +53,24 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, spare_copies_from: float | None = None
+) -> DataFrame:
     """The documents with all their columns, and their texts without the :func:`repeated_lines`.
 
     A document goes if that leaves it nothing but white space. Null texts and rows without ``doc_id`` stay as they
     are, and of rows that repeat a ``doc_id`` one stays.
+
+    Args:
+        spare_copies_from: for use before the removal of near-duplicate documents. A near copy would lose all but its
+            edited lines here, and what is left would then pass for a text of its own. So a document keeps the lines
+            whose originals stand in another document that it resembles by this estimated Jaccard similarity or more.
     """
-    marked, removed = _with_repeats(one_row_per_id(docs), max_edits, min_length)
+    docs = one_row_per_id(docs)
+    repeats = _repeats(named_texts(docs), max_edits, min_length)
+    if spare_copies_from is not None:
+        repeats = _outside_copies(materialize(repeats).read(), named_texts(docs), spare_copies_from)
+    marked, removed = _with_line_numbers(docs, repeats)
     cleaned = marked.withColumn("text", F.expr(_remaining_text(removed)))
     return cleaned.where((F.size(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
 
@@ -113,8 +127,14 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     return True
 
 
-def _with_repeats(docs: DataFrame, max_edits: int, min_length: int) -> tuple[DataFrame, str]:
-    repeats = _repeats(named_texts(docs), max_edits, min_length)
+def _outside_copies(repeats: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    signatures = materialize(sketches_of(texts, _RESEMBLANCE).select("doc_id", "signature")).read()
+    signed = look_up(repeats, "first_doc_id", signatures, "first_signature").join(signatures, "doc_id")
+    is_unlike = collisions("signature", "first_signature") < similarity * _RESEMBLANCE.coordinates
+    return signed.where(is_unlike | (F.col("doc_id") == F.col("first_doc_id")))
+
+
+def _with_line_numbers(docs: DataFrame, repeats: DataFrame) -> tuple[DataFrame, str]:
     return with_findings(docs, repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no"))))
 
 
@@ -184,7 +204,8 @@ def _links(lines: DataFrame, contents: DataFrame, max_edits: int) -> DataFrame:
 
     load = f"greatest(1 / {BLOCK_LINES}, length / {BLOCK_CHARACTERS})"
     grids = members.groupBy("key").agg(
-        F.expr(f"ceil(sum({load})) AS probe_blocks"), F.expr(f"ceil(sum({load}) FILTER (WHERE indexed)) AS index_blocks")
+        F.expr(f"ceil(sum({load})) AS probe_blocks"),
+        F.expr(f"ceil(sum({load}) FILTER (WHERE indexed)) AS index_blocks"),
     )
     spelled = relevant(contents, members, "line").select("line", "content").distinct()
     gridded = join_written(members, materialize(grids), "key", "inner").join(spelled, "line")

@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.buffers import GOLDEN, Ragged, Texts, mix, offsets_of, ranges
@@ -84,6 +84,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without(docs, materialize(_verdicts(named_texts(docs), similarity).where("NOT kept").select("doc_id")))
 
 
+def sketches_of(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id``, ``n_shingles``, a ``fingerprint`` of the shingle set and its MinHash ``signature`` for each text."""
+    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, signature array<bigint>"
+    return map_texts(texts, partial(_sketch, similarity), schema)
+
+
+def collisions(one: str, other: str) -> Column:
+    """In how many coordinates two signatures agree."""
+    return F.expr(f"size(filter(zip_with({one}, {other}, (x, y) -> x = y), same -> same))")
+
+
 def shingle_sets(strings: pa.Array, size: int) -> Ragged:
     """The sorted distinct 64-bit hashes of each text's shingles of ``size`` words."""
     texts = Texts.of(pc.ascii_lower(strings))
@@ -104,8 +115,7 @@ def shingle_sets(strings: pa.Array, size: int) -> Ragged:
 
 
 def _verdicts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, signature array<bigint>"
-    sketches = materialize(map_texts(texts, partial(_sketch, similarity), schema)).read()
+    sketches = materialize(sketches_of(texts, similarity)).read()
     distinct_sets = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
     distinct_sets = distinct_sets.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     distinct_sets = materialize(distinct_sets).read()
@@ -172,9 +182,9 @@ def _leader_candidates(posted: DataFrame, least_collisions: int) -> DataFrame:
     # Both other sides are plain scans, so adaptive execution splits the join of a leader with very many followers.
     signed = pairs.join(posted.select("doc_id", "signature"), "doc_id")
     signed = signed.join(posted.selectExpr("doc_id AS leader", "signature AS leading"), "leader")
-    collisions = F.expr("size(filter(zip_with(signature, leading, (one, other) -> one = other), same -> same))")
     members = "array(struct(doc_id AS id, array(leader) AS partners), struct(leader AS id, array() AS partners))"
-    tiles = signed.where(collisions >= least_collisions).selectExpr("doc_id AS tile", f"inline({members})")
+    colliding = signed.where(collisions("signature", "leading") >= least_collisions)
+    tiles = colliding.selectExpr("doc_id AS tile", f"inline({members})")
     return tiles.selectExpr("tile", "id AS doc_id", "id AS component", "partners")
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from strongroom.llm.line_dedup import dedup_lines, drop_repeated_lines, repeated_lines, within_edits
 from tests.llm import plain
-from tests.llm.texts import by_id, corpus, prose
+from tests.llm.texts import by_id, corpus, prose, reworded
 
 
 def edited(line: str, edits: int, chance: random.Random, alphabet: str) -> str:
@@ -34,17 +34,16 @@ def test_no_link_is_lost_when_buckets_are_cut_into_tiles(spark, monkeypatch, max
     monkeypatch.setattr("strongroom.llm.line_dedup.BLOCK_LINES", 4)
     chance = random.Random(max_edits)
     stems = ["posted by " + "".join(chance.choices("abcé😀 ", k=chance.randint(1, 14))) for _ in range(25)]
-    texts = [
-        "\n".join(edited(chance.choice(stems), chance.randint(0, 5), chance, "xyé😀") for _ in range(4)) for _ in range(50)
-    ]
+    lines = [edited(chance.choice(stems), chance.randint(0, 5), chance, "xyé😀") for _ in range(200)]
+    texts = ["\n".join(lines[first : first + 4]) for first in range(0, 200, 4)]
     found = {tuple(row[:2]): tuple(row[2:]) for row in repeated_lines(corpus(spark, texts), max_edits, 12).collect()}
     assert found == plain.repeated_lines(dict(enumerate(texts)), max_edits, 12)
 
 
 def test_the_first_occurrence_and_short_lines_stay(spark):
     notice, long_line = "Subscribe to our newsletter today", prose(20_000, 1)
-    texts = [f"{notice}\n\n}}\n{notice}!\n{long_line}", f"}}\nsubscribe to our newsleter today\n\nx{long_line}y", notice, None]
-    docs = corpus(spark, texts)
+    texts = [f"{notice}\n\n}}\n{notice}!\n{long_line}", f"}}\nsubscribe to our newsleter today\n\nx{long_line}y"]
+    docs = corpus(spark, [*texts, notice, None])
     assert by_id(dedup_lines(docs), "n_lines", "removed_lines", "text") == {
         0: (5, [3], f"{notice}\n\n}}\n{long_line}"),
         1: (4, [1, 3], "}\n"),
@@ -52,3 +51,10 @@ def test_the_first_occurrence_and_short_lines_stay(spark):
         3: (1, [], ""),
     }
     assert by_id(drop_repeated_lines(docs), "text") == {0: f"{notice}\n\n}}\n{long_line}", 1: "}\n", 3: None}
+
+
+def test_a_near_copy_can_be_left_whole_while_boilerplate_goes(spark):
+    notice, lines = prose(8, "notice"), [prose(60, number) for number in range(4)]
+    original, near_copy = "\n".join(lines), "\n".join([reworded(lines[0], 1, 0), *lines[1:]])
+    docs = corpus(spark, [f"{notice}\n{notice}", f"{notice}\n{original}", f"{notice}\n{near_copy}"])
+    assert by_id(drop_repeated_lines(docs, spare_copies_from=0.6), "text") == {0: notice, 1: original, 2: near_copy}
