@@ -50,7 +50,9 @@ def score_payments(sent: DataFrame) -> DataFrame:
         ("currency_code",): size_moments,
         **{(column,): {f"{habit}_alike": F.count(column)} for habit, column in _HABITS.items()},
     }
-    currencies = sent.groupBy("currency_code").agg(F.avg(magnitude).alias("usual"), F.var_pop(magnitude).alias("spread"))
+    currencies = sent.groupBy("currency_code").agg(
+        F.avg(magnitude).alias("usual"), F.var_pop(magnitude).alias("spread")
+    )
     counted = with_group_totals(skew_join(described, measured(currencies), "currency_code"), "account", profiles)
 
     rarities = {f"{habit}_rarity": F.ln(F.try_divide(f"{habit}_known", f"{habit}_alike")) for habit in _HABITS}

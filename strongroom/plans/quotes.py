@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from strongroom.model import BASE_COUNTRY, QUOTE_KEY, STG_CURRENCIES, TableSpec
 from strongroom.operators.sets import side_by_side
 
-_RATE = STG_CURRENCIES.columns["currency_with_div"]
+_QUOTE = {column: STG_CURRENCIES.columns[column] for column in (*QUOTE_KEY, "currency_with_div")}
 
-RATES = TableSpec(
-    "rates", {**{key: STG_CURRENCIES.columns[key] for key in QUOTE_KEY}, "currency_with_div": _RATE, "staged_rate": _RATE}
-)
+RATES = TableSpec("rates", {**_QUOTE, "staged_rate": _QUOTE["currency_with_div"]})
 """One rate per pair and day after corrections, and what staging said when the row was written."""
 
 

@@ -42,7 +42,11 @@ _PARTY_KEYS = ("h_account_from_pk", "h_account_to_pk")
 
 # By table, the columns that hold account numbers and those that hold hub keys.
 _COLUMNS = {
-    "numbers": {STG_TRANSACTIONS.name: _PARTIES, STG_GATEWAY_TRANSACTIONS.name: _PARTIES, H_ACCOUNTS.name: ("account_id",)},
+    "numbers": {
+        STG_TRANSACTIONS.name: _PARTIES,
+        STG_GATEWAY_TRANSACTIONS.name: _PARTIES,
+        H_ACCOUNTS.name: ("account_id",),
+    },
     "keys": {H_ACCOUNTS.name: ("h_account_pk",), L_TRANSACTIONS.name: _PARTY_KEYS},
 }
 

@@ -202,7 +202,8 @@ pointers AS (
 ),
 lost AS (SELECT *, count(*) AS orphan_rows FROM pointers ANTI JOIN members USING (hub_table, lost_key) GROUP BY ALL),
 used AS (
-    SELECT DISTINCT operation_id, unnest([1, 2, 3]) AS role, unnest(['h_accounts', 'h_accounts', 'h_currency']) AS hub_table,
+    SELECT DISTINCT operation_id, unnest([1, 2, 3]) AS role,
+        unnest(['h_accounts', 'h_accounts', 'h_currency']) AS hub_table,
         unnest([h_account_from_pk, h_account_to_pk, h_currency_pk]) AS lost_key
     FROM l_transactions
 ),

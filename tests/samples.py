@@ -104,7 +104,8 @@ def archive(inbox: Path, batch_no: int, reports: Iterable[Report]) -> None:
     folder = inbox / "transaction_lines.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     lines = [(f"transactions_batch_{batch_no}.csv", line_of(row)) for row in reports]
-    pq.write_table(arrow_table(EXPORT_TYPES["transaction_lines"], lines), folder / f"{len([*folder.iterdir()])}.parquet")
+    piece = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(EXPORT_TYPES["transaction_lines"], lines), piece)
 
 
 def deliver(inbox: Path, name: str | int, lines: Iterable[str | Report | Quote]) -> str:

@@ -212,16 +212,16 @@ def test_a_feed_of_typed_rows_refuses_a_file_that_it_would_not_read(spark, tmp_p
 
 
 def test_later_staged_rates_reach_the_corrected_mart_without_undoing_a_correction(spark, tmp_path):
-    staged = [report(code=code) for code in "abc"]
-    warehouse = warehouse_with(spark, tmp_path, stg_transactions=staged, stg_currencies=[quote("a", "1"), quote("b", "1")])
+    staged, rates = [report(code=code) for code in "abc"], [quote("a", "1"), quote("b", "1")]
+    warehouse = warehouse_with(spark, tmp_path, stg_transactions=staged, stg_currencies=rates)
     location, corrections = warehouse.root.location, deliver_rates(tmp_path / "corrections", [quote("a", "2")])
     ingest.rates_upsert(spark, location, corrections)
     later = [(*quote(code, rate), None) for code, rate in (("a", "1"), ("b", "3"), ("c", "4"))]
     warehouse.table(STG_CURRENCIES).replace(frame(spark, later, **STG_CURRENCIES.types))
     totals = mart.global_metrics(spark, location, base="101", corrected=True)
     assert rows_of(totals, "currency_from", "amount_total") == [("a", 200), ("b", 300), ("c", 400)]
-    merged = rows_of(ingest.rates_upsert(spark, location, corrections), "currency_code", "previous_rate", "merge_action")
-    assert merged == [("a", 2, "unchanged"), ("b", 3, "kept"), ("c", 4, "kept")]
+    merged = ingest.rates_upsert(spark, location, corrections).select("currency_code", "previous_rate", "merge_action")
+    assert rows_of(merged) == [("a", 2, "unchanged"), ("b", 3, "kept"), ("c", 4, "kept")]
 
 
 def test_a_catalog_view_named_once_follows_every_later_run(spark, inbox, location):

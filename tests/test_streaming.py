@@ -167,7 +167,8 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, location, tmp
 def test_the_many_matches_of_one_operation_are_written_by_many_tasks(spark, location, tmp_path):
     done = [report(1, at("2022-10-01") + timedelta(seconds=second)) for second in range(10_000)]
     reversed_ = [report(1, at("2022-10-02") + timedelta(seconds=second), status="chargeback") for second in range(1000)]
-    streaming.stream_chargeback_match(spark, write_exports(tmp_path / "feed", stg_transactions=done + reversed_), location)
+    exports = write_exports(tmp_path / "feed", stg_transactions=done + reversed_)
+    streaming.stream_chargeback_match(spark, exports, location)
     by_task = [pq.read_metadata(file).num_rows for file in Path(location).glob("chargeback_matches/*/*.parquet")]
     assert sum(by_task) == 10_000_000 and max(by_task) <= sum(by_task) / 4
 

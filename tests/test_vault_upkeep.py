@@ -26,7 +26,7 @@ def test_only_a_sole_undisputed_candidate_is_restored_and_only_once(spark, tmp_p
         tmp_path,
         stg_transactions=[report(operation, receiver=receiver) for operation, receiver in receivers],
         h_accounts=stored((9, "10")),
-        l_transactions=stored((op(1), 9, 9, 7), *((op(key), 9, key, None) for key in (1, 2, 3, 4)), (op(5), 5, 5, None)),
+        l_transactions=stored((op(1), 9, 9, 7), *((op(key), 9, key, None) for key in range(1, 5)), (op(5), 5, 5, None)),
         s_currency_history=stored((1, 7, 7, Decimal(1), date(2022, 9, 1)), (2, 8, None, None, None)),
     )
     assert rows_of(vault.vault_repair(spark, warehouse.root.location)) == [
@@ -71,7 +71,8 @@ def test_erasure_changes_numbers_and_keys_but_no_figure_or_reference(spark, aged
     assert len(hub) == 4 and not {1, 2} & set(hub) and not {"10", "old-1"} & set(hub.values())
     assert erased_link[2] in hub and other_link[1:3] == (3, 99)
     new = int(hub[erased_link[1]])
-    assert [row[1:3] for row in rows_of(successor.read(STG_TRANSACTIONS))] == [(new, 20), (new, new), (-1, 20), (30, 20)]
+    parties = [row[1:3] for row in rows_of(successor.read(STG_TRANSACTIONS))]
+    assert parties == [(new, 20), (new, new), (-1, 20), (30, 20)]
     assert len(list((tmp_path / "successor" / STG_TRANSACTIONS.name).iterdir())) == 1
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*/erasure-*/*"))
     assert rows_of(mart.global_metrics(spark, successor.root.location)) == rows_of(mart.global_metrics(spark, aged))

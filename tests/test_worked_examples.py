@@ -15,7 +15,7 @@ from strongroom.cli import JOBS
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import EARLIER_LOAD, at, op, quote, report, warehouse_with
 
-NOON, ONE_PM = at("2022-10-01 12:00"), at("2022-10-01 13:00")
+NOON, TEN_PAST, ONE_PM = at("2022-10-01 12:00"), at("2022-10-01 12:10"), at("2022-10-01 13:00")
 OCTOBER, NOVEMBER = date(2022, 10, 1), date(2022, 11, 1)
 DOLLAR_IS_QUOTED = quote("101", "1", to="x")
 
@@ -86,13 +86,17 @@ EXAMPLES = {
     "vault_rate_periods": Example(
         vaulted(
             s_currency_history=[
-                *((0, 2, 1, rate and Decimal(rate), day(on)) for on, rate in ((1, 2), (3, 1), (3, 2), (4, None), (5, 3))),
-                (0, 2, 1, Decimal(2), day(9)),
+                *((0, 2, 1, Decimal(rate), day(on)) for on, rate in ((1, 2), (3, 1), (3, 2), (5, 3), (9, 2))),
+                (0, 2, 1, None, day(4)),
                 (0, 2, 99, Decimal(7), day(2)),
                 (0, 2, 1, Decimal(7), None),
             ]
         ),
-        [("017", "101", day(1), day(5), 2, None), ("017", "101", day(5), day(9), 3, 2), ("017", "101", day(9), None, 2, 3)],
+        [
+            ("017", "101", day(1), day(5), 2, None),
+            ("017", "101", day(5), day(9), 3, 2),
+            ("017", "101", day(9), None, 2, 3),
+        ],
     ),
     "vault_global_metrics": Example(
         vaulted(
@@ -175,7 +179,11 @@ EXAMPLES = {
             *(report(batch=1), report(time=None, batch=2), report(batch=10)),
             *[report(time="2022-10-01 11:59:58.5", batch=10)] * 2,
         ),
-        [(1, 1, 0, NOON, NOON, 0, None), (2, 1, 1, None, None, 0, None), (10, 3, 0, at("2022-10-01 11:59:58.5"), NOON, 2, 1)],
+        [
+            (1, 1, 0, NOON, NOON, 0, None),
+            (2, 1, 1, None, None, 0, None),
+            (10, 3, 0, at("2022-10-01 11:59:58.5"), NOON, 2, 1),
+        ],
     ),
     "dq_link_conflicts": Example(
         staged(
@@ -187,14 +195,16 @@ EXAMPLES = {
     "dq_rate_gaps": Example(
         staged(
             rates=[
-                *(quote("a", rate, day=f"2022-10-0{on}") for on, rate in ((1, "0"), (2, "1"), (3, "0"), (4, None), (5, "1"))),
+                *(quote("a", rate, day=f"2022-10-0{on}") for on, rate in enumerate(["0", "1", "0", None, "1"], 1)),
                 *(quote("b", "1", day=f"2022-10-0{on}") for on in (5, 5, 6)),
             ]
         ),
         [("a", "101", day(3), day(4), 2, False), ("a", "101", day(6), day(6), 1, True)],
     ),
     "dq_sentinel_accounts": Example(
-        staged(report(sender=-1, receiver=-1), report(sender=None, receiver=None, amount=5), report(sender=-2, code=None)),
+        staged(
+            report(sender=-1, receiver=-1), report(sender=None, receiver=None, amount=5), report(sender=-2, code=None)
+        ),
         [(1, "101", 2, 1, 1, 1, 1, 105), (1, None, 1, 0, 0, 0, 0, 0)],
     ),
     "dq_unpriced_volume": Example(
@@ -206,7 +216,11 @@ EXAMPLES = {
         [("17", 2, 200, None), ("old", 1, 100, date(2022, 9, 30)), (None, 1, None, None)],
     ),
     "staging_profile": Example(
-        staged(report(1, country="", kind=None), report(2, country=None, kind=None), report(2, None, status="Done", kind=None)),
+        staged(
+            report(1, country="", kind=None),
+            report(2, country=None, kind=None),
+            report(2, None, status="Done", kind=None),
+        ),
         [
             *((name, 3, 0, 1, 3) for name in ("account_number_from", "account_number_to", "currency_code", "amount")),
             ("operation_id", 3, 0, 2, 2),
@@ -233,7 +247,8 @@ EXAMPLES = {
     ),
     "chargeback_rates": Example(
         staged(
-            *(report(1, "2022-10-31 23:59:59"), report(2), report(3, "2022-11-01"), report(4, None), report(5, receiver=-1)),
+            *(report(1, "2022-10-31 23:59:59"), report(2), report(3, "2022-11-01")),
+            *(report(4, None), report(5, receiver=-1)),
             *(report(number, "2022-11-05", status="chargeback") for number in (1, 1, 6)),
         ),
         [(20, OCTOBER, 2, 1, 0.5), (20, NOVEMBER, 1, 0, 0.0)],
@@ -250,9 +265,9 @@ EXAMPLES = {
     "duplicate_payments": Example(
         {
             "stg_transactions": [report(2), report(5, amount=101), report(6, amount=0), report(7, amount=0)],
-            "stg_gateway_transactions": [report(1), report(3, "2022-10-01 12:10"), report(4, "2022-10-01 12:20:00.000001")],
+            "stg_gateway_transactions": [report(1), report(3, TEN_PAST), report(4, "2022-10-01 12:20:00.000001")],
         },
-        [(op(2), 10, 20, "101", 100, NOON, op(1), 1, 0), (op(3), 10, 20, "101", 100, at("2022-10-01 12:10"), op(1), 2, 6 * 10**8)],
+        [(op(2), 10, 20, "101", 100, NOON, op(1), 1, 0), (op(3), 10, 20, "101", 100, TEN_PAST, op(1), 2, 600_000_000)],
     ),
     "dq_volume_alerts": Example(
         staged(
