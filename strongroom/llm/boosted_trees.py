@@ -105,7 +105,8 @@ def _grow(features: np.ndarray, pulls: np.ndarray, curvatures: np.ndarray, depth
     if best is None:
         return float(rate * pull / (curvature + _SMOOTHING))
     low = features[:, best[0]] <= best[1]
-    return Split(*best, *(_grow(features[side], pulls[side], curvatures[side], depth - 1, rate) for side in (low, ~low)))
+    branches = (_grow(features[side], pulls[side], curvatures[side], depth - 1, rate) for side in (low, ~low))
+    return Split(*best, *branches)
 
 
 def _leaves(tree: Split | float, features: np.ndarray) -> np.ndarray:

@@ -93,7 +93,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest(
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest(), **fit: int) -> DataFrame:
-    """For each ``doc_id`` but null: ``contaminated``, the ``item_ids`` of :func:`find_leaks` and its best ``overlap``."""
+    """For each ``doc_id`` but null: ``contaminated``, and the ``item_ids`` and best ``overlap`` of its leaks."""
     leaks = find_leaks(docs, benchmark, test, **fit).groupBy("doc_id")
     leaks = leaks.agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"), F.max("overlap").alias("overlap"))
     return named_texts(docs).select("doc_id").distinct().join(leaks, "doc_id", "left").selectExpr(

@@ -30,6 +30,9 @@ from strongroom.sources.scratch import materialize
 
 _PIECE = {"doc_id": "bigint", "piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint"}
 
+_BROADCAST_CAPACITY = 1 << 17
+"""Up to this capacity the runs of a sweep, two for each size, are few enough to be broadcast."""
+
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Where each piece of each document goes: the columns of :func:`cut_pieces`, ``sequence_id`` and ``offset``.
@@ -165,12 +168,13 @@ def _sweep(waiting: DataFrame, slots: DataFrame, capacity: int) -> DataFrame:
     runs = ranked.groupBy(run).agg(F.min("rank").alias("first_rank"), F.sum("step").alias("change"))
     runs = runs.selectExpr(*run, "first_rank", "sum(change) OVER (ORDER BY first_rank) - change AS height_before")
     height = F.expr("height_before + IF(step = 1, rank - first_rank + 1, first_rank - rank)")
-    stacked = ranked.join(F.broadcast(runs) if capacity <= 1 << 18 else runs, run).withColumn("height", height)
+    stacked = ranked.join(F.broadcast(runs) if capacity <= _BROADCAST_CAPACITY else runs, run)
 
     # At one height slots and pieces alternate, at most one of each per size.
     same_height = Window.partitionBy("height").orderBy("rank")
     taken = {name: F.coalesce(name, F.lag(name).over(same_height)) for name in ("sequence_id", "room")}
-    return stacked.withColumns(taken).where("step = -1 OR slot = 0").select("item", "size", "rank", *taken)
+    matched = stacked.withColumn("height", height).withColumns(taken)
+    return matched.where("step = -1 OR slot = 0").select("item", "size", "rank", *taken)
 
 
 def _fill_gaps(matched: DataFrame, capacity: int) -> DataFrame:
@@ -180,5 +184,8 @@ def _fill_gaps(matched: DataFrame, capacity: int) -> DataFrame:
     used = F.expr("IF(item IS NULL, 0, size)")
     left = F.col("room") - F.sum(used).over(sequence.orderBy(F.isnull("item"), "rank"))
     return matched.withColumn("left", left).selectExpr(
-        "item", "CAST(IF(item IS NULL, left, size) AS int) AS size", "sequence_id", f"{capacity} - left - size AS offset"
+        "item",
+        "CAST(IF(item IS NULL, left, size) AS int) AS size",
+        "sequence_id",
+        f"{capacity} - left - size AS offset",
     )

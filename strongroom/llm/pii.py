@@ -167,16 +167,18 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     columns are ignored, and an empty table gives an empty result.
     """
     probability = let(model.trees.sql("features"), features=_feature_array())
-    scored = f"it -> struct(it.start, -it.end AS back, NOT it.base AS added, -({probability}) AS doubt, it.kind_no, it.end)"
+    # These fields sort a span before those that it contains, and the next ones as the result is ordered.
+    scored = f"struct(it.start, -it.end AS back, NOT it.base AS added, -({probability}) AS doubt, it.kind_no, it.end)"
+    by_start = "struct(it.start, it.kind_no, it.end, it.added, it.doubt)"
     thresholds = f"array({', '.join(sql_literal(float(model.thresholds[kind])) for kind in KINDS)})"
     outermost = "(it, number) -> NOT it.added OR it.end > coalesce(get(reach, number - 1), 0)"
     span = f"struct({_kind('it.kind_no')} AS kind, it.start, it.end, NOT it.added AS base, -it.doubt AS probability)"
     spans = let(
         f"transform(sort_array(ordered), it -> {span})",
-        scored=f"transform({_candidates()}, {scored})",
+        scored=f"transform({_candidates()}, it -> {scored})",
         chosen=f"sort_array(filter(scored, it -> NOT it.added OR -it.doubt >= {thresholds}[it.kind_no]))",
         reach=reaches("chosen"),
-        ordered=f"transform(filter(chosen, {outermost}), it -> struct(it.start, it.kind_no, it.end, it.added, it.doubt))",
+        ordered=f"transform(filter(chosen, {outermost}), it -> {by_start})",
     )
     return texts_of(docs).withColumn("spans", F.expr(spans)).select("doc_id", "spans", redacted().alias("redacted"))
 

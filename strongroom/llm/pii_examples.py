@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 _TELLING_FORMATS = {
     "email": ("~.~@~.com", "~##@~.org", "~ [at] ~ [dot] com", "~(at)~.net", "~.~ at ~ dot org", "~ (at) ~ (dot) de"),
     "ip": ("1##.%#.%.1##", "%#.1##.%#.%", "2001:&&&:&&&&::&&", "2a0&:&&&&:&&&:&&&&:&&&&:&&:&&&&:&&&&", "fe80::&&&&:&&"),
-    "phone": ("+1 (%##) 555-####", "+44 20 #### ####", "(%##) 555-####", "%##-555-####", "%##.555.####", "0% ## ## ## ##"),
+    "phone": (
+        "+1 (%##) 555-####",
+        "+44 20 #### ####",
+        "(%##) 555-####",
+        "%##-555-####",
+        "%##.555.####",
+        "0% ## ## ## ##",
+    ),
     "ssn": ("%##-##-####",),
     "iban": ("DE?? #### #### #### #### ##", "GB??WEST##############", "ES?? #### #### #### #### ####"),
 }

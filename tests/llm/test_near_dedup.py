@@ -34,8 +34,8 @@ def test_stars_chains_and_near_misses_give_the_components_of_all_pairs(spark, mo
     original, chain = prose(200, "star"), [prose(200, "chain")]
     for step in range(30):
         chain.append(reworded(chain[-1], 3, step))
-    texts = [reworded(original, 1 + seed % 7, seed) for seed in range(150)] + [original] * 100 + chain[::2] + chain[1::2]
-    texts += [prose(60, seed) for seed in range(30)]
+    texts = [reworded(original, 1 + seed % 7, seed) for seed in range(150)] + [original] * 100
+    texts += chain[::2] + chain[1::2] + [prose(60, seed) for seed in range(30)]
     expected = plain.near_duplicates(dict(enumerate(texts)), 5, 80)
     assert len({component for _, component in expected.values()}) > 60
     assert by_id(near_duplicates(corpus(spark, texts)), "n_shingles", "component_id") == expected

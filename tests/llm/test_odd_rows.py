@@ -56,7 +56,7 @@ def write_tables(folder, rows, items) -> str:
     nulls = pa.nulls(len(rows), pa.string())
     tables = {
         "documents": {"lang": nulls, "doc_id": ids, "text": texts, **dict.fromkeys(CLASHING, nulls.fill_null("own"))},
-        "labels": {"doc_id": ids, "quality": pa.array([None if n % 4 == 3 else 1 for n in range(len(rows))], pa.int32())},
+        "labels": {"doc_id": ids, "quality": pa.array(([1, 1, 1, None] * 3)[: len(rows)], pa.int32())},
         "benchmark": {"item_id": pa.nulls(len(items), pa.int64()), "text": pa.array(items, pa.string())},
     }
     for name, columns in tables.items():

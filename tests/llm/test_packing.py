@@ -57,8 +57,8 @@ def test_a_piece_that_fits_no_sequence_is_an_error(spark):
 
 
 def test_the_documents_can_be_read_back_from_the_sequences(spark):
-    texts, library = [None, "", "a" + " a" * 14, "a" + " a" * 15, prose(90, 1), "x"], Tokenizer.from_file(tokenizer_file())
-    docs = corpus(spark, texts)
+    texts = [None, "", "a" + " a" * 14, "a" + " a" * 15, prose(90, 1), "x"]
+    docs, library = corpus(spark, texts), Tokenizer.from_file(tokenizer_file())
     sequences = {row.sequence_id: row.ids for row in packed_sequences(docs, tokenizer_file(), 16).collect()}
     restored = {doc_id: [] for doc_id in range(len(texts))}
     for piece in sorted(pack_documents(docs, tokenizer_file(), 16).collect()):

@@ -21,7 +21,8 @@ def model(spark):
 
 
 def test_trees_learn_an_interaction_with_calibrated_chances_that_sql_reproduces(spark):
-    patterns = Patterns(np.array([[0, 0], [0, 3], [1, 0], [1, 3]]), *np.array([[100, 700, 900, 200], [900, 300, 100, 800]]))
+    positives = np.array([100, 700, 900, 200])
+    patterns = Patterns(np.array([[0, 0], [0, 3], [1, 0], [1, 3]]), positives, 1000 - positives)
     trees = BoostedTrees.fit(patterns, trees=4, depth=2).calibrated(patterns)
     assert trees.probabilities(patterns.features) == pytest.approx([0.1, 0.7, 0.9, 0.2], abs=0.02)
     rows = spark.createDataFrame([(row,) for row in patterns.features.tolist()], "features array<int>")
@@ -31,7 +32,8 @@ def test_trees_learn_an_interaction_with_calibrated_chances_that_sql_reproduces(
 
 def test_base_spans_are_the_valid_leftmost_matches(spark, model):
     chance = random.Random(1)
-    fragments = [*"@.._ -+()\né😀", "a", "b.c", "a@b.c", "1.2", "255.0256", "007", "4111 1111 1111 1111", "+1 555", "0100199"]
+    fragments = [*"@.._ -+()\né😀", "a", "b.c", "a@b.c", "1.2", "255.0256", "007"]
+    fragments += ["4111 1111 1111 1111", "+1 555", "0100199"]
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 25))) for _ in range(1500)] + [None]
     found = by_id(find_personal_data(corpus(spark, texts), model), "spans")
     for doc_id, text in enumerate(texts):
@@ -67,7 +69,8 @@ def test_precision_and_recall_on_sentences_it_has_not_seen(spark, model):
 
 
 def test_long_runs_and_many_spans_take_no_quadratic_time_python_or_shuffle(spark, model, tmp_path):
-    texts = ["1" * 300_000, "a" * 300_000 + " @", "1 " * 50_000, "a@" + "b." * 100_000 + "c", "jo@example.com, " * 10_000]
+    texts = ["1" * 300_000, "a" * 300_000 + " @", "1 " * 50_000, "a@" + "b." * 100_000 + "c"]
+    texts.append("jo@example.com, " * 10_000)
     corpus(spark, texts).write.parquet(str(tmp_path / "docs"))
     found = find_personal_data(spark.read.parquet(str(tmp_path / "docs")), model)
     assert by_id(found, "redacted") == {**dict(enumerate(texts)), 3: "[EMAIL]", 4: "[EMAIL], " * 10_000}

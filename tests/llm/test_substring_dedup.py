@@ -55,8 +55,9 @@ def removed(spark, texts, window):
 
 def test_matches_at_the_bound_within_a_text_and_never_across_texts(spark):
     just, short, halves = (prose(100, seed).encode("ascii", "ignore").decode() for seed in range(3))
-    texts = [f"1{just[:200]}2", f"3{just[:200]}4", f"5{short[:199]}6", f"7{short[:199]}8", halves[:150], halves[150:300]]
-    texts += [halves[:300], "a" * 200, "b" * 201, "é漢" * 500, prose(80, 9) + "!" + prose(80, 9), None, ""]
+    texts = [f"1{just[:200]}2", f"3{just[:200]}4", f"5{short[:199]}6", f"7{short[:199]}8"]
+    texts += [halves[:150], halves[150:300], halves[:300]]
+    texts += ["a" * 200, "b" * 201, "é漢" * 500, prose(80, 9) + "!" + prose(80, 9), None, ""]
     found = removed(spark, texts, 200)
     assert found == plain.without_repeats(dict(enumerate(texts)), 200)
     assert [doc_id for doc_id in sorted(found) if found[doc_id][0]] == [0, 1, 8, 9, 10]
