@@ -49,7 +49,7 @@ class LeakTest:
         term_cosine: ...if their full TF-IDF vectors have this one.
         copy_share: a ``copy`` has this share of the item's words in their order.
         excerpt_words: an ``excerpt`` has so many of them in one unbroken run.
-        paraphrase_share: a ``paraphrase`` has this share in order, and also the item's answer.
+        paraphrase_share: a ``paraphrase`` has this share in order, as much by TF-IDF weight, and the item's answer.
         answer_words: an item without an answer is taken to end in it, in this many of its rarer words.
     """
 
@@ -173,7 +173,10 @@ class Searcher:
         overlap, answered = common / len(words), 3 * len(answer.intersection(region)) >= 2 * len(answer)
         if overlap >= test.copy_share:
             return "copy", overlap, answered
-        if overlap >= test.paraphrase_share and answered:
+        # Common words alone can make up half of a short item.
+        weights = self._space.idf[terms_of(self._items.words[item])]
+        weight_share = np.average(list(map(set(region).__contains__, words)), weights=weights)
+        if min(overlap, weight_share) >= test.paraphrase_share and answered:
             return "paraphrase", overlap, answered
         is_excerpt = (
             common >= test.excerpt_words
