@@ -2,7 +2,8 @@
 
 In each superstep the waiting pieces and the gaps of the open sequences are range-sorted together, largest first. A
 sweep down that order would put every gap on a stack and give every piece the top one: its successor, the smallest
-gap that holds it. Pieces that want the same gap get it by rank, and the loser takes the next.
+gap that holds it. Pieces that want the same gap get it by rank, and the loser takes the next. A piece of half
+the largest size or less accepts only a perfect fit, so small pieces are still there when only small gaps are left.
 
 No task runs that sweep. The height of the stack at any rank is a prefix sum, and a piece takes the gap that last
 raised the stack to its height, so all ranges are matched at once by grouping on the height. Then the gaps shrink
@@ -98,7 +99,7 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         gaps = state.where(f"item IS NULL AND size >= {census.smallest}").select("sequence_id", "size")
         slots = _slots(gaps.union(fresh.withColumn("size", F.lit(capacity))), census.largest)
         waiting = state.where("sequence_id IS NULL").select("item", "size")
-        state = materialize(_fill_gaps(_sweep(waiting, slots, capacity), capacity)).read()
+        state = materialize(_fill_gaps(_sweep(waiting, slots, census), capacity)).read()
         states.append(state)
     placed = union_all(states).where("item IS NOT NULL AND sequence_id IS NOT NULL")
     return placed.select("item.*", "sequence_id", "offset")
@@ -123,6 +124,11 @@ class _Census:
             raise ValueError(f"{counts[0, 0]} pieces have no length from 1 to {capacity}")
         return cls(*counts)
 
+    @property
+    def capacity(self) -> int:
+        """The size of an empty sequence."""
+        return len(self.pieces) - 1
+
     @property
     def smallest(self) -> int:
         """The size of the smallest waiting piece."""
@@ -138,7 +144,7 @@ class _Census:
 
         The pieces from any size upwards fit only the gaps from that size upwards, by volume and by number.
         """
-        capacity, sizes = len(self.pieces) - 1, np.arange(len(self.pieces))
+        capacity, sizes = self.capacity, np.arange(len(self.pieces))
         pieces, gaps, excess = np.cumsum(
             np.array([self.pieces, self.gaps, (self.pieces - self.gaps) * sizes])[:, ::-1], axis=1
         )[:, ::-1]
@@ -155,7 +161,7 @@ def _slots(gaps: DataFrame, largest: int) -> DataFrame:
     return gaps.selectExpr("sequence_id", "size AS room", f"posexplode({sizes}) AS (slot, size)")
 
 
-def _sweep(waiting: DataFrame, slots: DataFrame, capacity: int) -> DataFrame:
+def _sweep(waiting: DataFrame, slots: DataFrame, census: _Census) -> DataFrame:
     """Pieces and slots together, each piece with the ``sequence_id`` and ``room`` of the slot that it gets, if any."""
     events = waiting.unionByName(slots, allowMissingColumns=True).withColumn("step", F.expr("IF(item IS NULL, 1, -1)"))
     order = [F.desc("size"), F.desc("step"), "sequence_id", "slot", "item"]
@@ -168,11 +174,12 @@ def _sweep(waiting: DataFrame, slots: DataFrame, capacity: int) -> DataFrame:
     runs = ranked.groupBy(run).agg(F.min("rank").alias("first_rank"), F.sum("step").alias("change"))
     runs = runs.selectExpr(*run, "first_rank", "sum(change) OVER (ORDER BY first_rank) - change AS height_before")
     height = F.expr("height_before + IF(step = 1, rank - first_rank + 1, first_rank - rank)")
-    stacked = ranked.join(F.broadcast(runs) if capacity <= _BROADCAST_CAPACITY else runs, run)
+    stacked = ranked.join(F.broadcast(runs) if census.capacity <= _BROADCAST_CAPACITY else runs, run)
 
     # At one height slots and pieces alternate, at most one of each per size.
     same_height = Window.partitionBy("height").orderBy("rank")
-    taken = {name: F.coalesce(name, F.lag(name).over(same_height)) for name in ("sequence_id", "room")}
+    accepts = (F.col("size") > census.largest // 2) | (F.col("size") == F.lag("size").over(same_height))
+    taken = {name: F.coalesce(name, F.when(accepts, F.lag(name).over(same_height))) for name in ("sequence_id", "room")}
     matched = stacked.withColumn("height", height).withColumns(taken)
     return matched.where("step = -1 OR slot = 0").select("item", "size", "rank", *taken)
 
