@@ -1,6 +1,6 @@
 """How unusual each completed payment is for the account that sent it.
 
-A payment is compared with the account's other payments on four counts: amount, time of day, country and
+A payment is compared with the account's other payments on five counts: amount, sign, time of day, country and
 payee. Each gives a surprise, the negative logarithm of a probability, and the score is their sum. A habit's surprise
 counts only as far as it exceeds what is normal for the account, so a new payee is nothing special for an account that
 always pays new ones. An account with few payments has no habits to break, so its profile leans on that of all
@@ -32,36 +32,39 @@ HOURS_PER_PART_OF_DAY = 4
 
 # The column behind each habit.
 _HABITS = {"hour": "part_of_day", "country": "country", "payee": "payee"}
-_REASONS = ("amount", *_HABITS)
+_COUNTED = {**_HABITS, "sign": "sign"}
+_REASONS = ("amount", "sign", *_HABITS)
 
 
 def score_payments(sent: DataFrame) -> DataFrame:
-    """Add the four ``<reason>_surprise`` columns, their sum ``score``, and the greatest as ``main_reason``.
+    """Add the five ``<reason>_surprise`` columns, their sum ``score``, and the greatest as ``main_reason``.
 
     ``sent`` has the columns ``account``, ``payee``, ``currency_code``, ``country``, ``amount`` and
     ``transaction_dt``, and is read several times. An unknown value is no surprise.
     """
-    magnitude = F.log1p(F.abs(F.col("amount").cast("double")))
+    size = F.log1p(F.abs(F.nullifzero("amount").cast("double")))
     part_of_day = F.floor(F.hour("transaction_dt") / HOURS_PER_PART_OF_DAY)
-    described = sent.withColumns({"size": F.signum("amount") * magnitude, "part_of_day": part_of_day})
+    described = sent.withColumns({"size": size, "sign": F.signum("amount").cast("int"), "part_of_day": part_of_day})
     size_moments = {"sizes": F.count("size"), "size_sum": F.sum("size"), "square_sum": F.expr("sum(size * size)")}
     profiles = {
-        (): {f"{habit}_known": F.count(column) for habit, column in _HABITS.items()},
+        (): {f"{name}_known": F.count(column) for name, column in _COUNTED.items()},
         ("currency_code",): size_moments,
-        **{(column,): {f"{habit}_alike": F.count(column)} for habit, column in _HABITS.items()},
+        **{(column,): {f"{name}_alike": F.count(column)} for name, column in _COUNTED.items()},
     }
-    currencies = sent.groupBy("currency_code").agg(
-        F.avg(magnitude).alias("usual"), F.var_pop(magnitude).alias("spread")
+    currencies = described.groupBy("currency_code").agg(
+        F.avg("size").alias("usual"),
+        F.var_pop("size").alias("spread"),
+        F.array(*(F.expr(f"avg(int(sign = {sign}))") for sign in (-1, 0, 1))).alias("sign_shares"),
     )
     counted = with_group_totals(skew_join(described, measured(currencies), "currency_code"), "account", profiles)
 
     rarities = {f"{habit}_rarity": F.ln(F.try_divide(f"{habit}_known", f"{habit}_alike")) for habit in _HABITS}
-    rated = counted.withColumns({"amount_surprise": _amount_surprise(), **rarities})
-    rated = materialize(rated.select(*sent.columns, "amount_surprise", *rarities)).read()
+    of_amounts = {"amount_surprise": _amount_surprise(), "sign_surprise": _sign_surprise()}
+    rated = materialize(counted.withColumns(of_amounts | rarities).select(*sent.columns, *of_amounts, *rarities)).read()
     normal = {f"{name}_{of.__name__}": of(name) for name in rarities for of in (F.avg, F.stddev_pop)}
     profiled = with_group_totals(rated, "account", {(): normal})
 
-    surprises = {"amount_surprise": F.col("amount_surprise")}
+    surprises = {name: F.col(name) for name in of_amounts}
     surprises |= {f"{habit}_surprise": _habit_surprise(habit) for habit in _HABITS}
     strongest = F.greatest(*(F.expr(f"struct({name}_surprise AS surprise, '{name}' AS reason)") for name in _REASONS))
     return profiled.withColumns(surprises).select(
@@ -83,6 +86,12 @@ def _amount_surprise() -> Column:
     return or_zero((freedom + 1) / 2 * F.log1p(F.pow(size - mean, 2) / variance / freedom))
 
 
+def _sign_surprise() -> Column:
+    """How rarely the account's other amounts are positive, zero or negative like this one."""
+    alike = f"sign_alike - 1 + {PRIOR_PAYMENTS} * sign_shares[sign + 1]"
+    return or_zero(F.expr(f"ln((sign_known - 1 + {PRIOR_PAYMENTS}) / ({alike}))"))
+
+
 def _habit_surprise(habit: str) -> Column:
     """How far the value's rarity among the account's payments lies beyond their mean rarity plus one deviation.
 
