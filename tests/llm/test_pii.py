@@ -51,6 +51,7 @@ def test_context_decides_what_a_number_is(spark, model):
         "Last updated 14.03.1975 in a town": None,
         "ask jo.doe [at] example [dot] org or jo@example.com.": "ask [EMAIL] or [EMAIL].",
         "pay GB82 WEST 1234 5698 7654 32 now": "pay [IBAN] now",
+        "hash 00GB82WEST12345698765432 here": None,
         "seen from 2001:db8::8a2e:7334 and +1 (202) 555-0143": "seen from [IP] and [PHONE]",
         "Licensed under CC BY-NC 4.0. We met at 12:30:45.": None,
     }
