@@ -8,10 +8,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from strongroom.sources.parquet import Written, write_parquet
+from strongroom.sources.storage import Folder
+
+_temporary: ContextVar[str | None] = ContextVar("temporary scratch folder", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -28,7 +34,19 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, grouped by application so that a finished one is easy to clean up."""
-    return f"{scratch_root(spark)}/strongroom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary.get() or f"{scratch_root(spark)}/strongroom/{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the intermediate results that this thread writes in the block into a new folder, and remove it afterwards."""
+    with Folder(spark, scratch_folder(spark, "steps")).temporary() as folder:
+        outer = _temporary.set(folder.location)
+        try:
+            yield
+        finally:
+            _temporary.reset(outer)
 
 
 def materialize(rows: DataFrame, **metrics: Column) -> Written:
