@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import skew_join
-from strongroom.sources.parquet import Written
-from strongroom.sources.scratch import materialize
+from strongroom.sources.parquet import Written, write_parquet
+from strongroom.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 BROADCAST_NUMBERS = 2_000_000
 """The most numbers in a table of findings that is broadcast, which keeps it under about 100 MB in memory."""
 
 
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame write its narrow result, and remove the larger tables that led to it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_folder(rows.sparkSession, "rows")
+        with temporary_scratch(rows.sparkSession):
+            return write_parquet(rows.sparkSession, operator(rows, *arguments, **options), path).read()
+
+    return run
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of every row, with an empty text for a null one."""
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(CAST(text AS string), '') AS text")

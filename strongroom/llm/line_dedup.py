@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.corpus import join_written, named_texts, one_row_per_id, with_findings
+from strongroom.llm.corpus import join_written, keeps_only_its_result, named_texts, one_row_per_id, with_findings
 from strongroom.llm.near_dedup import Similarity, collisions, sketches_of
 from strongroom.llm.spans import let
 from strongroom.llm.tasks import map_groups
@@ -69,7 +69,7 @@ def drop_repeated_lines(
     docs = one_row_per_id(docs)
     repeats = _repeats(named_texts(docs), max_edits, min_length)
     if spare_copies_from is not None:
-        repeats = _outside_copies(materialize(repeats).read(), named_texts(docs), spare_copies_from)
+        repeats = _outside_copies(repeats, named_texts(docs), spare_copies_from)
     marked, removed = _with_line_numbers(docs, repeats)
     cleaned = marked.withColumn("text", F.expr(_remaining_text(removed)))
     return cleaned.where((F.size(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
@@ -127,6 +127,7 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     return True
 
 
+@keeps_only_its_result
 def _outside_copies(repeats: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     signatures = materialize(sketches_of(texts, _RESEMBLANCE).select("doc_id", "signature")).read()
     signed = look_up(repeats, "first_doc_id", signatures, "first_signature").join(signatures, "doc_id")
@@ -150,6 +151,7 @@ def _lines(texts: DataFrame, min_length: int) -> DataFrame:
     return described.where(F.col("length") >= min_length)
 
 
+@keeps_only_its_result
 def _repeats(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     if not 0 <= max_edits < min_length:
         raise ValueError(f"max_edits must be from 0 to min_length - 1, not {max_edits}")

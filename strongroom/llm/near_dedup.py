@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.buffers import GOLDEN, Ragged, Texts, mix, offsets_of, ranges
-from strongroom.llm.corpus import join_written, named_texts, one_row_per_id, without
+from strongroom.llm.corpus import join_written, keeps_only_its_result, named_texts, one_row_per_id, without
 from strongroom.llm.tasks import map_groups, map_texts
 from strongroom.llm.tiles import in_tiles, spanning_links
 from strongroom.operators.graphs import connected_components
@@ -114,6 +114,7 @@ def shingle_sets(strings: pa.Array, size: int) -> Ragged:
     return Ragged(shingles.values[is_new[:-1]], offsets_of(is_new)[shingles.offsets])
 
 
+@keeps_only_its_result
 def _verdicts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(sketches_of(texts, similarity)).read()
     distinct_sets = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.buffers import GOLDEN, Ragged, Texts, mix
 from strongroom.llm.corpus import join_written, texts_of
 from strongroom.llm.tasks import portions, reduce_tasks, text_function, whole_groups
-from strongroom.sources.scratch import materialize
+from strongroom.sources.scratch import materialize, temporary_scratch
 
 EXAMPLES_PER_SHARD = 2000
 BYTES_PER_EXAMPLE = 8000
@@ -93,11 +93,12 @@ def train_quality_model(
     """
     known = labels.selectExpr("CAST(doc_id AS bigint) AS doc_id", "label").where("label IN (0, 1)")
     chosen = known.groupBy("doc_id").agg(F.expr("CAST(min(label) AS int) AS label"))
-    chosen = materialize(chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = _in_shards(join_written(texts_of(docs), chosen, "doc_id", "inner"))
     state = np.zeros((2, 1 << bits), np.float32)
-    for _ in range(epochs):
-        state = _epoch(examples, state, order, sweeps, learner)
+    with temporary_scratch(docs.sparkSession):
+        chosen = materialize(chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+        examples = _in_shards(join_written(texts_of(docs), chosen, "doc_id", "inner"))
+        for _ in range(epochs):
+            state = _epoch(examples, state, order, sweeps, learner)
     return QualityModel(learner.weights(state), order)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.buffers import FIRST_BYTES, GOLDEN, Texts, mix
-from strongroom.llm.corpus import named_texts, one_row_per_id, with_findings
+from strongroom.llm.corpus import keeps_only_its_result, named_texts, one_row_per_id, with_findings
 from strongroom.llm.run_index import RunIndex
 from strongroom.llm.spans import let
 from strongroom.llm.tasks import PORTION_BYTES, map_groups, map_texts
@@ -63,6 +63,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     return _spans(named_texts(one_row_per_id(docs)), min_bytes)
 
 
+@keeps_only_its_result
 def _spans(texts: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError(f"min_bytes must be positive, not {window}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strongroom.llm.buffers import Texts
-from strongroom.llm.corpus import with_findings
+from strongroom.llm.corpus import keeps_only_its_result, with_findings
 from strongroom.llm.tasks import PORTION_BYTES, portions, reduce_tasks, whole_groups
 from strongroom.llm.tiles import in_tiles, spanning_links
+from strongroom.sources.scratch import materialize
 from tests.llm.texts import by_id, corpus
 
 
@@ -78,3 +80,14 @@ def test_findings_are_broadcast_only_within_the_bound(spark, monkeypatch):
         marked, name = with_findings(docs, findings)
         assert ("broadcast" in marked._jdf.queryExecution().analyzed().toString()) == hinted
         assert by_id(marked, name) == {0: [], 1: list(range(1, 501))}
+
+
+def test_intermediate_tables_are_removed_once_the_result_is_written(spark):
+    @keeps_only_its_result
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return steps[0].read().selectExpr("2 * id")
+
+    steps = []
+    assert doubled(spark.range(3, 4)).collect() == [(6,)]
+    assert not Path(steps[0].path.removeprefix("file:")).exists()
