@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark import inheritable_thread_target
 
 from strongroom.cli import JOBS
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import EARLIER_LOAD, at, op, quote, report, warehouse_with
+from tests.together import run_together
 
 NOON, TEN_PAST, ONE_PM = at("2022-10-01 12:00"), at("2022-10-01 12:10"), at("2022-10-01 13:00")
 OCTOBER, NOVEMBER = date(2022, 10, 1), date(2022, 11, 1)
@@ -293,10 +293,10 @@ def check(spark, name: str, folder: Path) -> None:
 
 @pytest.fixture(scope="module")
 def checked(spark, tmp_path_factory) -> dict[str, Future]:
-    """The examples mostly wait for Spark, so they run side by side."""
-    with ThreadPoolExecutor(6) as pool:
-        run = inheritable_thread_target(spark)
-        return {name: pool.submit(run(check), spark, name, tmp_path_factory.mktemp(name)) for name in EXAMPLES}
+    folder = tmp_path_factory.mktemp("examples")
+    for name in EXAMPLES:
+        (folder / name).mkdir()
+    return run_together(spark, lambda name: check(spark, name, folder / name), EXAMPLES)
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
