@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import skew_join
@@ -52,9 +52,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return without(docs, repeated).union(rows.groupBy("row.doc_id").agg(greatest).select("row.*"))
 
 
-def without(docs: DataFrame, ids: Written, key: Column | None = None) -> DataFrame:
-    """The documents whose ``doc_id``, or else ``key``, is not in the one-column table ``ids``."""
-    return _by_id(docs, ids, "left_anti", key)
+def without(docs: DataFrame, ids: Written) -> DataFrame:
+    """The documents whose ``doc_id`` is not in the one-column table ``ids``."""
+    return _by_id(docs, ids, "left_anti")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, numbers_each: int = 1) -> tuple[DataFrame, str]:
@@ -80,9 +80,9 @@ def join_written(rows: DataFrame, other: Written, on: str, how: str) -> DataFram
     return skew_join(rows, other.read(), on, how)
 
 
-def _by_id(docs: DataFrame, ids: Written, how: str, key: Column | None = None) -> DataFrame:
+def _by_id(docs: DataFrame, ids: Written, how: str) -> DataFrame:
     name = _unused_name(docs, "listed")
-    return docs.join(_join_side(ids).toDF(name), (F.col("doc_id") if key is None else key) == F.col(name), how)
+    return docs.join(_join_side(ids).toDF(name), F.col("doc_id") == F.col(name), how)
 
 
 def _unused_name(docs: DataFrame, name: str) -> str:

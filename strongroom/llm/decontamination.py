@@ -13,13 +13,15 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.corpus import named_texts, texts_of, without
+from strongroom.llm.corpus import named_texts, texts_of
 from strongroom.llm.latent import (
     BLOCK_WORDS,
     LatentSpace,
@@ -29,7 +31,7 @@ from strongroom.llm.latent import (
     squared_norms,
     terms_of,
 )
-from strongroom.llm.tasks import map_texts
+from strongroom.llm.tasks import map_texts, text_function
 from strongroom.operators.sets import union_all
 from strongroom.sources.scratch import materialize
 
@@ -73,23 +75,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest(
         benchmark: ``item_id``, ``text`` and, where known, ``answer``.
         fit: settings for :func:`~strongroom.llm.latent.fit_latent_space`.
     """
-    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    answer = "answer" if "answer" in benchmark.columns else "NULL"
-    fields = (f"make_valid_utf8(coalesce(CAST({name} AS string), ''))" for name in ("text", answer))
-    items = benchmark.selectExpr("item_id", *fields).toDF("item_id", "text", "answer").distinct()
-    items = materialize(items, size=F.expr("sum(100 + octet_length(text) + octet_length(answer))"))
-    space = fit_latent_space(texts, items.read(), **fit)
-
-    def search(block: DataFrame) -> DataFrame:
-        searcher = docs.sparkSession.sparkContext.broadcast(Searcher(block.toArrow(), space, test))
-        schema = f"item_id {items.types['item_id']}, kind string, cosine double, overlap double, answer_found boolean"
-        leaks = materialize(map_texts(texts, lambda batch: searcher.value.leaks(batch), f"doc_id bigint, {schema}"))
-        searcher.destroy()
-        return leaks.read()
-
-    blocks = 1 + (items.metrics["size"] or 0) // BLOCK_BYTES
-    block_no = F.pmod(F.xxhash64("item_id", "text", "answer"), F.lit(blocks))
-    return union_all([search(items.read().where(block_no == number)) for number in range(blocks)])
+    item_id = dict(benchmark.select("item_id").dtypes)["item_id"]
+    schema = f"doc_id bigint, item_id {item_id}, kind string, cosine double, overlap double, answer_found boolean"
+    searches = (partial(_leaks_in, searcher) for searcher in _searchers(docs, benchmark, test, fit))
+    return union_all([materialize(map_texts(_valid_texts(docs), search, schema)).read() for search in searches])
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest(), **fit: int) -> DataFrame:
@@ -107,11 +96,41 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, test: LeakTest =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest(), **fit: int) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns.
 
-    Rows are judged by their text alone, so a leak goes even if its ``doc_id`` is null or repeated.
+    Rows are judged by their text as they are scanned, so a leak goes even if its ``doc_id`` is null or repeated.
     """
-    row_key = F.xxhash64("doc_id", "text")
-    leaks = find_leaks(docs.select(row_key.alias("doc_id"), "text"), benchmark, test, **fit)
-    return without(docs, materialize(leaks.select("doc_id").distinct()), row_key)
+    for number, searcher in enumerate(_searchers(docs, benchmark, test, fit)):
+        # Writing between the blocks keeps a worker from holding more than one.
+        docs = materialize(docs).read() if number else docs
+        is_clean = text_function(docs.sparkSession, partial(_are_clean, searcher), "boolean")
+        docs = docs.where(is_clean(F.make_valid_utf8(F.col("text").cast("string"))))
+    return docs
+
+
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
+def _searchers(docs: DataFrame, benchmark: DataFrame, test: LeakTest, fit: dict[str, int]) -> Iterator[Broadcast]:
+    """Fit the latent space, and broadcast a :class:`Searcher` for each block of the benchmark in turn."""
+    answer = "answer" if "answer" in benchmark.columns else "NULL"
+    fields = (f"make_valid_utf8(coalesce(CAST({name} AS string), ''))" for name in ("text", answer))
+    items = benchmark.selectExpr("item_id", *fields).toDF("item_id", "text", "answer").distinct()
+    items = materialize(items, size=F.expr("sum(100 + octet_length(text) + octet_length(answer))"))
+    space = fit_latent_space(_valid_texts(docs), items.read(), **fit)
+    blocks = 1 + (items.metrics["size"] or 0) // BLOCK_BYTES
+    for number in range(blocks):
+        block = items.read().where(F.pmod(F.xxhash64("item_id", "text", "answer"), F.lit(blocks)) == number)
+        yield docs.sparkSession.sparkContext.broadcast(Searcher(block.toArrow(), space, test))
+
+
+def _leaks_in(searcher: Broadcast, batch: pa.RecordBatch) -> Sequence:
+    return searcher.value.leaks(batch)
+
+
+def _are_clean(searcher: Broadcast, texts: pa.Array) -> pa.Array:
+    rows = np.arange(len(texts))
+    leaking, *_ = searcher.value.leaks(pa.record_batch({"doc_id": rows, "text": texts}))
+    return pa.array(~np.isin(rows, leaking))
 
 
 def common_subsequence(one: Sequence[int], other: Sequence[int]) -> int:

@@ -44,7 +44,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def is_held_out() -> Column:
-    """Whether a document belongs to the fifth whose labels are kept back to judge the quality model."""
+    """Whether a document belongs to the fifth whose labels are kept back to evaluate the quality model."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 

@@ -14,6 +14,7 @@ from strongroom.llm.corpus import one_row_per_id
 from strongroom.llm.exact_dedup import drop_exact_duplicates
 from tests.llm.test_packing import sequence_lengths
 from tests.llm.texts import prose
+from tests.together import run_together
 
 ITEM = prose(40, "item")
 ROWS = [
@@ -78,20 +79,32 @@ def as_rows(numbers) -> Counter:
     return Counter((None, *ROWS[number], *["own"] * len(CLASHING)) for number in numbers)
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd, no_rows):
+    """For each job and stage, the column types and rows of its results on the odd tables and on the empty ones."""
+
+    def run(function):
+        for folder in (odd, no_rows):
+            docs = [queries.read_table(spark, folder, "documents")] if function in ROWS_KEPT else []
+            result = function(spark, *docs, folder)
+            yield result.dtypes, result.collect()
+
+    return run_together(spark, lambda function: list(run(function)), [*ROWS_KEPT, *JOBS])
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_a_job_reports_on_every_row_or_every_id(spark, odd, no_rows, job):
-    result, nothing = job(spark, odd), job(spark, no_rows)
-    assert Counter(row.doc_id for row in result.collect()) == JOBS[job]
-    assert nothing.dtypes == result.dtypes and nothing.collect() == []
+def test_a_job_reports_on_every_row_or_every_id(results, job):
+    (types, rows), on_empty_tables = results[job].result()
+    assert Counter(row.doc_id for row in rows) == JOBS[job]
+    assert on_empty_tables == (types, [])
 
 
 @pytest.mark.parametrize("stage", ROWS_KEPT)
-def test_a_stage_passes_on_whole_rows(spark, odd, no_rows, stage):
-    for folder, numbers in ((odd, ROWS_KEPT[stage]), (no_rows, [])):
-        docs = queries.read_table(spark, folder, "documents")
-        kept = stage(spark, docs, folder)
-        assert kept.dtypes == docs.dtypes
-        assert Counter(map(tuple, kept.collect())) == as_rows(numbers)
+def test_a_stage_passes_on_whole_rows(spark, odd, results, stage):
+    (types, rows), on_empty_tables = results[stage].result()
+    assert types == queries.read_table(spark, odd, "documents").dtypes
+    assert Counter(map(tuple, rows)) == as_rows(ROWS_KEPT[stage])
+    assert on_empty_tables == (types, [])
 
 
 def test_every_row_is_packed(spark, odd, no_rows):

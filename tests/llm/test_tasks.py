@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from strongroom.llm.buffers import Texts
 from strongroom.llm.corpus import keeps_only_its_result, with_findings
@@ -46,9 +47,14 @@ def test_portions_are_bounded_unless_one_text_is_longer():
     assert list(map(len, portions([batch]))) == [2, 2, 1, 1]
 
 
-def test_summaries_of_many_tasks_are_merged_in_a_tree(spark):
+def test_summaries_of_many_tasks_are_merged_in_a_tree_and_a_lost_task_counts_once(spark):
+    def add_or_fail(one, other):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return one + other
+
     rows = spark.range(1000, numPartitions=20)
-    assert reduce_tasks(rows, lambda batches: sum(map(len, batches)), lambda one, other: one + other) == 1000
+    assert reduce_tasks(rows, lambda batches: sum(map(len, batches)), add_or_fail) == 1000
 
 
 def test_every_probe_meets_every_indexed_member_once_and_no_tile_is_large(spark):
