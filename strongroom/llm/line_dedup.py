@@ -80,10 +80,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) ->
 
     Lines end at a line feed and are numbered from 0. Two are linked if at most ``max_edits`` code points need be
     inserted, deleted or replaced to make them equal. Of all lines that links connect, in one document or many, the
-    first by ``doc_id`` and number is the original. Lines of any length are compared whole.
+    first by ``doc_id`` and number is the original. Lines of any length are compared whole. Those without a letter or
+    digit, such as empty lines and rules, are layout and always stay.
 
     Args:
-        min_length: shorter lines, such as empty ones, brackets and headings, repeat by chance and are left alone.
+        min_length: a shorter line is linked only with its exact copies, since a few edits make it a different one.
     """
     return _repeats(named_texts(one_row_per_id(docs)), max_edits, min_length)
 
@@ -144,20 +145,20 @@ def _remaining_text(removed: str) -> str:
     return f"IF(size({removed}) = 0, text, {let(f'array_join({kept}, chr(10))', all_lines='split(text, chr(10))')})"
 
 
-def _lines(texts: DataFrame, min_length: int) -> DataFrame:
-    """Each line that is long enough, with its ``content``, its ``length`` and its hash ``line``."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each line that has a letter or digit, with its ``content``, its ``length`` and its hash ``line``."""
     lines = texts.selectExpr("doc_id", "posexplode(split(text, chr(10))) AS (line_no, content)")
-    described = lines.selectExpr("*", "length(content) AS length", "xxhash64(content) AS line")
-    return described.where(F.col("length") >= min_length)
+    worded = lines.where(F.col("content").rlike(r"[\p{L}\p{N}]"))
+    return worded.selectExpr("*", "length(content) AS length", "xxhash64(content) AS line")
 
 
 @keeps_only_its_result
 def _repeats(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     if not 0 <= max_edits < min_length:
         raise ValueError(f"max_edits must be from 0 to min_length - 1, not {max_edits}")
-    keys = f"array({', '.join(_segment_keys(max_edits))}) AS keys"
-    lines = materialize(_lines(texts, min_length).selectExpr("doc_id", "line_no", "line", "length", keys)).read()
-    links = _links(lines, _lines(texts, min_length), max_edits)
+    keys = f"IF(length >= {min_length}, array({', '.join(_segment_keys(max_edits))}), NULL) AS keys"
+    lines = materialize(_lines(texts).selectExpr("doc_id", "line_no", "line", "length", keys)).read()
+    links = _links(lines, _lines(texts), max_edits)
     classes = materialize(connected_components(links).selectExpr("node AS line", "component"))
 
     classed = join_written(lines, classes, "line", "left").selectExpr(

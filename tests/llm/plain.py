@@ -52,10 +52,11 @@ def repeated_lines(texts: Corpus, max_edits: int, min_length: int) -> dict[tuple
         (doc_id, number): line
         for doc_id, text in sorted(texts.items())
         for number, line in enumerate((text or "").split("\n"))
-        if len(line) >= min_length
+        if any(map(str.isalnum, line))
     }
     firsts = {line: place for place, line in reversed(lines.items())}
-    close = (pair for pair in combinations(firsts, 2) if abs(len(pair[0]) - len(pair[1])) <= max_edits)
+    long_enough = [line for line in firsts if len(line) >= min_length]
+    close = (pair for pair in combinations(long_enough, 2) if abs(len(pair[0]) - len(pair[1])) <= max_edits)
     found = components(firsts.values(), (map(firsts.get, pair) for pair in close if edit_distance(*pair) <= max_edits))
     return {place: found[firsts[line]] for place, line in lines.items() if found[firsts[line]] != place}
 

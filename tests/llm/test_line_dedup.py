@@ -40,7 +40,12 @@ def test_no_link_is_lost_when_buckets_are_cut_into_tiles(spark, monkeypatch, max
     assert found == plain.repeated_lines(dict(enumerate(texts)), max_edits, 12)
 
 
-def test_the_first_occurrence_and_short_lines_stay(spark):
+def test_a_short_line_repeats_only_exactly(spark):
+    found = dedup_lines(corpus(spark, ["Home\nPage 1", "Page 2\nHome\nhome"]))
+    assert by_id(found, "text") == {0: "Home\nPage 1", 1: "Page 2\nhome"}
+
+
+def test_the_first_occurrence_and_lines_of_layout_stay(spark):
     notice, long_line = "Subscribe to our newsletter today", prose(20_000, 1)
     texts = [f"{notice}\n\n}}\n{notice}!\n{long_line}", f"}}\nsubscribe to our newsleter today\n\nx{long_line}y"]
     docs = corpus(spark, [*texts, notice, None])
