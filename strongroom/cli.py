@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -17,18 +17,20 @@ from strongroom.session import build_session
 from strongroom.sources.parquet import write_parquet
 from strongroom.streaming.runner import Pace
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(package, name)
     for package in (workflows, upkeep, ingest, vault, mart, quality, analytics, models, streaming)
     for name in package.__all__
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="strongroom", description="Run a job of the payment warehouse on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         hints = get_type_hints(job)
@@ -61,10 +63,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job. An error ends the process with a non-zero status, so that a scheduler sees it."""
-    options = vars(build_parser().parse_args(arguments))
-    job, show, output = JOBS[options.pop("job")], options.pop("show"), options.pop("output")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, show, output = jobs[options.pop("job")], options.pop("show"), options.pop("output")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("max_files"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
