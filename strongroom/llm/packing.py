@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.buffers import offsets_of, ranges
-from strongroom.llm.corpus import texts_of
+from strongroom.llm.corpus import keeps_only_its_result, texts_of
 from strongroom.llm.pretokens import Vocabulary, worker_encoder
 from strongroom.llm.tasks import map_texts
 from strongroom.operators.sets import union_all
@@ -95,11 +95,12 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     state = materialize(start.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("bigint")))).read()
     states, opened = [state], 0
     while (census := _Census.of(state, capacity)).pieces.any():
-        fresh = state.sparkSession.range(opened, opened := opened + census.sequences_lacking())
+        lacking = census.sequences_lacking()
+        fresh, opened = state.sparkSession.range(opened, opened + lacking), opened + lacking
         gaps = state.where(f"item IS NULL AND size >= {census.smallest}").select("sequence_id", "size")
         slots = _slots(gaps.union(fresh.withColumn("size", F.lit(capacity))), census.largest)
         waiting = state.where("sequence_id IS NULL").select("item", "size")
-        state = materialize(_fill_gaps(_sweep(waiting, slots, census), capacity)).read()
+        state = _superstep(waiting, slots, census)
         states.append(state)
     placed = union_all(states).where("item IS NOT NULL AND sequence_id IS NOT NULL")
     return placed.select("item.*", "sequence_id", "offset")
@@ -154,6 +155,11 @@ class _Census:
         return int(max(0, -(-excess.max() // capacity), *by_number))
 
 
+@keeps_only_its_result
+def _superstep(waiting: DataFrame, slots: DataFrame, census: _Census) -> DataFrame:
+    return _fill_gaps(_sweep(waiting, slots, census), census.capacity)
+
+
 def _slots(gaps: DataFrame, largest: int) -> DataFrame:
     """Offer each gap as so many slots as it holds of the largest piece, so that it can take several at once."""
     extra = f"greatest(size div {largest} - 1, 0)"

@@ -28,6 +28,19 @@ from strongroom.llm.pii_examples import invented_examples
 from strongroom.llm.spans import span_summary
 from strongroom.sources.parquet import STRICT_READ
 
+__all__ = [
+    "benchmark_contamination",
+    "deduplicated_lines",
+    "document_token_counts",
+    "exact_duplicate_groups",
+    "near_duplicate_groups",
+    "packed_pieces",
+    "personal_data_spans",
+    "quality_scores",
+    "repeated_passages",
+    "secret_spans",
+]
+
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 QUALITY_THRESHOLD = 0.3
@@ -116,6 +129,6 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document with its group of near copies: those that share 85% of their three-word shingles, and so on."""
+    """Each document with its group of near copies, linked by three-word shingles, at a similarity of 0.85 or more."""
     similarity = near_dedup.Similarity(words=3, threshold=0.85)
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), similarity)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -92,3 +95,9 @@ def test_quality_scores_predict_held_out_labels(spark, sample_data):
     scored = queries.quality_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
     held_out = scored.where("held_out").toPandas()
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() >= 0.9
+
+
+def test_the_command_line_offers_every_job():
+    command = [sys.executable, "-m", "strongroom.llm", "--help"]
+    usage = subprocess.run(command, cwd=Path(queries.__file__).parents[2], capture_output=True, text=True, check=True)
+    assert all(name in usage.stdout for name in queries.__all__)
