@@ -24,9 +24,14 @@ T = TypeVar("T")
 PORTION_BYTES = 1 << 19
 """Texts are worked on in portions of about this size, whose temporary arrays fit the processor's cache."""
 
+BATCH_BYTES = 4 * PORTION_BYTES
+"""About this much is sent to a Python worker at a time, unless the session sets a size of its own."""
+
 FAN_IN = 8
 """How many summaries one task merges."""
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, column: str = "text"
@@ -40,6 +45,7 @@ def text_function(
 ) -> Callable[[Column], Column]:
     """Make a column function of ``compute``, which gives one value for each text of a portion."""
     _share_library(spark)
+    _bound_batches(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         batch = pa.record_batch({"text": texts.fill_null("")})
@@ -136,6 +142,7 @@ def _map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     _share_library(rows.sparkSession)
+    _bound_batches(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
@@ -146,6 +153,12 @@ def _map_batches(
     return rows.mapInArrow(run, columns)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Spark's default batch holds tens of megabytes of text, of which a task keeps several copies outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _share_library(spark: SparkSession) -> None:
     """Let the workers of a local session import the library from where it lies. A cluster gets it by ``--py-files``."""
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])

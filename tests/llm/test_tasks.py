@@ -14,7 +14,7 @@ from pyspark import TaskContext
 
 from strongroom.llm.buffers import Texts
 from strongroom.llm.corpus import keeps_only_its_result, with_findings
-from strongroom.llm.tasks import PORTION_BYTES, portions, reduce_tasks, whole_groups
+from strongroom.llm.tasks import BATCH_BYTES, PORTION_BYTES, map_texts, portions, reduce_tasks, whole_groups
 from strongroom.llm.tiles import in_tiles, spanning_links
 from strongroom.sources.scratch import materialize
 from tests.llm.texts import by_id, corpus
@@ -97,3 +97,16 @@ def test_intermediate_tables_are_removed_once_the_result_is_written(spark):
     steps = []
     assert doubled(spark.range(3, 4)).collect() == [(6,)]
     assert not Path(steps[0].path.removeprefix("file:")).exists()
+
+
+def test_a_worker_gets_long_texts_in_batches_of_bounded_size(spark):
+    texts = spark.newSession().range(0, 200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    batch_sizes = map_texts(texts, lambda portion: [[portion["text"].buffers()[2].size]], "size bigint")
+    assert max(batch_sizes.collect()).size < 1.1 * BATCH_BYTES
+
+
+def test_a_batch_size_that_the_session_sets_is_left_alone(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "32m")
+    map_texts(session.sql("SELECT 'x' AS text"), lambda portion: portion.columns, "text string")
+    assert session.conf.get(setting) == "32m"
