@@ -183,9 +183,10 @@ def _leader_candidates(posted: DataFrame, least_collisions: int) -> DataFrame:
     # Both other sides are plain scans, so adaptive execution splits the join of a leader with very many followers.
     signed = pairs.join(posted.select("doc_id", "signature"), "doc_id")
     signed = signed.join(posted.selectExpr("doc_id AS leader", "signature AS leading"), "leader")
-    members = "array(struct(doc_id AS id, array(leader) AS partners), struct(leader AS id, array() AS partners))"
+    # The bitmap of the first row marks the second.
+    members = "stack(2, least(doc_id, leader), X'40', greatest(doc_id, leader), X'') AS (id, partners)"
     colliding = signed.where(collisions("signature", "leading") >= least_collisions)
-    tiles = colliding.selectExpr("doc_id AS tile", f"inline({members})")
+    tiles = colliding.selectExpr("doc_id AS tile", members)
     return tiles.selectExpr("tile", "id AS doc_id", "id AS component", "partners")
 
 
@@ -213,7 +214,7 @@ def _remaining_candidates(posted: DataFrame, components: DataFrame, least_collis
         "probe_blocks",
         "index_blocks",
     )
-    schema = "tile bigint, doc_id bigint, component bigint, partners array<bigint>"
+    schema = "tile bigint, doc_id bigint, component bigint, partners binary"
     count = partial(_count_collisions, least_collisions)
     return map_groups(in_tiles(members, "list", "doc_id"), "tile", count, schema, order=["doc_id"])
 
@@ -224,25 +225,27 @@ def _count_collisions(least_collisions: int, batch: pa.RecordBatch, bounds: np.n
         batch[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "component", "outsider", "probes", "indexed")
     )
     signatures, earlier = batch["signature"].flatten().to_numpy().reshape(len(batch), -1), _ragged(batch["earlier"])
-    partners, involved = [ids[:0]] * len(batch), np.zeros(len(batch), bool)
+    rows, partners = [], []
     for first, end in pairwise(bounds):
-        index = first + np.flatnonzero(indexed[first:end])
+        index, colliding = first + np.flatnonzero(indexed[first:end]), np.zeros((end - first, end - first), bool)
         for row in first + np.flatnonzero(probes[first:end]):
             others = index[(components[index] != components[row]) & (~outsider[index] | (index > row))]
             met = (signatures[others[:, None], earlier[row]] == signatures[row, earlier[row]]).any(axis=1)
             if len(others := others[~met]):
-                others = others[(signatures[others] == signatures[row]).sum(axis=1) >= least_collisions]
-                partners[row], involved[others] = ids[others], True
-                involved[row] |= len(others) > 0
-    rows = np.flatnonzero(involved)
-    return batch["tile"].take(rows), ids[rows], components[rows], [partners[row] for row in rows]
+                counts = (signatures[others] == signatures[row]).sum(axis=1)
+                colliding[row - first, others - first] = counts >= least_collisions
+        involved = np.flatnonzero(colliding.any(axis=0) | colliding.any(axis=1))
+        rows.extend(first + involved)
+        partners.extend(np.packbits(colliding[row, involved]).tobytes().rstrip(b"\0") for row in involved)
+    rows = np.array(rows, np.int64)
+    return batch["tile"].take(rows), ids[rows], components[rows], partners
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> Written:
     """``source`` and ``target``: enough links to connect all candidates that are similar by their whole sets.
 
-    A candidate row has ``tile``, ``doc_id``, ``component`` and ``partners``, which have rows in the same tile. A text
-    thus travels once per tile, however many partners it has there.
+    A candidate row has ``tile``, ``doc_id``, ``component`` and ``partners``, a bitmap over the tile's rows in the order
+    of their ids. A pair thus costs one bit, and a text travels once per tile, however many partners it has there.
     """
     candidates = materialize(candidates).read()
     spelled = candidates.join(relevant(texts, candidates, "doc_id"), "doc_id")
@@ -251,7 +254,7 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 
 def _link_similar(similarity: Similarity, batch: pa.RecordBatch, bounds: np.ndarray) -> Sequence:
-    ids, components, partners = batch["doc_id"].to_numpy(), batch["component"].to_numpy(), _ragged(batch["partners"])
+    ids, components, partners = batch["doc_id"].to_numpy(), batch["component"].to_numpy(), Texts.of(batch["partners"])
     hashed = shingle_sets(batch["text"], similarity.words)
     numbered = pa.array(hashed.values).dictionary_encode()
     sets, sizes = Ragged(numbered.indices.to_numpy(), hashed.offsets), hashed.sizes
@@ -266,7 +269,7 @@ def _link_similar(similarity: Similarity, batch: pa.RecordBatch, bounds: np.ndar
             common = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64).astype(object)
             return common * threshold.denominator >= (sizes[row] + sizes[others] - common) * threshold.numerator
 
-        candidates = ((row - first, np.searchsorted(ids[first:end], partners[row])) for row in range(first, end))
+        candidates = ((row - first, np.flatnonzero(np.unpackbits(partners[row]))) for row in range(first, end))
         return ((first + a, first + b) for a, b in spanning_links(components[first:end], candidates, are_similar))
 
     pairs = np.array([pair for tile in pairwise(bounds) for pair in links(*tile)], np.int64).reshape(-1, 2)
