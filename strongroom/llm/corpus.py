@@ -8,6 +8,7 @@ from functools import wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.llm.memory import trim_native_heap
 from strongroom.operators.joins import skew_join
 from strongroom.sources.parquet import Written, write_parquet
 from strongroom.sources.scratch import materialize, scratch_folder, temporary_scratch
@@ -17,13 +18,15 @@ BROADCAST_NUMBERS = 2_000_000
 
 
 def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame write its narrow result, and remove the larger tables that led to it."""
+    """Make a function of a DataFrame write its narrow result, and give up the tables and memory that led to it."""
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         path = scratch_folder(rows.sparkSession, "rows")
         with temporary_scratch(rows.sparkSession):
-            return write_parquet(rows.sparkSession, operator(rows, *arguments, **options), path).read()
+            result = write_parquet(rows.sparkSession, operator(rows, *arguments, **options), path)
+        trim_native_heap(rows.sparkSession)
+        return result.read()
 
     return run
 
