@@ -149,6 +149,8 @@ def _map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in compute(batches):
             yield pa.record_batch(list(result), schema=arrow_schema)
+        # The worker waits for its next task, and would hold on to this one's buffers meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, columns)
 
