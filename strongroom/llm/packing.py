@@ -6,16 +6,19 @@ gap that holds it. Pieces that want the same gap get it by rank, and the loser t
 the largest size or less accepts only a perfect fit, so small pieces are still there when only small gaps are left.
 
 No task runs that sweep. The height of the stack at any rank is a prefix sum, and a piece takes the gap that last
-raised the stack to its height, so all ranges are matched at once by grouping on the height. Then the gaps shrink
-and the next superstep starts. Their number grows with the logarithm of the capacity, not with the corpus.
+raised the stack to its height, so all ranges are matched at once by grouping on the height. Then the gaps shrink,
+and the rows are written in the order of the next superstep. The number of supersteps grows with the logarithm of the
+capacity, not with the corpus.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.buffers import offsets_of, ranges
-from strongroom.llm.corpus import keeps_only_its_result, texts_of
+from strongroom.llm.corpus import BROADCAST_NUMBERS, texts_of
+from strongroom.llm.memory import trim_native_heap
 from strongroom.llm.pretokens import Vocabulary, worker_encoder
 from strongroom.llm.tasks import map_texts
 from strongroom.operators.sets import union_all
@@ -31,8 +35,7 @@ from strongroom.sources.scratch import materialize
 
 _PIECE = {"doc_id": "bigint", "piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint"}
 
-_BROADCAST_CAPACITY = 1 << 17
-"""Up to this capacity the runs of a sweep, two for each size, are few enough to be broadcast."""
+_RUN_KEY = ["range", "room", "size"]
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -89,41 +92,51 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
     The offsets of a sequence leave no holes. The result doesn't depend on the order or partitioning of the rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    size = f"CAST(IF(length BETWEEN 1 AND {capacity}, length, 0) AS int) AS size"
     # A row of the state is a waiting piece, a piece that the last superstep placed, or the gap of a sequence.
-    start = pieces.selectExpr("struct(*) AS item", "CAST(length AS int) AS size")
-    state = materialize(start.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("bigint")))).read()
-    states, opened = [state], 0
-    while (census := _Census.of(state, capacity)).pieces.any():
-        lacking = census.sequences_lacking()
-        fresh, opened = state.sparkSession.range(opened, opened + lacking), opened + lacking
-        gaps = state.where(f"item IS NULL AND size >= {census.smallest}").select("sequence_id", "size")
-        slots = _slots(gaps.union(fresh.withColumn("size", F.lit(capacity))), census.largest)
-        waiting = state.where("sequence_id IS NULL").select("item", "size")
-        state = _superstep(waiting, slots, census)
-        states.append(state)
-    placed = union_all(states).where("item IS NOT NULL AND sequence_id IS NOT NULL")
-    return placed.select("item.*", "sequence_id", "offset")
+    start = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS item", size)
+    start = start.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("bigint")))
+    # A range sort reads its input twice, and the pieces may be costly to compute.
+    states, fresh = [_range_sorted(materialize(start).read())], range(0)
+    while (census := _Census.of(states[-1], capacity)).pieces.any():
+        fresh = range(fresh.stop, fresh.stop + census.sequences_lacking())
+        matched = _sweep(_stacked(states[-1], fresh, census), census.largest)
+        states.append(_range_sorted(_fill_gaps(matched, capacity).where(f"size >= {census.smallest}")))
+        trim_native_heap(pieces.sparkSession)
+    return union_all(states).where("placed").select("item.*", "sequence_id", "offset")
+
+
+class _Run(NamedTuple):
+    """The waiting pieces or the gaps of one size within one range. Their ranks follow each other."""
+
+    range: int
+    room: int
+    size: int
+    first_rank: int
+    rows: int
 
 
 @dataclass(frozen=True)
 class _Census:
-    """How many waiting pieces and how many gaps there are of each size up to the capacity."""
+    """How many waiting pieces and how many gaps there are of each size up to the capacity, and in which runs.
+
+    However many rows there are, they form at most two runs for each size, and one more for each range.
+    """
 
     pieces: np.ndarray
     gaps: np.ndarray
+    runs: list[_Run]
 
     @classmethod
     def of(cls, state: DataFrame, capacity: int) -> _Census:
-        """Count the rows of a state."""
-        size = F.expr(f"IF(size BETWEEN 1 AND {capacity}, size, 0)")
-        unplaced = state.where("item IS NULL OR sequence_id IS NULL")
-        counts = np.zeros((2, capacity + 1), np.int64)
-        for is_gap, row_size, count in unplaced.groupBy(F.isnull("item"), size).count().collect():
-            counts[int(is_gap), row_size] = count
+        """Count the rows of a range-sorted state."""
+        counted = state.where("NOT placed").groupBy(_RUN_KEY).agg(F.min("rank"), F.count("*"))
+        runs, counts = [_Run(*row) for row in counted.collect()], np.zeros((2, capacity + 1), np.int64)
+        for run in runs:
+            counts[int(run.room > 0), run.size] += run.rows
         if counts[0, 0]:
             raise ValueError(f"{counts[0, 0]} pieces have no length from 1 to {capacity}")
-        return cls(*counts)
+        return cls(*counts, runs)
 
     @property
     def capacity(self) -> int:
@@ -155,39 +168,70 @@ class _Census:
         return int(max(0, -(-excess.max() // capacity), *by_number))
 
 
-@keeps_only_its_result
-def _superstep(waiting: DataFrame, slots: DataFrame, census: _Census) -> DataFrame:
-    return _fill_gaps(_sweep(waiting, slots, census), census.capacity)
+def _range_sorted(state: DataFrame) -> DataFrame:
+    """Write a state with its unplaced rows first, from large to small, and give each row its ``range`` and ``rank``.
+
+    ``room`` is the size of a gap, and 0 for a piece.
+    """
+    placed = "item IS NOT NULL AND sequence_id IS NOT NULL AS placed"
+    state = state.selectExpr("*", placed, "IF(item IS NULL, size, 0) AS room")
+    order = ["placed", F.desc("size"), F.desc("room"), "sequence_id", "item"]
+    ranked = state.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranked = ranked.withColumns({"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
+    return materialize(ranked).read()
 
 
-def _slots(gaps: DataFrame, largest: int) -> DataFrame:
-    """Offer each gap as so many slots as it holds of the largest piece, so that it can take several at once."""
-    extra = f"greatest(size div {largest} - 1, 0)"
-    sizes = f"array_prepend(array_repeat({largest}, CAST({extra} AS int)), CAST(size - {extra} * {largest} AS int))"
-    return gaps.selectExpr("sequence_id", "size AS room", f"posexplode({sizes}) AS (slot, size)")
+def _stacked(state: DataFrame, fresh: range, census: _Census) -> DataFrame:
+    """Each waiting piece and each slot of an open or ``fresh`` sequence, with its ``rank`` and ``height`` in the sweep.
 
+    ``leads`` marks the pieces, and one slot of each sequence.
+    """
+    spark, empty = state.sparkSession, _Run(-1, census.capacity, census.capacity, fresh.start, len(fresh))
+    opened = spark.range(fresh.start, fresh.stop).selectExpr("id AS sequence_id", "id AS rank")
+    opened = opened.withColumns({name: F.lit(getattr(empty, name)) for name in _RUN_KEY})
+    rows = state.where("NOT placed").unionByName(opened, allowMissingColumns=True)
+
+    table = _prefix_sums([empty, *census.runs], census.largest)
+    sums = spark.createDataFrame(table)
+    rows = rows.join(F.broadcast(sums) if table.num_rows * table.num_columns <= BROADCAST_NUMBERS else sums, _RUN_KEY)
+    in_run = "((rank - first_rank) * slots + slot)"
+    return rows.withColumn("slot", F.expr("explode(sequence(0, slots - 1))")).selectExpr(
+        "item",
+        "sequence_id",
+        "nullif(room, 0) AS room",
+        "slot_size AS size",
+        "leads AND slot = 0 AS leads",
+        f"height_before + IF(item IS NULL, {in_run} + 1, -{in_run}) AS height",
+        f"ranks_before + {in_run} AS rank",
+    )
 
-def _sweep(waiting: DataFrame, slots: DataFrame, census: _Census) -> DataFrame:
-    """Pieces and slots together, each piece with the ``sequence_id`` and ``room`` of the slot that it gets, if any."""
-    events = waiting.unionByName(slots, allowMissingColumns=True).withColumn("step", F.expr("IF(item IS NULL, 1, -1)"))
-    order = [F.desc("size"), F.desc("step"), "sequence_id", "slot", "item"]
-    ranked = events.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranked = ranked.withColumns({"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
-    ranked = materialize(ranked).read()
 
-    # A run of equal events moves the stack one way. There are at most two runs per size and one more per range.
-    run = ["range", "size", "step"]
-    runs = ranked.groupBy(run).agg(F.min("rank").alias("first_rank"), F.sum("step").alias("change"))
-    runs = runs.selectExpr(*run, "first_rank", "sum(change) OVER (ORDER BY first_rank) - change AS height_before")
-    height = F.expr("height_before + IF(step = 1, rank - first_rank + 1, first_rank - rank)")
-    stacked = ranked.join(F.broadcast(runs) if census.capacity <= _BROADCAST_CAPACITY else runs, run)
+def _prefix_sums(runs: Sequence[_Run], largest: int) -> pa.Table:
+    """The runs in the order of the sweep, with how many ranks lie before each and how high the stack is there.
 
+    A gap is offered as so many slots as it holds of the largest piece, so that it can take several at once. One slot
+    gets the remainder too, so a run may come twice: each time with a ``slot_size`` and the ``slots`` of it in a row.
+    """
+    parts = []
+    for run in runs:
+        extra = max(run.room // largest - 1, 0)
+        first = run.size - extra * largest
+        for size, slots in (Counter([first]) + Counter({largest: extra})).items():
+            parts.append(run._asdict() | {"slot_size": size, "slots": slots, "leads": size == first})
+    table = pa.Table.from_pylist(sorted(parts, key=lambda part: (-part["slot_size"], -part["room"], part["range"])))
+    ranks = table["rows"].to_numpy() * table["slots"].to_numpy()
+    changes = np.where(table["room"].to_numpy() > 0, ranks, -ranks)
+    table = table.append_column("ranks_before", [np.cumsum(ranks) - ranks])
+    return table.append_column("height_before", [np.cumsum(changes) - changes])
+
+
+def _sweep(stacked: DataFrame, largest: int) -> DataFrame:
+    """Pieces and gaps together, each piece with the ``sequence_id`` and ``room`` of the slot that it gets, if any."""
     # At one height slots and pieces alternate, at most one of each per size.
     same_height = Window.partitionBy("height").orderBy("rank")
-    accepts = (F.col("size") > census.largest // 2) | (F.col("size") == F.lag("size").over(same_height))
+    accepts = (F.col("size") > largest // 2) | (F.col("size") == F.lag("size").over(same_height))
     taken = {name: F.coalesce(name, F.when(accepts, F.lag(name).over(same_height))) for name in ("sequence_id", "room")}
-    matched = stacked.withColumn("height", height).withColumns(taken)
-    return matched.where("step = -1 OR slot = 0").select("item", "size", "rank", *taken)
+    return stacked.withColumns(taken).where("leads").select("item", "size", "rank", *taken)
 
 
 def _fill_gaps(matched: DataFrame, capacity: int) -> DataFrame:
