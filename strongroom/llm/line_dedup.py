@@ -11,6 +11,7 @@ Only hashes are shuffled, and the texts of the few lines that meet another. Copi
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
@@ -19,8 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.corpus import join_written, keeps_only_its_result, named_texts, one_row_per_id, with_findings
-from strongroom.llm.near_dedup import Similarity, collisions, sketches_of
+from strongroom.llm.corpus import (
+    join_written,
+    keeps_only_its_result,
+    named_texts,
+    one_row_per_id,
+    with_findings,
+    without,
+)
+from strongroom.llm.near_dedup import Similarity, collisions, near_duplicates, sketches_of
 from strongroom.llm.spans import let
 from strongroom.llm.tasks import map_groups
 from strongroom.llm.tiles import in_tiles, spanning_links
@@ -34,7 +42,7 @@ BLOCK_CHARACTERS = 4_000_000
 """One side of a tile holds about this many lines, or fewer if they have this many characters."""
 
 _LETTER_BINS = 64
-_RESEMBLANCE = Similarity(coordinates=32)
+_RESEMBLANCE = Similarity(coordinates=32, miss_rate=0.01)
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -64,15 +72,14 @@ def drop_repeated_lines(
     Args:
         spare_copies_from: for use before the removal of near-duplicate documents. A near copy would lose all but its
             edited lines here, and what is left would then pass for a text of its own. So a document keeps the lines
-            whose originals stand in another document that it resembles by this estimated Jaccard similarity or more.
+            that it shares with those it resembles, but only if it is confirmed that ``drop_near_duplicates`` with
+            this threshold drops it from the result. Every other document loses all its repeated lines.
     """
     docs = one_row_per_id(docs)
     repeats = _repeats(named_texts(docs), max_edits, min_length)
     if spare_copies_from is not None:
         repeats = _outside_copies(repeats, named_texts(docs), spare_copies_from)
-    marked, removed = _with_line_numbers(docs, repeats)
-    cleaned = marked.withColumn("text", F.expr(_remaining_text(removed)))
-    return cleaned.where((F.size(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
+    return _without_lines(docs, repeats)
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -129,11 +136,36 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
 
 
 @keeps_only_its_result
-def _outside_copies(repeats: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    signatures = materialize(sketches_of(texts, _RESEMBLANCE).select("doc_id", "signature")).read()
+def _outside_copies(repeats: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id`` and ``line_no`` of the repeats, but for those that a confirmed near duplicate shares with its like.
+
+    Signatures only name suspects. These are grouped on the whole shingle sets of the texts that sparing would leave.
+    """
+    resemblance = replace(_RESEMBLANCE, threshold=threshold)
+    signatures = materialize(sketches_of(texts, resemblance).select("doc_id", "signature")).read()
     signed = look_up(repeats, "first_doc_id", signatures, "first_signature").join(signatures, "doc_id")
-    is_unlike = collisions("signature", "first_signature") < similarity * _RESEMBLANCE.coordinates
-    return signed.where(is_unlike | (F.col("doc_id") == F.col("first_doc_id")))
+    is_alike = collisions("signature", "first_signature") >= resemblance.least_collisions
+    is_shared = is_alike & (F.col("doc_id") != F.col("first_doc_id"))
+    repeats = materialize(signed.select("doc_id", "line_no", "first_doc_id", is_shared.alias("shared"))).read()
+    shared, others = repeats.where("shared"), repeats.where("NOT shared").select("doc_id", "line_no")
+
+    involved = shared.selectExpr("stack(2, doc_id, true, first_doc_id, false) AS (doc_id, suspect)")
+    involved = materialize(involved.groupBy("doc_id").agg(F.bool_or("suspect").alias("suspect")))
+    if not involved.row_count:
+        return others
+    spared = materialize(_without_lines(join_written(texts, involved, "doc_id", "inner"), others)).read()
+    groups = near_duplicates(spared, Similarity(threshold=threshold))
+    # The first of a group stays. If it is a suspect it loses more lines, and then no longer vouches for the others.
+    suspects = spared.where("suspect").select("doc_id")
+    sound = materialize(groups.where("kept").join(suspects, "doc_id", "left_anti").select("component_id"))
+    confirmed = materialize(join_written(groups, sound, "component_id", "inner").select("doc_id"))
+    return others.union(without(shared, confirmed).select("doc_id", "line_no"))
+
+
+def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    marked, removed = _with_line_numbers(docs, repeats)
+    cleaned = marked.withColumn("text", F.expr(_remaining_text(removed)))
+    return cleaned.where((F.size(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
 
 
 def _with_line_numbers(docs: DataFrame, repeats: DataFrame) -> tuple[DataFrame, str]:

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from strongroom.llm.queries import tokenizer_file
+from tests.llm import plain
 from tests.llm.texts import by_id, corpus, prose, reworded
 
 
@@ -35,3 +36,34 @@ def test_the_character_count_follows_the_cleaned_text(spark):
     line = "é" * 30
     docs = corpus(spark, [f"{line}\n{line}"]).selectExpr("*", "61L AS n_chars")
     assert corpus_pipeline.remove_repeated_lines(spark, docs, "").collect() == [(0, line, 30)]
+
+
+def test_only_documents_that_go_as_near_duplicates_keep_repeated_lines(spark):
+    texts, expected = [], {}
+
+    def add(lines: list[str], left: list[str]) -> None:
+        if left:
+            expected[len(texts)] = "\n".join(left)
+        texts.append("\n".join(lines))
+
+    for pair in range(4):
+        *shared, one, other = (prose(40, (pair, number)) for number in range(7))
+        add([*shared, one], [*shared, one])
+        add([*shared, other], [other])
+    pairs = dict(enumerate(texts))
+    assert [first for _, first in plain.near_duplicates(pairs, 5, 68).values()] == [0, 0, 2, 2, 4, 4, 6, 6]
+    assert [first for _, first in plain.near_duplicates(pairs, 5, 72).values()] == list(pairs)
+
+    # A near copy of a document that stays whole, and one of a document that itself loses most of its lines.
+    add([*shared, reworded(one, 1, 0)], [])
+    add([*shared, other, prose(20, "more")], [prose(20, "more")])
+    # The last of these is a near duplicate only of the one before it. It goes, or keeps just its own lines.
+    lines = [prose(20, ("version", number)) for number in range(14)]
+    add(lines[:10], lines[:10])
+    add(lines[:12], [])
+    texts.append("\n".join(lines))
+
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, corpus(spark, texts), "")
+    found = by_id(corpus_pipeline.remove_near_duplicates(spark, cleaned, ""), "text")
+    assert found.pop(len(texts) - 1, None) in (None, "\n".join(lines[12:]))
+    assert found == expected
