@@ -4,6 +4,9 @@ Every passage of every document is embedded in a latent semantic space and compa
 passages of the benchmark. The text around a close passage is then checked against the whole item: by their longest
 common subsequence of words, and by whether it gives the item's answer.
 
+A space of fixed rank tells items apart less well the more there are, and a short excerpt hardly shows in a passage.
+So every other place that has enough of an item's words to be a leak is checked in the same way.
+
 The benchmark is broadcast in blocks of bounded size. Each block costs one pass over the corpus, without a shuffle.
 """
 
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.corpus import named_texts, texts_of
+from strongroom.llm.item_words import ItemWords, slack_of
 from strongroom.llm.latent import (
     BLOCK_WORDS,
     LatentSpace,
@@ -48,10 +52,12 @@ class LeakTest:
 
     Attributes:
         latent_cosine: two passages are a candidate from this cosine in the latent space on...
-        term_cosine: ...if their full TF-IDF vectors have this one.
+        term_cosine: ...if their full TF-IDF vectors have this one. Places found by their words need neither.
         copy_share: a ``copy`` has this share of the item's words in their order.
         excerpt_words: an ``excerpt`` has so many of them in one unbroken run.
         paraphrase_share: a ``paraphrase`` has this share in order, as much by TF-IDF weight, and the item's answer.
+            A long region can hold that much of a short item by chance, so it must also have the term cosine, or have
+            the share within a stretch that is a quarter longer than the item.
         answer_words: an item without an answer is taken to end in it, in this many of its rarer words.
     """
 
@@ -153,11 +159,14 @@ class Searcher:
         self._items = Passages.of(items["text"].combine_chunks())
         self._answers = plain_words(items["answer"].combine_chunks())
         self._vectors, self._norms = space.embed(self._items), squared_norms(self._items.terms(), space.idf)
+        shares = test.copy_share, test.paraphrase_share
+        self._words = ItemWords(self._items.words, space.idf, test.excerpt_words, *shares)
 
     def leaks(self, batch: pa.RecordBatch) -> Sequence:
         """The columns of :func:`find_leaks` for some documents."""
         passages, best, tried = Passages.of(batch["text"]), {}, set()
-        for cosine, passage, query in sorted(self.candidates(passages), reverse=True):
+        vectors = self._space.embed(passages)
+        for cosine, passage, query in sorted(self.candidates(passages, vectors), reverse=True):
             row, item = passages.rows[passage], self._items.rows[query]
             item_start = passages.starts[passage] - self._items.starts[query]
             if (row, item, item_start) not in tried:
@@ -165,28 +174,55 @@ class Searcher:
                 kind, overlap, answered = self._judge(item, passages.words[row], item_start)
                 if kind and ((row, item) not in best or overlap > best[row, item][2]):
                     best[row, item] = kind, cosine, overlap, answered
+        for most, row, item, item_start in self._words.places(passages.words):
+            to_beat = best[row, item][2] if (row, item) in best else 0
+            if most > to_beat and (row, item, item_start) not in tried:
+                tried.add((row, item, item_start))
+                kind, overlap, answered = self._judge(item, passages.words[row], item_start)
+                if kind and overlap > to_beat:
+                    cosine, is_close = self._closeness(item, passages, vectors, row, item_start)
+                    if kind := self._judge(item, passages.words[row], item_start, is_close)[0]:
+                        best[row, item] = kind, cosine, overlap, answered
         rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
         findings = ([finding[field] for finding in best.values()] for field in range(4))
         return batch["doc_id"].take(rows), self._ids.take(items), *findings
 
-    def candidates(self, passages: Passages) -> Iterator[tuple[float, int, int]]:
+    def candidates(self, passages: Passages, vectors: np.ndarray | None = None) -> Iterator[tuple[float, int, int]]:
         """The latent cosine and the numbers of each close pair of a document's passage and an item's."""
-        vectors, idf = self._space.embed(passages), self._space.idf
+        vectors = self._space.embed(passages) if vectors is None else vectors
         for first in range(0, len(self._vectors), _QUERIES_PER_PRODUCT):
             cosines = vectors @ self._vectors[first : first + _QUERIES_PER_PRODUCT].T
             close = np.flatnonzero(cosines >= self._test.latent_cosine)
             for cells in np.array_split(close, 1 + len(close) // _PAIRS_PER_STEP):
                 own, queries = cells // cosines.shape[1], first + cells % cosines.shape[1]
-                terms = passages.terms(own)
-                one, other = squared_norms(terms, idf), self._norms[queries]
-                product = (squared_norms(np.hstack([terms, self._items.terms(queries)]), idf) - one - other) / 2
-                kept = product >= self._test.term_cosine * np.sqrt(one * other)
+                kept = self._share_terms(passages.terms(own), queries)
                 yield from zip(cosines.ravel()[cells[kept]].tolist(), own[kept].tolist(), queries[kept].tolist())
 
-    def _judge(self, item: int, document: np.ndarray, item_start: int) -> tuple[str | None, float, bool]:
+    def _share_terms(self, terms: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Whether each row of terms reaches the term cosine with the item's passage beside it."""
+        idf = self._space.idf
+        one, other = squared_norms(terms, idf), self._norms[queries]
+        product = (squared_norms(np.hstack([terms, self._items.terms(queries)]), idf) - one - other) / 2
+        return product >= self._test.term_cosine * np.sqrt(one * other)
+
+    def _closeness(
+        self, item: int, passages: Passages, vectors: np.ndarray, row: int, item_start: int
+    ) -> tuple[float, bool]:
+        """The best latent cosine of an item's passages with its region's, and whether a pair has the term cosine."""
+        size = len(self._items.words[item])
+        own = np.arange(*np.searchsorted(passages.rows, [row, row + 1]))
+        shifts = passages.starts[own] - item_start
+        own = own[(shifts > -slack_of(size) - 2 * BLOCK_WORDS) & (shifts < size + slack_of(size))]
+        queries = np.arange(*np.searchsorted(self._items.rows, [item, item + 1]))
+        is_close = any(self._share_terms(passages.terms(own), np.full(len(own), query)).any() for query in queries)
+        return float((vectors[own] @ self._vectors[queries].T).max()), is_close
+
+    def _judge(
+        self, item: int, document: np.ndarray, item_start: int, is_close: bool = True
+    ) -> tuple[str | None, float, bool]:
         """Compare an item with the part of a document where it would lie, with room for words put in."""
         words, test = self._items.words[item].tolist(), self._test
-        slack = 2 * BLOCK_WORDS + len(words) // 4
+        slack = slack_of(len(words))
         region = document[max(item_start - slack, 0) : item_start + len(words) + slack].tolist()
         common, answer = common_subsequence(words, region), self._answer(item)
         overlap, answered = common / len(words), 3 * len(answer.intersection(region)) >= 2 * len(answer)
@@ -196,7 +232,11 @@ class Searcher:
         weights = self._space.idf[terms_of(self._items.words[item])]
         weight_share = np.average(list(map(set(region).__contains__, words)), weights=weights)
         if min(overlap, weight_share) >= test.paraphrase_share and answered:
-            return "paraphrase", overlap, answered
+            width = len(words) + len(words) // 4
+            stretches = (region[first : first + width] for first in range(max(len(region) - width, 0) + 1))
+            shares = (common_subsequence(words, stretch) / len(words) for stretch in stretches)
+            if is_close or any(share >= test.paraphrase_share for share in shares):
+                return "paraphrase", overlap, answered
         is_excerpt = (
             common >= test.excerpt_words
             and SequenceMatcher(None, words, region, autojunk=False).find_longest_match().size >= test.excerpt_words
