@@ -3,14 +3,15 @@
 The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011). The passage matrix ``A`` is never stored.
 Each task multiplies its own passages into ``AᵀAQ``, whose size doesn't depend on the corpus, and a tree of tasks adds
 the products up. To keep them small, the terms are first folded into fewer columns by a CountSketch (Clarkson and
-Woodruff, 2013), which disturbs a cosine far less than the SVD's truncation does.
+Woodruff, 2013), which disturbs a cosine far less than the SVD's truncation does. The singular vectors come from the
+last product by the Nyström method, so ranking them takes no further pass over the corpus.
 """
 
 from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.buffers import Ragged, Texts, offsets_of, ranges
 from strongroom.llm.tasks import portions, reduce_tasks
-from strongroom.sources.scratch import materialize
 
 TERMS = 1 << 15
 """Words are hashed to this many terms. The number itself is the term that pads a block, and has no weight."""
@@ -32,7 +32,8 @@ COLUMNS = 1 << 13
 BLOCK_WORDS = 16
 """A text is cut into blocks of this many words, and a passage is any two in a row. Passages thus overlap by half."""
 
-PASSAGES_PER_TASK = 25_000
+PASSAGES_PER_TASK = 250_000
+"""Small partitions are merged up to about this many passages, so that a task's product is small beside its texts."""
 
 _BLOCKS_PER_PRODUCT = 64
 
@@ -100,10 +101,20 @@ class Passages:
         """Add to ``total`` the transposed TF-IDF matrix times one vector per passage."""
         columns, weights = self._folded(idf)
         sums = np.zeros((len(columns), vectors.shape[1]), vectors.dtype)
-        for half in self.halves.T:
-            sums[half] += vectors
-        for dimension, values in enumerate(sums.T):
-            total[:, dimension] += np.bincount(columns.ravel(), (weights * values[:, None]).ravel(), COLUMNS)
+        sums[self.halves[:, 0]] = vectors
+        sums[self.halves[:, 1]] += vectors
+        cells = np.flatnonzero(self.blocks != TERMS)
+        columns = columns.take(cells).astype(np.uint16)
+        cells, counts = cells[np.argsort(columns, kind="stable")], np.bincount(columns)
+        blocks, weights, firsts = cells // BLOCK_WORDS, weights.take(cells), offsets_of(counts)
+        # Columns with equally many cells form a rectangle, which is multiplied like the blocks in `times`.
+        for count in np.unique(counts[counts > 0]):
+            alike, step = np.flatnonzero(counts == count), max(_BLOCKS_PER_PRODUCT * BLOCK_WORDS // count, 1)
+            places = firsts[alike, None] + np.arange(count)
+            own_blocks, own_weights = blocks[places], weights[places]
+            for first in range(0, len(alike), step):
+                some = slice(first, first + step)
+                total[alike[some]] += (own_weights[some, None] @ sums.take(own_blocks[some], axis=0))[:, 0]
 
     def _folded(self, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = idf[self.blocks]
@@ -123,10 +134,6 @@ class LatentSpace:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-20)
 
 
-Projection = tuple[Passages, np.ndarray, np.ndarray]
-"""Passages, their TF-IDF vectors times some directions, and a column of their weights over their squared lengths."""
-
-
 def terms_of(words: np.ndarray) -> np.ndarray:
     """The term of each word hash."""
     return (words & (TERMS - 1)).astype(np.int32)
@@ -134,39 +141,36 @@ def terms_of(words: np.ndarray) -> np.ndarray:
 
 def squared_norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The squared length of the TF-IDF vector of each row of terms."""
-    terms, places = np.sort(terms, axis=1), np.arange(terms.shape[1], dtype=np.int16)
-    run_starts = np.maximum.accumulate(places * (np.diff(terms, prepend=-1) != 0), axis=1)
-    # The k-th copy of a term raises the square of its count by 2k - 1.
-    return np.einsum("ij,ij->i", (idf * idf)[terms], 2 * (places - run_starts) + 1)
-
-
-def fit_latent_space(
-    texts: DataFrame, focus: DataFrame, rank: int = 128, sample_passages: int = 100_000, iterations: int = 2
-) -> LatentSpace:
-    """Count terms over all of ``texts``, and find the main directions of their passages and those of ``focus``.
-
-    Both have ``text``, and ``texts`` has ``doc_id``. The two weigh the same in total, so the space keeps what tells the
-    few focus texts apart instead of only the corpus's most common words.
-
-    Args:
-        sample_passages: the SVD sees whole documents with about this many passages, chosen by a hash of their ids.
-            That bounds the fit only. All passages are embedded later.
+    terms, squares = np.sort(terms, axis=1), idf * idf
+    is_copy = np.zeros(terms.shape, bool)
+    np.equal(terms[:, 1:], terms[:, :-1], out=is_copy[:, 1:])
+    copies = np.flatnonzero(is_copy & (terms != TERMS))
+    earlier = copies + 1 - np.maximum.accumulate(copies * ~is_copy.take(copies - 1))
+    # A term with k copies before it raises the square of its count by 2k + 1.
+    extra = np.bincount(copies // terms.shape[1], earlier * squares.take(terms.take(copies)), len(terms))
+    return squares.take(terms).sum(axis=1) + 2 * extra.astype(idf.dtype)
+
+
+def fit_latent_space(texts: DataFrame, focus: DataFrame, rank: int = 128, iterations: int = 2) -> LatentSpace:
+    """Count terms over all of ``texts``, and find the main directions of all their passages and those of ``focus``.
+
+    Both have ``text``. The two weigh the same in total, so the space keeps what tells the few focus texts apart instead
+    of only the corpus's most common words. The texts are read once for the counts and once for each iteration, and are
+    never shuffled.
     """
     counts, blocks = _block_frequencies(texts)
     idf = np.log1p((blocks + 1) / (counts + 1)).astype(np.float32)
     idf[TERMS] = 0
 
-    share = min(sample_passages / max(blocks, 1), 1)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62)) <= share * (1 << 62))
-    focus_weight = max(share * blocks / max(_block_frequencies(focus)[1], 1), 1)
-    rows = sample.select("text", F.lit(1.0).alias("weight")).union(focus.select("text", F.lit(float(focus_weight))))
-    rows = materialize(rows.repartition(math.ceil(sample_passages / PASSAGES_PER_TASK))).read()
+    focus_weight = max(blocks / max(_block_frequencies(focus)[1], 1), 1)
+    rows = texts.select("text", F.lit(1.0).alias("weight")).union(focus.select("text", F.lit(float(focus_weight))))
+    rows = rows.coalesce(max(math.ceil(blocks / PASSAGES_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism))
 
     directions = np.random.default_rng(0).standard_normal((COLUMNS, rank + max(rank // 8, 5)), np.float32)
-    for _ in range(iterations):
+    for _ in range(iterations - 1):
         directions = _orthonormalised(_gram_product(rows, idf, directions))
-    _, rotation = np.linalg.eigh(_projected_gram(rows, idf, directions))
-    return LatentSpace(idf, directions @ rotation[:, ::-1][:, :rank].astype(np.float32))
+    vectors = _singular_vectors(directions, _gram_product(rows, idf, directions))
+    return LatentSpace(idf, np.ascontiguousarray(vectors[:, :rank]))
 
 
 def _block_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -184,45 +188,33 @@ def _block_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 def _gram_product(rows: DataFrame, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """``AᵀWAQ`` for the unit TF-IDF vectors ``A`` of the rows' passages, their weights ``W`` and directions ``Q``."""
-    shape = directions.shape
-
-    def multiply(projections: Iterator[Projection]) -> np.ndarray:
-        total = np.zeros(shape, np.float32, order="F")
-        for passages, vectors, scale in projections:
-            passages.add_transposed(vectors * scale, idf, total)
-        return total
-
-    return _sum_over_passages(rows, idf, directions, multiply)
+    shape, shared = directions.shape, rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(directions))
 
-
-def _projected_gram(rows: DataFrame, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """``QᵀAᵀWAQ``, whose eigenvectors turn the directions into singular vectors."""
-    nothing = np.zeros((directions.shape[1],) * 2)
-
-    def multiply(projections: Iterator[Projection]) -> np.ndarray:
-        return sum((vectors.T @ (vectors * scale) for _, vectors, scale in projections), nothing)
-
-    return _sum_over_passages(rows, idf, directions, multiply)
-
-
-def _sum_over_passages(
-    rows: DataFrame, idf: np.ndarray, directions: np.ndarray, multiply: Callable[[Iterator[Projection]], np.ndarray]
-) -> np.ndarray:
-    shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(directions))
-
-    def projections(batches: Iterator[pa.RecordBatch]) -> Iterator[Projection]:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(shape, np.float32)
         for portion in portions(batches):
             passages = Passages.of(portion["text"])
             scale = portion["weight"].to_numpy()[passages.rows] / squared_norms(passages.terms(), idf)
-            yield passages, passages.times(shared.value, idf), scale[:, None]
+            vectors = passages.times(shared.value, idf)
+            vectors *= scale.astype(np.float32)[:, None]
+            passages.add_transposed(vectors, idf, total)
+        return total
 
-    total = reduce_tasks(rows, lambda batches: multiply(projections(batches)), operator.iadd)
+    product = reduce_tasks(rows, multiply, operator.iadd)
     shared.destroy()
-    return total
+    return product
+
+
+def _singular_vectors(directions: np.ndarray, product: np.ndarray) -> np.ndarray:
+    """The eigenvectors of ``Y(QᵀY)⁻¹Yᵀ``, strongest first, for directions ``Q`` and their product ``Y = AᵀWAQ``."""
+    slabs = zip(np.array_split(directions, 8), np.array_split(product, 8))
+    strengths, rotation = np.linalg.eigh(sum(one.T.astype(np.float64) @ other for one, other in slabs))
+    real = strengths > 1e-6 * strengths.max(initial=0)
+    return _orthonormalised(product @ (rotation[:, real] / np.sqrt(strengths[real])).astype(np.float32))[:, ::-1]
 
 
 def _orthonormalised(columns: np.ndarray) -> np.ndarray:
-    """Turn a tall matrix into an orthonormal basis of its columns, in place. It gets narrower if their rank is lower.
+    """Turn a tall matrix into its left singular vectors, weakest first, in place. A lower rank makes it narrower.
 
     Only its small Gram matrix needs double precision, so no second copy of it is ever made.
     """

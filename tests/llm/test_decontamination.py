@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import islice
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,28 @@ def test_the_randomised_svd_captures_nearly_what_the_exact_one_does(spark):
     assert captured.sum() == pytest.approx(np.linalg.eigvalsh(matrix @ matrix.T)[-8:].sum(), rel=0.02)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(spark):
+    space = fit_latent_space(corpus(spark, (f"{word} " * 128_000 for word in ascii_lowercase)), corpus(spark, []))
+    passages = Passages.of(pa.array(list(ascii_lowercase)))
+    captured = (passages.times(space.basis, space.idf) ** 2).sum(axis=1) / squared_norms(passages.terms(), space.idf)
+    assert captured == pytest.approx(np.ones(26), abs=1e-3)
+
+
+@pytest.mark.parametrize("sizes", [[0], [1, 0, 16, 17, 32, 5, 33, 3000]])
+def test_lengths_and_transposed_products_agree_with_plain_sums(sizes):
+    chance, passages = np.random.default_rng(0), Passages.of(pa.array([prose(size, size) for size in sizes]))
+    idf = np.append(1 + chance.random(TERMS), 0).astype(np.float32)
+    vectors = chance.standard_normal((len(passages.rows), 3), np.float32)
+    found, expected, lengths = np.ones((COLUMNS, 3), np.float32), np.ones((COLUMNS, 3)), []
+    for terms, vector in zip(passages.terms(), vectors):
+        weights = (np.bincount(terms, minlength=TERMS + 1) * idf)[:TERMS]
+        expected += np.outer([1, -1, 1, -1] @ weights.reshape(-1, COLUMNS), vector)
+        lengths.append(weights @ weights)
+    passages.add_transposed(vectors, idf, found)
+    assert found == pytest.approx(expected, abs=1e-3)
+    assert squared_norms(passages.terms(), idf).tolist() == pytest.approx(lengths, rel=1e-5)
+
+
 def test_the_latent_search_recalls_the_pairs_that_brute_force_finds_close(spark):
     items = [prose(15 + number % 40, ("item", number)) for number in range(400)]
     texts = [f"{prose(20 + n, n)} {reworded(items[n], n % 6, n)} {prose(20, -n)}" for n in range(100)]
