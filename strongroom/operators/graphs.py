@@ -85,6 +85,7 @@ def page_rank(edges: DataFrame, iterations: int, spare_node: int, damping: float
 
     Nodes without outgoing edges share their scores among all nodes. They are lumped into one node with an edge
     to every node (Ipsen and Selee, 2007), so an iteration needs no global sum and several run as one query.
+    The scores are always shuffled, since a broadcast would take all of them through the driver in each iteration.
 
     Args:
         spare_node: an id that no node has, for the lump.
@@ -97,7 +98,7 @@ def page_rank(edges: DataFrame, iterations: int, spare_node: int, damping: float
 
     edges = edges.selectExpr("source AS node", "target").union(nodes.selectExpr(f"{spare_node}L", "node"))
     outgoing = materialize(_target_lists(edges, nodes, spare_node, node_count)).read()
-    join_received = prepare_join(outgoing, nodes, "node", "left", keys_like=edges)
+    join_received = prepare_join(outgoing, nodes, "node", "left", keys_like=edges, broadcast=False)
     members = f"IF(node = {spare_node}, {counted.metrics['lumped']}, 1)"
 
     # A score is what the node received along edges, on top of a floor that is the same for all nodes.
@@ -111,7 +112,7 @@ def page_rank(edges: DataFrame, iterations: int, spare_node: int, damping: float
         floor = sql_literal((1 - damping) / node_count)
         if step % ITERATIONS_PER_WRITE == 0:
             received = materialize(received).read()
-    ranked = nodes.join(received, "node", "left")
+    ranked = nodes.join(received.hint("merge"), "node", "left")
     return ranked.selectExpr("node", "out_degree", f"coalesce(received, 0) + {floor} AS score")
 
 

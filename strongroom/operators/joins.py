@@ -36,12 +36,16 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str, how: str = "left", key
 
 
 def prepare_join(
-    rows: DataFrame, size_like: DataFrame, on: str, how: str, keys_like: KeysLike = None
+    rows: DataFrame, size_like: DataFrame, on: str, how: str, keys_like: KeysLike = None, broadcast: bool = True
 ) -> Callable[[DataFrame], DataFrame]:
-    """Choose the plan of :func:`skew_join` once, for any number of other sides no larger than ``size_like``."""
+    """Choose the plan of :func:`skew_join` once, for any number of other sides no larger than ``size_like``.
+
+    Args:
+        broadcast: whether sides that pass the size check are broadcast. Each of them then goes through the driver.
+    """
     if how not in _KEEP_LEFT_ROWS_APART:
         raise ValueError(f"how must be one of {_KEEP_LEFT_ROWS_APART}, not {how!r}")
-    small = is_small(size_like)
+    small = broadcast and is_small(size_like)
     fits_in_memory = small or is_small(size_like, parts=shuffle_partitions(rows))
     hot = None if small else _hot_keys(rows if keys_like is None else keys_like, on)
 

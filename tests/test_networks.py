@@ -70,3 +70,20 @@ def test_ranks_with_a_hub_and_many_dead_ends(spark, as_if_large, monkeypatch, it
     found = rows_of(graphs.page_rank(frame(spark, edges, source="bigint", target="bigint"), iterations, spare_node=-1))
     assert_same_rows(found, ranks_of(edges, iterations))
     assert sum(score for *_, score in found) == pytest.approx(1)
+
+
+def test_scores_are_not_broadcast_even_if_they_pass_the_size_check(spark, monkeypatch):
+    steps, write = [], graphs.materialize
+
+    def recorded(rows, **metrics):
+        steps.append(rows)
+        return write(rows, **metrics)
+
+    monkeypatch.setattr(graphs, "materialize", recorded)
+    edges = [(node, node * node % 31) for node in range(2, 20)]
+    ranks = graphs.page_rank(frame(spark, edges, source="bigint", target="bigint"), 7, spare_node=-1)
+    assert_same_rows(rows_of(ranks), ranks_of(edges, 7))
+    (received,) = (rows for rows in steps if "received" in rows.columns)
+    for scores in (received, ranks):
+        scores.collect()
+        assert "Broadcast" not in scores._jdf.queryExecution().executedPlan().toString()
