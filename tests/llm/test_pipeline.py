@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from strongroom.llm.latent import Passages, fit_latent_space, squared_norms
 from strongroom.llm.queries import tokenizer_file
 from tests.llm import plain
 from tests.llm.texts import by_id, corpus, prose, reworded
@@ -67,3 +71,21 @@ def test_only_documents_that_go_as_near_duplicates_keep_repeated_lines(spark):
     found = by_id(corpus_pipeline.remove_near_duplicates(spark, cleaned, ""), "text")
     assert found.pop(len(texts) - 1, None) in (None, "\n".join(lines[12:]))
     assert found == expected
+
+
+def test_leaks_are_sought_in_a_space_fitted_on_every_document(spark, tmp_path, monkeypatch):
+    spaces, item = [], prose(40, "item")
+
+    def fit(*tables):
+        spaces.append(fit_latent_space(*tables))
+        return spaces[-1]
+
+    monkeypatch.setattr("strongroom.llm.decontamination.fit_latent_space", fit)
+    pq.write_table(pa.table({"item_id": [0], "text": [item]}), tmp_path / "benchmark.parquet")
+    docs = corpus(spark, [*(f"{word} " * 128_000 for word in ascii_lowercase), item])
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(26))
+
+    (space,), passages = spaces, Passages.of(pa.array(list(ascii_lowercase)))
+    captured = (passages.times(space.basis, space.idf) ** 2).sum(axis=1) / squared_norms(passages.terms(), space.idf)
+    assert captured.tolist() == pytest.approx([1] * 26, abs=1e-3)
