@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.buffers import GOLDEN, Ragged, Texts, mix
 from strongroom.llm.corpus import join_written, texts_of
 from strongroom.llm.tasks import portions, reduce_tasks, text_function, whole_groups
+from strongroom.operators.increments import relevant
 from strongroom.sources.scratch import materialize, temporary_scratch
 
 EXAMPLES_PER_SHARD = 2000
@@ -72,31 +73,31 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    max_examples: int = 50_000,
     bits: int = 18,
     order: int = 2,
     epochs: int = 2,
     sweeps: int = 3,
     learner: Ftrl = Ftrl(),
 ) -> QualityModel:
-    """Learn from the texts of the labelled documents. Nothing but the text is a feature.
+    """Learn from the texts of all labelled documents. Nothing but the text is a feature.
 
     Labels other than 0 and 1, labels without a document and null ids teach nothing. A document labelled both ways
-    counts as 0, and repeated rows count once. Without any example the model scores every text 0.5.
+    counts as 0, and repeated rows count once. Without any example the model scores every text 0.5. More examples
+    make more shards, not larger ones, and only the averaged state leaves the executors.
 
     Args:
         labels: ``doc_id`` and ``label``.
-        max_examples: the bound on the training sample. Of more labels, those whose ids hash lowest are used.
         bits: the model has ``2 ** bits`` weights.
         epochs: how often the shards' states are averaged.
         sweeps: how often a shard goes through its examples in one epoch.
     """
     known = labels.selectExpr("CAST(doc_id AS bigint) AS doc_id", "label").where("label IN (0, 1)")
-    chosen = known.groupBy("doc_id").agg(F.expr("CAST(min(label) AS int) AS label"))
+    settled = known.groupBy("doc_id").agg(F.expr("CAST(min(label) AS int) AS label"))
     state = np.zeros((2, 1 << bits), np.float32)
     with temporary_scratch(docs.sparkSession):
-        chosen = materialize(chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-        examples = _in_shards(join_written(texts_of(docs), chosen, "doc_id", "inner"))
+        settled = materialize(settled)
+        texts = relevant(texts_of(docs), settled.read(), "doc_id")
+        examples = _in_shards(join_written(texts, settled, "doc_id", "inner"))
         for _ in range(epochs):
             state = _epoch(examples, state, order, sweeps, learner)
     return QualityModel(learner.weights(state), order)

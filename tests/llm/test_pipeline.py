@@ -7,11 +7,12 @@ from string import ascii_lowercase
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from strongroom.llm.latent import Passages, fit_latent_space, squared_norms
-from strongroom.llm.queries import tokenizer_file
+from strongroom.llm.queries import is_held_out, tokenizer_file
 from tests.llm import plain
 from tests.llm.texts import by_id, corpus, prose, reworded
 
@@ -89,3 +90,15 @@ def test_leaks_are_sought_in_a_space_fitted_on_every_document(spark, tmp_path, m
     (space,), passages = spaces, Passages.of(pa.array(list(ascii_lowercase)))
     captured = (passages.times(space.basis, space.idf) ** 2).sum(axis=1) / squared_norms(passages.terms(), space.idf)
     assert captured.tolist() == pytest.approx([1] * 26, abs=1e-3)
+
+
+def test_quality_is_learned_from_every_label_of_a_large_corpus(spark, tmp_path, either_size):
+    # All junk has the ids that hash highest, so a choice of examples by lowest hash would miss it.
+    is_good = F.xxhash64("doc_id") < int(0.9 * 2**63)
+    rows = spark.range(70_000).toDF("doc_id").withColumn("quality", is_good.cast("int"))
+    rows.write.parquet(str(tmp_path / "labels.parquet"))
+    assert rows.where(is_good & ~is_held_out()).count() > 50_000
+
+    docs = rows.select("doc_id", F.when(is_good, "a plain sentence").otherwise("BUY!! NOW!!").alias("text"))
+    kept = corpus_pipeline.filter_by_quality(spark, docs, str(tmp_path))
+    assert kept.groupBy("text").count().collect() == [("a plain sentence", rows.where(is_good).count())]
